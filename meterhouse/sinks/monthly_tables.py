@@ -1,0 +1,24 @@
+"""Parquet tables partitioned by month, in which a run replaces the months that it covers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.periods import Months
+from meterhouse.storage import FileSystem
+
+
+def replace_months(rows: DataFrame, folder: str, months: Months) -> DataFrame:
+    """Make ``rows`` the table's whole content for these months, and return that content as stored."""
+    spark = rows.sparkSession
+    files = FileSystem(spark, folder)
+    earlier = {file.path for file in files.glob(f"{folder}/month=*/part-*")}
+    writer = rows.hint("rebalance", "month").write.partitionBy("month").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+    # Spark replaces only the months that have rows, so one that no longer has any still shows its earlier files.
+    surviving = earlier & {file.path for file in files.glob(f"{folder}/month=*/part-*")}
+    asked_for = {f"month={label.replace(day=1)}" for label in months.labels()}
+    for partition in asked_for & {path.split("/")[-2] for path in surviving}:
+        rows.drop("month").where(F.lit(False)).write.mode("overwrite").parquet(f"{folder}/{partition}")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.where(months.days().contain("month")).select(*rows.columns)
