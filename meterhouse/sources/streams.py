@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from meterhouse.sources.schemas import SCHEMAS
-from meterhouse.sources.tables import table_path
+from meterhouse.sources.tables import Tables, table_path
 from meterhouse.storage import FileSystem
 
 FILES_PER_BATCH = 1000
@@ -22,3 +22,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         # A file stream takes a folder or a pattern, so a table of one file is named by a pattern that only it matches.
         path = table_path(folder, f"{{{name}}}")
     return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(path)
+
+
+def with_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> Tables:
+    """The folder's tables with one of them as a stream, so that a batch plan over them becomes a streaming one."""
+    return Tables(spark, folder, **{name: stream_table(spark, folder, name, files_per_batch)})

@@ -7,13 +7,13 @@ from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.operators import metering, tenants
 from meterhouse.operators.relational import stack
 from meterhouse.periods import Months
+from meterhouse.plans import usage
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
 from meterhouse.sources.schemas import SCHEMAS
-from meterhouse.sources.streams import FILES_PER_BATCH
+from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
 from meterhouse.sources.tables import Tables
 from meterhouse.storage import materialize, new_folder
 from meterhouse.streaming.batches import drain
-from meterhouse.streaming.versions import streamed_versions
 
 HISTORY_SCHEMA = f"{SCHEMAS['segment_versions']}, organization_id BIGINT, migrated BOOLEAN"
 COUNT_SCHEMA = "month DATE, organization_id BIGINT, asin_count BIGINT"
@@ -43,9 +43,9 @@ class LiveMeter:
             bystanders = _affected_organizations(self.history.read(range(batch)), previous, exclusions)
             affected = materialize(affected.unionByName(bystanders).distinct())
             timelines = timelines.join(affected, "organization_id", "left_semi")
-        usage = metering.product_usage(metering.apply_exclusions(timelines, exclusions), self.months)
-        usage = tenants.of_known_organizations(usage.where(F.col("usage") > 0), self.organizations)
-        self.counts.replace(batch, affected, usage.withColumnsRenamed({"period": "month", "usage": "asin_count"}))
+        counts = metering.product_usage(metering.apply_exclusions(timelines, exclusions), self.months)
+        counts = tenants.of_known_organizations(counts.where(F.col("usage") > 0), self.organizations)
+        self.counts.replace(batch, affected, counts.withColumnsRenamed({"period": "month", "usage": "asin_count"}))
         self._exclusions = exclusions
 
     def _timelines(self, last_batch: int) -> DataFrame:
@@ -79,5 +79,5 @@ def stream_usage_metering(
     """Keep each organization's monthly count of billable products current, lowering it too when late rows demand."""
     store = store or new_folder(spark, "live-usage")
     meter = LiveMeter(spark, store, Tables(spark, source).organizations, months)
-    drain(streamed_versions(spark, source, files_per_batch), store, meter.apply)
+    drain(usage.versions(with_stream(spark, source, "segment_versions", files_per_batch)), store, meter.apply)
     return meter.counts.read()

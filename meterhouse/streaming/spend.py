@@ -11,8 +11,7 @@ from meterhouse.operators import ad_spend
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
-from meterhouse.sources.streams import FILES_PER_BATCH, stream_table
-from meterhouse.sources.tables import Tables
+from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
 from meterhouse.storage import new_folder
 from meterhouse.streaming.batches import drain, drain_totals
 
@@ -24,10 +23,6 @@ ALERT_SCHEMA = """
 ALERT_KEY = ["campaign_id", "month"]
 
 
-def _with_streamed_facts(spark: SparkSession, source: str, files_per_batch: int) -> Tables:
-    return Tables(spark, source, campaign_facts=stream_table(spark, source, "campaign_facts", files_per_batch))
-
-
 def stream_billing_entity_ad_daily(
     spark: SparkSession,
     source: str,
@@ -37,7 +32,7 @@ def stream_billing_entity_ad_daily(
 ) -> DataFrame:
     """Keep the billing report current. An entity's day is withdrawn again if credits cancel it."""
     store = store or new_folder(spark, "live-billing")
-    tables = _with_streamed_facts(spark, source, files_per_batch)
+    tables = with_stream(spark, source, "campaign_facts", files_per_batch)
     key = ["billing_entity_id", "report_date"]
     billed = KeyedTable(spark, f"{store}/billed_days", ENTITY_DAY_SCHEMA, key)
     facts = ad_spend.with_profile(billing.converted_facts(tables, days), tables.campaigns)
@@ -89,6 +84,6 @@ def stream_spend_alerts(
         nearby = costs.read().where(F.col("month").between(first, last)).join(touched, "campaign_id", "left_semi")
         alerts.replace(batch, open_to_revision, spend_alerts(nearby).join(open_to_revision, ALERT_KEY, "left_semi"))
 
-    converted = billing.converted_facts(_with_streamed_facts(spark, source, files_per_batch), days)
+    converted = billing.converted_facts(with_stream(spark, source, "campaign_facts", files_per_batch), days)
     drain(converted.where(all_present("campaign_id")), store, revise)
     return alerts.read()

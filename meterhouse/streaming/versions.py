@@ -11,7 +11,7 @@ from meterhouse.operators.intervals import assign_spells
 from meterhouse.operators.relational import attach_dimensions
 from meterhouse.plans import usage
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
-from meterhouse.sources.streams import FILES_PER_BATCH, stream_table
+from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
 from meterhouse.sources.tables import Tables
 from meterhouse.storage import new_folder
 from meterhouse.streaming.batches import drain
@@ -26,12 +26,6 @@ SESSION_SCHEMA = """
 """
 
 
-def streamed_versions(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """The stream of versions outside demo segments, with their organization."""
-    stream = stream_table(spark, source, "segment_versions", files_per_batch)
-    return usage.versions(Tables(spark, source, segment_versions=stream))
-
-
 def _touched_by(history: AppendTable, batch: int) -> tuple[DataFrame, DataFrame]:
     """The organizations that a batch has rows for, and all their rows so far."""
     arrived = history.read([batch])
@@ -65,7 +59,7 @@ def stream_cap_watch(
         touched, rows = _touched_by(sightings, batch)
         watch_list.replace(batch, touched, over_cap(rows, Tables(spark, source).organizations))
 
-    versions = streamed_versions(spark, source, files_per_batch)
+    versions = usage.versions(with_stream(spark, source, "segment_versions", files_per_batch))
     drain(versions.where(all_present("organization_id", "version_id", "product_id")), store, revise)
     return watch_list.read()
 
@@ -97,14 +91,14 @@ def stream_segment_edit_sessions(
     source: str,
     store: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    gap: timedelta = timedelta(minutes=30),
+    gap_minutes: int = 30,
 ) -> DataFrame:
     """Group each organization's product additions into editing sessions, in which bulk imports stand out.
 
     ``session_window`` needs a watermark to emit a session and can't take one back. Here a late row that bridges two
     stored sessions replaces them with one.
     """
-    store = store or new_folder(spark, "edit-sessions")
+    store, gap = store or new_folder(spark, "edit-sessions"), timedelta(minutes=gap_minutes)
     bursts = AppendTable(spark, f"{store}/bursts", BURST_SCHEMA)
     sessions = KeyedTable(spark, f"{store}/sessions", SESSION_SCHEMA, ["organization_id", "first_at"])
 
@@ -113,6 +107,6 @@ def stream_segment_edit_sessions(
         touched, rows = _touched_by(bursts, batch)
         sessions.replace(batch, touched, edit_sessions(rows, gap))
 
-    versions = streamed_versions(spark, source, files_per_batch)
+    versions = usage.versions(with_stream(spark, source, "segment_versions", files_per_batch))
     drain(versions.where(all_present("organization_id", "created_at")), store, revise)
     return sessions.read()
