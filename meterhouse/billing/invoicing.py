@@ -10,6 +10,7 @@ from meterhouse.functions.dates import month_of
 from meterhouse.functions.money import CENTS
 from meterhouse.functions.scalars import all_present, or_zero, quotient
 from meterhouse.operators import ad_spend, tenants
+from meterhouse.operators.period_sets import each_period
 from meterhouse.operators.running import running_totals
 from meterhouse.periods import Months
 from meterhouse.plans import billing, usage
@@ -61,14 +62,13 @@ def monthly_statements(tables: Tables, months: Months) -> DataFrame:
     """One row per billing entity and month with product usage or billed ad data; absent measures are 0."""
     members = tenants.resolve_billing_entity(tables.organizations)
     metered = (
-        usage.product_usage(tables, months, "used")
-        .where(F.col("used") > 0)
-        .join(members, "organization_id")
+        each_period(usage.usage_spans(tables, months).join(members, "organization_id"), months)
+        .where(F.col("usage") > 0)
         .groupBy("billing_entity_id", F.col("period").alias("month"))
         .agg(
             F.count("*").alias("metered_organizations"),
-            F.sum("used").alias("asin_usage"),
-            F.sum(F.greatest(F.col("used") - F.col("asin_cap"), F.lit(0))).alias("asin_overage"),
+            F.sum("usage").alias("asin_usage"),
+            F.sum(F.greatest(F.col("usage") - F.col("asin_cap"), F.lit(0))).alias("asin_overage"),
         )
     )
     billed = billing.billed_days(tables, months.days())

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_DAYS
-from meterhouse.exports.reports import BILLING, Report
 from meterhouse.functions.dates import instant
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.relational import literal_table
 from meterhouse.periods import Days, Periods
 from meterhouse.plans import billing
+from meterhouse.plans.report import Report
 from meterhouse.sinks.report_files import ReportFolder
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, new_folder
@@ -34,13 +34,13 @@ def catch_up(
     for offset in range(0, len(pending), periods_per_step):
         labels = pending[offset : offset + periods_per_step]
         step = report.periods(labels[0], labels[-1])
-        folder.write(report.plan(tables, step), step, only=labels)
+        folder.write(report.records(tables, step), step, only=labels)
     return folder
 
 
 def catch_up_billing_export(spark: SparkSession, source: Source, output: str, days: Days = BILLING_DAYS) -> DataFrame:
     """Finish a stopped billing export, and list each day's file with its totals and the run that wrote it."""
-    folder = catch_up(BILLING, Tables(spark, source), days, output)
+    folder = catch_up(billing.REPORT, Tables(spark, source), days, output)
     runs = [{"export_date": label, "written_by_run": run} for label, run in folder.finished().items()]
     totals = folder.summary(F.sum(SALES).alias("sales_total"), F.sum(COST).alias("cost_total"))
     written = literal_table(spark, runs, "export_date DATE, written_by_run INT").where(days.contain("export_date"))
@@ -74,14 +74,14 @@ def refresh_billing_export(
     spark: SparkSession, source: Source, output: str, loaded_since: date, days: Days = BILLING_DAYS
 ) -> DataFrame:
     """Rewrite the days of a billing export that have facts loaded since a given time, and list the corrections."""
-    tables, folder = Tables(spark, source), BILLING.folder(spark, output)
-    tables.require(BILLING.source_tables)
+    tables, folder = Tables(spark, source), billing.REPORT.folder(spark, output)
+    tables.require(billing.REPORT.source_tables)
     facts = billing.facts(tables, days)
     late_days = facts.where(F.col("loaded_at") >= instant(loaded_since)).select("report_date").distinct()
     # At most one value per day of the range; as literals they prune both the facts and the stored files.
     stale = {row.report_date for row in late_days.collect()}
     of_stale_days = tables.using(campaign_facts=facts.where(F.col("report_date").isin(stale)))
-    fresh = materialize(billing.billing_report(of_stale_days, days))
+    fresh = materialize(billing.REPORT.records(of_stale_days, days))
     corrected = materialize(corrections(folder.read(only=stale), fresh))
     folder.write(fresh, days, only=stale)
     return corrected
@@ -97,5 +97,5 @@ def billing_late_data_refresh(
     """Export the billing report as it stood at a cutoff, refresh it with the later facts and list what they changed."""
     tables, output = Tables(spark, source), output or new_folder(spark, "exports")
     known_then = tables.campaign_facts.where(F.col("loaded_at") < instant(cutoff))
-    BILLING.export(tables.using(campaign_facts=known_then), days, output)
+    billing.REPORT.export(tables.using(campaign_facts=known_then), days, output)
     return refresh_billing_export(spark, source, output, cutoff, days)

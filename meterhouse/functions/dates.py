@@ -46,11 +46,6 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def period_label(day: Column | str) -> Column:
-    """A date as ``YYYY-MM-DD``."""
-    return day_of(day).cast("string")
-
-
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The time between two zone-less timestamps as a decimal, exact to the microsecond."""
     return (column(later) - column(earlier)).cast("interval second").cast("decimal(18,6)")

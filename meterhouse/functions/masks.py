@@ -14,15 +14,13 @@ from meterhouse.functions.scalars import column, or_zero
 WIDTH = 63
 
 
-def _lowest_bits(count: Column) -> Column:
-    clamped = F.greatest(F.least(count, F.lit(WIDTH)), F.lit(0))
-    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), clamped))
+def span(first: str, last: str) -> Column:
+    """The periods of a row's ``block`` numbered from one column to another; none if either is null or they cross."""
 
+    def bits_from(number: str) -> str:
+        return f"shiftleft(-1L, greatest(least({number} - block * {WIDTH}, {WIDTH}), 0))"
 
-def span(block: Column | str, first: Column | str, last: Column | str) -> Column:
-    """The block's periods numbered from ``first`` to ``last``; empty if either is null or ``first`` is later."""
-    first, last, base = column(first), column(last), column(block) * WIDTH
-    return or_zero(F.when(first <= last, _lowest_bits(last - base + 1).bitwiseXOR(_lowest_bits(first - base))))
+    return F.expr(f"if({first} <= {last}, {bits_from(first)} ^ {bits_from(f'{last} + 1')}, 0L)")
 
 
 def union(*masks: Column | str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import masks
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.period_sets import attach_membership, by_block, count_by_period, unite
+from meterhouse.operators.period_sets import attach_membership, by_block, count_spans, unite
 from meterhouse.operators.relational import attach_dimensions
 from meterhouse.periods import Periods
 from meterhouse.storage import materialize
@@ -78,13 +78,12 @@ def version_timelines(versions: DataFrame, periods: Periods) -> DataFrame:
             "held_from": periods.last_begun(paused) + 1,
         }
     )
-    live = masks.span("block", "live_from", "live_to")
-    held = masks.span("block", "held_from", F.least(F.col("removed_from") - 1, final))
-    return by_block(numbered, periods).select(
+    live, held = masks.span("live_from", "live_to"), masks.span("held_from", "held_to")
+    return by_block(numbered.withColumn("held_to", F.least(F.col("removed_from") - 1, final)), periods).select(
         *versions.columns,
         "block",
         live.alias("live"),
-        masks.span("block", "removed_from", "removed_to").alias("removed"),
+        masks.span("removed_from", "removed_to").alias("removed"),
         masks.intersection(live, held).alias("on_hold"),
     )
 
@@ -172,7 +171,9 @@ def billable_products(metered: DataFrame) -> DataFrame:
     return unite(billable, ["organization_id", "product_id"], "billable")
 
 
-def product_usage(metered: DataFrame, periods: Periods) -> DataFrame:
-    """``usage``, the distinct billable products, for each period and organization with billable versions."""
-    named = F.when(all_present("product_id"), F.col("billable"))
-    return count_by_period(billable_products(metered), periods, ["organization_id"], "billable", usage=named)
+def usage_spans(metered: DataFrame, periods: Periods) -> DataFrame:
+    """``usage``, the distinct billable products, over the spans in which an organization has billable versions."""
+    billable = F.col("billable")
+    named = F.when(all_present("product_id"), billable)
+    spans = count_spans(billable_products(metered), periods, ["organization_id"], usage=named, named_or_not=billable)
+    return spans.drop("named_or_not")

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions import masks
+from meterhouse.functions.scalars import or_zero
 from meterhouse.periods import Periods
 
+PERIOD_NUMBER = f"block * {masks.WIDTH} + bit"
+
 
 def by_block(rows: DataFrame, periods: Periods) -> DataFrame:
     """Repeat each row for every block of the periods."""
-    blocks = list(range(-(-periods.count // masks.WIDTH)))
-    return rows.withColumn("block", F.explode(F.lit(blocks or [0])))
+    return rows.withColumn("block", F.expr(f"explode(sequence(0, {max(periods.count - 1, 0) // masks.WIDTH}))"))
 
 
 def unite(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
@@ -26,10 +28,8 @@ def unite(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
 
 def by_period(rows: DataFrame, periods: Periods, mask: Column | str) -> DataFrame:
     """Repeat each row for every period in ``mask``, adding its first date as ``period`` and its ``bit``."""
-    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_bits_in_use(periods) - 1))))
-    return bits.where(F.bit_get(mask, "bit") == 1).withColumn(
-        "period", periods.start(F.col("block") * masks.WIDTH + F.col("bit"))
-    )
+    bits = rows.withColumn("bit", F.expr(f"explode(sequence(0, {_bits_in_use(periods) - 1}))"))
+    return bits.where(F.bit_get(mask, "bit") == 1).withColumn("period", periods.start(F.expr(PERIOD_NUMBER)))
 
 
 def adjacent_block(mask: str, keys: Sequence[str], step: int) -> Column:
@@ -43,27 +43,39 @@ def for_each_bit(periods: Periods, aggregate: str) -> Column:
     return F.expr(f"array({', '.join(aggregate.format(bit=bit) for bit in range(_bits_in_use(periods)))})")
 
 
-def count_by_period(
-    rows: DataFrame, periods: Periods, keys: Sequence[str], present: Column | str, **counted: Column
-) -> DataFrame:
-    """For each key and each period in any of its ``present`` masks, count its rows with that period in each mask.
+def count_spans(rows: DataFrame, periods: Periods, keys: Sequence[str], **counted: Column) -> DataFrame:
+    """Count, for every key and period, the rows that have the period in each named mask.
 
-    Every period of a block has a counter of its own, so rows are expanded to periods only after they are counted.
+    The result has one row per span of periods, from ``period`` ``through`` a last one, over which a key's counts are
+    constant and not all zero. A row contributes only where its mask switches on or off, and the counts are the
+    running sums of those switches, so the work doesn't grow with the length of the spans.
     """
-    counters = [for_each_bit(periods, f"sum(bit_get({name}, {{bit}}))").alias(name) for name in counted]
-    totals = (
-        rows.select(
-            "block",
-            *keys,
-            masks.union(present).alias("present"),
-            *(masks.union(mask).alias(name) for name, mask in counted.items()),
-        )
-        .groupBy("block", *keys)
-        .agg(F.bit_or("present").alias("present"), *counters)
+    switches = " | ".join(f"({name} ^ shiftleft({name}, 1))" for name in counted)
+    steps = (
+        rows.select("block", *keys, *(or_zero(mask).alias(name) for name, mask in counted.items()))
+        .withColumn("bit", F.expr(f"explode(sequence(0, {_bits_in_use(periods)}))"))
+        .where(f"bit_get({switches}, bit) = 1")
+        .groupBy(*keys, F.expr(PERIOD_NUMBER).alias("number"))
+        .agg(*(F.expr(f"sum(bit_get({name}, bit) - bit_get(shiftleft({name}, 1), bit)) AS {name}") for name in counted))
     )
-    return by_period(totals, periods, "present").select(
-        "period", *keys, *(F.col(name)[F.col("bit")].alias(name) for name in counted)
+    in_order = Window.partitionBy(*keys).orderBy("number")
+    spans = steps.select(
+        periods.start(F.col("number")).alias("period"),
+        periods.start(F.lead("number").over(in_order) - 1).alias("through"),
+        *keys,
+        *(F.sum(name).over(in_order).alias(name) for name in counted),
     )
+    return spans.where(" OR ".join(f"{name} > 0" for name in counted))
+
+
+def each_period(spans: DataFrame, periods: Periods) -> DataFrame:
+    """Repeat each span for every ``period`` that it covers."""
+    return spans.withColumn("period", periods.each(F.col("period"), F.col("through"))).drop("through")
+
+
+def count_by_period(rows: DataFrame, periods: Periods, keys: Sequence[str], **counted: Column) -> DataFrame:
+    """:func:`count_spans` with one row per key and ``period``."""
+    return each_period(count_spans(rows, periods, keys, **counted), periods)
 
 
 def attach_membership(rows: DataFrame, members: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -75,18 +87,17 @@ def attach_membership(rows: DataFrame, members: DataFrame, key: str, scope: Sequ
     """
     group = ["block", *scope]
     sets = [name for name in members.columns if name not in (*group, key)]
-    null_key = F.col(key).isNull()
     summary = members.groupBy(*group).agg(
-        *(F.bit_or(name).alias(f"{name}_filled") for name in sets),
-        *(F.bit_or(F.when(null_key, F.col(name))).alias(f"{name}_with_null") for name in sets),
+        *(F.expr(f"bit_or({name}) AS {name}_filled") for name in sets),
+        *(F.expr(f"bit_or(if({key} IS NULL, {name}, 0)) AS {name}_with_null") for name in sets),
     )
     # Unscoped, the summary has one row per block whatever the size of the data.
     joined = rows.join(members, [*group, key], "left").join(summary if scope else F.broadcast(summary), group, "left")
     verdicts = [
-        F.when(null_key, masks.union(f"{name}_filled")).otherwise(masks.union(name, f"{name}_with_null")).alias(name)
+        f"coalesce(if({key} IS NULL, {name}_filled, {name}_with_null | coalesce({name}, 0)), 0) AS {name}"
         for name in sets
     ]
-    return joined.select(*rows.columns, *verdicts)
+    return joined.selectExpr(*rows.columns, *verdicts)
 
 
 def _bits_in_use(periods: Periods) -> int:

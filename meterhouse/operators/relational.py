@@ -17,6 +17,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def cast_to(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of a schema, in its order and types."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few rows of settings or file labels as a table that needs no Python worker to be read."""
     parsed = F.from_json(F.lit(json.dumps(rows, default=str)), ArrayType(StructType.fromDDL(schema)))
@@ -46,7 +52,7 @@ def attach_metrics(rows: DataFrame, *metrics: DataFrame) -> DataFrame:
 def merge_measures(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     """The full outer join of frames that each have one row per key and columns of their own, in a single shuffle."""
     rows = stack(frames)
-    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys))
 
 
 def rows_at(rows: DataFrame, stamp: str, days: Days) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import SEGMENT_PERMISSIONS
-from meterhouse.functions.dates import each_day
 from meterhouse.functions.scalars import all_present, indicator
-from meterhouse.operators.relational import attach_dimensions, spread
+from meterhouse.operators.relational import attach_dimensions
 from meterhouse.periods import Days
 
 
@@ -28,11 +27,11 @@ def of_known_organizations(rows: DataFrame, organizations: DataFrame) -> DataFra
     return known.select(*rows.columns)
 
 
-def organizations_as_of(tenants: DataFrame, days: Days) -> DataFrame:
-    """Repeat each row of a roster, as ``period``, for every day by whose midnight the organization existed."""
-    existing = spread(tenants.where(F.col("created_date") <= days.hi), "organization_id")
-    first_day = days.start(F.greatest(days.first_reaching(F.col("created_date")), F.lit(0)))
-    return existing.withColumn("period", each_day(first_day, F.lit(days.last)))
+def with_first_midnight(tenants: DataFrame, days: Days) -> DataFrame:
+    """The rows of a roster that existed at one of the midnights, with the date of the earliest as ``first_midnight``."""
+    created = F.col("created_date")
+    first_midnight = days.start(F.greatest(days.first_reaching(created), F.lit(0)))
+    return tenants.where(created <= days.hi).withColumn("first_midnight", first_midnight)
 
 
 def grants_of(grants: DataFrame, codenames: Sequence[str] = SEGMENT_PERMISSIONS) -> DataFrame:

@@ -14,7 +14,15 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import day_timestamp, interval, month_bounds, month_end, months_apart
+from meterhouse.functions.dates import (
+    day_timestamp,
+    each_day,
+    each_month,
+    interval,
+    month_bounds,
+    month_end,
+    months_apart,
+)
 
 TICK = timedelta(microseconds=1)
 
@@ -45,6 +53,10 @@ class Periods(ABC):
     def bounds(self, start: Column) -> tuple[Column, Column]:
         """``lo`` and ``hi`` of the period that begins on the date ``start``."""
 
+    @abstractmethod
+    def each(self, first: Column, last: Column) -> Column:
+        """Generate a row for the first date of each period from one such date to another."""
+
     @abstractmethod
     def last_begun(self, instant: Column) -> Column:
         """The number of the last period with ``lo <= instant``. Numbers continue past both ends of the range."""
@@ -95,6 +107,9 @@ class Days(Periods):
     def bounds(self, start: Column) -> tuple[Column, Column]:
         return day_timestamp(start), day_timestamp(start)
 
+    def each(self, first: Column, last: Column) -> Column:
+        return each_day(first, last)
+
     def last_begun(self, instant: Column) -> Column:
         return F.datediff(instant.cast("date"), F.lit(self.first))
 
@@ -124,6 +139,9 @@ class Months(Periods):
     def bounds(self, start: Column) -> tuple[Column, Column]:
         return month_bounds(start)
 
+    def each(self, first: Column, last: Column) -> Column:
+        return each_month(first, last)
+
     def last_begun(self, instant: Column) -> Column:
         return months_apart(F.lit(self.first), instant.cast("date"))
 

@@ -2,32 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from meterhouse.defaults import BILLING_CURRENCY
+from meterhouse.defaults import BILLING_CURRENCY, BILLING_DAYS
 from meterhouse.functions.dates import month_of
 from meterhouse.operators import ad_spend, tenants
 from meterhouse.periods import Days, Months
+from meterhouse.plans.report import Report
 from meterhouse.sinks.report_files import ReportLayout
 from meterhouse.sources.tables import Tables
 
-SOURCE_TABLES = (
-    "organizations",
-    "account_integrations",
-    "integration_profiles",
-    "campaigns",
-    "campaign_facts",
-    "currency_conversions",
-)
-
-LAYOUT = ReportLayout(
-    name="billing_entity_ad_daily",
-    schema="""
-        billing_entity_id BIGINT, billing_entity_name STRING, billing_entity_locked INT, report_date_day DATE,
-        attributed_sales_14_day__sum DECIMAL(38,10), cost__sum DECIMAL(38,10)
-    """,
-    period_column="report_date_day",
-    order=("billing_entity_id",),
-)
-
 # What the report calls the columns of converted totals.
 REPORT_NAMES = {"report_date": "report_date_day", "sales": "attributed_sales_14_day__sum", "cost": "cost__sum"}
 
@@ -77,12 +59,37 @@ def billed_days(tables: Tables, days: Days, currency: str = BILLING_CURRENCY) ->
     return entity_days(tables, days, currency).where(ad_spend.has_ad_activity())
 
 
-def as_report(billed: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Entity days in the report's columns."""
+def with_entity_details(billed: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Entity days with the report's values, and their date as ``period``."""
     named = billed.join(tenants.billing_entities(organizations, "name", "locked"), "billing_entity_id")
-    return named.withColumnsRenamed(REPORT_NAMES).select(*LAYOUT.columns())
-
-
-def billing_report(tables: Tables, days: Days, currency: str = BILLING_CURRENCY) -> DataFrame:
-    """One row per billing entity and day on which its converted sales or cost is above zero."""
-    return as_report(billed_days(tables, days, currency), tables.organizations)
+    return named.withColumnsRenamed(REPORT_NAMES | {"report_date": "period"})
+
+
+def billing_spans(tables: Tables, days: Days, currency: str = BILLING_CURRENCY) -> DataFrame:
+    """The report's values for each billing entity and day on which its converted sales or cost is above zero."""
+    report = with_entity_details(billed_days(tables, days, currency), tables.organizations)
+    return report.withColumn("through", report["period"])
+
+
+REPORT = Report(
+    layout=ReportLayout(
+        name="billing_entity_ad_daily",
+        schema="""
+            billing_entity_id BIGINT, billing_entity_name STRING, billing_entity_locked INT, report_date_day DATE,
+            attributed_sales_14_day__sum DECIMAL(38,10), cost__sum DECIMAL(38,10)
+        """,
+        period_column="report_date_day",
+        order=("billing_entity_id",),
+    ),
+    spans=billing_spans,
+    source_tables=(
+        "organizations",
+        "account_integrations",
+        "integration_profiles",
+        "campaigns",
+        "campaign_facts",
+        "currency_conversions",
+    ),
+    usual_periods=BILLING_DAYS,
+    control_column="cost__sum",
+)

@@ -1,25 +1,20 @@
 """The product usage report, and metering over the source tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import each_day, each_month, month_end
+from meterhouse.defaults import REPORT_DAYS, REPORT_MONTHS
+from meterhouse.functions.dates import month_end
 from meterhouse.operators import metering, tenants
-from meterhouse.operators.relational import attach_metrics, stamp_period
+from meterhouse.operators.period_sets import each_period
+from meterhouse.operators.relational import attach_metrics
 from meterhouse.periods import Days, Months, Periods
+from meterhouse.plans.report import Report
 from meterhouse.sinks.report_files import ReportLayout
 from meterhouse.sources.tables import Tables
 
-SOURCE_TABLES = ("organizations", "permission_grants", "segments", "segment_versions")
-
-USAGE_SCHEMA = """
-    org_id BIGINT, name STRING, salesforce_id STRING, agency_id BIGINT, asin_cap INT, has_access_to_segment BOOLEAN,
-    segment_count BIGINT, asin_count BIGINT, date TIMESTAMP_NTZ
-"""
-USAGE_ORDER = ("has_access_to_segment", "name", "org_id")
-DAILY_LAYOUT = ReportLayout("asin_usage_daily", USAGE_SCHEMA, "date", USAGE_ORDER, ("has_access_to_segment",))
-MONTHLY_LAYOUT = ReportLayout("asin_usage_monthly", USAGE_SCHEMA, "date", USAGE_ORDER, ("has_access_to_segment",))
-
 
 def versions(tables: Tables) -> DataFrame:
     """The versions outside demo segments, with their organization."""
@@ -36,10 +31,14 @@ def billable_products(tables: Tables, periods: Periods) -> DataFrame:
     return tenants.of_known_organizations(products.where(F.col("product_id").isNotNull()), tables.organizations)
 
 
-def product_usage(tables: Tables, periods: Periods, name: str) -> DataFrame:
-    """The count of billable products, called ``name``, per period and organization id."""
-    usage = metering.product_usage(metering.meter(timelines(tables, periods)), periods)
-    return usage.withColumnRenamed("usage", name)
+def usage_spans(tables: Tables, periods: Periods) -> DataFrame:
+    """The ``usage`` of each organization id, known or not, from one ``period`` ``through`` another."""
+    return metering.usage_spans(metering.meter(timelines(tables, periods)), periods)
+
+
+def product_usage(tables: Tables, periods: Periods) -> DataFrame:
+    """The ``usage`` of each known organization in each ``period``."""
+    return each_period(tenants.of_known_organizations(usage_spans(tables, periods), tables.organizations), periods)
 
 
 def open_accounts(tables: Tables) -> DataFrame:
@@ -51,23 +50,42 @@ def open_accounts(tables: Tables) -> DataFrame:
     )
 
 
-def monthly_usage_report(tables: Tables, months: Months) -> DataFrame:
-    """One row per open account and month, dated with the month's first midnight."""
-    return _as_report(_usage_by_month(tables, months))
-
-
-def daily_usage_report(tables: Tables, days: Days) -> DataFrame:
-    """One row per open account and day. Each day shows its whole month's usage, so a month is metered only once."""
-    monthly = _usage_by_month(tables, Months(days.first, days.last))
-    day = each_day(F.greatest("period", F.lit(days.first)), F.least(month_end("period"), F.lit(days.last)))
-    return _as_report(monthly.withColumn("period", day))
+def monthly_usage_spans(tables: Tables, months: Months) -> DataFrame:
+    """The report's values for each open account and month."""
+    accounts = attach_metrics(open_accounts(tables), metering.segment_counts(tables.segments))
+    month = months.each(months.start(F.lit(0)), months.start(F.lit(months.count - 1)))
+    report = attach_metrics(accounts.withColumn("period", month), each_period(usage_spans(tables, months), months))
+    named = report.withColumnsRenamed({"organization_id": "org_id", "usage": "asin_count"})
+    return named.withColumn("through", F.col("period"))
 
 
-def _usage_by_month(tables: Tables, months: Months) -> DataFrame:
-    accounts = attach_metrics(open_accounts(tables), metering.segment_counts(tables.segments))
-    month = each_month(months.start(F.lit(0)), months.start(F.lit(months.count - 1)))
-    return attach_metrics(accounts.withColumn("period", month), product_usage(tables, months, "asin_count"))
+def daily_usage_spans(tables: Tables, days: Days) -> DataFrame:
+    """The same values for the days of each month. Every day shows its whole month's usage, which is metered once."""
+    return monthly_usage_spans(tables, Months(days.first, days.last)).withColumns(
+        {"period": F.greatest("period", F.lit(days.first)), "through": F.least(month_end("period"), F.lit(days.last))}
+    )
 
 
-def _as_report(rows: DataFrame) -> DataFrame:
-    return stamp_period(rows, "date").withColumnRenamed("organization_id", "org_id").select(*DAILY_LAYOUT.columns())
+DAILY_REPORT = Report(
+    layout=ReportLayout(
+        name="asin_usage_daily",
+        schema="""
+            org_id BIGINT, name STRING, salesforce_id STRING, agency_id BIGINT, asin_cap INT,
+            has_access_to_segment BOOLEAN, segment_count BIGINT, asin_count BIGINT, date TIMESTAMP_NTZ
+        """,
+        period_column="date",
+        order=("has_access_to_segment", "name", "org_id"),
+        descending=("has_access_to_segment",),
+    ),
+    spans=daily_usage_spans,
+    source_tables=("organizations", "permission_grants", "segments", "segment_versions"),
+    usual_periods=REPORT_DAYS,
+    control_column="asin_count",
+)
+MONTHLY_REPORT = replace(
+    DAILY_REPORT,
+    layout=replace(DAILY_REPORT.layout, name="asin_usage_monthly"),
+    spans=monthly_usage_spans,
+    usual_periods=REPORT_MONTHS,
+    ends=REPORT_MONTHS.last,
+)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.relational import literal_table
+from meterhouse.operators.relational import cast_to, literal_table
 from meterhouse.storage import FileSystem
 
 COMPLETE = "_COMPLETE"
@@ -44,8 +44,7 @@ class AppendTable:
         if self._files.glob(f"{self.folder}/batch={batch}/attempt=*/{COMPLETE}"):
             return
         attempt = f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        typed.write.partitionBy(*self.partition_by).parquet(attempt)
+        cast_to(rows, self.schema).write.partitionBy(*self.partition_by).parquet(attempt)
         self._files.touch(f"{attempt}/{COMPLETE}")
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.csv_text import LINE_END, READ_OPTIONS, csv_header, csv_record
-from meterhouse.functions.dates import day_of, period_label
-from meterhouse.operators.relational import literal_table, spread, stack
+from meterhouse.functions.dates import day_of
+from meterhouse.operators.relational import cast_to, literal_table, spread, stack
 from meterhouse.periods import Periods
 from meterhouse.storage import FileSystem, StoredFile
 
@@ -35,6 +35,10 @@ class ReportLayout:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows that are dated by ``period`` as the report's records."""
+        return cast_to(rows.withColumnRenamed("period", self.period_column), self.schema)
+
     def sort_keys(self) -> list[Column]:
         return [F.desc_nulls_last(key) if key in self.descending else F.asc_nulls_last(key) for key in self.order]
 
@@ -118,14 +122,16 @@ class ReportFolder:
     def _lines(self, rows: DataFrame, periods: Periods, only: Collection[date] | None) -> DataFrame:
         """Each file's lines in order. The header travels as a row, which is what gives an empty period its file."""
         schema = StructType.fromDDL(self.layout.schema)
-        headers = periods.table(self.spark).select("export_date", F.lit(True).alias("is_header"))
-        records = rows.withColumn("export_date", periods.label(day_of(self.layout.period_column)))
+        headers = periods.table(self.spark).select(
+            "export_date", F.lit(True).alias("is_header"), csv_header(schema).alias("line")
+        )
+        label = periods.label(day_of(self.layout.period_column))
+        records = rows.select(label.alias("export_date"), *self.layout.order, csv_record(schema).alias("line"))
         lines = stack([records, headers])
         if only is not None:
             lines = lines.where(F.col("export_date").isin(list(only)))
-        line = F.when(F.col("is_header"), csv_header(schema)).otherwise(csv_record(schema))
         return (
-            spread(lines.withColumn("export_date", period_label("export_date")), "export_date")
+            spread(lines, "export_date")
             .sortWithinPartitions("export_date", F.desc_nulls_last("is_header"), *self.layout.sort_keys())
-            .select("export_date", line.alias("line"))
+            .select("export_date", "line")
         )

@@ -4,9 +4,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.operators.relational import cast_to
 from meterhouse.sources.schemas import SCHEMAS
 
 Source = str | Mapping[str, DataFrame]
@@ -17,13 +17,9 @@ class MissingSourceError(LookupError):
     """A table or a column that a job needs isn't in the source."""
 
 
-def declared_schema(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
-
-
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of a table, in their declared order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared_schema(name)))
+    return cast_to(rows, SCHEMAS[name])
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,7 +61,8 @@ class Tables:
             if stored is None:
                 missing.append(f"table {name}")
             else:
-                missing += [f"column {name}.{wanted}" for wanted in declared_schema(name).names if wanted not in stored]
+                declared = StructType.fromDDL(SCHEMAS[name]).names
+                missing += [f"column {name}.{column}" for column in declared if column not in stored]
         if missing:
             raise MissingSourceError("the source lacks " + ", ".join(missing))
         self._checked |= unchecked

@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.defaults import BILLING_DAYS, REPORT_DAYS, REPORT_MONTHS
-from meterhouse.periods import Days, Months
+from meterhouse.periods import Days, Months, Periods
 from meterhouse.plans import billing, organization, usage
-from meterhouse.sinks.report_files import ReportLayout
+from meterhouse.plans.report import Report
 from meterhouse.sources.tables import Source, Tables
 
 
-def _in_file_order(rows: DataFrame, layout: ReportLayout) -> DataFrame:
-    return rows.orderBy(layout.period_column, *layout.sort_keys())
+def _in_file_order(report: Report, tables: Tables, periods: Periods) -> DataFrame:
+    return report.records(tables, periods).orderBy(report.layout.period_column, *report.layout.sort_keys())
 
 
 def preview_usage(spark: SparkSession, source: Source, months: Months = REPORT_MONTHS) -> DataFrame:
     """The monthly usage report: organizations with segment access first, then by name."""
-    return _in_file_order(usage.monthly_usage_report(Tables(spark, source), months), usage.MONTHLY_LAYOUT)
+    return _in_file_order(usage.MONTHLY_REPORT, Tables(spark, source), months)
 
 
 def preview_billing(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
     """The billing report, by billing entity."""
-    return _in_file_order(billing.billing_report(Tables(spark, source), days), billing.LAYOUT)
+    return _in_file_order(billing.REPORT, Tables(spark, source), days)
 
 
 def preview_organizations(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
     """The organization report, with each billing entity's organizations together."""
-    return _in_file_order(organization.organization_report(Tables(spark, source), days), organization.LAYOUT)
+    return _in_file_order(organization.REPORT, Tables(spark, source), days)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.operators import metering, tenants
+from meterhouse.operators.period_sets import each_period
 from meterhouse.operators.relational import stack
 from meterhouse.periods import Months
 from meterhouse.plans import usage
@@ -43,8 +44,8 @@ class LiveMeter:
             bystanders = _affected_organizations(self.history.read(range(batch)), previous, exclusions)
             affected = materialize(affected.unionByName(bystanders).distinct())
             timelines = timelines.join(affected, "organization_id", "left_semi")
-        counts = metering.product_usage(metering.apply_exclusions(timelines, exclusions), self.months)
-        counts = tenants.of_known_organizations(counts.where(F.col("usage") > 0), self.organizations)
+        spans = metering.usage_spans(metering.apply_exclusions(timelines, exclusions), self.months)
+        counts = each_period(tenants.of_known_organizations(spans.where("usage > 0"), self.organizations), self.months)
         self.counts.replace(batch, affected, counts.withColumnsRenamed({"period": "month", "usage": "asin_count"}))
         self._exclusions = exclusions
 

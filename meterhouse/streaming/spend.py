@@ -38,7 +38,7 @@ def stream_billing_entity_ad_daily(
     facts = ad_spend.with_profile(billing.converted_facts(tables, days), tables.campaigns)
     totals = ad_spend.money_totals(facts.join(billing.payers(tables), "profile_id"), *key)
     drain_totals(totals, store, billed, withdraw=~ad_spend.has_ad_activity())
-    return billing.as_report(billed.read(), tables.organizations)
+    return billing.REPORT.layout.arrange(billing.with_entity_details(billed.read(), tables.organizations))
 
 
 def spend_alerts(costs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from meterhouse.defaults import LAST_CLOSED_DAY, REPORT_DAYS
 from meterhouse.functions.scalars import or_zero, ratio
 from meterhouse.operators import resources, tenants
 from meterhouse.operators.intervals import date_runs
+from meterhouse.operators.period_sets import each_period
 from meterhouse.operators.relational import attach_dimensions, attach_metrics
 from meterhouse.periods import Days
 from meterhouse.plans import billing, usage
@@ -25,7 +26,7 @@ def cap_utilization(spark: SparkSession, source: Source, day: date = LAST_CLOSED
     )
     accounts = attach_metrics(
         tenants.roster(tenants.eligible_organizations(tables.organizations)),
-        usage.product_usage(tables, Days(day, day), "asin").drop("period"),
+        usage.usage_spans(tables, Days(day, day)).select("organization_id", F.col("usage").alias("asin")),
         paid_keywords.groupBy("organization_id").agg(F.count_distinct("keyword_id").alias("sov_keyword")),
         billing.active_links(tables).groupBy("organization_id").agg(F.count_distinct("profile_id").alias("ad_account")),
         tables.org_resources.where(kind.isin("dashboard", "member"))
@@ -44,13 +45,13 @@ def cap_utilization(spark: SparkSession, source: Source, day: date = LAST_CLOSED
 def cap_breach_episodes(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
     """The runs of consecutive days on which an organization's billable products were above its current cap."""
     tables = Tables(spark, source)
-    daily = attach_dimensions(usage.product_usage(tables, days, "used"), tables.organizations, "organization_id", "asin_cap")
+    spans = attach_dimensions(usage.usage_spans(tables, days), tables.organizations, "organization_id", "asin_cap")
     episodes = date_runs(
-        daily.where(F.col("used") > F.col("asin_cap")),
+        each_period(spans.where(F.col("usage") > F.col("asin_cap")), days),
         "organization_id",
         "period",
-        F.max("used").alias("peak_usage"),
-        F.sum(F.col("used") - F.col("asin_cap")).alias("excess_product_days"),
+        F.max("usage").alias("peak_usage"),
+        F.sum(F.col("usage") - F.col("asin_cap")).alias("excess_product_days"),
     )
     named = episodes.withColumnsRenamed({"run_start": "first_day", "run_end": "last_day", "run_days": "days_over"})
     return named.withColumn("ongoing", F.col("last_day") == days.last)

@@ -18,16 +18,14 @@ PRODUCT_KEY = ["organization_id", "product_id"]
 
 def product_usage_as_of(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
     """Each organization's billable products at every midnight of a range, however long."""
-    tables = Tables(spark, source)
-    counts = tenants.of_known_organizations(usage.product_usage(tables, days, "asin_usage"), tables.organizations)
-    return stamp_period(counts, "day")
+    counts = usage.product_usage(Tables(spark, source), days)
+    return stamp_period(counts, "day").withColumnRenamed("usage", "asin_usage")
 
 
 def product_usage_in_month(spark: SparkSession, source: Source, months: Months = BILLING_MONTHS) -> DataFrame:
     """Each organization's billable products in every month, whether or not its account is open."""
-    tables = Tables(spark, source)
-    counts = tenants.of_known_organizations(usage.product_usage(tables, months, "asin_count"), tables.organizations)
-    return counts.withColumnRenamed("period", "month")
+    counts = usage.product_usage(Tables(spark, source), months)
+    return counts.withColumnsRenamed({"period": "month", "usage": "asin_count"})
 
 
 def billable_products_monthly(spark: SparkSession, source: Source, months: Months = BILLING_MONTHS) -> DataFrame:
@@ -70,7 +68,7 @@ def usage_monthly_movement(spark: SparkSession, source: Source, months: Months =
         }
     )
     counts = count_by_period(
-        moves, months, ["organization_id"], billable, closing=billable, kept=F.col("kept"), added=F.col("added")
+        moves, months, ["organization_id"], closing=billable, kept=F.col("kept"), added=F.col("added")
     )
     # A month's closing count is also the next month's opening, and may be all that the next month has.
     closes = F.col("step") == 0
