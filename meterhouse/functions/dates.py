@@ -14,7 +14,7 @@ def interval(length: timedelta) -> Column:
 
 def instant(moment: date) -> Column:
     """A date's midnight, or a ``datetime``, as a zone-less literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def day_of(stamp: Column | str) -> Column:

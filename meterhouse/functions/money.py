@@ -29,4 +29,4 @@ def times(amount: Column | str, count: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]

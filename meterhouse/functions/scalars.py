@@ -1,8 +1,5 @@
 """Small expressions for null handling and ratios."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +19,7 @@ def or_zero(value: Column | str) -> Column:
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null, in a form that reaches the scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -23,7 +23,7 @@ def by_block(rows: DataFrame, periods: Periods) -> DataFrame:
 
 def unite(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
     """Per block and key, the union of each named mask."""
-    return rows.groupBy("block", *keys).agg(*(F.bit_or(name).alias(name) for name in names))
+    return rows.groupBy("block", *keys).agg(*(F.expr(f"bit_or({name}) AS {name}") for name in names))
 
 
 def by_period(rows: DataFrame, periods: Periods, mask: Column | str) -> DataFrame:

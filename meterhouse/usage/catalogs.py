@@ -31,7 +31,7 @@ def tracked_products_approx(spark: SparkSession, source: Source, months: Months
         .groupingSets([["block", "product_id", entity], ["block", "product_id"]], "block", "product_id", entity)
         .agg(F.bit_or("live").alias("live"))
     )
-    monthly = count_by_period(products, months, [entity], "live", approx_products=F.col("live"))
+    monthly = count_by_period(products, months, [entity], approx_products=F.col("live"))
     overall = products.groupBy(entity).agg(F.count_distinct("product_id").alias("approx_products"))
     return stack([monthly, overall]).select(entity, F.col("period").alias("month"), "approx_products")
 
