@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators import resources
-from meterhouse.operators.relational import literal_table
+from meterhouse.operators.relational import attach_totals, literal_table
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize
 
@@ -32,7 +32,7 @@ def automation_bundles(
     # A rare capability is in no common set. Leaving those out bounds a basket, whatever text the tasks hold.
     common = enabled.groupBy("capability_id").count().where(F.col("count") >= needed)
     baskets = (
-        enabled.join(common, "capability_id", "left")
+        attach_totals(enabled, common, "capability_id", how="left")
         .groupBy("organization_id")
         .agg(F.collect_list(F.when(all_present("count"), F.col("capability_id"))).alias("items"))
     )

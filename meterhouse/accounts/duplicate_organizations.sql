@@ -1,6 +1,8 @@
 -- Two names are within one edit if their common beginning and common end leave at most one character of the longer.
 WITH cleaned AS (
-    SELECT id, nullif(salesforce_id, '') AS crm, string_split(regexp_replace(lower(name), '[ \t\r\n]', '', 'g'), '') AS letters
+    SELECT
+        id, nullif(salesforce_id, '') AS crm,
+        string_split(regexp_replace(lower(name), '[ \t\r\n]', '', 'g'), '') AS letters
     FROM organizations
 ),
 pairs AS (

@@ -7,7 +7,7 @@ from meterhouse.defaults import BILLING_DAYS
 from meterhouse.functions.money import sums
 from meterhouse.functions.scalars import indicator, or_zero
 from meterhouse.operators import ad_spend, graphs, tenants
-from meterhouse.operators.relational import attach_dimensions, merge_measures
+from meterhouse.operators.relational import attach_dimensions, attach_totals, look_up, merge_measures
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sources.tables import Source, Tables
@@ -40,14 +40,9 @@ def agency_tree_spend(spark: SparkSession, source: Source, days: Days = BILLING_
         .groupBy("profile_id")
         .agg(F.count("*").alias("campaigns"), *sums("cost"))
     )
-    spend = (
-        members.join(billing.active_links(tables).withColumnRenamed("organization_id", "node"), "node")
-        .select("ancestor", "profile_id")
-        .distinct()
-        .join(profiles, "profile_id")
-        .groupBy("ancestor")
-        .agg(*sums("campaigns", "cost"))
-    )
+    holdings = tenants.distinct_org_profiles(billing.active_links(tables)).toDF("node", "profile_id")
+    reached = members.join(holdings, "node").select("ancestor", "profile_id").distinct()
+    spend = attach_totals(reached, profiles, "profile_id").groupBy("ancestor").agg(*sums("campaigns", "cost"))
     return (
         trees.where(F.col("tree_size") > 1)
         .join(spend, "ancestor", "left")
@@ -63,9 +58,9 @@ def shared_profile_groups(spark: SparkSession, source: Source) -> DataFrame:
     holdings = materialize(attach_dimensions(held, tables.organizations, "organization_id", "agency_id"))
     # Tying each holder to the profile's lowest holder connects them all with one edge each.
     first_holders = holdings.groupBy("profile_id").agg(F.min("organization_id").alias("low"))
-    edges = holdings.join(first_holders, "profile_id").select(F.col("organization_id").alias("high"), "low")
+    edges = attach_totals(holdings, first_holders, "profile_id").select(F.col("organization_id").alias("high"), "low")
     connected = graphs.lowest_connected(edges.where(F.col("high") > F.col("low"))).toDF("organization_id", "lowest")
-    grouped = holdings.join(connected, "organization_id", "left").select(
+    grouped = look_up(holdings, connected, ["organization_id"], "left").select(
         "organization_id",
         F.coalesce("lowest", "organization_id").alias("group_id"),
         tenants.payer_id().alias("payer_id"),
@@ -79,6 +74,6 @@ def shared_profile_groups(spark: SparkSession, source: Source) -> DataFrame:
         ),
         grouped.groupBy("group_id").agg(F.count_distinct("profile_id").alias("group_profiles")),
     )
-    return members.join(groups, "group_id").select(
+    return attach_totals(members, groups, "group_id").select(
         "organization_id", "group_id", "group_size", "group_profiles", "group_entities"
     )

@@ -9,7 +9,7 @@ from meterhouse.defaults import LAST_CLOSED_DAY
 from meterhouse.functions.dates import day_of, instant
 from meterhouse.functions.scalars import or_zero
 from meterhouse.operators import ad_spend, tenants
-from meterhouse.operators.relational import attach_metrics, stack
+from meterhouse.operators.relational import attach_metrics, attach_totals, stack
 from meterhouse.operators.similarity import lowest_id_within_one_edit
 from meterhouse.plans import billing, usage
 from meterhouse.sources.tables import Source, Tables
@@ -51,7 +51,7 @@ def duplicate_organizations(spark: SparkSession, source: Source) -> DataFrame:
     by_crm = organizations.where(F.col("salesforce_id") != "").groupBy("salesforce_id").agg(F.min("id").alias("crm_id"))
     original = F.least("crm_id", "lowest_id")
     return (
-        organizations.join(by_crm, "salesforce_id", "left")
+        attach_totals(organizations, by_crm, "salesforce_id", how="left")
         .join(by_name, "id", "left")
         .where(original < F.col("id"))
         .select(
@@ -95,4 +95,4 @@ def _last_spend(tables: Tables, day: date) -> DataFrame:
     spending = tables.campaign_facts.where((F.col("cost") > 0) & (F.col("report_date") <= day))
     per_campaign = spending.groupBy("campaign_id").agg(F.max("report_date").alias("last_spend_day"))
     per_profile = ad_spend.with_profile(per_campaign, tables.campaigns).groupBy("profile_id").agg(latest)
-    return billing.active_links(tables).join(per_profile, "profile_id").groupBy("organization_id").agg(latest)
+    return attach_totals(billing.active_links(tables), per_profile, "profile_id").groupBy("organization_id").agg(latest)

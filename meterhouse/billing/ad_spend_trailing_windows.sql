@@ -4,7 +4,8 @@ WITH spans AS (
         billing_entity_id, d.report_date_day,
         coalesce(sum(e.cost__sum) FILTER (e.report_date_day > d.report_date_day - 7), 0) AS cost_7d,
         coalesce(sum(e.cost__sum) FILTER (e.report_date_day > d.report_date_day - 30), 0) AS cost_30d,
-        coalesce(sum(e.attributed_sales_14_day__sum) FILTER (e.report_date_day > d.report_date_day - 30), 0) AS sales_30d,
+        coalesce(sum(e.attributed_sales_14_day__sum) FILTER (e.report_date_day > d.report_date_day - 30), 0)
+            AS sales_30d,
         coalesce(sum(e.cost__sum) FILTER (month(e.report_date_day) = month(d.report_date_day)), 0) AS cost_month_to_date
     FROM billing_entity_ad_daily d
     JOIN billing_entity_ad_daily e USING (billing_entity_id)

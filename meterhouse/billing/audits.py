@@ -9,6 +9,7 @@ from meterhouse.functions.money import minus, sums, times
 from meterhouse.functions.scalars import all_present, or_zero, quotient
 from meterhouse.operators import ad_spend
 from meterhouse.operators.deliveries import FACT_KEY, precedence
+from meterhouse.operators.relational import attach_totals
 from meterhouse.operators.running import running_totals
 from meterhouse.periods import Days, Months
 from meterhouse.plans import billing
@@ -79,10 +80,10 @@ def _surplus_deliveries(facts: DataFrame) -> DataFrame:
     keyed = facts.where(all_present(*FACT_KEY))
     repeated = keyed.groupBy(*FACT_KEY).count().where(F.col("count") > 1)
     # Counting keys is cheap and leaves few facts; only those are sorted to find the standing delivery.
-    deliveries = materialize(keyed.join(repeated, FACT_KEY, "left_semi"))
+    deliveries = materialize(attach_totals(keyed, repeated.drop("count"), *FACT_KEY))
     standing = deliveries.groupBy(*FACT_KEY).agg(F.max(precedence()).alias("standing")).select(*FACT_KEY, "standing.*")
-    reversals = standing.withColumns({LOCAL_SALES: -F.col(LOCAL_SALES), "cost": -F.col("cost"), "surplus_rows": F.lit(-1)})
-    return deliveries.withColumn("surplus_rows", F.lit(1)).unionByName(reversals)
+    reversals = standing.withColumns({amount: -F.col(amount) for amount in (LOCAL_SALES, "cost")})
+    return deliveries.withColumn("surplus_rows", F.lit(1)).unionByName(reversals.withColumn("surplus_rows", F.lit(-1)))
 
 
 def billing_audit_sample(
@@ -92,10 +93,10 @@ def billing_audit_sample(
 
     Campaign days are taken in order of date and campaign, so the sample is repeatable and in proportion to cost.
     """
-    spending = billing.campaign_days(Tables(spark, source), days).where(all_present("campaign_id") & (F.col("cost") > 0))
-    accumulated = running_totals(
-        spending.drop("sales"), [], ["report_date", "campaign_id"], cumulative_cost=F.col("cost")
-    )
-    points = quotient("cumulative_cost", step) - quotient(minus("cumulative_cost", "cost"), step)
+    campaign_days = billing.campaign_days(Tables(spark, source), days).drop("sales")
+    spending = campaign_days.where(all_present("campaign_id") & (F.col("cost") > 0))
+    accumulated = running_totals(spending, [], ["report_date", "campaign_id"], cumulative_cost=F.col("cost"))
+    before, after = minus("cumulative_cost", "cost").cast("long"), F.col("cumulative_cost").cast("long")
+    points = quotient(after, step) - quotient(before, step)
     sample = accumulated.withColumn("points", points).where(F.col("points") > 0)
     return sample.withColumnRenamed("report_date", "report_date_day")

@@ -5,7 +5,8 @@ WITH entries AS (
     JOIN organizations ON id = organization_id
     WHERE asin_count > 0
     UNION ALL BY NAME
-    SELECT billing_entity_id, date_trunc('month', report_date_day)::DATE AS month, attributed_sales_14_day__sum, cost__sum
+    SELECT
+        billing_entity_id, date_trunc('month', report_date_day)::DATE AS month, attributed_sales_14_day__sum, cost__sum
     FROM billing_entity_ad_daily
 )
 SELECT

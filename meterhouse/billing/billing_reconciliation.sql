@@ -26,7 +26,9 @@ hidden AS (
     ANTI JOIN billing_entity_ad_daily USING (billing_entity_id, report_date_day)
     GROUP BY ALL
 ),
-billed AS (SELECT report_date_day AS report_date, sum(cost__sum) AS billed_cost FROM billing_entity_ad_daily GROUP BY ALL)
+billed AS (
+    SELECT report_date_day AS report_date, sum(cost__sum) AS billed_cost FROM billing_entity_ad_daily GROUP BY ALL
+)
 SELECT report_date, fact_rows, unconverted_rows, coalesce(COLUMNS('_cost$'), 0)
 FROM counted
 LEFT JOIN spent USING (report_date)

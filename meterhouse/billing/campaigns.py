@@ -8,7 +8,7 @@ from meterhouse.functions.dates import each_day
 from meterhouse.functions.scalars import all_present, indicator, or_zero, ratio
 from meterhouse.operators import ad_spend, tenants
 from meterhouse.operators.intervals import date_runs
-from meterhouse.operators.relational import spread
+from meterhouse.operators.relational import attach_totals, spread
 from meterhouse.operators.running import top_rows
 from meterhouse.periods import Days, Months
 from meterhouse.plans import billing
@@ -26,7 +26,7 @@ def billing_entity_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     )
     campaigns = tables.campaigns.withColumnRenamed("id", "campaign_id")
     return (
-        reach.join(ad_spend.payers_per_profile(reach), "profile_id")
+        attach_totals(reach, ad_spend.payers_per_profile(reach), "profile_id")
         .join(campaigns, "profile_id")
         .select("billing_entity_id", "campaign_id", "organization_count", "entity_count")
     )

@@ -94,5 +94,7 @@ def _rates_a_year_apart(rates: DataFrame, months: Months) -> DataFrame:
         .groupBy("currency_code_id", month_of("report_date").alias("month"))
         .agg(ratio(F.sum("rate"), F.count("*")).alias("rate"))
     )
-    prior = means.select("currency_code_id", F.add_months("month", 12).alias("month"), F.col("rate").alias("prior_rate"))
+    prior = means.select(
+        "currency_code_id", F.add_months("month", 12).alias("month"), F.col("rate").alias("prior_rate")
+    )
     return means.where(months.days().contain("month")).join(prior, ["currency_code_id", "month"])

@@ -11,14 +11,19 @@ from meterhouse.functions.money import CENTS
 from meterhouse.functions.scalars import all_present, or_zero, quotient
 from meterhouse.operators import ad_spend, tenants
 from meterhouse.operators.period_sets import each_period
+from meterhouse.operators.relational import attach_totals
 from meterhouse.operators.running import running_totals
 from meterhouse.periods import Months
 from meterhouse.plans import billing, usage
-from meterhouse.sinks.monthly_tables import replace_months
+from meterhouse.sinks.batch_tables import KeyedTable
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import new_folder
 
 STATEMENT_KEY = ["billing_entity_id", "month"]
+STATEMENT_SCHEMA = """
+    billing_entity_id BIGINT, month DATE, billing_entity_name STRING, metered_organizations BIGINT, asin_usage BIGINT,
+    asin_overage BIGINT, sales DECIMAL(38,10), cost DECIMAL(38,10)
+"""
 
 
 def shared_campaign_cost_split(spark: SparkSession, source: Source, months: Months = BILLING_MONTHS) -> DataFrame:
@@ -33,7 +38,7 @@ def shared_campaign_cost_split(spark: SparkSession, source: Source, months: Mont
     cents, entities = (F.round("cost", 2) * 100).cast("long"), F.col("entity_count")
     # Campaigns of a profile that leave the same number of cents over are split alike, so they travel as one row.
     alike = (
-        costs.join(ad_spend.payers_per_profile(payers), "profile_id")
+        attach_totals(costs, ad_spend.payers_per_profile(payers), "profile_id")
         .groupBy("profile_id", "month", F.abs(cents % entities).alias("leftover"))
         .agg(
             F.count("*").alias("campaigns"),
@@ -81,9 +86,15 @@ def monthly_statements(tables: Tables, months: Months) -> DataFrame:
     )
 
 
+def statement_table(spark: SparkSession, store: str) -> KeyedTable:
+    return KeyedTable(spark, store, STATEMENT_SCHEMA, STATEMENT_KEY, partition_by=["month"])
+
+
 def billing_entity_monthly_statement(
-    spark: SparkSession, source: Source, months: Months = BILLING_MONTHS, output: str | None = None
+    spark: SparkSession, source: Source, months: Months = BILLING_MONTHS, store: str | None = None
 ) -> DataFrame:
     """Store each billing entity's statements of product usage, overage and ad data, replacing only these months."""
-    statements = monthly_statements(Tables(spark, source), months)
-    return replace_months(statements, output or new_folder(spark, "statements"), months)
+    table = statement_table(spark, store or new_folder(spark, "statements"))
+    asked_for = months.table(spark).select(F.col("period").alias("month"))
+    table.replace(table.next_batch(), asked_for, monthly_statements(Tables(spark, source), months))
+    return table.read(where=months.days().contain("month"))

@@ -7,7 +7,7 @@ from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.functions.dates import month_of
 from meterhouse.functions.money import sums
 from meterhouse.functions.scalars import all_present, ratio
-from meterhouse.operators.relational import attach_dimensions
+from meterhouse.operators.relational import attach_dimensions, attach_totals
 from meterhouse.periods import Months
 from meterhouse.plans import billing
 from meterhouse.sources.tables import Source, Tables
@@ -48,9 +48,8 @@ def campaign_cost_quantiles(
     """Quantiles of campaigns' daily cost per month and marketplace, within ``1 / accuracy`` of the true rank."""
     tables = Tables(spark, source)
     spending = with_marketplace(billing.campaign_days(tables, months.days()).where(F.col("cost") > 0), tables)
-    costs = materialize(
-        spending.where(all_present("country_code")).select(month_of("report_date").alias("month"), "country_code", "cost")
-    )
+    located = spending.where(all_present("country_code")).withColumn("month", month_of("report_date"))
+    costs = materialize(located.select(*MARKET_KEY, "cost"))
     rounded = F.col("cost").cast("double")
     estimates = costs.groupBy(*MARKET_KEY).agg(
         F.percentile_approx(rounded, list(QUANTILES.values()), accuracy).alias("estimates")
@@ -60,4 +59,5 @@ def campaign_cost_quantiles(
         F.min(F.when(rounded == F.col("estimates")[position], F.col("cost"))).alias(name)
         for position, name in enumerate(QUANTILES)
     ]
-    return costs.join(estimates, MARKET_KEY).groupBy(*MARKET_KEY).agg(F.count("*").alias("campaign_days"), *exact_values)
+    markets = attach_totals(costs, estimates, *MARKET_KEY).groupBy(*MARKET_KEY)
+    return markets.agg(F.count("*").alias("campaign_days"), *exact_values)

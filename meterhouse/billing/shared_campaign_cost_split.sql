@@ -7,7 +7,9 @@ WITH owed AS (
     JOIN billing_entity_campaigns USING (campaign_id)
     WHERE cost IS NOT NULL
 ),
-shares AS (SELECT *, sign(cents) * (abs(cents) // entity_count + (turn <= abs(cents) % entity_count)::INT) AS part FROM owed)
+shares AS (
+    SELECT *, sign(cents) * (abs(cents) // entity_count + (turn <= abs(cents) % entity_count)::INT) AS part FROM owed
+)
 SELECT billing_entity_id, month, count(*) AS campaigns, sum(cents * 0.01) AS full_cost, sum(part * 0.01) AS split_cost
 FROM shares
 GROUP BY ALL

@@ -55,7 +55,8 @@ def _export(options: argparse.Namespace) -> None:
             catch_up(report, Tables(spark, options.source), periods, options.output)
         return
     manifest = export_all_reports(spark, options.source, reports, options.last_day, options.output, options.first_day)
-    manifest.groupBy("report").agg(F.count("*").alias("files"), F.sum("row_count").alias("records")).show(truncate=False)
+    totals = manifest.groupBy("report").agg(F.count("*").alias("files"), F.sum("row_count").alias("records"))
+    totals.show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -39,7 +39,8 @@ class CurrentFacts:
         """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap."""
         if delivery in self.deliveries():
             return
-        self.table.upsert(self.table.next_batch(), self._changes(facts.where(all_present(*FACT_KEY))))
+        changes = self._changes(facts.where(all_present(*FACT_KEY)))
+        self.table.upsert(self.table.next_batch(), changes, is_new=F.col("is_new"))
         # Written last, this also records the delivery as done. After a stop before it, merging again finds no change.
         self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)))
 
@@ -50,16 +51,16 @@ class CurrentFacts:
             *FACT_KEY, precedence().alias("stored"), F.col("first_loaded_at").alias("stored_first")
         )
         arrived = facts.groupBy(*FACT_KEY).agg(F.max(precedence()).alias("best"), F.min("loaded_at").alias("first"))
-        is_news = F.col("stored").isNull() | (F.col("best") > F.col("stored")) | (F.col("first") < F.col("stored_first"))
         return (
             arrived.join(stored, FACT_KEY, "left")
-            .where(is_news)
+            .where("stored IS NULL OR best > stored OR first < stored_first")
             .withColumn("standing", F.greatest("best", "stored"))
             .select(
                 *FACT_KEY,
                 "standing.*",
                 F.least("first", "stored_first").alias("first_loaded_at"),
                 month_of("report_date").alias("report_month"),
+                F.isnull("stored").alias("is_new"),
             )
         )
 

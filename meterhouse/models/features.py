@@ -32,6 +32,9 @@ def count_names(conditions: Conditions) -> list[str]:
 def resource_profile(tables: Tables, conditions: Conditions) -> DataFrame:
     """The roster with each of the counts, 0 where an organization has no such rows."""
     names = count_names(conditions)
-    flags = stack(tables[table].withColumns(dict(counts)).select("organization_id", *counts) for table, counts in conditions.items())
+    flags = stack(
+        tables[table].withColumns(dict(counts)).select("organization_id", *counts)
+        for table, counts in conditions.items()
+    )
     counted = flags.groupBy("organization_id").agg(*(F.count_if(name).alias(name) for name in names))
     return tenants.roster(tables.organizations).join(counted, "organization_id", "left").fillna(0, names)

@@ -38,7 +38,8 @@ def ad_cost_forecast(
     span = F.floor(F.col("age") / HORIZON_DAYS) + 1
     predicted = series.withColumn("span", span).join(materialize(_levels(series)), ["billing_entity_id", "span"])
     forecasts = [F.greatest(F.col(f"level_{life}"), F.lit(0.0)) * F.col("weekday_factor") for life in HALF_LIVES]
-    errors = predicted.where(F.col("span") > 0).agg(*(or_zero(F.sum(F.abs(f - F.col("cost")))) for f in forecasts)).first()
+    total_errors = [or_zero(F.sum(F.abs(forecast - F.col("cost")))) for forecast in forecasts]
+    errors = predicted.where(F.col("span") > 0).agg(*total_errors).first()
     best = min(range(len(HALF_LIVES)), key=lambda choice: round(errors[choice], 2))
     return predicted.where(F.col("span") == 0).select(
         "billing_entity_id",

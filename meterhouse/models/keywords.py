@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import LAST_CLOSED_DAY
 from meterhouse.functions.dates import instant
-from meterhouse.functions.scalars import all_present
+from meterhouse.functions.scalars import all_present, or_zero
 from meterhouse.operators import resources
+from meterhouse.operators.relational import attach_totals, stack
 from meterhouse.operators.running import running_totals, top_rows
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, materialize_measured
 
 PAIR = ["organization_id", "keyword_id"]
+OVERALL_CHART = "all"
+"""The name of the keyword list of all organizations. A trade's list is named after the trade."""
 PROPAGATION_PASSES = 3
 POPULARITY_WEIGHT = 10
 """A keyword that every organization has scores like one that this many members of the trade have."""
@@ -38,21 +41,25 @@ def keyword_recommendations(
         resources.is_enabled_subscription() & all_present(*PAIR) & (F.col("updated_date") < instant(known_before))
     )
     pairs = subscriptions.select(*PAIR).distinct()
-    known = materialize(pairs.join(pairs.groupBy("keyword_id").agg(F.count("*").alias("holders")), "keyword_id"))
+    holders = pairs.groupBy("keyword_id").agg(F.count("*").alias("holders"))
+    known = materialize(attach_totals(pairs, holders, "keyword_id"))
     sizes = known.groupBy("organization_id").agg(F.count("*").alias("keywords"))
-    members, organizations = materialize_measured(sizes.join(find_trades(known), "organization_id", "left"), F.count("*"))
+    members, organizations = materialize_measured(
+        sizes.join(find_trades(known), "organization_id", "left"), F.count("*")
+    )
     best_first = [F.desc("score"), "keyword_id"]
     charts = running_totals(_scores(known, members, organizations), ["chart"], best_first, place=F.lit(1))
 
     # An organization with n keywords finds all its best ones in the first n + count places of its two charts.
     places = (
         members.where(F.col("keywords") >= min_keywords)
-        .withColumn("chart", F.explode(F.array(_chart(F.col("trade")), _chart(F.lit(None)))))
+        .withColumn("chart", F.explode(F.array(F.col("trade").cast("string"), F.lit(OVERALL_CHART))))
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("keywords") / count))))
         .withColumn("place", F.explode(F.sequence(F.col("page") * count + 1, (F.col("page") + 1) * count)))
     )
     candidates = places.join(charts, ["chart", "place"]).groupBy(*PAIR).agg(F.max("score").alias("score"))
-    best = top_rows(candidates.join(known, PAIR, "left_anti"), ["organization_id"], best_first, count, "recommendation_rank")
+    unsubscribed = candidates.join(known, PAIR, "left_anti")
+    best = top_rows(unsubscribed, ["organization_id"], best_first, count, "recommendation_rank")
     return best.select("organization_id", "recommendation_rank", "keyword_id", "score")
 
 
@@ -68,8 +75,8 @@ def find_trades(known: DataFrame) -> DataFrame:
     voters = shared.withColumn("trade", F.col("organization_id"))
     for _ in range(PROPAGATION_PASSES):
         keywords = _vote(voters, "keyword_id", F.lit(1))
-        trades = _vote(shared.join(keywords, "keyword_id"), "organization_id", keyword_weight)
-        voters = shared.join(trades, "organization_id")
+        trades = _vote(attach_totals(shared, keywords, "keyword_id"), "organization_id", keyword_weight)
+        voters = attach_totals(shared, trades, "organization_id")
     return trades
 
 
@@ -78,18 +85,13 @@ def _vote(ballots: DataFrame, key: str, weight: Column) -> DataFrame:
     return tallies.groupBy(key).agg(F.max_by("trade", F.struct("votes", F.xxhash64("trade"))).alias("trade"))
 
 
-def _chart(trade: Column) -> Column:
-    """The name of a trade's list of keywords; no trade stands for the list of all organizations."""
-    return F.coalesce(trade.cast("string"), F.lit("all"))
-
-
 def _scores(known: DataFrame, members: DataFrame, organizations: int) -> DataFrame:
     """The ``score`` of each keyword in each ``chart`` that has it."""
     in_trades = (
         known.join(members.where(all_present("trade")), "organization_id")
-        .groupBy(_chart(F.col("trade")).alias("chart"), "keyword_id", "holders")
+        .groupBy(F.col("trade").cast("string").alias("chart"), "keyword_id", "holders")
         .agg(F.count("*").alias("peers"))
     )
-    overall = known.select(_chart(F.lit(None)).alias("chart"), "keyword_id", "holders", F.lit(0).alias("peers")).distinct()
-    score = F.col("peers") + F.col("holders") * (POPULARITY_WEIGHT / max(organizations, 1))
-    return in_trades.unionByName(overall).select("chart", "keyword_id", score.alias("score"))
+    overall = known.select(F.lit(OVERALL_CHART).alias("chart"), "keyword_id", "holders").distinct()
+    score = or_zero("peers") + F.col("holders") * (POPULARITY_WEIGHT / max(organizations, 1))
+    return stack([in_trades, overall]).select("chart", "keyword_id", score.alias("score"))

@@ -38,7 +38,9 @@ def seasonally_adjusted(spending: DataFrame) -> DataFrame:
     """
     level = F.log("cost")
     excess = level - F.avg(level).over(Window.partitionBy("billing_entity_id"))
-    logs = materialize(spending.select("billing_entity_id", "report_date", level.alias("level"), excess.alias("excess")))
+    logs = materialize(
+        spending.select("billing_entity_id", "report_date", level.alias("level"), excess.alias("excess"))
+    )
     # Rounded, a day has few distinct values, and the exact median keeps just a count of each.
     season = F.when(F.count("*") >= SMALLEST_MARKET, F.median(F.round("excess", 2)))
     one_row_per_day = logs.groupBy("report_date").agg(or_zero(season).alias("season"))
@@ -50,8 +52,9 @@ def seasonally_adjusted(spending: DataFrame) -> DataFrame:
 def level_shifts(levels: DataFrame, span: int, min_factor: float) -> DataFrame:
     """The shifts in each entity's series of log ``level`` values, which has one row per day at most."""
     series = Window.partitionBy("billing_entity_id").orderBy("report_date")
+    levels_ahead = F.collect_list("level").over(series.rowsBetween(0, span - 1))
     ahead = spread(levels, "billing_entity_id").withColumns(
-        {"position": F.row_number().over(series), "ahead": F.collect_list("level").over(series.rowsBetween(0, span - 1))}
+        {"position": F.row_number().over(series), "ahead": levels_ahead}
     )
     compared = (
         ahead.where(F.size("ahead") == span)

@@ -53,7 +53,10 @@ def spend_elasticity(spark: SparkSession, source: Source, days: Days = BILLING_D
 
 
 def missing_sales_estimates(
-    spark: SparkSession, source: Source, days: Days = BILLING_DAYS, held_out_from: date = BILLING_DAYS.last.replace(day=1)
+    spark: SparkSession,
+    source: Source,
+    days: Days = BILLING_DAYS,
+    held_out_from: date = BILLING_DAYS.last.replace(day=1),
 ) -> DataFrame:
     """Estimate sales for the campaign days that lack them, and for all days from ``held_out_from`` as a test.
 

@@ -116,9 +116,8 @@ def account_lock_risk(spark: SparkSession, source: Source, day: date = LAST_CLOS
         )
     )
     labelled = profiles.where(F.col("locked").isin(0, 1))
-    scores = side_by_side(
-        spark, lambda fold: learn_probability(labelled.where(F.col("fold") != fold), names, F.col("locked")), range(FOLDS)
-    )
+    others = [labelled.where(F.col("fold") != fold) for fold in range(FOLDS)]
+    scores = side_by_side(spark, lambda examples: learn_probability(examples, names, F.col("locked")), others)
     return profiles.select("organization_id", "locked", F.get(F.array(*scores), "fold").alias("lock_score"))
 
 
@@ -130,8 +129,17 @@ def _signs_of_life(day: date) -> features.Conditions:
 
     signs = {
         "segments": {"enabled_segments": F.col("enabled") == 1, "demo_segments": F.col("is_demo") == 1},
-        "account_integrations": {"active_integrations": F.col("active_int") == 1} | updated("integrations", "updated_at"),
-        "keyword_subscriptions": {"enabled_keywords": resources.is_enabled_subscription()} | updated("keywords", "updated_date"),
-        "org_resources": {"enabled_automations": resources.is_enabled_automation()} | updated("resources", "updated_at"),
+        "account_integrations": {
+            "active_integrations": F.col("active_int") == 1,
+            **updated("integrations", "updated_at"),
+        },
+        "keyword_subscriptions": {
+            "enabled_keywords": resources.is_enabled_subscription(),
+            **updated("keywords", "updated_date"),
+        },
+        "org_resources": {
+            "enabled_automations": resources.is_enabled_automation(),
+            **updated("resources", "updated_at"),
+        },
     }
     return {table: {**counts, **signs[table]} for table, counts in features.holdings().items()}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import all_present
+from meterhouse.operators.relational import attach_totals
 from meterhouse.storage import materialize_measured
 
 
@@ -77,11 +78,11 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     moved = True
     while moved:
-        hooked = edges.join(_lowest_neighbour(edges).withColumnRenamed("high", "low"), "low", "left").select(
+        hooked = attach_totals(edges, _lowest_neighbour(edges).toDF("low", "lowest"), "low", how="left").select(
             "high", F.coalesce("lowest", "low").alias("low"), all_present("lowest").alias("moved")
         )
         spare = F.col("low") != F.col("lowest")
-        starred = hooked.join(_lowest_neighbour(hooked), "high").select(
+        starred = attach_totals(hooked, _lowest_neighbour(hooked), "high").select(
             F.when(spare, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),
             (F.col("moved") | spare).alias("moved"),

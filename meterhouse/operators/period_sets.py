@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import masks
 from meterhouse.functions.scalars import or_zero
+from meterhouse.operators.relational import attach_totals
 from meterhouse.periods import Periods
 
 PERIOD_NUMBER = f"block * {masks.WIDTH} + bit"
@@ -91,8 +92,12 @@ def attach_membership(rows: DataFrame, members: DataFrame, key: str, scope: Sequ
         *(F.expr(f"bit_or({name}) AS {name}_filled") for name in sets),
         *(F.expr(f"bit_or(if({key} IS NULL, {name}, 0)) AS {name}_with_null") for name in sets),
     )
-    # Unscoped, the summary has one row per block whatever the size of the data.
-    joined = rows.join(members, [*group, key], "left").join(summary if scope else F.broadcast(summary), group, "left")
+    joined = rows.join(members, [*group, key], "left")
+    if scope:
+        joined = attach_totals(joined, summary, *group, how="left")
+    else:
+        # One row per block, whatever the size of the data.
+        joined = joined.join(F.broadcast(summary), group, "left")
     verdicts = [
         f"coalesce(if({key} IS NULL, {name}_filled, {name}_with_null | coalesce({name}, 0)), 0) AS {name}"
         for name in sets

@@ -19,8 +19,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def cast_to(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of a schema, in its order and types."""
-    fields = StructType.fromDDL(schema)
-    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields))
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items()))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
@@ -29,17 +29,41 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], sch
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed)).where(F.lit(bool(rows)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows over all shuffle partitions ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, and would leave a compact table that is about to grow to just a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join each row to the one entry for its key, in a way that lets Spark split a hot key over many tasks.
+
+    By default Spark doesn't split a join whose partitioning the next step could reuse. Returning the keys as new
+    expressions takes that reuse away.
+    """
+    matches = F.expr(" AND ".join(f"{key} = entry_{key}" for key in keys))
+    joined = rows.join(entries.withColumnsRenamed({key: f"entry_{key}" for key in keys}), matches, how)
+    others = [name for name in (*rows.columns, *entries.columns) if name not in keys]
+    return joined.selectExpr(*(f"coalesce({key}, entry_{key}) AS {key}" for key in keys), *others)
 
 
 def attach_dimensions(rows: DataFrame, dimension: DataFrame, key: str, *columns: str, how: str = "inner") -> DataFrame:
     """Add ``columns`` of the dimension row whose ``id`` is each row's ``key``."""
-    return rows.join(dimension.select(F.col("id").alias(key), *columns), key, how)
+    return look_up(rows, dimension.selectExpr(f"id AS {key}", *columns), [key], how)
+
+
+def attach_totals(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Add to each row the aggregates of its key, which a window would work out in one task per key.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, so the totals get one of their own.
+    """
+    return look_up(rows, totals.hint("rebalance"), keys, how)
 
 
 def attach_metrics(rows: DataFrame, *metrics: DataFrame) -> DataFrame:

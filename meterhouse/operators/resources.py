@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import AUTOMATION_CAPABILITIES
 from meterhouse.functions.scalars import all_present, indicator
 from meterhouse.operators.ad_spend import campaigns_per_profile
-from meterhouse.operators.relational import attach_dimensions, rows_at
+from meterhouse.operators.relational import attach_dimensions, attach_totals, rows_at
 from meterhouse.operators.tenants import distinct_org_profiles
 from meterhouse.periods import Days
 
@@ -63,13 +63,26 @@ def linked_account_counts(links: DataFrame, profiles: DataFrame, campaigns: Data
 
 
 def dsp_account_counts(links: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The profiles with DSP advertisers that each organization's active links reach, and those advertisers."""
-    with_advertisers = profiles.where(F.array_size("dsp_advertiser_ids") > 0)
-    reached = attach_dimensions(distinct_org_profiles(links), with_advertisers, "profile_id", "dsp_advertiser_ids")
-    entries = reached.select("organization_id", F.posexplode("dsp_advertiser_ids").alias("entry", "advertiser_id"))
-    return entries.groupBy("organization_id").agg(
-        F.count_if(F.col("entry") == 0).alias("dsp_advertising_accounts"),
-        F.count_distinct("advertiser_id").alias("dsp_advertisers"),
+    """The profiles with DSP advertisers that each organization's active links reach, and those advertisers.
+
+    An advertiser listed by one profile only can't be reached twice. Such advertisers are counted per profile, so a
+    long list isn't repeated for every organization that shares it; just the others are told apart by id.
+    """
+    entries = profiles.selectExpr("id AS profile_id", "explode(array_distinct(dsp_advertiser_ids)) AS advertiser_id")
+    shared = entries.groupBy("advertiser_id").count().where("count > 1")
+    lots = (
+        attach_totals(entries, shared, "advertiser_id", how="left")
+        .groupBy("profile_id", F.when(all_present("count"), F.col("advertiser_id")).alias("shared_id"))
+        .agg(F.count_if(all_present("advertiser_id") & F.isnull("count")).alias("unshared"))
+    )
+    return (
+        distinct_org_profiles(links)
+        .join(lots, "profile_id")
+        .groupBy("organization_id")
+        .agg(
+            F.count_distinct("profile_id").alias("dsp_advertising_accounts"),
+            (F.sum("unshared") + F.count_distinct("shared_id")).alias("dsp_advertisers"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.money import sums
-from meterhouse.operators.relational import stack
+from meterhouse.operators.relational import shuffle_partitions, stack
 from meterhouse.storage import materialize
 
 
@@ -36,7 +36,8 @@ def running_totals(
         .orderBy(F.desc_nulls_last("is_balance"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = stack([sliced, balances]).withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    one_slice_per_task = stack([sliced, balances]).repartitionById(shuffle_partitions(rows), "slice")
+    totals = one_slice_per_task.withColumns({name: F.sum(name).over(so_far) for name in amounts})
     return totals.where(F.col("is_balance").isNull()).drop("slice", "is_balance")
 
 

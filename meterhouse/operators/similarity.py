@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import quotient
-from meterhouse.operators.relational import spread
+from meterhouse.operators.relational import attach_totals, spread
 from meterhouse.storage import materialize
 
 STRETCH = 64
@@ -70,7 +70,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     members = materialize(members.distinct())
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    sharable = materialize(members.join(holders, "item").join(sizes, "owner"))
+    sharable = materialize(attach_totals(attach_totals(members, holders, "item"), sizes, "owner"))
 
     def overlap_needed(total_size):
         share = threshold / (1 + threshold)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import SEGMENT_PERMISSIONS
 from meterhouse.functions.scalars import all_present, indicator
-from meterhouse.operators.relational import attach_dimensions
+from meterhouse.operators.relational import attach_dimensions, look_up
 from meterhouse.periods import Days
 
 
@@ -23,12 +23,11 @@ def eligible_organizations(organizations: DataFrame) -> DataFrame:
 
 def of_known_organizations(rows: DataFrame, organizations: DataFrame) -> DataFrame:
     """The rows whose ``organization_id`` is one of ``organizations``."""
-    known = rows.join(roster(organizations).select("organization_id"), "organization_id", "left_semi")
-    return known.select(*rows.columns)
+    return attach_dimensions(rows, organizations, "organization_id").select(*rows.columns)
 
 
 def with_first_midnight(tenants: DataFrame, days: Days) -> DataFrame:
-    """The rows of a roster that existed at one of the midnights, with the date of the earliest as ``first_midnight``."""
+    """The rows of a roster that existed at one of the midnights, with the earliest such date as ``first_midnight``."""
     created = F.col("created_date")
     first_midnight = days.start(F.greatest(days.first_reaching(created), F.lit(0)))
     return tenants.where(created <= days.hi).withColumn("first_midnight", first_midnight)
@@ -89,4 +88,4 @@ def distinct_org_profiles(links: DataFrame) -> DataFrame:
 def entity_links(organizations: DataFrame, links: DataFrame) -> DataFrame:
     """Active links with the ``billing_entity_id`` of their organization."""
     payers = resolve_billing_entity(organizations).select("organization_id", "billing_entity_id")
-    return links.join(payers, "organization_id")
+    return look_up(links, payers, ["organization_id"])

@@ -26,9 +26,9 @@ def timelines(tables: Tables, periods: Periods) -> DataFrame:
 
 
 def billable_products(tables: Tables, periods: Periods) -> DataFrame:
-    """The ``billable`` periods of every named product of every known organization."""
+    """The ``billable`` periods of every named product of every organization id, known or not."""
     products = metering.billable_products(metering.meter(timelines(tables, periods)))
-    return tenants.of_known_organizations(products.where(F.col("product_id").isNotNull()), tables.organizations)
+    return products.where(F.col("product_id").isNotNull())
 
 
 def usage_spans(tables: Tables, periods: Periods) -> DataFrame:

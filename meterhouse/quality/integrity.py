@@ -30,7 +30,7 @@ def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     targets = sorted({target for _, _, target in FOREIGN_KEYS})
     values = stack(
-        tables[table].select(F.lit(number).alias("key"), F.lit(targets.index(target)).alias("target"), F.col(name).alias("id"))
+        tables[table].selectExpr(f"{number} AS key", f"{targets.index(target)} AS target", f"{name} AS id")
         for number, (table, name, target) in enumerate(FOREIGN_KEYS)
     )
     known = stack(

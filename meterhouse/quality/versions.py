@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.relational import attach_dimensions
+from meterhouse.operators.relational import attach_dimensions, attach_totals
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, new_folder
 
@@ -14,7 +14,8 @@ def diagnose_versions(versions: DataFrame, segments: DataFrame) -> DataFrame:
     distinct = versions.groupBy(*versions.columns).agg(F.count("*").alias("copies"))
     reused = distinct.groupBy("version_id").agg(F.count("*").alias("id_uses")).where(F.col("id_uses") > 1)
     known = segments.withColumn("known_segment", F.lit(True))
-    rows = attach_dimensions(distinct.join(reused, "version_id", "left"), known, "segment_id", "known_segment", how="left")
+    rows = attach_totals(distinct, reused, "version_id", how="left")
+    rows = attach_dimensions(rows, known, "segment_id", "known_segment", how="left")
     created, inactive, paused = F.col("created_at"), F.col("inactive_at"), F.col("paused_at")
     checks = {
         "missing_value": ~all_present("version_id", "segment_id", "product_id", "created_at"),

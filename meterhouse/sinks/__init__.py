@@ -1 +1 @@
-"""Where results are kept: report files, tables that grow batch by batch, and tables partitioned by period."""
+"""Where results are kept: folders of report files, and tables that change batch by batch."""

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.relational import cast_to, literal_table
+from meterhouse.operators.relational import cast_to, literal_table, stack
 from meterhouse.storage import FileSystem
 
 COMPLETE = "_COMPLETE"
@@ -88,7 +88,7 @@ class KeyedTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         self.snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, withdrawn BOOLEAN", partition_by)
+        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, change STRING", [*partition_by, "change"])
         self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema, partition_by)
 
     def batches(self) -> list[int]:
@@ -101,21 +101,23 @@ class KeyedTable:
         """The current rows. ``where`` prunes the stored files, and may test only what a key's row never changes."""
         where = F.lit(True) if where is None else where
         snapshot, later = self._since_snapshot()
-        if snapshot:
-            base = self._snapshots.read(snapshot)
-        else:
-            base, later = self._changes.read(later[:1]).where(~F.col("withdrawn")), later[1:]
-        base = base.where(where).select(*self.columns)
-        if not later:
-            return base
-        changes = self._changes.read(later, numbered=True).where(where)
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        changed = changes.withColumn("recency", recency).where((F.col("recency") == 1) & ~F.col("withdrawn"))
-        return changed.select(*self.columns).unionByName(base.join(changes, self.key, "left_anti"))
-
-    def upsert(self, batch: int, rows: DataFrame, withdraw: Column | None = None) -> None:
-        """Insert or update ``rows``, one per key, and take out the keys of those for which ``withdraw`` holds."""
-        self._changes.append(batch, rows.withColumn("withdrawn", F.lit(False) if withdraw is None else withdraw))
+        written = self._changes.read(later, numbered=True).where("change != 'withdraw'")
+        rows = stack([written, self._snapshots.read(snapshot, numbered=True)]).where(where)
+        # Only an update or a withdrawal outdates a row, and the table's first batch has nothing to outdate.
+        overrides = self._changes.read(later if snapshot else later[1:], numbered=True).where("change != 'insert'")
+        outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in self.key), "old.batch < new.batch"])
+        current = rows.alias("old").join(overrides.where(where).alias("new"), F.expr(outdated), "left_anti")
+        return current.select(*self.columns)
+
+    def upsert(
+        self, batch: int, rows: DataFrame, withdraw: Column | bool = False, is_new: Column | bool = False
+    ) -> None:
+        """Insert or update ``rows``, one per key, and take out the keys of those for which ``withdraw`` holds.
+
+        A caller that knows which keys the table doesn't have yet says so with ``is_new``, and makes reading cheaper.
+        """
+        change = F.when(F.lit(withdraw), "withdraw").when(F.lit(is_new), "insert").otherwise("update")
+        self._changes.append(batch, rows.withColumn("change", change))
         _, later = self._since_snapshot()
         if len(later) >= self.snapshot_every:
             self._snapshots.append(later[-1], self.read())
@@ -129,7 +131,7 @@ class KeyedTable:
         old = self.read().join(scope, scope.columns, "left_semi").select(*self.key, F.struct(*value_names).alias("old"))
         new = rows.select(*self.key, F.struct(*value_names).alias("new"))
         differing = old.join(new, self.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        self.upsert(batch, differing.select(*self.key, "new", "new.*"), withdraw=F.col("new").isNull())
+        self.upsert(batch, differing.select("*", "new.*"), withdraw=F.isnull("new"), is_new=F.isnull("old"))
 
     def _since_snapshot(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches after it."""

@@ -20,6 +20,14 @@ from meterhouse.storage import FileSystem, StoredFile
 FILE_PATTERN = "*_????-??-??.csv"
 FILE_LABEL = r"_(\d{4}-\d\d-\d\d)\.csv$"
 STAGED_LABEL = r"/export_date=([^/]+)/[^/]+$"
+WRITE_OPTIONS = {
+    "lineSep": LINE_END,
+    "compression": "none",
+    "maxRecordsPerFile": "0",
+    # On a local or mounted disk, don't give every file a hidden checksum file that its recipient has no use for.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -65,8 +73,8 @@ class ReportFolder:
         A period without rows gets a file with just the header. Periods are written in parallel, each by one task.
         """
         staging = self._files.scratch_folder(self.folder)
-        writer = self._lines(rows, periods, only).write.partitionBy("export_date").option("maxRecordsPerFile", 0)
-        writer.text(f"{staging}/files", compression="none", lineSep=LINE_END)
+        writer = self._lines(rows, periods, only).write.partitionBy("export_date").options(**WRITE_OPTIONS)
+        writer.text(f"{staging}/files")
         sizes = {}
         for staged in self._files.glob(f"{staging}/files/export_date=*/part-*"):
             label = re.search(STAGED_LABEL, staged.path)[1]

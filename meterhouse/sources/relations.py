@@ -49,7 +49,7 @@ def fold_relations(read: ReadRelation) -> dict[str, DataFrame]:
 
 def _permission_grants(read: ReadRelation) -> DataFrame:
     grants = stack(
-        read(relation).select(F.col(holder).alias("holder_id"), F.lit(holder_type).alias("holder_type"), "permission_id")
+        read(relation).selectExpr(f"{holder} AS holder_id", f"'{holder_type}' AS holder_type", "permission_id")
         for relation, holder, holder_type in [
             ("organization_permissions", "organization_id", "organization"),
             ("organizationgroup_permissions", "organizationgroup_id", "group"),
@@ -75,8 +75,12 @@ def _campaign_facts(read: ReadRelation) -> DataFrame:
 
 
 def _org_resources(read: ReadRelation) -> DataFrame:
-    accounts = read("seller_central_account").withColumn("seller_account", F.struct("integration_type", "country", "region"))
-    links = read("seller_central_account_integration").withColumnRenamed("seller_central_account_id", "seller_account_id")
+    accounts = read("seller_central_account").withColumn(
+        "seller_account", F.struct("integration_type", "country", "region")
+    )
+    links = read("seller_central_account_integration").withColumnRenamed(
+        "seller_central_account_id", "seller_account_id"
+    )
     stamped = ["organization_id", "updated_at"]
     by_kind = {
         "automation_task": read("automation_task").select(*stamped, "enabled_int", "capability_id"),

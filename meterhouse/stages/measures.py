@@ -86,7 +86,7 @@ def non_free_keyword_counts(spark: SparkSession, source: Source, days: Days = RE
 
 
 def organization_rollup(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
-    """The organization report per day and billing entity: the largest caps and marketplace count, other counts summed."""
+    """The organization report per day and billing entity: largest caps and seller marketplaces, the rest summed."""
     report = organization.REPORT.records(Tables(spark, source), days)
     measures = report.columns[report.columns.index("advertising_integrations") :]
     largest = {name for name in measures if name.endswith("_cap")} | {"spapi_marketplaces"}

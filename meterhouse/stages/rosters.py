@@ -42,7 +42,8 @@ def segment_access_flag(spark: SparkSession, source: Source) -> DataFrame:
 def organizations_as_of(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
     """The organizations that existed at each midnight, whatever their flags."""
     existing = tenants.with_first_midnight(tenants.roster(Tables(spark, source).organizations), days)
-    daily = spread(existing, "organization_id").withColumn("period", each_day(F.col("first_midnight"), F.lit(days.last)))
+    each_midnight = each_day(F.col("first_midnight"), F.lit(days.last))
+    daily = spread(existing, "organization_id").withColumn("period", each_midnight)
     return stamp_period(daily, "day").select("day", "organization_id", "enabled", "locked")
 
 

@@ -16,7 +16,9 @@ def converted_facts(
 ) -> DataFrame:
     """Each fact that has a rate, with what it adds to billing. ``rate_rows`` above 1 means it counts that often."""
     converted = billing.converted_facts(Tables(spark, source), days, currency)
-    return converted.select("campaign_id", "ad_group_id", "report_date", "currency_code_id", "rate_rows", "sales", "cost")
+    return converted.select(
+        "campaign_id", "ad_group_id", "report_date", "currency_code_id", "rate_rows", "sales", "cost"
+    )
 
 
 def campaign_calendar(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:

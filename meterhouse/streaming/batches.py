@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from meterhouse.sinks.batch_tables import KeyedTable
 
@@ -19,7 +19,7 @@ def drain(
     writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
 
-def drain_totals(totals: DataFrame, store: str, table: KeyedTable, withdraw: Column | None = None) -> None:
+def drain_totals(totals: DataFrame, store: str, table: KeyedTable) -> None:
     """Mirror a streaming aggregation in a table, writing only the keys that each batch changes."""
 
     def store_changes(changed: DataFrame, batch: int) -> None:
@@ -27,6 +27,6 @@ def drain_totals(totals: DataFrame, store: str, table: KeyedTable, withdraw: Col
             # The table has this batch, but the aggregation's state moves on only if its rows are consumed.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, changed, withdraw)
+            table.upsert(batch, changed)
 
     drain(totals, store, store_changes, output_mode="update")

@@ -13,9 +13,10 @@ from meterhouse.plans import billing
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
 from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
 from meterhouse.storage import new_folder
-from meterhouse.streaming.batches import drain, drain_totals
+from meterhouse.streaming.batches import drain
 
 ENTITY_DAY_SCHEMA = "billing_entity_id BIGINT, report_date DATE, sales DECIMAL(38,10), cost DECIMAL(38,10)"
+ENTITY_DAY_KEY = ["billing_entity_id", "report_date"]
 CAMPAIGN_DAY_SCHEMA = "campaign_id BIGINT, report_date DATE, cost DECIMAL(38,10), month DATE"
 ALERT_SCHEMA = """
     campaign_id BIGINT, month DATE, alert_day DATE, cost_to_date DECIMAL(38,10), previous_cost DECIMAL(38,10)
@@ -30,14 +31,24 @@ def stream_billing_entity_ad_daily(
     files_per_batch: int = FILES_PER_BATCH,
     days: Days = BILLING_DAYS,
 ) -> DataFrame:
-    """Keep the billing report current. An entity's day is withdrawn again if credits cancel it."""
+    """Keep the billing report current. An entity's day is withdrawn again if credits cancel it.
+
+    Each batch stores what it adds to each entity's day, and then totals the additions to just those days anew.
+    """
     store = store or new_folder(spark, "live-billing")
     tables = with_stream(spark, source, "campaign_facts", files_per_batch)
-    key = ["billing_entity_id", "report_date"]
-    billed = KeyedTable(spark, f"{store}/billed_days", ENTITY_DAY_SCHEMA, key)
-    facts = ad_spend.with_profile(billing.converted_facts(tables, days), tables.campaigns)
-    totals = ad_spend.money_totals(facts.join(billing.payers(tables), "profile_id"), *key)
-    drain_totals(totals, store, billed, withdraw=~ad_spend.has_ad_activity())
+    additions = AppendTable(spark, f"{store}/additions", f"{ENTITY_DAY_SCHEMA}, month DATE", partition_by=["month"])
+    billed = KeyedTable(spark, f"{store}/billed_days", ENTITY_DAY_SCHEMA, ENTITY_DAY_KEY)
+
+    def revise(facts: DataFrame, batch: int) -> None:
+        added = billing.entity_days(tables.using(campaign_facts=facts), days)
+        additions.append(batch, added.withColumn("month", month_of("report_date")))
+        arrived = additions.read([batch])
+        earlier = additions.read_partitions_of(arrived, range(batch)).join(arrived, ENTITY_DAY_KEY, "left_semi")
+        totals = ad_spend.money_totals(arrived.unionByName(earlier), *ENTITY_DAY_KEY)
+        billed.upsert(batch, totals, withdraw=~ad_spend.has_ad_activity())
+
+    drain(tables.campaign_facts.drop("ad_group_id", "loaded_at"), store, revise)
     return billing.REPORT.layout.arrange(billing.with_entity_details(billed.read(), tables.organizations))
 
 

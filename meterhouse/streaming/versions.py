@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import interval
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.intervals import assign_spells
-from meterhouse.operators.relational import attach_dimensions
+from meterhouse.operators.relational import attach_dimensions, attach_totals
 from meterhouse.plans import usage
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
 from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
@@ -30,7 +30,7 @@ def _touched_by(history: AppendTable, batch: int) -> tuple[DataFrame, DataFrame]
     """The organizations that a batch has rows for, and all their rows so far."""
     arrived = history.read([batch])
     touched = arrived.select("organization_id").distinct()
-    return touched, arrived.unionByName(history.read(range(batch)).join(touched, "organization_id", "left_semi"))
+    return touched, arrived.unionByName(attach_totals(history.read(range(batch)), touched, "organization_id"))
 
 
 def over_cap(sightings: DataFrame, organizations: DataFrame) -> DataFrame:

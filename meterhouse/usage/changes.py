@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import BILLING_DAYS
 from meterhouse.functions import masks
 from meterhouse.functions.dates import day_timestamp
+from meterhouse.operators import tenants
 from meterhouse.operators.period_sets import adjacent_block, by_period
 from meterhouse.periods import Days
 from meterhouse.sources.tables import Source, Tables
@@ -31,9 +32,8 @@ def usage_change_attribution(spark: SparkSession, source: Source, days: Days = B
     put down to the stage of metering that stopped it on the other. Its origin is ``other_tenant`` if it would have
     been billable then too, had the organization been the only tenant; otherwise it is ``own``.
     """
-    products = reported_and_isolated(Tables(spark, source), days)
-    names = [*CAUSES, "isolated"]
-    shifted = products.select(
+    tables, names = Tables(spark, source), [*CAUSES, "isolated"]
+    shifted = reported_and_isolated(tables, days).select(
         "block",
         "organization_id",
         "billable",
@@ -44,11 +44,12 @@ def usage_change_attribution(spark: SparkSession, source: Source, days: Days = B
     # A gain shows on the first billable day, a loss on the day after the last.
     dated = by_period(edges, days, "edge").withColumn("day", F.date_add("period", (F.col("step") < 0).cast("int")))
     origin = F.when(F.bit_get("isolated", "bit") == 1, "other_tenant").otherwise("own")
-    return (
+    changes = (
         dated.where((F.col("day") > days.first) & (F.col("day") <= days.last))
         .groupBy(day_timestamp("day").alias("day"), "organization_id", "cause", origin.alias("origin"))
         .agg(F.sum("step").alias("usage_change"))
     )
+    return tenants.of_known_organizations(changes, tables.organizations)
 
 
 def _edges() -> Iterator[Column]:

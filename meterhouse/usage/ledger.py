@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.functions.scalars import or_zero
+from meterhouse.operators import tenants
 from meterhouse.operators.period_sets import by_period
 from meterhouse.periods import Months
 from meterhouse.plans import usage
-from meterhouse.sinks.batch_tables import KeyedTable
+from meterhouse.sinks.batch_tables import AppendTable
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, new_folder
 from meterhouse.usage.products import PRODUCT_KEY
@@ -16,25 +17,32 @@ from meterhouse.usage.products import PRODUCT_KEY
 LEDGER_SCHEMA = "organization_id BIGINT, product_id BIGINT, first_month DATE, last_month DATE, months_billed INT"
 
 
-def open_ledger(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, store, LEDGER_SCHEMA, PRODUCT_KEY)
+class ProductLedger:
+    """The ledger as a series of whole editions, since a close updates most of its rows."""
 
+    def __init__(self, spark: SparkSession, store: str):
+        self._editions = AppendTable(spark, store, LEDGER_SCHEMA)
 
-def post_billed_months(ledger: KeyedTable, billed: DataFrame) -> None:
-    """Merge a close's rows, one per ``month``, organization and product, into the ledger.
+    def read(self) -> DataFrame:
+        return self._editions.read(self._editions.batches()[-1:])
 
-    Closes are posted in calendar order. A month up to a product's ``last_month`` is on the ledger already, so
-    posting a close again changes nothing.
-    """
-    unposted = billed.join(ledger.read(), PRODUCT_KEY, "left").where(
-        F.col("last_month").isNull() | (F.col("month") > F.col("last_month"))
-    )
-    entries = unposted.groupBy(*PRODUCT_KEY).agg(
-        F.min(F.coalesce("first_month", "month")).alias("first_month"),
-        F.max("month").alias("last_month"),
-        (or_zero(F.max("months_billed")) + F.count("*")).alias("months_billed"),
-    )
-    ledger.upsert(ledger.next_batch(), entries)
+    def post(self, billed: DataFrame) -> None:
+        """Merge a close's rows, one per ``month``, organization and product.
+
+        Closes are posted in calendar order. A month up to a product's ``last_month`` is on the ledger already, so
+        posting a close again changes nothing.
+        """
+        unposted = F.isnull("last_month") | (F.col("month") > F.col("last_month"))
+        merged = (
+            billed.join(self.read(), PRODUCT_KEY, "full")
+            .groupBy(*PRODUCT_KEY)
+            .agg(
+                F.min(F.coalesce("first_month", "month")).alias("first_month"),
+                F.max(F.greatest("last_month", "month")).alias("last_month"),
+                (or_zero(F.max("months_billed")) + F.count_if(unposted)).alias("months_billed"),
+            )
+        )
+        self._editions.append(len(self._editions.batches()), merged)
 
 
 def billed_product_ledger(
@@ -44,10 +52,11 @@ def billed_product_ledger(
 
     The last close is posted a second time, as a restarted job would post it.
     """
-    ledger = open_ledger(spark, store or new_folder(spark, "product-ledger"))
-    products = materialize(usage.billable_products(Tables(spark, source), months))
-    billed = by_period(products, months, "billable").select(F.col("period").alias("month"), *PRODUCT_KEY)
+    ledger = ProductLedger(spark, store or new_folder(spark, "product-ledger"))
+    tables = Tables(spark, source)
+    products = tenants.of_known_organizations(usage.billable_products(tables, months), tables.organizations)
+    billed = by_period(materialize(products), months, "billable").select(F.col("period").alias("month"), *PRODUCT_KEY)
     quarters = months.quarters()
     for quarter in quarters + quarters[-1:]:
-        post_billed_months(ledger, billed.where(quarter.days().contain("month")))
+        ledger.post(billed.where(quarter.days().contain("month")))
     return ledger.read()

@@ -19,14 +19,18 @@ from meterhouse.usage.products import PRODUCT_KEY
 
 def tracking_spells(versions: DataFrame) -> DataFrame:
     """Merge an organization's overlapping or touching versions of a product, across its segments, into spells."""
-    lasting = versions.withColumn("until", F.coalesce("inactive_at", instant(datetime.max))).where(
-        all_present(*PRODUCT_KEY) & (F.col("until") > F.col("created_at"))
+    until = F.coalesce("inactive_at", instant(datetime.max))
+    # Copies and bulk imports start at the same instant, and shrink to one interval per segment before any sort.
+    intervals = (
+        versions.where(all_present(*PRODUCT_KEY) & (until > F.col("created_at")))
+        .groupBy(*PRODUCT_KEY, "segment_id", "created_at")
+        .agg(F.max(until).alias("until"), F.bool_and(all_present("inactive_at")).alias("closed"))
     )
-    is_open = F.bool_or(F.col("inactive_at").isNull())
+    spell_end = F.when(F.bool_and("closed"), F.max("until"))
     return (
-        assign_spells(lasting, PRODUCT_KEY, "created_at", "until")
+        assign_spells(intervals, PRODUCT_KEY, "created_at", "until")
         .groupBy(*PRODUCT_KEY, "spell_start")
-        .agg(F.when(~is_open, F.max("until")).alias("spell_end"), F.count_distinct("segment_id").alias("segment_count"))
+        .agg(spell_end.alias("spell_end"), F.count_distinct("segment_id").alias("segment_count"))
     )
 
 

@@ -17,5 +17,6 @@ SELECT
     v.organization_id, v.product_id, spell_start,
     nullif(max(ends), 'infinity') AS spell_end, count(DISTINCT segment_id) AS segment_count
 FROM lasting v
-ASOF JOIN starts s ON s.organization_id = v.organization_id AND s.product_id = v.product_id AND v.created_at >= spell_start
+ASOF JOIN starts s
+  ON s.organization_id = v.organization_id AND s.product_id = v.product_id AND v.created_at >= spell_start
 GROUP BY ALL

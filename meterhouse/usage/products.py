@@ -58,14 +58,12 @@ def usage_monthly_movement(spark: SparkSession, source: Source, months: Months =
 
     A product that appears is ``returned`` if it was billable in any earlier month of the range, else ``added``.
     """
-    products = usage.billable_products(Tables(spark, source), months)
-    billable = F.col("billable")
+    tables, billable = Tables(spark, source), F.col("billable")
+    products = usage.billable_products(tables, months)
     in_first_block = F.row_number().over(Window.partitionBy(*PRODUCT_KEY).orderBy("block")) == 1
+    month_before = masks.one_later(billable, adjacent_block("billable", PRODUCT_KEY, -1))
     moves = products.withColumns(
-        {
-            "kept": masks.intersection(billable, masks.one_later(billable, adjacent_block("billable", PRODUCT_KEY, -1))),
-            "added": F.when(in_first_block, masks.earliest(billable)),
-        }
+        {"kept": masks.intersection(billable, month_before), "added": F.when(in_first_block, masks.earliest(billable))}
     )
     counts = count_by_period(
         moves, months, ["organization_id"], closing=billable, kept=F.col("kept"), added=F.col("added")
@@ -73,7 +71,8 @@ def usage_monthly_movement(spark: SparkSession, source: Source, months: Months =
     # A month's closing count is also the next month's opening, and may be all that the next month has.
     closes = F.col("step") == 0
     bridge = (
-        counts.withColumn("step", F.explode(F.lit([0, 1])))
+        tenants.of_known_organizations(counts, tables.organizations)
+        .withColumn("step", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("period", "step").alias("month"), "organization_id")
         .agg(
             F.sum(F.when(closes, 0).otherwise(F.col("closing"))).alias("opening"),

@@ -206,7 +206,9 @@ def _resources(dice):
     resources = [
         {
             "organization_id": dice.id_of(ORGANIZATIONS),
-            "kind": dice.choice(["automation_task"] * 3 + ["member", "dashboard", "rulebook", "seller_account", "other"]),
+            "kind": dice.choice(
+                ["automation_task"] * 3 + ["member", "dashboard", "rulebook", "seller_account", "other"]
+            ),
             "updated_at": dice.update(),
             "enabled_int": dice.mostly(1, 0, None),
             "capability_id": dice.choice([*AUTOMATION_CAPABILITIES, "Budget_Pacing", None]),

@@ -60,7 +60,9 @@ def fact(campaign_id, report_date, sales, cost, currency="USD", **columns):
 
 
 def rate(rate_date, currency="USD", value=1):
-    return {"rate_date": day(str(rate_date)), "from_currency_id": currency, "to_currency_id": "USD", "rate": money(value)}
+    return {
+        "rate_date": day(str(rate_date)), "from_currency_id": currency, "to_currency_id": "USD", "rate": money(value)
+    }
 
 
 def advertisers(count, days):

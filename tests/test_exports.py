@@ -60,7 +60,8 @@ def test_a_file_has_the_bytes_that_pythons_csv_module_writes(spark, source, outp
     expected = io.StringIO(newline="")
     csv.writer(expected).writerows([USAGE_HEADER.split(","), *rows])
     assert len(rows) == len(NAMES)
-    assert Path(output, "asin_usage_monthly/asin_usage_monthly_2024-02-29.csv").read_bytes() == expected.getvalue().encode()
+    written = Path(output, "asin_usage_monthly/asin_usage_monthly_2024-02-29.csv")
+    assert written.read_bytes() == expected.getvalue().encode()
 
 
 def test_a_rerun_replaces_its_own_days_even_with_nothing_and_leaves_the_others(spark, spending, output):
@@ -71,7 +72,8 @@ def test_a_rerun_replaces_its_own_days_even_with_nothing_and_leaves_the_others(s
     reports.billing_entity_ad_daily(spark, spending(3), day("2024-01-02"), day("2024-01-03"), output)
     assert rewritten(output, earlier) == {2, 3}
     assert files(output)[2].read_bytes().decode() == f"{HEADER}\r\n"
-    assert files(output)[3].read_bytes().decode() == f"{HEADER}\r\n1,Tenant 1,0,2024-01-03,10.0000000000,1.0000000000\r\n"
+    record = "1,Tenant 1,0,2024-01-03,10.0000000000,1.0000000000"
+    assert files(output)[3].read_bytes().decode() == f"{HEADER}\r\n{record}\r\n"
 
 
 def test_a_second_export_gives_the_same_manifest(spark, spending, output):

@@ -76,7 +76,8 @@ def test_delivered_rows_get_their_first_fault_and_load_once(spark, source, tmp_p
     assert rows_of(ingest_fact_files(spark, folder, str(delivery), store)) == expected
 
     (delivery / "second.csv").write_text(f"{FACT_HEADER}\n1,2024-01-02,1,EUR,1,0,2024-01-03 03:00:00.000001\n")
-    assert rows_of(ingest_fact_files(spark, folder, str(delivery), store)) == [*expected, (day("2024-01-03"), "accepted", 1, 0)]
+    expected.append((day("2024-01-03"), "accepted", 1, 0))
+    assert rows_of(ingest_fact_files(spark, folder, str(delivery), store)) == expected
     assert rows_of(FactInbox(spark, store).accepted.read(), "loaded_at")[-1] == (at("2024-01-03 03:00:00.000001"),)
 
 
@@ -91,7 +92,8 @@ def test_deliveries_merge_to_the_same_table_in_any_order(spark, source, awkward,
 
 
 def test_a_later_upsert_takes_up_only_the_new_loads(spark, source, tmp_path):
-    folder, store = source(campaign_facts=[fact(1, "2024-01-01", 5, 5), fact(None, "2024-01-01", 1, 1)]), str(tmp_path / "store")
+    folder = source(campaign_facts=[fact(1, "2024-01-01", 5, 5), fact(None, "2024-01-01", 1, 1)])
+    store = str(tmp_path / "store")
     campaign_fact_upsert(spark, folder, store)
     add_file(folder, "campaign_facts", [fact(1, "2024-01-01", None, 4, loaded_at=at("2024-02-01"))])
     assert rows_of(campaign_fact_upsert(spark, folder, store)) == [
@@ -115,7 +117,8 @@ def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
         "sov_keyword": "(1, false) t(id, platform_managed)",
         "sov_keyword_subscription": f"""(1, 1, 'enabled', {stamp}), (1, 9, NULL, NULL)
             t(organization_id, keyword_id, subscription_state, updated_date)""",
-        "automation_task": f"(1, 1, 'time_parting', {stamp}) t(organization_id, enabled_int, capability_id, updated_at)",
+        "automation_task": f"""(1, 1, 'time_parting', {stamp})
+            t(organization_id, enabled_int, capability_id, updated_at)""",
         "organization_members": "(1) t(organization_id)",
         "dashboard": f"(1, {stamp}) t(organization_id, updated_at)",
         "rulebook": "(1, DATE '2024-01-02') t(organization_id, updated_at)",
@@ -133,7 +136,9 @@ def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
     }
     tables, midnight = Tables(spark, fold_relations(relations.__getitem__)), at("2024-01-02")
     assert rows_of(tables.segments) == rows_of(same.segments)
-    assert rows_of(tables.permission_grants) == [(1, "group", 1, "manage"), (1, "organization", 1, "manage"), (2, "organization", 9, None)]
+    assert rows_of(tables.permission_grants) == [
+        (1, "group", 1, "manage"), (1, "organization", 1, "manage"), (2, "organization", 9, None)
+    ]
     assert rows_of(tables.ad_profiles) == [(1, "US", [None]), (2, None, None)]
     assert rows_of(tables.campaign_facts) == [(1, day("2024-01-01"), None, "USD", 2, 1, midnight)]
     assert rows_of(tables.keyword_subscriptions, "keyword_id", "platform_managed") == [(1, False), (9, None)]

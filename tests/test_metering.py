@@ -17,7 +17,9 @@ from tests.support import at, day, organization, rows_of, segment, version
 OWNERS = {10: 1, 11: 1, 20: 2, 30: 3, 50: 5, 51: 5, 60: 6}
 HISTORY = {
     "organizations": [organization(id) for id in range(1, 7)],
-    "segments": [*map(segment, OWNERS, OWNERS.values()), segment(12, 1, is_demo=1), segment(40, 4, legacy_segment_id=9)],
+    "segments": [
+        *map(segment, OWNERS, OWNERS.values()), segment(12, 1, is_demo=1), segment(40, 4, legacy_segment_id=9)
+    ],
     "segment_versions": [
         version(1, 10, 100, "2023-12-01"),
         version(2, 11, 100, "2023-12-01"),
@@ -59,11 +61,15 @@ def model_usage(tables, lo, hi):
         return not members or not ({value, None} & members or value is None)
 
     segments = {row["id"]: row for row in tables["segments"] if row["is_demo"] == 0}
-    versions = [segments[row["segment_id"]] | row for row in tables["segment_versions"] if row["segment_id"] in segments]
+    versions = [
+        segments[row["segment_id"]] | row for row in tables["segment_versions"] if row["segment_id"] in segments
+    ]
     live = [v for v in versions if (v["created_at"] or datetime.max) <= hi and (v["inactive_at"] or datetime.max) > lo]
     removed = {v["product_id"] for v in versions if v["inactive_at"] and lo <= v["inactive_at"] <= hi}
     oldest = {v["segment_id"]: v["created_at"] for v in sorted(live, key=lambda v: v["created_at"], reverse=True)}
-    baseline = {v["version_id"] for v in live if v.get("legacy_segment_id") and v["created_at"] == oldest[v["segment_id"]]}
+    baseline = {
+        v["version_id"] for v in live if v.get("legacy_segment_id") and v["created_at"] == oldest[v["segment_id"]]
+    }
     liable = [v for v in live if outside(v["version_id"], baseline)]
     paused = [v for v in liable if (v["paused_at"] or datetime.max) < lo and (v["inactive_at"] or datetime.max) > hi]
     products = {}

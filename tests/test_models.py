@@ -58,7 +58,9 @@ def test_the_forecast_learns_weekdays_and_ignores_spikes_and_the_future(spark, s
     costs = usual | {day("2024-03-12"): 2900} | dict.fromkeys(days.labels()[-14:], 7)
     facts = [*(fact(1, label, None, cost) for label, cost in costs.items()), fact(2, "2024-03-20", 1, 1)]
     rows = rows_of(ad_cost_forecast(spark, source(**advertisers(2, days), campaign_facts=facts)))
-    assert rows == [(1, label, 7, pytest.approx(5200 / 28), pytest.approx(usual[label])) for label in days.labels()[-14:]]
+    assert rows == [
+        (1, label, 7, pytest.approx(5200 / 28), pytest.approx(usual[label])) for label in days.labels()[-14:]
+    ]
 
 
 def test_sales_estimates_beat_the_overall_return_on_spend(spark, sample):
@@ -90,7 +92,8 @@ def test_nothing_after_the_cut_moves_the_overage_risk(spark, source, awkward):
 
     columns = "organization_id", "tracked_products", "risk"
     risks = by_key(cap_overage_risk(spark, awkward), *columns)
-    assert risks and by_key(cap_overage_risk(spark, altered(source, "segment_versions", forget)), *columns) == pytest.approx(risks)
+    without_future = cap_overage_risk(spark, altered(source, "segment_versions", forget))
+    assert risks and by_key(without_future, *columns) == pytest.approx(risks)
 
 
 def test_lock_scores_rank_locked_accounts_first(spark, sample):
@@ -113,11 +116,12 @@ def test_clusters_halve_the_spread_and_measure_from_their_own_means(spark, sampl
     sources += [f"(FROM org_resources WHERE kind = '{kind}')" for kind in RESOURCE_KINDS]
     counts = ", ".join(f"(SELECT count(*) FROM {rows} WHERE organization_id = o.id)" for rows in sources)
     counted = pd.DataFrame(run_sql(sample("sf0.01"), f"SELECT id, {counts} FROM organizations o")[1]).set_index(0)
-    rows = as_pandas(organization_usage_clusters(spark, sample("sf0.01"))).set_index("organization_id").loc[counted.index]
-    points = np.log1p(counted)
+    clusters = organization_usage_clusters(spark, sample("sf0.01"))
+    rows, points = as_pandas(clusters).set_index("organization_id").loc[counted.index], np.log1p(counted)
+    centres = points.groupby(rows.cluster_id).transform("mean")
     assert set(rows.cluster_id) == set(range(6))
     assert list(rows.resource_rows) == list(counted.sum(axis=1))
-    assert np.allclose(rows.squared_distance, ((points - points.groupby(rows.cluster_id).transform("mean")) ** 2).sum(axis=1))
+    assert np.allclose(rows.squared_distance, ((points - centres) ** 2).sum(axis=1))
     assert rows.squared_distance.sum() <= 0.5 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 

@@ -21,9 +21,8 @@ def dice():
 def test_running_totals_continue_across_slices(spark, setting, dice, keys):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(dice.choice([0, 0, 0, None, None, dice.randrange(20)]), id, dice.randrange(-5, 9)) for id in range(300)]
-    totals = running.running_totals(
-        spark.createDataFrame(rows, "key INT, id INT, amount INT"), keys, [F.desc("id")], rank=F.lit(1), total=F.col("amount")
-    )
+    frame = spark.createDataFrame(rows, "key INT, id INT, amount INT")
+    totals = running.running_totals(frame, keys, [F.desc("id")], rank=F.lit(1), total=F.col("amount"))
 
     def so_far(key, id):
         amounts = [row[2] for row in rows if row[1] >= id and (row[0] == key or not keys)]
@@ -103,7 +102,9 @@ def test_one_edit_matches_are_found_at_every_position(spark, dice):
     dice.shuffle(texts)
 
     def first_match(text):
-        near = (id for id, other in enumerate(texts) if len(text) < 20 or other[:9] == text[:9] or other[-9:] == text[-9:])
+        near = (
+            id for id, other in enumerate(texts) if len(text) < 20 or other[:9] == text[:9] or other[-9:] == text[-9:]
+        )
         return next(id for id in near if within_one_edit(text, texts[id]))
 
     found = similarity.lowest_id_within_one_edit(spark.createDataFrame(list(enumerate(texts)), "id LONG, text STRING"))
@@ -119,5 +120,7 @@ def test_similar_sets_are_all_the_similar_pairs(spark, dice, threshold):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if min(len(a), len(b)) >= 5 and len(a & b) >= threshold * len(a | b)
     ]
-    members = spark.createDataFrame([(i, item) for i, held in enumerate(sets) for item in held] * 2, "owner INT, item INT")
+    members = spark.createDataFrame(
+        [(i, item) for i, held in enumerate(sets) for item in held] * 2, "owner INT, item INT"
+    )
     assert expected and rows_of(similarity.similar_sets(members, threshold, min_size=5)) == expected

@@ -24,7 +24,9 @@ def plan_of(frame, capsys):
 
 def test_billing_charges_a_shared_campaign_in_full_once_per_entity(spark, source):
     folder = source(
-        organizations=[tenant(1), tenant(2, agency_id=1), tenant(3, agency_id=1), tenant(4, locked=1), tenant(5, agency_id=9)],
+        organizations=[
+            tenant(1), tenant(2, agency_id=1), tenant(3, agency_id=1), tenant(4, locked=1), tenant(5, agency_id=9)
+        ],
         account_integrations=[integration(id, id) for id in range(2, 6)],
         integration_profiles=[link(id, 10) for id in (2, 2, 3, 4, 5)],
         campaigns=[{"id": 100, "profile_id": 10}],
@@ -58,10 +60,14 @@ def test_billing_keeps_every_digit_in_the_chosen_currency(spark, source, tmp_pat
 
 def test_usage_report_rules(spark, source):
     folder = source(
-        organizations=[tenant(1), tenant(7, created_date=at("2025-01-01")), tenant(8, locked=1), tenant(9, enabled=None)],
+        organizations=[
+            tenant(1), tenant(7, created_date=at("2025-01-01")), tenant(8, locked=1), tenant(9, enabled=None)
+        ],
         permission_grants=[{"holder_id": 7, "holder_type": "group", "codename": "feature_manage_org_segments"}],
         segments=[segment(1, 1, is_demo=1), segment(2, 1, enabled=0)],
-        segment_versions=[version(1, 2, 1, "2023-01-01"), version(2, 2, 2, "2024-02-29"), version(3, 1, 3, "2023-01-01")],
+        segment_versions=[
+            version(1, 2, 1, "2023-01-01"), version(2, 2, 2, "2024-02-29"), version(3, 1, 3, "2023-01-01")
+        ],
     )
     tables, columns = Tables(spark, folder), ("date", "org_id", "has_access_to_segment", "segment_count", "asin_count")
     assert rows_of(usage.DAILY_REPORT.records(tables, Days(day("2024-01-31"), day("2024-02-01"))), *columns) == [

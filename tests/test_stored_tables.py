@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse import Months
+from meterhouse import Days, Months
+from meterhouse.billing.invoicing import billing_entity_monthly_statement, statement_table
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
-from meterhouse.sinks.monthly_tables import replace_months
 from meterhouse.storage import materialize, shared_folder
-from meterhouse.usage.ledger import open_ledger, post_billed_months
-from tests.support import day, rows_of
+from meterhouse.usage.ledger import ProductLedger
+from tests.support import advertisers, day, fact, rows_of
 
 SCHEMA = "owner INT, item INT, amount INT"
 
@@ -47,21 +47,25 @@ def test_a_keyed_table_shows_each_keys_latest_row(spark, tmp_path, frame, snapsh
     assert rows_of(table.read()) == [(1, 2, 20), (1, 3, None), (2, 1, 31)]
 
 
-def test_only_the_months_asked_for_are_replaced_also_by_nothing(spark, tmp_path):
-    def store(first, last, **amounts):
-        rows = spark.createDataFrame([(amount, day(month)) for month, amount in amounts.items()], "amount INT, month DATE")
-        return rows_of(replace_months(rows, str(tmp_path), Months(day(first), day(last))), "amount")
+def test_a_statement_run_replaces_only_its_own_months_also_by_nothing(spark, source, tmp_path):
+    quarter, store = Days(day("2024-01-01"), day("2024-03-31")), str(tmp_path / "store")
 
-    assert store("2024-01-01", "2024-03-31", **{"2024-01-01": 1, "2024-02-01": 2, "2024-03-01": 3}) == [(1,), (2,), (3,)]
-    assert store("2024-02-01", "2024-03-31", **{"2024-03-01": 4}) == [(4,)]
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, day("2024-01-01")), (4, day("2024-03-01"))]
+    def run(first_day, costs):
+        facts = [fact(1, f"2024-0{month}-10", None, cost) for month, cost in costs.items()]
+        folder = source(**advertisers(1, quarter), campaign_facts=facts)
+        return rows_of(billing_entity_monthly_statement(spark, folder, Months(first_day, quarter.last), store), "cost")
+
+    assert run(quarter.first, {1: 1, 2: 2, 3: 3}) == [(1,), (2,), (3,)]
+    assert run(day("2024-02-01"), {3: 4}) == [(4,)]
+    stored = statement_table(spark, store).read()
+    assert rows_of(stored, "month", "cost") == [(day("2024-01-01"), 1), (day("2024-03-01"), 4)]
 
 
 def test_the_ledger_counts_no_month_twice_when_closes_overlap(spark, tmp_path):
-    ledger = open_ledger(spark, str(tmp_path))
+    ledger = ProductLedger(spark, str(tmp_path))
     for close in ([1], [1, 3], [3], [4, 6]):
         billed = [(day(f"2024-0{month}-01"), 1, 7) for month in close]
-        post_billed_months(ledger, spark.createDataFrame(billed, "month DATE, organization_id LONG, product_id LONG"))
+        ledger.post(spark.createDataFrame(billed, "month DATE, organization_id LONG, product_id LONG"))
     assert rows_of(ledger.read()) == [(1, 7, day("2024-01-01"), day("2024-06-01"), 4)]
 
 
