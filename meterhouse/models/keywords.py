@@ -13,7 +13,7 @@ from meterhouse.defaults import LAST_CLOSED_DAY
 from meterhouse.functions.dates import instant
 from meterhouse.functions.scalars import all_present, or_zero
 from meterhouse.operators import resources
-from meterhouse.operators.relational import attach_totals, stack
+from meterhouse.operators.relational import attach_totals, spread, stack
 from meterhouse.operators.running import running_totals, top_rows
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, materialize_measured
@@ -21,6 +21,8 @@ from meterhouse.storage import materialize, materialize_measured
 PAIR = ["organization_id", "keyword_id"]
 OVERALL_CHART = "all"
 """The name of the keyword list of all organizations. A trade's list is named after the trade."""
+PLACES_PER_PAGE = 500
+"""A very large organization reads its charts in pages, which go to different tasks."""
 PROPAGATION_PASSES = 3
 POPULARITY_WEIGHT = 10
 """A keyword that every organization has scores like one that this many members of the trade have."""
@@ -49,14 +51,7 @@ def keyword_recommendations(
     )
     best_first = [F.desc("score"), "keyword_id"]
     charts = running_totals(_scores(known, members, organizations), ["chart"], best_first, place=F.lit(1))
-
-    # An organization with n keywords finds all its best ones in the first n + count places of its two charts.
-    places = (
-        members.where(F.col("keywords") >= min_keywords)
-        .withColumn("chart", F.explode(F.array(F.col("trade").cast("string"), F.lit(OVERALL_CHART))))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("keywords") / count))))
-        .withColumn("place", F.explode(F.sequence(F.col("page") * count + 1, (F.col("page") + 1) * count)))
-    )
+    places = _places_to_read(members.where(F.col("keywords") >= min_keywords), count)
     candidates = places.join(charts, ["chart", "place"]).groupBy(*PAIR).agg(F.max("score").alias("score"))
     unsubscribed = candidates.join(known, PAIR, "left_anti")
     best = top_rows(unsubscribed, ["organization_id"], best_first, count, "recommendation_rank")
@@ -85,6 +80,15 @@ def _vote(ballots: DataFrame, key: str, weight: Column) -> DataFrame:
     return tallies.groupBy(key).agg(F.max_by("trade", F.struct("votes", F.xxhash64("trade"))).alias("trade"))
 
 
+def _places_to_read(members: DataFrame, count: int) -> DataFrame:
+    """An organization with n keywords finds all its best new ones in the first n + count places of its two charts."""
+    depth, top = F.col("keywords") + count, F.col("top")
+    pages = members.withColumn("chart", F.explode(F.array(F.col("trade").cast("string"), F.lit(OVERALL_CHART))))
+    pages = pages.withColumn("top", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_PAGE))))
+    places = F.explode(F.sequence(top, F.least(top + PLACES_PER_PAGE - 1, depth)))
+    return spread(pages, "organization_id", "top").withColumn("place", places)
+
+
 def _scores(known: DataFrame, members: DataFrame, organizations: int) -> DataFrame:
     """The ``score`` of each keyword in each ``chart`` that has it."""
     in_trades = (

@@ -31,6 +31,7 @@ from meterhouse.operators.relational import attach_dimensions
 from meterhouse.periods import Periods
 from meterhouse.storage import materialize
 
+PRODUCT_KEY = ["organization_id", "product_id"]
 ALL_TENANTS: tuple[str, ...] = ()
 EACH_TENANT = ("organization_id",)
 
@@ -168,7 +169,7 @@ def meter(timelines: DataFrame, scope: tuple[str, ...] = ALL_TENANTS) -> DataFra
 def billable_products(metered: DataFrame) -> DataFrame:
     """The ``billable`` periods of each organization and product. Versions without a product share one row."""
     billable = metered.where((F.col("billable") != 0) & all_present("organization_id"))
-    return unite(billable, ["organization_id", "product_id"], "billable")
+    return unite(billable, PRODUCT_KEY, "billable")
 
 
 def usage_spans(metered: DataFrame, periods: Periods) -> DataFrame:

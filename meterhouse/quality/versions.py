@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.relational import attach_dimensions, attach_totals
+from meterhouse.operators import metering
+from meterhouse.operators.period_sets import by_period
+from meterhouse.operators.relational import attach_dimensions, attach_totals, stack
+from meterhouse.periods import Periods
+from meterhouse.plans import usage
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, new_folder
 
@@ -41,3 +46,21 @@ def version_history_validation(spark: SparkSession, source: Source, output: str
     faulty.write.parquet(f"{output}/quarantine")
     diagnosed.where(F.size("problems") == 0).select(*columns).write.parquet(f"{output}/clean")
     return spark.read.schema(faulty.schema).parquet(f"{output}/quarantine")
+
+
+def voiding_versions(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
+    """The version rows whose missing id wipes out every tenant's usage in a period: the ones to fix before invoicing.
+
+    Such a row is ``removed_without_product`` in that period, or is part of a ``baseline_without_id``.
+    """
+    timelines = usage.timelines(Tables(spark, source), periods)
+    removed = timelines.where("product_id IS NULL").withColumnRenamed("removed", "voided")
+    exempt = metering.oldest_migrated_versions(timelines).where("version_id IS NULL")
+    culprits = stack(
+        [
+            removed.withColumn("problem", F.lit("removed_without_product")),
+            exempt.withColumns({"voided": F.col("baseline"), "problem": F.lit("baseline_without_id")}),
+        ]
+    )
+    columns = ["organization_id", "segment_id", "version_id", "product_id", "created_at", "inactive_at"]
+    return by_period(culprits, periods, "voided").select("period", "problem", *columns).distinct()

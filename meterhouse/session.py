@@ -35,7 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Submit a few independent pieces of Spark work at once, so that one's narrow stages leave no executor idle."""
+    """Submit a few independent pieces of Spark work at once, so that none has to wait while another runs narrow."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [piece.result() for piece in running]

@@ -20,14 +20,7 @@ from meterhouse.storage import FileSystem, StoredFile
 FILE_PATTERN = "*_????-??-??.csv"
 FILE_LABEL = r"_(\d{4}-\d\d-\d\d)\.csv$"
 STAGED_LABEL = r"/export_date=([^/]+)/[^/]+$"
-WRITE_OPTIONS = {
-    "lineSep": LINE_END,
-    "compression": "none",
-    "maxRecordsPerFile": "0",
-    # On a local or mounted disk, don't give every file a hidden checksum file that its recipient has no use for.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+WRITE_OPTIONS = {"lineSep": LINE_END, "compression": "none", "maxRecordsPerFile": "0"}
 
 
 @dataclass(frozen=True)

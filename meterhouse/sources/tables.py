@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.operators.relational import cast_to
+from meterhouse.session import side_by_side
 from meterhouse.sources.schemas import SCHEMAS
 
 Source = str | Mapping[str, DataFrame]
@@ -55,9 +56,8 @@ class Tables:
 
     def require(self, names: Iterable[str]) -> None:
         """Fail unless these tables exist with all their columns. Unchecked, a missing column reads as nulls."""
-        unchecked, missing = set(names) - self._checked, []
-        for name in sorted(unchecked):
-            stored = self._stored_columns(name)
+        unchecked, missing = sorted(set(names) - self._checked), []
+        for name, stored in zip(unchecked, side_by_side(self.spark, self._stored_columns, unchecked)):
             if stored is None:
                 missing.append(f"table {name}")
             else:
@@ -65,7 +65,7 @@ class Tables:
                 missing += [f"column {name}.{column}" for column in declared if column not in stored]
         if missing:
             raise MissingSourceError("the source lacks " + ", ".join(missing))
-        self._checked |= unchecked
+        self._checked.update(unchecked)
 
     def _stored_columns(self, name: str) -> set[str] | None:
         if isinstance(self.source, Mapping):

@@ -1,4 +1,4 @@
-"""Watch the stream of product versions. Each batch revises only the organizations that it has rows for."""
+"""Watch the stream of product versions. Each batch revises only what its rows can affect."""
 
 from datetime import timedelta
 
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import interval
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.intervals import assign_spells
-from meterhouse.operators.relational import attach_dimensions, attach_totals
+from meterhouse.operators.metering import PRODUCT_KEY
+from meterhouse.operators.relational import attach_dimensions, attach_totals, stack
 from meterhouse.plans import usage
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
 from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
-from meterhouse.sources.tables import Tables
 from meterhouse.storage import new_folder
 from meterhouse.streaming.batches import drain
 
@@ -26,24 +26,21 @@ SESSION_SCHEMA = """
 """
 
 
-def _touched_by(history: AppendTable, batch: int) -> tuple[DataFrame, DataFrame]:
-    """The organizations that a batch has rows for, and all their rows so far."""
-    arrived = history.read([batch])
-    touched = arrived.select("organization_id").distinct()
-    return touched, arrived.unionByName(attach_totals(history.read(range(batch)), touched, "organization_id"))
+def running_product_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """By how much newly arrived sightings ``change`` each organization's running products.
 
-
-def over_cap(sightings: DataFrame, organizations: DataFrame) -> DataFrame:
-    """The organizations with more running products than their cap. A version once seen ``stopped`` stays so."""
-    running = (
-        sightings.groupBy("organization_id", "product_id", "segment_id", "version_id")
-        .agg(F.bool_or("stopped").alias("stopped"))
-        .where(~F.col("stopped"))
+    A version runs until it is once seen ``stopped``. Of the earlier sightings only those of the same products matter.
+    """
+    related = earlier.join(arrived, PRODUCT_KEY, "left_semi").withColumn("was_stopped", F.col("stopped"))
+    return (
+        stack([related, arrived])
+        .groupBy(*PRODUCT_KEY, "segment_id", "version_id")
+        .agg((~F.bool_or("stopped")).alias("runs"), (~F.bool_or("was_stopped")).alias("ran"))
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.bool_or("runs").alias("runs"), F.bool_or("ran").alias("ran"))
         .groupBy("organization_id")
-        .agg(F.count_distinct("product_id").alias("running_products"))
+        .agg((F.count_if("runs") - F.count_if("ran")).alias("change"))
     )
-    capped = attach_dimensions(running, organizations, "organization_id", "asin_cap")
-    return capped.withColumn("over_by", F.col("running_products") - F.col("asin_cap")).where(F.col("over_by") > 0)
 
 
 def stream_cap_watch(
@@ -51,16 +48,26 @@ def stream_cap_watch(
 ) -> DataFrame:
     """Keep the list of organizations whose products, neither removed nor paused, exceed their cap."""
     store = store or new_folder(spark, "cap-watch")
+    tables = with_stream(spark, source, "segment_versions", files_per_batch)
     sightings = AppendTable(spark, f"{store}/sightings", SIGHTING_SCHEMA)
+    changes = AppendTable(spark, f"{store}/changes", "organization_id BIGINT, change BIGINT")
     watch_list = KeyedTable(spark, f"{store}/over_cap", OVER_CAP_SCHEMA, ["organization_id"])
 
     def revise(versions: DataFrame, batch: int) -> None:
         sightings.append(batch, versions.withColumn("stopped", all_present("inactive_at") | all_present("paused_at")))
-        touched, rows = _touched_by(sightings, batch)
-        watch_list.replace(batch, touched, over_cap(rows, Tables(spark, source).organizations))
+        changes.append(batch, running_product_changes(sightings.read(range(batch)), sightings.read([batch])))
+        touched = changes.read([batch]).select("organization_id")
+        counts = (
+            changes.read()
+            .join(touched, "organization_id", "left_semi")
+            .groupBy("organization_id")
+            .agg(F.sum("change").alias("running_products"))
+        )
+        capped = attach_dimensions(counts, tables.organizations, "organization_id", "asin_cap")
+        over_by = F.col("running_products") - F.col("asin_cap")
+        watch_list.replace(batch, touched, capped.withColumn("over_by", over_by).where(over_by > 0))
 
-    versions = usage.versions(with_stream(spark, source, "segment_versions", files_per_batch))
-    drain(versions.where(all_present("organization_id", "version_id", "product_id")), store, revise)
+    drain(usage.versions(tables).where(all_present("version_id", *PRODUCT_KEY)), store, revise)
     return watch_list.read()
 
 
@@ -86,6 +93,14 @@ def edit_sessions(bursts: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _not_before(rows: DataFrame, stamp: str, starts: DataFrame) -> DataFrame:
+    """The rows stamped at or after their organization's earliest ``first_at`` in ``starts``."""
+    # The overall earliest time reaches the scan, which then skips the older files.
+    recent = rows.where(F.col(stamp) >= starts.agg(F.min("first_at")).scalar())
+    earliest = starts.groupBy("organization_id").agg(F.min("first_at").alias("earliest"))
+    return attach_totals(recent, earliest, "organization_id").where(F.col(stamp) >= F.col("earliest")).drop("earliest")
+
+
 def stream_segment_edit_sessions(
     spark: SparkSession,
     source: str,
@@ -95,8 +110,8 @@ def stream_segment_edit_sessions(
 ) -> DataFrame:
     """Group each organization's product additions into editing sessions, in which bulk imports stand out.
 
-    ``session_window`` needs a watermark to emit a session and can't take one back. Here a late row that bridges two
-    stored sessions replaces them with one.
+    ``session_window`` needs a watermark to emit a session and can't take one back. Here a batch reopens the stored
+    sessions that its rows could reach, so a late row that bridges two of them replaces them with one.
     """
     store, gap = store or new_folder(spark, "edit-sessions"), timedelta(minutes=gap_minutes)
     bursts = AppendTable(spark, f"{store}/bursts", BURST_SCHEMA)
@@ -104,8 +119,11 @@ def stream_segment_edit_sessions(
 
     def revise(versions: DataFrame, batch: int) -> None:
         bursts.append(batch, edit_bursts(versions, gap))
-        touched, rows = _touched_by(bursts, batch)
-        sessions.replace(batch, touched, edit_sessions(rows, gap))
+        arrived = bursts.read([batch])
+        within_reach = arrived.withColumn("first_at", F.col("first_at") - interval(gap))
+        reopened = _not_before(sessions.read(), "last_at", within_reach).select(*sessions.key)
+        their_bursts = _not_before(bursts.read(range(batch)), "first_at", reopened)
+        sessions.replace(batch, reopened, edit_sessions(arrived.unionByName(their_bursts), gap))
 
     versions = usage.versions(with_stream(spark, source, "segment_versions", files_per_batch))
     drain(versions.where(all_present("organization_id", "created_at")), store, revise)

@@ -9,11 +9,11 @@ from meterhouse.defaults import BILLING_DAYS
 from meterhouse.functions import masks
 from meterhouse.functions.dates import day_timestamp
 from meterhouse.operators import tenants
+from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.period_sets import adjacent_block, by_period
 from meterhouse.periods import Days
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.usage.explanations import reported_and_isolated
-from meterhouse.usage.products import PRODUCT_KEY
 
 # The stages of metering in order, each with the cause of a product's getting past it and of its being stopped there.
 CAUSES = {

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.functions.scalars import or_zero
 from meterhouse.operators import tenants
+from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.period_sets import by_period
 from meterhouse.periods import Months
 from meterhouse.plans import usage
 from meterhouse.sinks.batch_tables import AppendTable
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, new_folder
-from meterhouse.usage.products import PRODUCT_KEY
 
 LEDGER_SCHEMA = "organization_id BIGINT, product_id BIGINT, first_month DATE, last_month DATE, months_billed INT"
 

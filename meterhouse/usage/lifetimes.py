@@ -9,12 +9,12 @@ from meterhouse.defaults import BILLING_MONTHS, LAST_CLOSED_DAY
 from meterhouse.functions.dates import day_timestamp, each_month, instant, month_of, seconds_between
 from meterhouse.functions.scalars import all_present, indicator, ratio
 from meterhouse.operators.intervals import assign_spells
+from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.running import running_totals
 from meterhouse.periods import Months
 from meterhouse.plans import usage
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize
-from meterhouse.usage.products import PRODUCT_KEY
 
 
 def tracking_spells(versions: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ from meterhouse.defaults import BILLING_DAYS, BILLING_MONTHS
 from meterhouse.functions import masks
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators import metering, tenants
+from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.period_sets import adjacent_block, by_period, count_by_period, for_each_bit
 from meterhouse.operators.relational import stamp_period
 from meterhouse.periods import Days, Months
 from meterhouse.plans import usage
 from meterhouse.sources.tables import Source, Tables
 
-PRODUCT_KEY = ["organization_id", "product_id"]
-
 
 def product_usage_as_of(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
     """Each organization's billable products at every midnight of a range, however long."""
