@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_CURRENCY, BILLING_MONTHS, LAST_CLOSED_DAY
@@ -72,7 +72,7 @@ def constant_currency_growth(
     both_months = pairs.withColumn("spent_in", F.explode(F.array("month", F.add_months("month", -12))))
     current = F.col("spent_in") == F.col("month")
 
-    def total(which, rate):
+    def total(which: Column, rate: str) -> Column:
         return or_zero(F.sum(F.when(which, F.col("cost").cast("double") * F.col(rate))))
 
     return (

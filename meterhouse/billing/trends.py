@@ -56,6 +56,7 @@ def ad_spend_anomalies(
         .withColumn("history", recent_costs)
         .withColumn("history_days", F.size("history"))
         .where(count >= min_history_days)
+        # Taken out by ``explode``, the median is worked out once rather than again in each condition that uses it.
         .withColumn("median_cost", F.explode(F.slice(F.sort_array("history"), quotient(count + 1, 2).cast("int"), 1)))
     )
     direction = F.when(cost > times(median, F.lit(factor)), "spike").when(times(cost, F.lit(factor)) < median, "drop")

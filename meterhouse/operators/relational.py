@@ -74,7 +74,7 @@ def attach_metrics(rows: DataFrame, *metrics: DataFrame) -> DataFrame:
 
 
 def merge_measures(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """The full outer join of frames that each have one row per key and columns of their own, in a single shuffle."""
+    """One row per key, with the value that any of its rows has for each column: a full outer join in one shuffle."""
     rows = stack(frames)
     return rows.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys))
 

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import quotient
@@ -72,7 +72,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     sharable = materialize(attach_totals(attach_totals(members, holders, "item"), sizes, "owner"))
 
-    def overlap_needed(total_size):
+    def overlap_needed(total_size: Column) -> Column:
+        """The fewest items that two sets of this combined size must share."""
         share = threshold / (1 + threshold)
         return quotient(total_size * share.numerator + share.denominator - 1, share.denominator)
 
