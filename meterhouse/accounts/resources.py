@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import REPORT_DAYS
 from meterhouse.functions.dates import each_day
 from meterhouse.operators import resources, tenants
-from meterhouse.operators.relational import merge_measures, spread, stack, stamp_period
+from meterhouse.operators.relational import merge_measures, stack, stamp_period
 from meterhouse.periods import Days
 from meterhouse.plans import billing, organization
 from meterhouse.sources.tables import Source, Tables
@@ -63,7 +63,7 @@ def resource_running_totals(spark: SparkSession, source: Source, days: Days = RE
         .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in ("created", *measures)))
     )
     history = Window.partitionBy("organization_id").orderBy("since")
-    totals = spread(changes, "organization_id").withColumns(
+    totals = changes.withColumns(
         {
             "until": F.coalesce(F.date_sub(F.lead("since").over(history), 1), F.lit(days.last)),
             **{name: F.sum(name).over(history) for name in ("created", *measures)},

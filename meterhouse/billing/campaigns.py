@@ -8,7 +8,7 @@ from meterhouse.functions.dates import each_day
 from meterhouse.functions.scalars import all_present, indicator, or_zero, ratio
 from meterhouse.operators import ad_spend, tenants
 from meterhouse.operators.intervals import date_runs
-from meterhouse.operators.relational import attach_totals, spread
+from meterhouse.operators.relational import attach_totals
 from meterhouse.operators.running import top_rows
 from meterhouse.periods import Days, Months
 from meterhouse.plans import billing
@@ -48,7 +48,7 @@ def campaign_calendar_coverage(spark: SparkSession, source: Source, days: Days =
         campaign_days, tables.campaigns, payers, ["report_date"], "reporting", "spending", "cost"
     )
     owned = ad_spend.charge_payers(ad_spend.campaigns_per_profile(tables.campaigns), payers, [], "campaigns")
-    series = spread(owned, "billing_entity_id").withColumn("report_date", each_day(F.lit(days.first), F.lit(days.last)))
+    series = owned.withColumn("report_date", each_day(F.lit(days.first), F.lit(days.last)))
     last_spend = F.max(F.when(F.col("spending") > 0, day)).over(Window.partitionBy("billing_entity_id").orderBy(day))
     return series.join(activity, ["billing_entity_id", "report_date"], "left").select(
         "billing_entity_id",

@@ -44,6 +44,8 @@ def job_argument(job: Callable[..., DataFrame], setting: str) -> tuple[str, obje
         return name, Days(first, last) if isinstance(default, Days) else Months(first, last)
     if parameters[name].annotation in (date, date | None):
         return name, date.fromisoformat(text)
+    if isinstance(default, tuple):
+        return name, tuple(text.split(","))
     return name, type(default)(text) if isinstance(default, Number) else text
 
 

@@ -13,7 +13,7 @@ from meterhouse.defaults import LAST_CLOSED_DAY
 from meterhouse.functions.dates import instant
 from meterhouse.functions.scalars import all_present, or_zero
 from meterhouse.operators import resources
-from meterhouse.operators.relational import attach_totals, spread, stack
+from meterhouse.operators.relational import attach_totals, stack
 from meterhouse.operators.running import running_totals, top_rows
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, materialize_measured
@@ -86,7 +86,7 @@ def _places_to_read(members: DataFrame, count: int) -> DataFrame:
     pages = members.withColumn("chart", F.explode(F.array(F.col("trade").cast("string"), F.lit(OVERALL_CHART))))
     pages = pages.withColumn("top", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_PAGE))))
     places = F.explode(F.sequence(top, F.least(top + PLACES_PER_PAGE - 1, depth)))
-    return spread(pages, "organization_id", "top").withColumn("place", places)
+    return pages.repartition("organization_id", "top").withColumn("place", places)
 
 
 def _scores(known: DataFrame, members: DataFrame, organizations: int) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_DAYS
 from meterhouse.functions.scalars import or_zero
-from meterhouse.operators.relational import spread
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sources.tables import Source, Tables
@@ -53,9 +52,7 @@ def level_shifts(levels: DataFrame, span: int, min_factor: float) -> DataFrame:
     """The shifts in each entity's series of log ``level`` values, which has one row per day at most."""
     series = Window.partitionBy("billing_entity_id").orderBy("report_date")
     levels_ahead = F.collect_list("level").over(series.rowsBetween(0, span - 1))
-    ahead = spread(levels, "billing_entity_id").withColumns(
-        {"position": F.row_number().over(series), "ahead": levels_ahead}
-    )
+    ahead = levels.withColumns({"position": F.row_number().over(series), "ahead": levels_ahead})
     compared = (
         ahead.where(F.size("ahead") == span)
         .select("billing_entity_id", "report_date", "position", F.sort_array("ahead").alias("after"))

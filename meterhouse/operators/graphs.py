@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.relational import attach_totals
+from meterhouse.operators.relational import attach_totals, look_up
 from meterhouse.storage import materialize_measured
 
 
@@ -52,7 +52,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
 
 def ancestors(parents: DataFrame) -> DataFrame:
     """Each ``node`` with every known ``ancestor``, itself included, and the fewest ``hops`` there. Loops are fine."""
-    known = parents.join(parents.select(F.col("node").alias("parent")), "parent", "left_semi")
+    known = look_up(parents, parents.select(F.col("node").alias("parent")), ["parent"])
     paths = known.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("hops"))
     paths, longest, extendable = paths.where(F.col("node") != F.col("ancestor")), 1, True
     while extendable:

@@ -29,18 +29,6 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], sch
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed)).where(F.lit(bool(rows)))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Distribute rows over all shuffle partitions ahead of a step that multiplies them.
-
-    Spark sizes tasks by their input, and would leave a compact table that is about to grow to just a few of them.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
 def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each row to the one entry for its key, in a way that lets Spark split a hot key over many tasks.
 

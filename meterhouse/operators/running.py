@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.money import sums
-from meterhouse.operators.relational import shuffle_partitions, stack
-from meterhouse.storage import materialize
+from meterhouse.operators.relational import stack
+from meterhouse.storage import materialize_measured
 
 
 def running_totals(
@@ -20,7 +20,7 @@ def running_totals(
     The slices are stored, so both passes see the same cuts.
     """
     ordered = rows.withColumns(amounts).repartitionByRange(*keys, *order)
-    sliced = materialize(ordered.withColumn("slice", F.spark_partition_id()))
+    sliced, last_slice = materialize_measured(ordered.withColumn("slice", F.spark_partition_id()), F.max("slice"))
 
     # This window sees one row per slice at most.
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,7 +36,7 @@ def running_totals(
         .orderBy(F.desc_nulls_last("is_balance"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    one_slice_per_task = stack([sliced, balances]).repartitionById(shuffle_partitions(rows), "slice")
+    one_slice_per_task = stack([sliced, balances]).repartitionById(last_slice + 1, "slice")
     totals = one_slice_per_task.withColumns({name: F.sum(name).over(so_far) for name in amounts})
     return totals.where(F.col("is_balance").isNull()).drop("slice", "is_balance")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import quotient
-from meterhouse.operators.relational import attach_totals, spread
+from meterhouse.operators.relational import attach_totals
 from meterhouse.storage import materialize
 
 STRETCH = 64
@@ -23,13 +23,13 @@ def lowest_id_within_one_edit(texts: DataFrame) -> DataFrame:
     distinct = texts.groupBy("text").agg(F.min("id").alias("first_id"))
     lowest_of_pattern = F.min("first_id").over(Window.partitionBy("pattern", "pattern_check"))
     lowered = (
-        _wildcard_patterns(spread(distinct, "first_id"))
+        _wildcard_patterns(distinct)
         .select("first_id", lowest_of_pattern.alias("lowest_id"))
         .where(F.col("lowest_id") < F.col("first_id"))
         .groupBy("first_id")
         .agg(F.min("lowest_id").alias("lowest_id"))
     )
-    matched = texts.join(distinct.join(lowered, "first_id", "left"), "text")
+    matched = attach_totals(texts, distinct.join(lowered, "first_id", "left"), "text")
     return matched.select("id", F.coalesce("lowest_id", "first_id").alias("lowest_id"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.functions.csv_text import LINE_END, READ_OPTIONS, csv_header, csv_record
 from meterhouse.functions.dates import day_of
-from meterhouse.operators.relational import cast_to, literal_table, spread, stack
+from meterhouse.operators.relational import cast_to, literal_table, stack
 from meterhouse.periods import Periods
 from meterhouse.storage import FileSystem, StoredFile
 
@@ -131,8 +131,9 @@ class ReportFolder:
         lines = stack([records, headers])
         if only is not None:
             lines = lines.where(F.col("export_date").isin(list(only)))
+        tasks = max(min(periods.count, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), 1)
         return (
-            spread(lines, "export_date")
+            lines.repartitionById(tasks, periods.last_begun(F.col("export_date")))
             .sortWithinPartitions("export_date", F.desc_nulls_last("is_header"), *self.layout.sort_keys())
             .select("export_date", "line")
         )

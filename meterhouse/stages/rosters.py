@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import REPORT_DAYS
 from meterhouse.functions.dates import each_day
 from meterhouse.operators import tenants
-from meterhouse.operators.relational import attach_dimensions, spread, stamp_period
+from meterhouse.operators.relational import attach_dimensions, stamp_period
 from meterhouse.periods import Days
 from meterhouse.plans import billing, usage
 from meterhouse.sources.tables import Source, Tables
@@ -42,8 +42,7 @@ def segment_access_flag(spark: SparkSession, source: Source) -> DataFrame:
 def organizations_as_of(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
     """The organizations that existed at each midnight, whatever their flags."""
     existing = tenants.with_first_midnight(tenants.roster(Tables(spark, source).organizations), days)
-    each_midnight = each_day(F.col("first_midnight"), F.lit(days.last))
-    daily = spread(existing, "organization_id").withColumn("period", each_midnight)
+    daily = existing.withColumn("period", each_day(F.col("first_midnight"), F.lit(days.last)))
     return stamp_period(daily, "day").select("day", "organization_id", "enabled", "locked")
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_CURRENCY, BILLING_DAYS, REPORT_DAYS
 from meterhouse.functions.dates import each_day
-from meterhouse.operators.relational import spread
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sources.tables import Source, Tables
@@ -25,8 +24,8 @@ def campaign_calendar(spark: SparkSession, source: Source, days: Days = REPORT_D
     """Every day on which a billing entity could be charged for each of its campaigns."""
     tables = Tables(spark, source)
     owned = billing.payers(tables).join(tables.campaigns, "profile_id")
-    owned = spread(owned.select("billing_entity_id", F.col("id").alias("campaign_id")), "campaign_id")
-    return owned.withColumn("report_date", each_day(F.lit(days.first), F.lit(days.last)))
+    day = each_day(F.lit(days.first), F.lit(days.last))
+    return owned.select("billing_entity_id", F.col("id").alias("campaign_id"), day.alias("report_date"))
 
 
 def campaign_calendar_with_totals(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:

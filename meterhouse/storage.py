@@ -97,7 +97,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, with a count taken during the write instead of in a second pass."""
+    """:func:`materialize`, with a whole-number aggregate taken during the write; 0 if there are no rows."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get.get("measure") or 0

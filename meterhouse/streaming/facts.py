@@ -21,7 +21,7 @@ from meterhouse.streaming.batches import drain, drain_totals
 ARRIVAL_SCHEMA = f"{SCHEMAS['campaign_facts']}, rate DECIMAL(18,8), kind STRING, month DATE"
 CONVERTED_SCHEMA = """
     campaign_id BIGINT, ad_group_id BIGINT, report_date DATE, currency_code_id STRING, loaded_at TIMESTAMP_NTZ,
-    rate DECIMAL(18,8), sales DECIMAL(38,10), cost DECIMAL(38,10)
+    rate_rows BIGINT, sales DECIMAL(38,10), cost DECIMAL(38,10)
 """
 SPAN_SCHEMA = "window_start TIMESTAMP_NTZ, fact_rows BIGINT, late_rows BIGINT, unconvertible_rows BIGINT"
 
@@ -56,14 +56,14 @@ def stream_fact_rate_matching(
 
     A rate may arrive at any time, so a stream-stream join would keep all facts in state under a few hot keys. Both
     streams are held in a table instead, and a batch adds just the pairs that it completes: its own facts with all
-    rates so far, and earlier facts with its own rates.
+    rates so far, and earlier facts with its own rates. The pairs that one fact forms in a batch share a row.
     """
     store = store or new_folder(spark, "converted-facts")
     held = AppendTable(spark, f"{store}/held", ARRIVAL_SCHEMA, partition_by=["kind", "month"])
     converted = AppendTable(spark, f"{store}/converted", CONVERTED_SCHEMA)
 
     def pairs(with_facts: DataFrame, with_rates: DataFrame) -> DataFrame:
-        rates = with_rates.where(F.col("kind") == "rate").select(*ad_spend.RATE_KEY, "rate")
+        rates = ad_spend.daily_rates(with_rates.where(F.col("kind") == "rate"))
         return ad_spend.convert_currency(with_facts.where(F.col("kind") == "fact").drop("rate"), rates)
 
     def match(arrivals: DataFrame, batch: int) -> None:
@@ -77,7 +77,8 @@ def stream_fact_rate_matching(
     quotes = ad_spend.rates_to(stream_table(spark, source, "currency_conversions", files_per_batch), currency)
     both = stack([facts.withColumn("kind", F.lit("fact")), quotes.withColumn("kind", F.lit("rate"))])
     drain(both.withColumn("month", month_of("report_date")), store, match)
-    return converted.read().groupBy(*ad_spend.RATE_KEY).agg(F.count("*").alias("matched_pairs"), *sums("sales", "cost"))
+    matched_pairs = F.sum("rate_rows").alias("matched_pairs")
+    return converted.read().groupBy(*ad_spend.RATE_KEY).agg(matched_pairs, *sums("sales", "cost"))
 
 
 def stream_load_monitor(

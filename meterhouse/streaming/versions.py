@@ -31,9 +31,9 @@ def running_product_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame
 
     A version runs until it is once seen ``stopped``. Of the earlier sightings only those of the same products matter.
     """
-    related = earlier.join(arrived, PRODUCT_KEY, "left_semi").withColumn("was_stopped", F.col("stopped"))
+    related = attach_totals(earlier, arrived.select(*PRODUCT_KEY).distinct(), *PRODUCT_KEY)
     return (
-        stack([related, arrived])
+        stack([related.withColumn("was_stopped", F.col("stopped")), arrived])
         .groupBy(*PRODUCT_KEY, "segment_id", "version_id")
         .agg((~F.bool_or("stopped")).alias("runs"), (~F.bool_or("was_stopped")).alias("ran"))
         .groupBy(*PRODUCT_KEY)

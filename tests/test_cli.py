@@ -40,6 +40,7 @@ def test_list_describes_every_job(capsys):
         ("refresh_billing_export", "loaded_since", "2024-03-01", day("2024-03-01")),
         ("top_campaigns_per_entity", "count", "3", 3),
         ("similar_product_catalogs", "threshold", "3/4", Fraction(3, 4)),
+        ("export_all_reports", "reports", "asin_usage_daily", ("asin_usage_daily",)),
         ("stream_cap_watch", "store", "some/folder", "some/folder"),
     ],
 )

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators import graphs, intervals, running, similarity
+from meterhouse.operators import graphs, intervals, relational, running, similarity
 from tests.support import at, in_order, rows_of
 
 
@@ -17,6 +17,19 @@ def dice():
     return random.Random(3)
 
 
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id % 100) AS key", "id")
+    joined = relational.attach_totals(rows, rows.groupBy("key").agg(F.max("id").alias("top")), "key")
+    leaders = joined.groupBy("key").agg(F.count_if(F.col("id") == F.col("top")))
+    assert rows_of(leaders) == [(key, 1) for key in range(100)]
+    leaders.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_continue_across_slices(spark, setting, dice, keys):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
