@@ -1,7 +1,7 @@
 """Declared schemas of the twelve source tables.
 
-A column named ``id`` is unique and never null. Apart from that any value may be null, any row may repeat and any
-id may point at nothing, and every job allows for it.
+A column named ``id`` is unique, and it, ``holder_type``, ``kind`` and ``loaded_at`` are never null. Apart from that
+any value may be null, any row may repeat and any id may point at nothing, and every job allows for it.
 """
 
 SCHEMAS = {
