@@ -80,7 +80,7 @@ def non_free_keywords(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def non_free_keyword_counts(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
-    """The subscriptions to such keywords stamped at each midnight, enabled or otherwise."""
+    """The subscriptions to non-free keywords stamped at each midnight, enabled or otherwise."""
     paid = Tables(spark, source).keyword_subscriptions.where(resources.is_non_free_keyword())
     return _keyword_counts(paid, days, "non_free_sov_keywords")
 

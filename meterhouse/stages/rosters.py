@@ -24,13 +24,13 @@ def permission_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grant_holders(spark: SparkSession, source: Source) -> DataFrame:
-    """The organizations and groups that hold such a permission."""
+    """The organizations and groups that hold a permission for segment access."""
     grants = tenants.grants_of(Tables(spark, source).permission_grants)
     return grants.select("holder_type", "holder_id").dropna().distinct()
 
 
 def segment_access_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """The ids of those organizations and groups together, all of which the usage reports take for organizations."""
+    """The ids that hold segment access, groups' included, all of which the usage reports take for organizations."""
     return tenants.segment_access_ids(Tables(spark, source).permission_grants)
 
 

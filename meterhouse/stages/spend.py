@@ -29,7 +29,7 @@ def campaign_calendar(spark: SparkSession, source: Source, days: Days = REPORT_D
 
 
 def campaign_calendar_with_totals(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
-    """The same days with the campaign's converted totals, null where it has none."""
+    """Every day of each billing entity's campaigns with the campaign's converted totals, null where it has none."""
     totals = billing.campaign_days(Tables(spark, source), days)
     return campaign_calendar(spark, source, days).join(totals, ["campaign_id", "report_date"], "left")
 
@@ -40,5 +40,5 @@ def billing_entity_day_totals(spark: SparkSession, source: Source, days: Days =
 
 
 def days_with_ad_activity(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
-    """Those totals of which sales or cost is above zero."""
+    """Each billing entity's converted totals for the days on which its sales or cost is above zero."""
     return billing.billed_days(Tables(spark, source), days)

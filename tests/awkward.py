@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from meterhouse.defaults import AUTOMATION_CAPABILITIES, SEGMENT_PERMISSIONS
 from meterhouse.sources.schemas import LOCAL_SALES
-from tests.support import organization, segment, version
+from tests.support import fact, integration, link, organization, rate, segment, version
 
 NAMES = [
     None,
@@ -56,7 +56,23 @@ class Dice(random.Random):
 
 def awkward_tables(seed=7):
     dice = Dice(seed)
-    return _tenants(dice) | _products(dice) | _advertising(dice) | _spend(dice) | _resources(dice)
+    tables = _tenants(dice) | _products(dice) | _advertising(dice) | _spend(dice) | _resources(dice)
+    return tables | {name: tables[name] + rows for name, rows in _latecomer().items()}
+
+
+def _latecomer():
+    """What chance leaves out: an agency that starts late, has a day of only credits, and twice exceeds its cap."""
+    costs = {"2023-05-10": 40, "2023-05-11": -15, "2023-08-01": 70}
+    return {
+        "organizations": [organization(26, asin_cap=0), organization(27, agency_id=26)],
+        "account_integrations": [integration(250, 26), integration(251, 27)],
+        "integration_profiles": [link(250, 330), link(251, 330)],
+        "campaigns": [{"id": 430, "profile_id": 330}],
+        "campaign_facts": [fact(430, day, None, cost) for day, cost in costs.items()],
+        "currency_conversions": [rate(day) for day in costs],
+        "segments": [segment(150, 26)],
+        "segment_versions": [version(700, 150, 200, "2024-01-10", "2024-01-20"), version(701, 150, 201, "2024-03-01")],
+    }
 
 
 def _tenants(dice):

@@ -1,4 +1,6 @@
+import re
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +35,11 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
 
 
+def test_the_catalog_names_every_job():
+    catalog = Path(__file__).parents[1].joinpath("JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`", catalog, re.MULTILINE)) == sorted(jobs())
+
+
 @pytest.mark.parametrize(
     ("job", "name", "text", "value"),
     [

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from meterhouse import Days
+from meterhouse.definitions import definition
 from meterhouse.models.clusters import organization_usage_clusters
 from meterhouse.models.features import RESOURCE_KINDS
 from meterhouse.models.forecast import ad_cost_forecast
@@ -19,7 +20,7 @@ from meterhouse.models.response import missing_sales_estimates
 from meterhouse.models.risks import account_lock_risk, cap_overage_risk
 from meterhouse.sources.schemas import LOCAL_SALES
 from tests.awkward import awkward_tables
-from tests.support import advertisers, at, day, fact, money, rows_of, run_sql
+from tests.support import advertisers, assert_matches_sql, at, day, fact, money, rows_of, run_sql
 
 
 def as_pandas(frame):
@@ -46,6 +47,47 @@ def altered(source, table, change):
     return source(**tables | {table: [row | change(row) for row in tables[table]]})
 
 
+OBSERVED_COLUMNS = {
+    ad_cost_forecast: f"""
+        WITH billed AS ({definition("billing_entity_ad_daily")}),
+        recent AS (
+            SELECT billing_entity_id, coalesce(sum(cost__sum), 0) / 28 AS baseline_cost
+            FROM billed WHERE report_date_day BETWEEN '2024-02-19' AND '2024-03-17' GROUP BY ALL
+        )
+        SELECT billing_entity_id, report_date_day, coalesce(cost__sum, 0)::DOUBLE AS actual_cost, baseline_cost
+        FROM (SELECT *, DATE '2024-03-18' + unnest(range(14))::INT AS report_date_day FROM recent)
+        LEFT JOIN billed USING (billing_entity_id, report_date_day)
+    """,
+    missing_sales_estimates: f"""
+        WITH spending AS (
+            SELECT *, attributed_sales_14_day__sum AS sales, report_date_day < '2024-03-01' AND sales NOTNULL AS teaches
+            FROM ({definition("campaign_day_totals")}) WHERE campaign_id IS NOT NULL AND cost__sum > 0
+        )
+        SELECT
+            campaign_id, report_date_day, cost__sum::DOUBLE AS cost, sales::DOUBLE AS actual_sales,
+            cost__sum * (SELECT sum(sales) / sum(cost__sum) FROM spending WHERE teaches) AS baseline_sales
+        FROM spending WHERE NOT teaches
+    """,
+    cap_overage_risk: f"""
+        WITH versions AS (SELECT *, coalesce(inactive_at, 'infinity') AS ends FROM ({definition("non_demo_versions")}))
+        SELECT
+            o.id AS organization_id, asin_cap,
+            count(DISTINCT product_id) FILTER (created_at <= '2024-01-01' AND ends > '2024-01-01') AS tracked_products,
+            count(DISTINCT product_id) FILTER (created_at <= '2024-03-31' AND ends > '2024-03-31') > asin_cap
+                AS went_over
+        FROM organizations o LEFT JOIN versions v ON v.organization_id = o.id
+        WHERE created_date <= '2024-01-01' AND asin_cap > 0
+        GROUP BY o.id, asin_cap HAVING tracked_products <= asin_cap
+    """,
+}
+
+
+@pytest.mark.parametrize("model", OBSERVED_COLUMNS)
+def test_a_models_rows_and_observed_values_are_exact(spark, awkward, model):
+    observed = model(spark, awkward).drop("forecast_cost", "estimated_sales", "risk")
+    assert_matches_sql(observed.columns, observed.collect(), awkward, OBSERVED_COLUMNS[model])
+
+
 def test_the_forecast_beats_the_recent_mean(spark, sample):
     rows = as_pandas(ad_cost_forecast(spark, sample("sf0.1")))
     assert (rows.groupby("billing_entity_id").size() == 14).all()
