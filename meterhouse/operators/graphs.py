@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.relational import attach_totals, look_up
-from meterhouse.storage import materialize_measured
+from meterhouse.storage import materialize_measured, release
 
 
 def resolve_roots(parents: DataFrame) -> DataFrame:
@@ -39,8 +39,9 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
                 F.when(all_present("above"), F.col("above.status")).otherwise("dangling").alias("status"),
             )
         )
-        before = remaining
+        before, earlier = remaining, chains
         chains, remaining = materialize_measured(chains.where(~undecided).unionByName(jumped), F.count_if(undecided))
+        release(earlier)
     ok = F.col("status") == "ok"
     return chains.select(
         "node",
@@ -76,7 +77,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     A group's lowest node has no row. This is the alternating large-star and small-star method of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), under which the number of edges never grows.
     """
-    moved = True
+    moved, finished_passes = True, []
     while moved:
         hooked = attach_totals(edges, _lowest_neighbour(edges).toDF("low", "lowest"), "low", how="left").select(
             "high", F.coalesce("lowest", "low").alias("low"), all_present("lowest").alias("moved")
@@ -89,6 +90,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
         )
         distinct = starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         edges, moved = materialize_measured(distinct, F.count_if("moved"))
+        release(*finished_passes)
+        finished_passes = [edges]
     return edges.select(F.col("high").alias("node"), F.col("low").alias("lowest"))
 
 

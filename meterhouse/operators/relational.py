@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, StructType
 from meterhouse.functions.dates import day_of, day_timestamp
 from meterhouse.periods import Days
 
+# The most rows of a few fixed-width columns that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -29,6 +32,11 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], sch
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed)).where(F.lit(bool(rows)))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a join side of ``count`` narrow rows for a broadcast if they are few, and for a shuffle otherwise."""
+    return rows.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
+
+
 def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each row to the one entry for its key, in a way that lets Spark split a hot key over many tasks.
 

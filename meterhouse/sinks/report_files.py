@@ -15,7 +15,7 @@ from meterhouse.functions.csv_text import LINE_END, READ_OPTIONS, csv_header, cs
 from meterhouse.functions.dates import day_of
 from meterhouse.operators.relational import cast_to, literal_table, stack
 from meterhouse.periods import Periods
-from meterhouse.storage import FileSystem, StoredFile
+from meterhouse.storage import FileSystem, ScratchFolder, StoredFile
 
 FILE_PATTERN = "*_????-??-??.csv"
 FILE_LABEL = r"_(\d{4}-\d\d-\d\d)\.csv$"
@@ -65,7 +65,7 @@ class ReportFolder:
 
         A period without rows gets a file with just the header. Periods are written in parallel, each by one task.
         """
-        staging = self._files.scratch_folder(self.folder)
+        staging = ScratchFolder(self.spark, self.folder).path
         writer = self._lines(rows, periods, only).write.partitionBy("export_date").options(**WRITE_OPTIONS)
         writer.text(f"{staging}/files")
         sizes = {}

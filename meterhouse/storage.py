@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -40,9 +41,12 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._fs.createNewFile(self._path(path))
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
@@ -58,12 +62,23 @@ class FileSystem:
         elif not self._fs.rename(source, target):
             raise OSError(f"could not publish {staged} as {final}")
 
-    def scratch_folder(self, parent: str) -> str:
-        """Make a new hidden folder in ``parent``. It alone is removed when the application ends."""
-        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+
+class ScratchFolder(FileSystem):
+    """A new hidden folder in ``parent``, which alone is removed when it is closed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/_scratch-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def close(self) -> None:
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)
+
+
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,16 +99,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there until the application ends.
+    """Compute ``rows`` once into the shared folder and read them from there, until :func:`release` or the end.
 
     The table outlives any executor and cuts the lineage. Its readers also get column pruning and a measured size,
     from which Spark decides whether it may be broadcast.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    folder = FileSystem(spark, parent).scratch_folder(parent) + "/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _TABLE_FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -101,3 +117,10 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get.get("measure") or 0
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files behind results of :func:`materialize` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            folder.close()
