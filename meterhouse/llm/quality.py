@@ -3,7 +3,7 @@
 Documents are measured and judged by Spark's own expressions in one scan, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ MAX_REPEAT_PERCENT = 30
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a whole text, all 0 for a null or empty one.
 
-    ``n_words`` and their ``word_chars`` and ``n_distinct_words``; ``n_symbols``, ``n_capitals``, ``n_punctuation``
-    and ``n_digits``; ``n_lines`` with a word, of which ``n_dup_lines`` equal an earlier one; and ``n_repeat_words``,
-    the words within a run of eight that occurs more than once.
+    ``n_words``, their ``word_chars``, and the ``n_doubled_words`` that equal the next one; ``n_symbols``,
+    ``n_capitals``, ``n_punctuation`` and ``n_digits``; ``n_lines`` with a word, of which ``n_dup_lines`` equal an
+    earlier one; and ``n_repeat_words``, the words within a run of eight that occurs more than once.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -33,7 +33,7 @@ def text_statistics(text: Column) -> Column:
         fields = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1))),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
             "n_punctuation": F.regexp_count(text, F.lit(PUNCTUATION)),
@@ -56,17 +56,30 @@ def _windows(words: Column) -> Column:
 
 
 def _repeat_words(windows: Column) -> Column:
-    """Most texts have no two equal window hashes. Only the others are sorted, to compare the windows themselves."""
+    """Hashes narrow the windows down to a few suspects, which are then sorted and compared word for word."""
 
     def count(hashes: Column) -> Column:
-        entries = F.transform(hashes, lambda value, at: F.struct(value, windows[at].alias("words"), at.alias("at")))
+        entries = F.transform(_suspects(hashes), lambda at: F.struct(hashes[at], windows[at].alias("words"), at.alias("at")))
         covered = let(let(F.sort_array(entries), _repeat_starts), _covered_words)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 
-    return let(F.transform(windows, lambda window: F.xxhash64(window)), count)
+    return let(F.transform(windows, lambda window: F.shiftright(F.xxhash64(window), 32)), count)
 
 
-def _with_next(values: Column, combine) -> Column:
+def _suspects(hashes: Column) -> Column:
+    """The positions of the 32-bit hashes that occur more than once. Each is sorted in one number with its hash."""
+
+    def repeated(packed: Column) -> Column:
+        def same_hash(value: Column, other: Column) -> Column:
+            return F.shiftright(value.bitwiseXOR(F.get(packed, other)), 32) == 0
+
+        return F.filter(packed, lambda value, at: same_hash(value, at - 1) | same_hash(value, at + 1))
+
+    ordered = F.sort_array(F.transform(hashes, lambda value, at: F.shiftleft(value, 32).bitwiseOR(at)))
+    return F.transform(let(ordered, repeated), lambda value: value.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+
+def _with_next(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     return F.zip_with(values, F.slice(values, 2, F.size(values)), combine)
 
 
@@ -90,7 +103,7 @@ def _features(counts: Column) -> dict[str, Column]:
         "digit_share": (counts.n_digits, counts.word_chars),
         "dup_line_share": (counts.n_dup_lines, counts.n_lines),
         "repeat_word_share": (counts.n_repeat_words, counts.n_words),
-        "vocabulary_richness": (F.log1p(counts.n_distinct_words), F.log1p(counts.n_words)),
+        "doubled_word_share": (counts.n_doubled_words, counts.n_words),
     }
     return {name: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for name, (part, whole) in ratios.items()}
 
