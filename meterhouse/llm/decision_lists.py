@@ -59,7 +59,7 @@ def learn_rules(
     held_back = _example_set(index % 3 == 2 for index in range(len(targets)))
     rules, remaining = [], (1 << len(targets)) - 1
     while grown := _grow(conditions, remaining & ~held_back, wanted):
-        rule = _prune(grown, conditions, remaining & held_back, wanted)
+        rule = _prune(grown, conditions, remaining & held_back, wanted, min_precision)
         covered = reduce(and_, map(conditions.get, rule), remaining)
         if (covered & wanted).bit_count() < min_covered or _precision(covered, wanted) < min_precision:
             break
@@ -107,7 +107,11 @@ def _grow(conditions: Mapping[Condition, int], covered: int, wanted: int) -> Rul
     return tuple(rule)
 
 
-def _prune(rule: Rule, conditions: Mapping[Condition, int], examples: int, wanted: int) -> Rule:
-    """The shortest beginning of the rule that is most precise on ``examples``; all of it if they tell nothing."""
-    precisions = [_precision(covered & examples, wanted) for covered in accumulate(map(conditions.get, rule), and_)]
-    return rule[: precisions.index(max(precisions)) + 1] if any(precisions) else rule
+def _prune(rule: Rule, conditions: Mapping[Condition, int], examples: int, wanted: int, min_precision: float) -> Rule:
+    """Drop the last conditions where what they shut out of ``examples`` is precise enough to be covered too.
+
+    A rule that covers nothing worth having there stays whole.
+    """
+    coverage = [covered & examples for covered in accumulate(map(conditions.get, rule), and_)]
+    worth = [(covered & wanted).bit_count() - min_precision * covered.bit_count() for covered in coverage]
+    return rule[: worth.index(max(worth)) + 1] if max(worth) > 0 else rule
