@@ -1,14 +1,13 @@
 """A stored table with the one delivery that stands for each campaign, ad group and day."""
 
-from datetime import datetime
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import day_of, instant, month_of
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.deliveries import FACT_KEY, precedence
-from meterhouse.periods import TICK
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable, in_partitions_of
 from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.tables import Source, Tables
@@ -36,13 +35,16 @@ class CurrentFacts:
         return self.quarantine.batches()
 
     def apply(self, delivery: int, facts: DataFrame) -> None:
-        """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap."""
+        """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap.
+
+        A row is quarantined as often as it occurs in any one delivery.
+        """
         if delivery in self.deliveries():
             return
         changes = self._changes(facts.where(all_present(*FACT_KEY)))
         self.table.upsert(self.table.next_batch(), changes, is_new=F.col("is_new"))
         # Written last, this also records the delivery as done. After a stop before it, merging again finds no change.
-        self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)))
+        self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)).exceptAll(self.quarantine.read()))
 
     def _changes(self, facts: DataFrame) -> DataFrame:
         """The rows that the facts insert or alter. Only the stored months that they touch are read."""
@@ -68,14 +70,21 @@ class CurrentFacts:
 def campaign_fact_upsert(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Merge the facts into the table of current facts, a quarter of loads at a time, and return that table.
 
-    A delivery is numbered by the time of its last load, so a later run takes up only the facts loaded since.
+    A delivery is numbered by a fingerprint of its rows. A later run merges again just the quarters that have gained a
+    row since, however old its stamp.
     """
     facts, loaded_at = Tables(spark, source).campaign_facts, F.col("loaded_at")
     current = CurrentFacts(spark, store or new_folder(spark, "current-facts"))
-    if merged := current.deliveries():
-        facts = facts.where(loaded_at > instant(datetime.min + merged[-1] * TICK))
-    quarters = facts.groupBy(F.trunc(day_of(loaded_at), "quarter")).agg(F.min(loaded_at), F.max(loaded_at))
-    for _, first_load, last_load in sorted(quarters.collect()):
-        delivery = facts.where(loaded_at.between(instant(first_load), instant(last_load)))
-        current.apply((last_load - datetime.min) // TICK, delivery)
+    # Hashing skips nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
+    quarters = facts.groupBy(F.trunc(day_of(loaded_at), "quarter")).agg(
+        F.min(loaded_at).alias("first_load"), F.max(loaded_at).alias("last_load"), F.sum(row_hash.cast("decimal(20)"))
+    )
+    for quarter in sorted(quarters.collect()):
+        delivery = facts.where(loaded_at.between(instant(quarter.first_load), instant(quarter.last_load)))
+        current.apply(_fingerprint(quarter), delivery)
     return current.read()
+
+
+def _fingerprint(quarter: Row) -> int:
+    return int.from_bytes(hashlib.sha256(" ".join(map(str, quarter)).encode()).digest()[:7])

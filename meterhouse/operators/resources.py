@@ -118,16 +118,20 @@ def _automation_measures(capabilities: Sequence[str]) -> dict[str, Column]:
     return {"enabled_automations": _tally(task, enabled), **by_capability}
 
 
+def countable_resources(resources: DataFrame, kinds: Sequence[str] = DATED_KINDS) -> DataFrame:
+    """The rows of the ``kinds`` that have an owner. A seller link whose account is missing is ignored altogether."""
+    kind = F.col("kind")
+    is_whole = all_present("organization_id") & ((kind != "seller_account") | all_present("seller_account"))
+    return resources.where(kind.isin(*kinds) & is_whole)
+
+
 def resource_counts(
     resources: DataFrame,
     days: Days,
     kinds: Sequence[str] = DATED_KINDS,
     capabilities: Sequence[str] = AUTOMATION_CAPABILITIES,
 ) -> DataFrame:
-    """The measures of each of the ``kinds`` over its stamped rows, in one pass.
-
-    A seller link whose account is missing is ignored altogether.
-    """
+    """The measures of each of the ``kinds`` over its stamped rows, in one pass."""
     kind = F.col("kind")
     by_kind = {
         "seller_account": _seller_account_measures(),
@@ -135,9 +139,8 @@ def resource_counts(
         "dashboard": {"dashboards": _tally(kind == "dashboard", F.lit(True))},
         "automation_task": _automation_measures(capabilities),
     }
-    rows = resources.where(kind.isin(*kinds) & ((kind != "seller_account") | all_present("seller_account")))
     measures = {name: measure for chosen in kinds for name, measure in by_kind[chosen].items()}
-    return _stamped_counts(rows, "updated_at", days, measures)
+    return _stamped_counts(countable_resources(resources, kinds), "updated_at", days, measures)
 
 
 def member_counts(resources: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def _keyword_counts(subscriptions: DataFrame, days: Days, measure: str) -> DataF
 
 def midnight_resources(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
     """The resource rows that the dated counts can see: those stamped exactly at a midnight."""
-    stamped = stamp_period(rows_at(Tables(spark, source).org_resources, "updated_at", days), "day")
+    countable = resources.countable_resources(Tables(spark, source).org_resources)
+    stamped = stamp_period(rows_at(countable, "updated_at", days), "day")
     return stamped.select("day", "organization_id", "kind", "enabled_int", "capability_id", "seller_account_id")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.defaults import BILLING_CURRENCY, BILLING_DAYS, REPORT_DAYS
+from meterhouse.defaults import BILLING_CURRENCY, BILLING_DAYS
 from meterhouse.functions.dates import each_day
 from meterhouse.periods import Days
 from meterhouse.plans import billing
@@ -20,7 +20,7 @@ def converted_facts(
     )
 
 
-def campaign_calendar(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
+def campaign_calendar(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
     """Every day on which a billing entity could be charged for each of its campaigns."""
     tables = Tables(spark, source)
     owned = billing.payers(tables).join(tables.campaigns, "profile_id")
@@ -28,7 +28,7 @@ def campaign_calendar(spark: SparkSession, source: Source, days: Days = REPORT_D
     return owned.select("billing_entity_id", F.col("id").alias("campaign_id"), day.alias("report_date"))
 
 
-def campaign_calendar_with_totals(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
+def campaign_calendar_with_totals(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
     """Every day of each billing entity's campaigns with the campaign's converted totals, null where it has none."""
     totals = billing.campaign_days(Tables(spark, source), days)
     return campaign_calendar(spark, source, days).join(totals, ["campaign_id", "report_date"], "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.defaults import BILLING_MONTHS, LAST_CLOSED_DAY
+from meterhouse.defaults import BILLING_MONTHS, REPORT_DAYS
 from meterhouse.functions import masks
 from meterhouse.operators import metering
 from meterhouse.operators.period_sets import attach_membership, by_period, unite
@@ -12,7 +12,6 @@ from meterhouse.plans import usage
 from meterhouse.sources.tables import Source, Tables
 
 VERSION = ("version_id", "segment_id", "organization_id", "product_id")
-LAST_MIDNIGHT = Days(LAST_CLOSED_DAY, LAST_CLOSED_DAY)
 
 
 def _listed(rows: DataFrame, periods: Periods, mask: Column, *columns: str) -> DataFrame:
@@ -35,8 +34,8 @@ def live_versions_in_month(spark: SparkSession, source: Source, months: Months =
     return _listed(usage.timelines(Tables(spark, source), months), months, F.col("live"), *VERSION)
 
 
-def live_versions_as_of(spark: SparkSession, source: Source, days: Days = LAST_MIDNIGHT) -> DataFrame:
-    """The versions in force at each midnight."""
+def live_versions_as_of(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
+    """The versions in force at each midnight of the daily reports."""
     return _listed(usage.timelines(Tables(spark, source), days), days, F.col("live"), *VERSION)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_MONTHS
-from meterhouse.functions.scalars import or_zero
 from meterhouse.operators import tenants
 from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.period_sets import by_period
@@ -14,7 +13,9 @@ from meterhouse.sinks.batch_tables import AppendTable
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize, new_folder
 
-LEDGER_SCHEMA = "organization_id BIGINT, product_id BIGINT, first_month DATE, last_month DATE, months_billed INT"
+LEDGER_SCHEMA = """
+    organization_id BIGINT, product_id BIGINT, first_month DATE, last_month DATE, months_billed INT, months ARRAY<DATE>
+"""
 
 
 class ProductLedger:
@@ -24,25 +25,23 @@ class ProductLedger:
         self._editions = AppendTable(spark, store, LEDGER_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._editions.read(self._editions.batches()[-1:])
+        return self._latest().drop("months")
 
     def post(self, billed: DataFrame) -> None:
         """Merge a close's rows, one per ``month``, organization and product.
 
-        Closes are posted in calendar order. A month up to a product's ``last_month`` is on the ledger already, so
-        posting a close again changes nothing.
+        Each entry keeps the set of its months, so closes may be posted in any order, and more than once.
         """
-        unposted = F.isnull("last_month") | (F.col("month") > F.col("last_month"))
-        merged = (
-            billed.join(self.read(), PRODUCT_KEY, "full")
-            .groupBy(*PRODUCT_KEY)
-            .agg(
-                F.min(F.coalesce("first_month", "month")).alias("first_month"),
-                F.max(F.greatest("last_month", "month")).alias("last_month"),
-                (or_zero(F.max("months_billed")) + F.count_if(unposted)).alias("months_billed"),
-            )
-        )
-        self._editions.append(len(self._editions.batches()), merged)
+        posted = self._latest().select(*PRODUCT_KEY, "months")
+        both = posted.union(billed.select(*PRODUCT_KEY, F.array("month")))
+        months = F.sort_array(F.array_distinct(F.flatten(F.collect_list("months"))))
+        merged = both.groupBy(*PRODUCT_KEY).agg(months.alias("months"))
+        summary = {"first_month": F.array_min("months"), "last_month": F.array_max("months")}
+        entries = merged.withColumns(summary | {"months_billed": F.size("months")})
+        self._editions.append(len(self._editions.batches()), entries)
+
+    def _latest(self) -> DataFrame:
+        return self._editions.read(self._editions.batches()[-1:])
 
 
 def billed_product_ledger(

@@ -102,6 +102,21 @@ def test_a_later_upsert_takes_up_only_the_new_loads(spark, source, tmp_path):
     assert CurrentFacts(spark, store).quarantine.read().count() == 1
 
 
+def test_a_later_upsert_merges_deliveries_with_older_and_equal_stamps(spark, source, tmp_path):
+    keyless = fact(None, "2024-04-01", 1, 1)
+    folder, store = source(campaign_facts=[fact(1, "2024-04-01", 1, 1), keyless]), str(tmp_path / "store")
+    campaign_fact_upsert(spark, folder, store)
+    later = [fact(2, "2024-01-01", 1, 1), fact(1, "2024-04-01", 9, 9), keyless, fact(None, "2024-01-01", 2, 2)]
+    add_file(folder, "campaign_facts", later)
+    assert rows_of(campaign_fact_upsert(spark, folder, store), "campaign_id", "cost") == [(1, 9), (2, 1)]
+
+    campaign_fact_upsert(spark, folder, str(tmp_path / "fresh"))
+    resumed, fresh = CurrentFacts(spark, store), CurrentFacts(spark, str(tmp_path / "fresh"))
+    assert rows_of(resumed.read()) == rows_of(fresh.read())
+    assert rows_of(resumed.quarantine.read()) == rows_of(fresh.quarantine.read())
+    assert resumed.quarantine.read().count() == 3
+
+
 def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
     stamp, same = "TIMESTAMP_NTZ '2024-01-02'", Tables(spark, awkward)
     values = {

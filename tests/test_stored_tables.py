@@ -61,9 +61,10 @@ def test_a_statement_run_replaces_only_its_own_months_also_by_nothing(spark, sou
     assert rows_of(stored, "month", "cost") == [(day("2024-01-01"), 1), (day("2024-03-01"), 4)]
 
 
-def test_the_ledger_counts_no_month_twice_when_closes_overlap(spark, tmp_path):
+@pytest.mark.parametrize("closes", [([1], [1, 3], [3], [4, 6]), ([4, 6], [1, 3])])
+def test_the_ledger_counts_each_month_once_when_closes_overlap_or_come_late(spark, tmp_path, closes):
     ledger = ProductLedger(spark, str(tmp_path))
-    for close in ([1], [1, 3], [3], [4, 6]):
+    for close in closes:
         billed = [(day(f"2024-0{month}-01"), 1, 7) for month in close]
         ledger.post(spark.createDataFrame(billed, "month DATE, organization_id LONG, product_id LONG"))
     assert rows_of(ledger.read()) == [(1, 7, day("2024-01-01"), day("2024-06-01"), 4)]
