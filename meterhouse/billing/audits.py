@@ -27,13 +27,10 @@ def billing_reconciliation(spark: SparkSession, source: Source, days: Days = BIL
     tables, cost = Tables(spark, source), F.col("cost")
     payers = billing.payers(tables)
     facts = ad_spend.convert_currency(billing.facts(tables, days), billing.rates(tables), how="left")
+    counts = {"fact_rows": F.lit(1), "unconverted_rows": F.isnull("rate_rows").cast("int")}
     profile_days = materialize(
-        ad_spend.with_profile(facts, tables.campaigns, how="left")
-        .groupBy("profile_id", "report_date")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if(F.col("rate_rows").isNull()).alias("unconverted_rows"),
-            *sums("sales", "cost"),
+        ad_spend.profile_totals(
+            facts.withColumns(counts), tables.campaigns, ["report_date"], *counts, "sales", "cost", how="left"
         )
     )
     spent = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import BILLING_CURRENCY
 from meterhouse.functions.money import RATE, converted_amount, sums
 from meterhouse.functions.scalars import all_present, indicator
-from meterhouse.operators.relational import attach_dimensions
+from meterhouse.operators.relational import attach_dimensions, look_up
 from meterhouse.sources.schemas import LOCAL_SALES
 
 RATE_KEY = ["report_date", "currency_code_id"]
@@ -44,7 +44,7 @@ def convert_currency(facts: DataFrame, rates: DataFrame, how: str = "inner") ->
 
     A fact without a rate drops out, even one already in the target currency. ``how="left"`` keeps it, without money.
     """
-    return apply_rate(facts.join(rates, RATE_KEY, how))
+    return apply_rate(look_up(facts, rates, RATE_KEY, how))
 
 
 def money_totals(converted: DataFrame, *keys: Column | str) -> DataFrame:
@@ -65,6 +65,14 @@ def with_profile(rows: DataFrame, campaigns: DataFrame, how: str = "inner") -> D
     return attach_dimensions(rows, campaigns, "campaign_id", "profile_id", how=how)
 
 
+def profile_totals(
+    rows: DataFrame, campaigns: DataFrame, keys: Sequence[str], *measures: str, how: str = "inner"
+) -> DataFrame:
+    """Sum campaign-level measures per profile and ``keys``. A hot campaign shrinks before it meets its profile."""
+    per_campaign = rows.groupBy("campaign_id", *keys).agg(*sums(*measures))
+    return with_profile(per_campaign, campaigns, how).groupBy("profile_id", *keys).agg(*sums(*measures))
+
+
 def charge_payers(per_profile: DataFrame, payers: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Sum profile-level measures per billing entity and ``keys``. A shared profile counts in full for each payer."""
     return per_profile.join(payers, "profile_id").groupBy("billing_entity_id", *keys).agg(*sums(*measures))
@@ -74,8 +82,7 @@ def entity_totals(
     rows: DataFrame, campaigns: DataFrame, payers: DataFrame, keys: Sequence[str], *measures: str
 ) -> DataFrame:
     """Sum campaign-level measures per billing entity and ``keys``."""
-    per_profile = with_profile(rows, campaigns).groupBy("profile_id", *keys).agg(*sums(*measures))
-    return charge_payers(per_profile, payers, keys, *measures)
+    return charge_payers(profile_totals(rows, campaigns, keys, *measures), payers, keys, *measures)
 
 
 def has_ad_activity() -> Column:

@@ -9,6 +9,7 @@ from meterhouse.periods import Days, Months
 from meterhouse.plans.report import Report
 from meterhouse.sinks.report_files import ReportLayout
 from meterhouse.sources.tables import Tables
+from meterhouse.storage import materialize
 
 # What the report calls the columns of converted totals.
 REPORT_NAMES = {"report_date": "report_date_day", "sales": "attributed_sales_14_day__sum", "cost": "cost__sum"}
@@ -25,7 +26,8 @@ def payers(tables: Tables) -> DataFrame:
 
 
 def rates(tables: Tables, currency: str = BILLING_CURRENCY) -> DataFrame:
-    return ad_spend.daily_rates(ad_spend.rates_to(tables.currency_conversions, currency))
+    """The daily rates. Stored, they have a measured size for a broadcast, and a shuffled join to them can be split."""
+    return materialize(ad_spend.daily_rates(ad_spend.rates_to(tables.currency_conversions, currency)))
 
 
 def facts(tables: Tables, days: Days) -> DataFrame:

@@ -8,7 +8,9 @@ from meterhouse.functions.money import CENTS
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.ad_spend import RATE_KEY, rates_to
 from meterhouse.operators.deliveries import arrival_lag, is_late
+from meterhouse.operators.relational import look_up
 from meterhouse.sources.tables import Source, Tables
+from meterhouse.storage import materialize
 
 
 def exchange_rate_audit(spark: SparkSession, source: Source, currency: str = BILLING_CURRENCY) -> DataFrame:
@@ -17,10 +19,10 @@ def exchange_rate_audit(spark: SparkSession, source: Source, currency: str = BIL
     rows, quoted = F.count("*"), F.count("rate")
     all_equal = (quoted == 0) | ((quoted == rows) & (F.min("rate") == F.max("rate")))
     problem = F.when(rows > 1, F.when(all_equal, "repeated").otherwise("conflicting")).when(quoted == 0, "null_rate")
-    rates = rates_to(tables.currency_conversions, currency).groupBy(*RATE_KEY)
+    quotes = rates_to(tables.currency_conversions, currency).groupBy(*RATE_KEY)
+    rates = materialize(quotes.agg(problem.alias("problem"), rows.alias("rate_rows")))
     return (
-        tables.campaign_facts.where(all_present(*RATE_KEY))
-        .join(rates.agg(problem.alias("problem"), rows.alias("rate_rows")), RATE_KEY, "left")
+        look_up(tables.campaign_facts.where(all_present(*RATE_KEY)), rates, RATE_KEY, "left")
         .fillna(0, ["rate_rows"])
         .withColumn("problem", F.when(F.col("rate_rows") == 0, "missing").otherwise(F.col("problem")))
         .where(all_present("problem"))
