@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.tables import Tables, table_path
 from meterhouse.storage import FileSystem
 
@@ -17,11 +16,11 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int = FILES_P
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table as a stream of its Parquet files, those added later included."""
-    path = table_path(folder, name)
+    schema, path = Tables(spark, folder).schema(name), table_path(folder, name)
     if not FileSystem(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, so a table of one file is named by a pattern that only it matches.
         path = table_path(folder, f"{{{name}}}")
-    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(path)
+    return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
 def with_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> Tables:

@@ -1,10 +1,10 @@
-"""Read the source tables with their declared schemas."""
+"""Read the source tables with their declared schemas. Money keeps the decimal type that the source gives it."""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from meterhouse.operators.relational import cast_to
 from meterhouse.session import side_by_side
@@ -17,64 +17,101 @@ Source = str | Mapping[str, DataFrame]
 class MissingSourceError(LookupError):
     """A table or a column that a job needs isn't in the source."""
 
+    def __init__(self, missing: Iterable[str]):
+        super().__init__("the source lacks " + ", ".join(missing))
+
+
+def fitted_schema(name: str, stored: StructType) -> str:
+    """A table's declared schema, but with the precision and scale of its ``stored`` decimals."""
+    decimals = {field.name.lower(): field.dataType for field in stored if isinstance(field.dataType, DecimalType)}
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    types |= {column: own for column, own in decimals.items() if isinstance(types.get(column), DecimalType)}
+    return ", ".join(f"{column} {sql_type.simpleString()}" for column, sql_type in types.items())
+
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of a table, in their declared order and types."""
-    return cast_to(rows, SCHEMAS[name])
+    """The declared columns of a table, in their declared order and in the types of :func:`fitted_schema`."""
+    return cast_to(rows, fitted_schema(name, rows.schema))
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def stored_table(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
+    """A table just as the source has it, or ``None`` if it isn't there."""
     if isinstance(source, Mapping):
-        return conform(source[name], name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+        return source.get(name)
+    try:
+        return spark.read.parquet(table_path(source, name))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    return Tables(spark, source)[name]
 
 
 class Tables:
-    """The tables of a source as attributes: ``Tables(spark, source).organizations``."""
+    """The tables of a source as attributes: ``Tables(spark, source).organizations``.
+
+    A table's first read fails with :class:`MissingSourceError` unless it has all its columns, since Spark would read
+    a missing one as nulls.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, **substitutes: DataFrame):
         self.spark = spark
         self.source = source
         self._substitutes = substitutes
-        self._checked: set[str] = set()
+        self._schemas: dict[str, str] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._substitutes[name] if name in self._substitutes else read_table(self.spark, self.source, name)
+        if name in self._substitutes:
+            return self._substitutes[name]
+        schema = self.schema(name)
+        if isinstance(self.source, Mapping):
+            return cast_to(self.source[name], schema)
+        return self.spark.read.schema(schema).parquet(table_path(self.source, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no source table is called {name}")
         return self[name]
 
+    def dsp_advertisers(self) -> DataFrame:
+        """Each ``profile_id`` with each of its ``advertiser_id`` values, from their own table if the source has one."""
+        if isinstance(self.source, Mapping) and "dsp_advertisers" in self.source:
+            return self.source["dsp_advertisers"].distinct()
+        entries = "explode(array_distinct(dsp_advertiser_ids)) AS advertiser_id"
+        return self.ad_profiles.selectExpr("id AS profile_id", entries)
+
+    def schema(self, name: str) -> str:
+        self.require([name])
+        return self._schemas[name]
+
     def using(self, **substitutes: DataFrame) -> "Tables":
         """The same tables, but for some that are replaced by a part of them or by a stream."""
-        return Tables(self.spark, self.source, **(self._substitutes | substitutes))
+        tables = Tables(self.spark, self.source, **(self._substitutes | substitutes))
+        tables._schemas = self._schemas
+        return tables
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail unless these tables exist with all their columns. Unchecked, a missing column reads as nulls."""
-        unchecked, missing = sorted(set(names) - self._checked), []
-        for name, stored in zip(unchecked, side_by_side(self.spark, self._stored_columns, unchecked)):
-            if stored is None:
-                missing.append(f"table {name}")
+        """Check several tables now, so that a job fails before it writes anything and names all that is missing."""
+        unchecked, missing = sorted(set(names) - set(self._schemas)), []
+        found = side_by_side(self.spark, lambda name: stored_table(self.spark, self.source, name), unchecked)
+        for name, table in zip(unchecked, found):
+            if lacking := missing_parts(name, table, StructType.fromDDL(SCHEMAS[name]).names):
+                missing += lacking
             else:
-                declared = StructType.fromDDL(SCHEMAS[name]).names
-                missing += [f"column {name}.{column}" for column in declared if column not in stored]
+                self._schemas[name] = fitted_schema(name, table.schema)
         if missing:
-            raise MissingSourceError("the source lacks " + ", ".join(missing))
-        self._checked.update(unchecked)
+            raise MissingSourceError(missing)
 
-    def _stored_columns(self, name: str) -> set[str] | None:
-        if isinstance(self.source, Mapping):
-            table = self.source.get(name)
-        else:
-            try:
-                table = self.spark.read.parquet(table_path(self.source, name))
-            except AnalysisException as error:
-                if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                    raise
-                table = None
-        return None if table is None else {stored.lower() for stored in table.columns}
+
+def missing_parts(name: str, table: DataFrame | None, columns: Iterable[str]) -> list[str]:
+    if table is None:
+        return [f"table {name}"]
+    stored = {column.lower() for column in table.columns}
+    return [f"column {name}.{column}" for column in columns if column.lower() not in stored]

@@ -1,5 +1,8 @@
 """Bringing data in: from a database, from delivered files, from the application's relations, and by upsert."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from meterhouse.loads.extract import IncompleteExtractError, extract_table, extr
 from meterhouse.loads.fact_files import FactInbox, ingest_fact_files
 from meterhouse.sources.database import Database
 from meterhouse.sources.relations import fold_relations
+from meterhouse.sources.tables import MissingSourceError
+from meterhouse.streaming.metering import stream_usage_metering
+from meterhouse.usage.products import product_usage_in_month
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_matches_sql, at, day, fact, money, rows_of
 
@@ -35,6 +41,15 @@ def test_an_extract_holds_exactly_the_rows_of_the_database(spark, awkward, datab
     assert ("organizations", "name", len(names), names.count(None), len(set(names) - {None})) in rows_of(profile)
 
 
+@pytest.mark.parametrize("job", [product_usage_in_month, stream_usage_metering])
+def test_a_missing_column_stops_a_job(spark, source, job):
+    folder = source()
+    [file] = Path(folder, "segment_versions.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("inactive_at"), file)
+    with pytest.raises(MissingSourceError, match="column segment_versions.inactive_at"):
+        job(spark, folder)
+
+
 def test_a_table_is_read_in_several_pieces(spark, database):
     pieces = database.read(spark, "segment_versions", "version_id").select(F.spark_partition_id()).distinct()
     assert pieces.count() == 5
