@@ -10,8 +10,9 @@ from meterhouse.operators.period_sets import by_period
 from meterhouse.operators.relational import attach_dimensions, attach_totals, stack
 from meterhouse.periods import Periods
 from meterhouse.plans import usage
+from meterhouse.sinks.plain_tables import replace_table
 from meterhouse.sources.tables import Source, Tables
-from meterhouse.storage import materialize, new_folder
+from meterhouse.storage import materialize, new_folder, release
 
 
 def diagnose_versions(versions: DataFrame, segments: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def diagnose_versions(versions: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def version_history_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Sort version rows into ``clean`` and ``quarantine`` in a new folder, and return the quarantine.
+    """Sort version rows into ``clean`` and ``quarantine``, which a rerun replaces, and return the quarantine.
 
     The quarantine has a row for each problem of each distinct faulty row.
     """
@@ -43,9 +44,10 @@ def version_history_validation(spark: SparkSession, source: Source, output: str
     columns = tables.segment_versions.columns
     diagnosed = materialize(diagnose_versions(tables.segment_versions, tables.segments))
     faulty = diagnosed.select(*columns, F.explode("problems").alias("problem"), "copies")
-    faulty.write.parquet(f"{output}/quarantine")
-    diagnosed.where(F.size("problems") == 0).select(*columns).write.parquet(f"{output}/clean")
-    return spark.read.schema(faulty.schema).parquet(f"{output}/quarantine")
+    replace_table(diagnosed.where(F.size("problems") == 0).select(*columns), f"{output}/clean")
+    quarantine = replace_table(faulty, f"{output}/quarantine")
+    release(diagnosed)
+    return quarantine
 
 
 def voiding_versions(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 import re
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -21,6 +23,10 @@ FILE_PATTERN = "*_????-??-??.csv"
 FILE_LABEL = r"_(\d{4}-\d\d-\d\d)\.csv$"
 STAGED_LABEL = r"/export_date=([^/]+)/[^/]+$"
 WRITE_OPTIONS = {"lineSep": LINE_END, "compression": "none", "maxRecordsPerFile": "0"}
+# A sorted slice travels to its file in chunks of two to this power lines.
+CHUNK_BITS = 10
+# On an object store a rename is a copy, which mostly waits.
+CONCURRENT_RENAMES = 16
 
 
 @dataclass(frozen=True)
@@ -63,20 +69,41 @@ class ReportFolder:
     def write(self, rows: DataFrame, periods: Periods, only: Collection[date] | None = None) -> None:
         """Write the file of every period, or ``only`` those with the given labels, and leave the others alone.
 
-        A period without rows gets a file with just the header. Periods are written in parallel, each by one task.
+        A period without rows gets a file with just the header.
         """
-        staging = ScratchFolder(self.spark, self.folder).path
-        writer = self._lines(rows, periods, only).write.partitionBy("export_date").options(**WRITE_OPTIONS)
-        writer.text(f"{staging}/files")
-        sizes = {}
-        for staged in self._files.glob(f"{staging}/files/export_date=*/part-*"):
-            label = re.search(STAGED_LABEL, staged.path)[1]
-            self._files.publish(staged.path, self.path_of(label))
-            sizes[label] = staged.size
-        if sizes:
-            self._files.write_text(f"{staging}/note.json", json.dumps({"run": self._run, "sizes": sizes}))
-            self._files.make_folder(f"{self.folder}/_runs")
-            self._files.publish(f"{staging}/note.json", f"{self.folder}/_runs/{self._run:08d}_{min(sizes)}.json")
+        with closing(ScratchFolder(self.spark, self.folder)) as staging:
+            writer = self.lines(rows, periods, only).write.partitionBy("export_date").options(**WRITE_OPTIONS)
+            writer.text(f"{staging.path}/files")
+            with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+                sizes = dict(pool.map(self._publish, staging.glob(f"{staging.path}/files/export_date=*/part-*")))
+            if sizes:
+                staging.write_text(f"{staging.path}/note.json", json.dumps({"run": self._run, "sizes": sizes}))
+                staging.make_folder(f"{self.folder}/_runs")
+                staging.publish(f"{staging.path}/note.json", f"{self.folder}/_runs/{self._run:08d}_{min(sizes)}.json")
+
+    def lines(self, rows: DataFrame, periods: Periods, only: Collection[date] | None = None) -> DataFrame:
+        """Each file's text in order. The header travels as a row, which is what gives an empty period its file.
+
+        Where there are periods enough for all cores, each task sorts and writes whole files. Otherwise all cores sort
+        slices of them, and a file's task only strings the sorted chunks together.
+        """
+        schema = StructType.fromDDL(self.layout.schema)
+        headers = periods.table(self.spark).select(
+            "export_date", F.lit(True).alias("is_header"), csv_header(schema).alias("line")
+        )
+        label = periods.label(day_of(self.layout.period_column))
+        records = rows.select(label.alias("export_date"), *self.layout.order, csv_record(schema).alias("line"))
+        lines, order = stack([records, headers]), [F.desc_nulls_last("is_header"), *self.layout.sort_keys()]
+        if only is not None:
+            lines = lines.where(F.col("export_date").isin(list(only)))
+        if (periods.count if only is None else len(only)) < self.spark.sparkContext.defaultParallelism:
+            lines, order = _sorted_chunks(lines, order), ["chunk"]
+        tasks = max(min(periods.count, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), 1)
+        return (
+            lines.repartitionById(tasks, periods.last_begun(F.col("export_date")))
+            .sortWithinPartitions("export_date", *order)
+            .select("export_date", "line")
+        )
 
     def read(self, only: Collection[date] | None = None) -> DataFrame:
         """The typed records of all files, or ``only`` some, with each file's label as ``export_date``.
@@ -120,20 +147,15 @@ class ReportFolder:
     def _note_paths(self) -> list[str]:
         return sorted(note.path for note in self._files.glob(f"{self.folder}/_runs/*.json"))
 
-    def _lines(self, rows: DataFrame, periods: Periods, only: Collection[date] | None) -> DataFrame:
-        """Each file's lines in order. The header travels as a row, which is what gives an empty period its file."""
-        schema = StructType.fromDDL(self.layout.schema)
-        headers = periods.table(self.spark).select(
-            "export_date", F.lit(True).alias("is_header"), csv_header(schema).alias("line")
-        )
-        label = periods.label(day_of(self.layout.period_column))
-        records = rows.select(label.alias("export_date"), *self.layout.order, csv_record(schema).alias("line"))
-        lines = stack([records, headers])
-        if only is not None:
-            lines = lines.where(F.col("export_date").isin(list(only)))
-        tasks = max(min(periods.count, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), 1)
-        return (
-            lines.repartitionById(tasks, periods.last_begun(F.col("export_date")))
-            .sortWithinPartitions("export_date", F.desc_nulls_last("is_header"), *self.layout.sort_keys())
-            .select("export_date", "line")
-        )
+    def _publish(self, staged: StoredFile) -> tuple[str, int]:
+        label = re.search(STAGED_LABEL, staged.path)[1]
+        self._files.publish(staged.path, self.path_of(label))
+        return label, staged.size
+
+
+def _sorted_chunks(lines: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort the lines in parallel ranges and join consecutive ones into a ``line`` per ``chunk``, numbered in order."""
+    numbered = lines.orderBy("export_date", *order).withColumn("number", F.monotonically_increasing_id())
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    chunks = numbered.groupBy("export_date", F.shiftright("number", CHUNK_BITS).alias("chunk"))
+    return chunks.agg(F.array_join(in_order, LINE_END).alias("line"))

@@ -33,7 +33,8 @@ def database(spark, awkward):
     return Database(url, connections=5)
 
 
-def test_an_extract_holds_exactly_the_rows_of_the_database(spark, awkward, database, tmp_path):
+def test_a_retried_extract_holds_exactly_the_rows_of_the_database(spark, awkward, database, tmp_path):
+    extract_table(spark, database, "organizations", "id", str(tmp_path))
     profile = extract_tables(spark, database, str(tmp_path), SPLIT_COLUMNS)
     for name in SPLIT_COLUMNS:
         assert rows_of(Tables(spark, str(tmp_path))[name]) == rows_of(Tables(spark, awkward)[name])

@@ -2,16 +2,18 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import Days, Months
 from meterhouse.billing.invoicing import billing_entity_monthly_statement, statement_table
+from meterhouse.quality.versions import version_history_validation
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
-from meterhouse.storage import materialize, shared_folder
+from meterhouse.storage import materialize, release, shared_folder
 from meterhouse.usage.ledger import ProductLedger
-from tests.support import advertisers, day, fact, rows_of
+from tests.support import advertisers, day, fact, rows_of, segment, version
 
 SCHEMA = "owner INT, item INT, amount INT"
 
@@ -75,6 +77,25 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_released_table_is_removed_and_no_other(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    own, other = materialize(given), materialize(given)
+    file = Path(urlparse(own.inputFiles()[0]).path)
+    release(own, own, given)
+    assert not file.parent.exists() and given.count() == other.count() == 3
+
+
+def test_a_second_validation_replaces_the_first(spark, source, tmp_path):
+    output = tmp_path / "output"
+    for product in (7, 8):
+        versions = [version(1, 1, product, "2024-01-01"), version(2, 9, product, "2024-01-01")]
+        folder = source(segments=[segment(1, 1)], segment_versions=versions)
+        assert rows_of(version_history_validation(spark, folder, str(output)), "product_id") == [(product,)]
+    assert rows_of(spark.read.parquet(f"{output}/clean"), "version_id", "product_id") == [(1, 8)]
+    assert sorted(path.name for path in output.iterdir()) == ["_superseded", "clean", "quarantine"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
