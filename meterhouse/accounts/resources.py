@@ -14,14 +14,15 @@ from meterhouse.sources.tables import Source, Tables
 
 def advertising_account_counts(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:
     """The integrations stamped at each midnight, and the accounts, marketplaces and campaigns of links stamped then."""
-    measures = organization.advertising_measures(Tables(spark, source), days)
+    tables = Tables(spark, source)
+    measures = organization.advertising_measures(tables, billing.active_links(tables), days)
     return stamp_period(merge_measures(resources.DAY_KEY, *measures), "day")
 
 
 def dsp_account_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The DSP accounts and DSP advertisers that each organization reaches through active links."""
     tables = Tables(spark, source)
-    return resources.dsp_account_counts(billing.active_links(tables), tables.ad_profiles)
+    return resources.dsp_account_counts(billing.active_links(tables), tables.dsp_advertisers())
 
 
 def keyword_subscription_counts(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:

@@ -27,7 +27,7 @@ def catch_up(
 
     A long backlog is written in steps, so that another stop loses the work of one step at most.
     """
-    tables.require(report.source_tables)
+    report = report.fitted_to(tables)
     folder = report.folder(tables.spark, output)
     finished = folder.finished()
     pending = [label for label in periods.labels() if label not in finished]

@@ -1,7 +1,7 @@
 """Exact decimal arithmetic on money.
 
-Amounts have two decimals and rates eight, so converted money has ten. Spark gives up decimals whenever a result
-type would exceed 38 digits; these helpers narrow the operands first so that it never has to.
+Amounts usually have two decimals and rates eight, so converted money has ten. Spark gives up decimals whenever a
+result type would exceed 38 digits; these helpers narrow the operands first so that it never has to.
 """
 
 from pyspark.sql import Column
@@ -11,12 +11,11 @@ from meterhouse.functions.scalars import column
 
 MONEY = "decimal(38,10)"
 CENTS = "decimal(38,2)"
-RATE = "decimal(19,8)"
 
 
 def converted_amount(amount: Column | str, rate: Column | str) -> Column:
-    """A ``decimal(18,2)`` amount times a rate, unrounded."""
-    return column(amount) * column(rate).cast(RATE)
+    """An amount times a rate. It is unrounded as long as their types have at most 37 digits together."""
+    return column(amount) * column(rate)
 
 
 def minus(left: Column | str, right: Column | str) -> Column:

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from meterhouse.defaults import BILLING_CURRENCY
-from meterhouse.functions.money import RATE, converted_amount, sums
+from meterhouse.functions.money import converted_amount, sums
 from meterhouse.functions.scalars import all_present, indicator
 from meterhouse.operators.relational import attach_dimensions, look_up
 from meterhouse.sources.schemas import LOCAL_SALES
@@ -31,11 +32,16 @@ def daily_rates(rates: DataFrame) -> DataFrame:
 
     A fact counts once per rate row. Multiplying it by the summed rate gives the same money without repeating it.
     """
-    return rates.groupBy(*RATE_KEY).agg(F.sum("rate").cast(RATE).alias("rate"), F.count("*").alias("rate_rows"))
+    quoted = rates.schema["rate"].dataType
+    summed = F.sum("rate").cast(DecimalType(min(quoted.precision + 1, 38), quoted.scale))
+    return rates.groupBy(*RATE_KEY).agg(summed.alias("rate"), F.count("*").alias("rate_rows"))
 
 
 def apply_rate(facts: DataFrame) -> DataFrame:
     """Set ``sales`` and ``cost`` to the fact's two amounts times its ``rate``."""
+    digits = {name: facts.schema[name].dataType.precision for name in (LOCAL_SALES, "cost", "rate")}
+    if digits.pop("rate") + max(digits.values()) > 37:
+        raise ValueError("amounts and rates have too many digits to be multiplied exactly; give them narrower types")
     return facts.withColumns({"sales": converted_amount(LOCAL_SALES, "rate"), "cost": converted_amount("cost", "rate")})
 
 

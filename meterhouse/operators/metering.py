@@ -15,19 +15,19 @@ The exclusions follow SQL's null logic, in which an unknown outcome excludes. A
 thus voids its period for everybody.
 
 All periods are metered together. Each version carries the periods in which it is live as a bit mask, and each
-exclusion is a table of masks with one row per key. Hot products and segments collapse before any shuffle, and every
-join is many-to-one.
+exclusion is a table of masks with one row per key. Hot products and segments collapse before any shuffle, every
+join is many-to-one, and a version meets the exclusions once, however many periods there are.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions import masks
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.period_sets import attach_membership, by_block, count_spans, unite
-from meterhouse.operators.relational import attach_dimensions
+from meterhouse.operators.period_sets import all_blocks, attach_membership, by_block, count_spans, resolve_membership, unite
+from meterhouse.operators.relational import attach_totals, look_up
 from meterhouse.periods import Periods
 from meterhouse.storage import materialize
 
@@ -38,7 +38,7 @@ EACH_TENANT = ("organization_id",)
 
 @dataclass(frozen=True)
 class Exclusions:
-    """The keys that the rule excludes, each table with one row per block, ``scope`` and key."""
+    """The keys that the rule excludes, each table with one row per ``scope`` and key, and a mask per block."""
 
     versions: DataFrame
     """``version_id`` and its ``baseline`` periods."""
@@ -51,8 +51,12 @@ class Exclusions:
 
 def non_demo_versions(versions: DataFrame, segments: DataFrame) -> DataFrame:
     """The versions that are metered, with their segment's ``organization_id`` and whether it was ``migrated``."""
-    metered = segments.where(F.col("is_demo") == 0).withColumn("migrated", all_present("legacy_segment_id"))
-    return attach_dimensions(versions, metered, "segment_id", "organization_id", "migrated")
+    return look_up(versions, _metered_segments(segments), ["segment_id"])
+
+
+def _metered_segments(segments: DataFrame) -> DataFrame:
+    migrated = all_present("legacy_segment_id").alias("migrated")
+    return segments.where(F.col("is_demo") == 0).select(F.col("id").alias("segment_id"), "organization_id", migrated)
 
 
 def segment_counts(segments: DataFrame) -> DataFrame:
@@ -110,60 +114,61 @@ def oldest_migrated_versions(timelines: DataFrame) -> DataFrame:
     return migrated.join(leaders, ["block", "segment_id", "live", "created_at"])
 
 
-def migration_baseline(timelines: DataFrame, scope: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
+def migration_baseline(timelines: DataFrame, periods: Periods, scope: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
     """The ``baseline`` periods of each ``version_id``. Ids get reused, and the exclusion goes by id, not by row."""
-    return unite(oldest_migrated_versions(timelines), [*scope, "version_id"], "baseline")
+    oldest = oldest_migrated_versions(timelines)
+    return oldest.groupBy(*scope, "version_id").agg(*all_blocks(periods, baseline="baseline"))
+
 
+def is_ever_stopped() -> Column:
+    return all_present("inactive_at") | all_present("paused_at")
 
-def mark_paused(timelines: DataFrame, baseline: DataFrame, scope: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
-    """Add ``paused``: the periods in which a version is on hold and surely outside the baseline."""
-    tested = attach_membership(timelines, baseline, "version_id", scope)
+
+def stopped_versions(timelines: DataFrame, baseline: DataFrame, scope: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
+    """The rows that are removed or on hold, with ``paused``: the periods on hold and surely outside the baseline."""
+    stopped = timelines.where(is_ever_stopped() & (masks.union("removed", "on_hold") != 0))
+    tested = attach_membership(stopped, baseline, "version_id", scope)
     return tested.withColumn("paused", masks.without("on_hold", "baseline")).drop("baseline")
 
 
-def find_exclusions(timelines: DataFrame, scope: tuple[str, ...] = ALL_TENANTS) -> Exclusions:
+def find_exclusions(timelines: DataFrame, periods: Periods, scope: tuple[str, ...] = ALL_TENANTS) -> Exclusions:
     """Work out and store the exclusions. They need all tenants' versions, even to meter just a few tenants.
 
     With ``scope=EACH_TENANT`` an organization's exclusions come from its own versions alone.
     """
-    baseline = materialize(migration_baseline(timelines, scope))
-    stopped = timelines.where(all_present("inactive_at") | all_present("paused_at"))
-    stopped = mark_paused(stopped.where(masks.union("removed", "on_hold") != 0), baseline, scope)
-    group = ["block", *scope]
+    baseline = materialize(migration_baseline(timelines, periods, scope))
     by_key = materialize(
-        stopped.groupingSets([[*group, "product_id"], [*group, "segment_id"]], *group, "product_id", "segment_id").agg(
-            F.bit_or("removed").alias("deactivated"), F.bit_or("paused").alias("paused")
-        )
+        stopped_versions(timelines, baseline, scope)
+        .groupingSets([[*scope, "product_id"], [*scope, "segment_id"]], *scope, "product_id", "segment_id")
+        .agg(*all_blocks(periods, deactivated="removed", paused="paused"))
     )
     of_segment, paused = all_present("segment_id"), F.col("paused")
+    with_pauses = by_key.where(of_segment & (F.array_max(paused) != 0))
     return Exclusions(
         versions=baseline,
-        products=by_key.where(~of_segment).select(*group, "product_id", "deactivated", paused.alias("paused_product")),
-        segments=by_key.where(of_segment & (paused != 0)).select(*group, "segment_id", paused.alias("paused_segment")),
+        products=by_key.where(~of_segment).select(*scope, "product_id", "deactivated", paused.alias("paused_product")),
+        segments=with_pauses.select(*scope, "segment_id", paused.alias("paused_segment")),
         scope=scope,
     )
 
 
-def apply_exclusions(timelines: DataFrame, exclusions: Exclusions) -> DataFrame:
-    """The live rows with the periods in which they are ``deactivated``, ``baseline``, ``paused`` and ``billable``."""
-    scope = exclusions.scope
-    rows = attach_membership(live_versions(timelines), exclusions.products, "product_id", scope)
-    # A metered version always has a segment, so this membership needs no null logic.
-    rows = rows.join(exclusions.segments, ["block", *scope, "segment_id"], "left")
-    rows = attach_membership(rows, exclusions.versions, "version_id", scope)
-    paused = masks.intersection("paused_product", "paused_segment")
-    return rows.select(
-        *timelines.columns,
-        "deactivated",
-        "baseline",
-        paused.alias("paused"),
-        masks.without("live", "deactivated", "baseline", paused).alias("billable"),
-    )
-
+def apply_exclusions(versions: DataFrame, segments: DataFrame, periods: Periods, exclusions: Exclusions) -> DataFrame:
+    """The live timelines with the periods in which they are ``deactivated``, ``baseline``, ``paused`` and ``billable``.
 
-def meter(timelines: DataFrame, scope: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
-    """Apply the whole rule to all tenants' timelines."""
-    return apply_exclusions(timelines, find_exclusions(timelines, scope))
+    A segment brings its pauses along with its owner, and versions are repeated per block only after the last shuffle.
+    """
+    scope, by_key = exclusions.scope, {"product_id": exclusions.products, "version_id": exclusions.versions}
+    # A metered version always has a segment, so this membership needs no null logic.
+    with_pauses = _metered_segments(segments).join(exclusions.segments, [*scope, "segment_id"], "left")
+    rows = attach_totals(versions, with_pauses, "segment_id")
+    for key, members in by_key.items():
+        rows = rows.join(members, [*scope, key], "left")
+    rows = live_versions(version_timelines(rows, periods))
+    for key, members in by_key.items():
+        rows = resolve_membership(rows, members, key, scope)
+    paused = masks.intersection("paused_product", F.get("paused_segment", "block"))
+    verdicts = {"paused": paused, "billable": masks.without("live", "deactivated", "baseline", paused)}
+    return rows.withColumns(verdicts).drop("paused_product", "paused_segment")
 
 
 def billable_products(metered: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions import masks
-from meterhouse.functions.scalars import or_zero
+from meterhouse.functions.scalars import column, or_zero
 from meterhouse.operators.relational import attach_totals
 from meterhouse.periods import Periods
 
@@ -19,7 +19,7 @@ PERIOD_NUMBER = f"block * {masks.WIDTH} + bit"
 
 def by_block(rows: DataFrame, periods: Periods) -> DataFrame:
     """Repeat each row for every block of the periods."""
-    return rows.withColumn("block", F.expr(f"explode(sequence(0, {max(periods.count - 1, 0) // masks.WIDTH}))"))
+    return rows.withColumn("block", F.expr(f"explode(sequence(0, {_blocks(periods) - 1}))"))
 
 
 def unite(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
@@ -27,10 +27,18 @@ def unite(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
     return rows.groupBy("block", *keys).agg(*(F.expr(f"bit_or({name}) AS {name}") for name in names))
 
 
+def all_blocks(periods: Periods, **united: str) -> list[Column]:
+    """Aggregates that unite each mask into an array with one entry per block, so that a key needs just one row."""
+    blocks = range(_blocks(periods))
+    return [
+        F.array(*(F.expr(f"bit_or(if(block = {block}, {mask}, 0L))") for block in blocks)).alias(name)
+        for name, mask in united.items()
+    ]
+
+
 def by_period(rows: DataFrame, periods: Periods, mask: Column | str) -> DataFrame:
     """Repeat each row for every period in ``mask``, adding its first date as ``period`` and its ``bit``."""
-    bits = rows.withColumn("bit", F.expr(f"explode(sequence(0, {_bits_in_use(periods) - 1}))"))
-    return bits.where(F.bit_get(mask, "bit") == 1).withColumn("period", periods.start(F.expr(PERIOD_NUMBER)))
+    return _by_bit(rows, column(mask)).withColumn("period", periods.start(F.expr(PERIOD_NUMBER)))
 
 
 def adjacent_block(mask: str, keys: Sequence[str], step: int) -> Column:
@@ -52,10 +60,9 @@ def count_spans(rows: DataFrame, periods: Periods, keys: Sequence[str], **counte
     running sums of those switches, so the work doesn't grow with the length of the spans.
     """
     switches = " | ".join(f"({name} ^ shiftleft({name}, 1))" for name in counted)
+    named = rows.select("block", *keys, *(or_zero(mask).alias(name) for name, mask in counted.items()))
     steps = (
-        rows.select("block", *keys, *(or_zero(mask).alias(name) for name, mask in counted.items()))
-        .withColumn("bit", F.expr(f"explode(sequence(0, {_bits_in_use(periods)}))"))
-        .where(f"bit_get({switches}, bit) = 1")
+        _by_bit(named, F.expr(switches))
         .groupBy(*keys, F.expr(PERIOD_NUMBER).alias("number"))
         .agg(*(F.expr(f"sum(bit_get({name}, bit) - bit_get(shiftleft({name}, 1), bit)) AS {name}") for name in counted))
     )
@@ -82,27 +89,45 @@ def count_by_period(rows: DataFrame, periods: Periods, keys: Sequence[str], **co
 def attach_membership(rows: DataFrame, members: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add, for each set in ``members``, the periods in which ``key IN set`` is true or unknown by SQL's null logic.
 
-    ``members`` has one row per block, ``scope`` and ``key``, and each further column is the mask of a set. Periods
-    outside the added mask are those in which ``NOT IN`` holds: a null key is outside only an empty set, and no key
-    is outside a set that holds a null.
+    ``members`` has one row per ``scope`` and ``key``, and each further column holds a set's masks for
+    :func:`all_blocks`. Periods outside the added mask are those in which ``NOT IN`` holds: a null key is outside only
+    an empty set, and no key is outside a set that holds a null.
     """
+    return resolve_membership(rows.join(members, [*scope, key], "left"), members, key, scope)
+
+
+def resolve_membership(joined: DataFrame, members: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`attach_membership` for rows that were joined to ``members`` before they were repeated per block."""
     group = ["block", *scope]
-    sets = [name for name in members.columns if name not in (*group, key)]
-    summary = members.groupBy(*group).agg(
-        *(F.expr(f"bit_or({name}) AS {name}_filled") for name in sets),
-        *(F.expr(f"bit_or(if({key} IS NULL, {name}, 0)) AS {name}_with_null") for name in sets),
+    sets = [name for name in members.columns if name not in (*scope, key)]
+    entries = members.select(*scope, key, F.posexplode(F.arrays_zip(*sets)).alias("block", "masks"))
+    summary = entries.groupBy(*group).agg(
+        *(F.expr(f"bit_or(masks.{name}) AS {name}_filled") for name in sets),
+        *(F.expr(f"bit_or(if({key} IS NULL, masks.{name}, 0)) AS {name}_with_null") for name in sets),
     )
-    joined = rows.join(members, [*group, key], "left")
+    others = [name for name in joined.columns if name not in sets]
     if scope:
         joined = attach_totals(joined, summary, *group, how="left")
     else:
         # One row per block, whatever the size of the data.
         joined = joined.join(F.broadcast(summary), group, "left")
     verdicts = [
-        f"coalesce(if({key} IS NULL, {name}_filled, {name}_with_null | coalesce({name}, 0)), 0) AS {name}"
+        f"coalesce(if({key} IS NULL, {name}_filled, {name}_with_null | coalesce({name}[block], 0)), 0) AS {name}"
         for name in sets
     ]
-    return joined.selectExpr(*rows.columns, *verdicts)
+    return joined.selectExpr(*others, *verdicts)
+
+
+def _by_bit(rows: DataFrame, mask: Column) -> DataFrame:
+    """Repeat each row for just the set bits of its mask, adding their position as ``bit``."""
+    count = F.bit_count(mask)
+    ones = rows.withColumn("bit", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
+    # The position of the nth lowest one is the number of binary digits after it.
+    return ones.withColumn("bit", F.octet_length(F.call_function("substring_index", F.bin(mask), F.lit("1"), -ones.bit)))
+
+
+def _blocks(periods: Periods) -> int:
+    return max(periods.count - 1, 0) // masks.WIDTH + 1
 
 
 def _bits_in_use(periods: Periods) -> int:

@@ -62,16 +62,15 @@ def linked_account_counts(links: DataFrame, profiles: DataFrame, campaigns: Data
     return _stamped_counts(links.join(advertising, "profile_id"), "updated_at", days, measures)
 
 
-def dsp_account_counts(links: DataFrame, profiles: DataFrame) -> DataFrame:
+def dsp_account_counts(links: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The profiles with DSP advertisers that each organization's active links reach, and those advertisers.
 
     An advertiser listed by one profile only can't be reached twice. Such advertisers are counted per profile, so a
     long list isn't repeated for every organization that shares it; just the others are told apart by id.
     """
-    entries = profiles.selectExpr("id AS profile_id", "explode(array_distinct(dsp_advertiser_ids)) AS advertiser_id")
-    shared = entries.groupBy("advertiser_id").count().where("count > 1")
+    shared = advertisers.groupBy("advertiser_id").count().where("count > 1")
     lots = (
-        attach_totals(entries, shared, "advertiser_id", how="left")
+        attach_totals(advertisers, shared, "advertiser_id", how="left")
         .groupBy("profile_id", F.when(all_present("count"), F.col("advertiser_id")).alias("shared_id"))
         .agg(F.count_if(all_present("advertiser_id") & F.isnull("count")).alias("unshared"))
     )

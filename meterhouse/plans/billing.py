@@ -93,5 +93,6 @@ REPORT = Report(
         "currency_conversions",
     ),
     usual_periods=BILLING_DAYS,
+    record_id="billing_entity_id",
     control_column="cost__sum",
 )

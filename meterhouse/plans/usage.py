@@ -25,15 +25,21 @@ def timelines(tables: Tables, periods: Periods) -> DataFrame:
     return metering.version_timelines(versions(tables), periods)
 
 
+def metered(tables: Tables, periods: Periods, scope: tuple[str, ...] = metering.ALL_TENANTS) -> DataFrame:
+    """The whole metering rule, applied to all tenants' versions."""
+    exclusions = metering.find_exclusions(timelines(tables, periods), periods, scope)
+    return metering.apply_exclusions(tables.segment_versions, tables.segments, periods, exclusions)
+
+
 def billable_products(tables: Tables, periods: Periods) -> DataFrame:
     """The ``billable`` periods of every named product of every organization id, known or not."""
-    products = metering.billable_products(metering.meter(timelines(tables, periods)))
+    products = metering.billable_products(metered(tables, periods))
     return products.where(F.col("product_id").isNotNull())
 
 
 def usage_spans(tables: Tables, periods: Periods) -> DataFrame:
     """The ``usage`` of each organization id, known or not, from one ``period`` ``through`` another."""
-    return metering.usage_spans(metering.meter(timelines(tables, periods)), periods)
+    return metering.usage_spans(metered(tables, periods), periods)
 
 
 def product_usage(tables: Tables, periods: Periods) -> DataFrame:
@@ -80,6 +86,7 @@ DAILY_REPORT = Report(
     spans=daily_usage_spans,
     source_tables=("organizations", "permission_grants", "segments", "segment_versions"),
     usual_periods=REPORT_DAYS,
+    record_id="org_id",
     control_column="asin_count",
 )
 MONTHLY_REPORT = replace(

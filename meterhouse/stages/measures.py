@@ -7,7 +7,7 @@ from meterhouse.defaults import REPORT_DAYS
 from meterhouse.operators import metering, resources, tenants
 from meterhouse.operators.relational import attach_metrics, rows_at, stamp_period
 from meterhouse.periods import Days
-from meterhouse.plans import organization
+from meterhouse.plans import billing, organization
 from meterhouse.sources.tables import Source, Tables
 
 
@@ -41,7 +41,8 @@ def undated_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Every organization with the counts that are the same on all days; null where it has nothing to count."""
     tables = Tables(spark, source)
     everyone = tenants.roster(tables.organizations).select("organization_id")
-    return attach_metrics(everyone, metering.segment_counts(tables.segments), *organization.undated_measures(tables))
+    measures = organization.undated_measures(tables, billing.active_links(tables))
+    return attach_metrics(everyone, metering.segment_counts(tables.segments), *measures)
 
 
 def integration_counts(spark: SparkSession, source: Source, days: Days = REPORT_DAYS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import BILLING_MONTHS, REPORT_DAYS
 from meterhouse.functions import masks
 from meterhouse.operators import metering
-from meterhouse.operators.period_sets import attach_membership, by_period, unite
+from meterhouse.operators.period_sets import all_blocks, attach_membership, by_period, unite
 from meterhouse.periods import Days, Months, Periods
 from meterhouse.plans import usage
 from meterhouse.sources.tables import Source, Tables
@@ -18,9 +18,8 @@ def _listed(rows: DataFrame, periods: Periods, mask: Column, *columns: str) -> D
     return by_period(rows.where(mask != 0), periods, mask).select("period", *columns)
 
 
-def _removed_products(timelines: DataFrame) -> DataFrame:
-    removals = timelines.where(F.col("removed") != 0).withColumnRenamed("removed", "deactivated")
-    return unite(removals, ["product_id"], "deactivated")
+def _removals(timelines: DataFrame) -> DataFrame:
+    return timelines.where(F.col("removed") != 0)
 
 
 def non_demo_versions(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,38 +40,40 @@ def live_versions_as_of(spark: SparkSession, source: Source, days: Days = REPORT
 
 def deactivated_products(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
     """The products that some tenant removed in each period. A null among them voids the period."""
-    removed = _removed_products(usage.timelines(Tables(spark, source), periods))
-    return _listed(removed, periods, F.col("deactivated"), "product_id")
+    removals = _removals(usage.timelines(Tables(spark, source), periods))
+    return _listed(unite(removals, ["product_id"], "removed"), periods, F.col("removed"), "product_id")
 
 
 def migration_baseline(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
     """The version ids that are exempt in each period as the oldest of a migrated segment."""
-    baseline = metering.migration_baseline(usage.timelines(Tables(spark, source), periods))
-    return _listed(baseline, periods, F.col("baseline"), "version_id")
+    oldest = metering.oldest_migrated_versions(usage.timelines(Tables(spark, source), periods))
+    return _listed(unite(oldest, ["version_id"], "baseline"), periods, F.col("baseline"), "version_id")
 
 
 def paused_versions(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
     """The versions that count as paused in each period."""
     timelines = usage.timelines(Tables(spark, source), periods)
-    marked = metering.mark_paused(timelines.where(F.col("on_hold") != 0), metering.migration_baseline(timelines))
+    marked = metering.stopped_versions(timelines, metering.migration_baseline(timelines, periods))
     return _listed(marked, periods, F.col("paused"), *VERSION)
 
 
 def exclude_deactivated(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
     """The live versions whose product surely wasn't removed in the period."""
     timelines = usage.timelines(Tables(spark, source), periods)
-    tested = attach_membership(metering.live_versions(timelines), _removed_products(timelines), "product_id")
+    removed = _removals(timelines).groupBy("product_id").agg(*all_blocks(periods, deactivated="removed"))
+    tested = attach_membership(metering.live_versions(timelines), removed, "product_id")
     return _listed(tested, periods, masks.without("live", "deactivated"), *VERSION)
 
 
 def exclude_migration_baseline(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
     """The live versions whose id surely isn't in the period's baseline."""
     timelines = usage.timelines(Tables(spark, source), periods)
-    tested = attach_membership(metering.live_versions(timelines), metering.migration_baseline(timelines), "version_id")
+    baseline = metering.migration_baseline(timelines, periods)
+    tested = attach_membership(metering.live_versions(timelines), baseline, "version_id")
     return _listed(tested, periods, masks.without("live", "baseline"), *VERSION)
 
 
 def exclude_paused(spark: SparkSession, source: Source, periods: Periods = BILLING_MONTHS) -> DataFrame:
     """The live versions whose product or whose segment surely has no paused version in the period."""
-    metered = metering.meter(usage.timelines(Tables(spark, source), periods))
+    metered = usage.metered(Tables(spark, source), periods)
     return _listed(metered, periods, masks.without("live", "paused"), *VERSION)

@@ -9,7 +9,7 @@ from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators import metering, tenants
 from meterhouse.operators.period_sets import count_by_period
-from meterhouse.operators.relational import stack
+from meterhouse.operators.relational import look_up, stack
 from meterhouse.operators.similarity import similar_sets
 from meterhouse.periods import Months
 from meterhouse.plans import usage
@@ -25,9 +25,12 @@ def tracked_products_approx(spark: SparkSession, source: Source, months: Months
     """
     tables, entity = Tables(spark, source), "billing_entity_id"
     payers = tenants.resolve_billing_entity(tables.organizations).select("organization_id", entity)
-    tracked = metering.live_versions(usage.timelines(tables, months)).where(all_present("product_id"))
+    # The segments change owner, rather than their many versions.
+    paid_for = look_up(tables.segments, payers, ["organization_id"]).withColumn("organization_id", F.col(entity))
+    tracked = metering.live_versions(usage.timelines(tables.using(segments=paid_for), months))
     products = materialize(
-        tracked.join(payers, "organization_id")
+        tracked.where(all_present("product_id"))
+        .withColumnRenamed("organization_id", entity)
         .groupingSets([["block", "product_id", entity], ["block", "product_id"]], "block", "product_id", entity)
         .agg(F.bit_or("live").alias("live"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.defaults import BILLING_DAYS, BILLING_MONTHS
 from meterhouse.functions import masks
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators import metering, tenants
+from meterhouse.operators import tenants
 from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.period_sets import adjacent_block, by_period, count_by_period, for_each_bit
 from meterhouse.operators.relational import stamp_period
@@ -30,7 +30,7 @@ def product_usage_in_month(spark: SparkSession, source: Source, months: Months =
 def billable_products_monthly(spark: SparkSession, source: Source, months: Months = BILLING_MONTHS) -> DataFrame:
     """The invoice backup: each product billed in a month, with its billable segments and when it was first added."""
     tables = Tables(spark, source)
-    billable = metering.meter(usage.timelines(tables, months)).where(F.col("billable") != 0)
+    billable = usage.metered(tables, months).where(F.col("billable") != 0)
     per_segment = (
         billable.where(all_present(*PRODUCT_KEY))
         .groupBy("block", *PRODUCT_KEY, "segment_id")
