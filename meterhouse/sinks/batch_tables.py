@@ -18,6 +18,7 @@ from meterhouse.operators.relational import cast_to, literal_table, stack
 from meterhouse.storage import FileSystem
 
 COMPLETE = "_COMPLETE"
+BUCKETS = 16
 
 
 def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
@@ -26,6 +27,15 @@ def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isin({row[name] for row in occurring}) for name in partition_by))
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """A ``bucket`` to partition a table by, so that a batch with few keys reads few folders. Their number is for good."""
+    return F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
+
+
+def _same(names: Sequence[str]) -> str:
+    return " AND ".join(f"old.{name} <=> new.{name}" for name in names)
+
+
 class AppendTable:
     """A table to which each batch adds rows."""
 
@@ -44,6 +54,9 @@ class AppendTable:
         if self._files.glob(f"{self.folder}/batch={batch}/attempt=*/{COMPLETE}"):
             return
         attempt = f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"
+        if "bucket" in self.partition_by:
+            # Every task has rows for every bucket, and would write a file in each.
+            rows = rows.hint("rebalance", *self.partition_by)
         cast_to(rows, self.schema).write.partitionBy(*self.partition_by).parquet(attempt)
         self._files.touch(f"{attempt}/{COMPLETE}")
 
@@ -70,7 +83,7 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, in which each batch inserts, updates and withdraws rows.
+    """A table with one row per key, in which each batch inserts, updates and withdraws rows.
 
     A batch stores just its changes. After ``snapshot_every`` of them the whole table is written out once, so that a
     reader never has to lay more than that many batches over a snapshot.
@@ -87,6 +100,7 @@ class KeyedTable:
     ):
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
+        self.partition_by = partition_by
         self.snapshot_every = snapshot_every
         self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, change STRING", [*partition_by, "change"])
         self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema, partition_by)
@@ -105,10 +119,14 @@ class KeyedTable:
         rows = stack([written, self._snapshots.read(snapshot, numbered=True)]).where(where)
         # Only an update or a withdrawal outdates a row, and the table's first batch has nothing to outdate.
         overrides = self._changes.read(later if snapshot else later[1:], numbered=True).where("change != 'insert'")
-        outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in self.key), "old.batch < new.batch"])
+        outdated = f"{_same(self.key)} AND old.batch < new.batch"
         current = rows.alias("old").join(overrides.where(where).alias("new"), F.expr(outdated), "left_anti")
         return current.select(*self.columns)
 
+    def changed(self, batch: int) -> DataFrame:
+        """The keys that a batch inserted, updated or withdrew."""
+        return self._changes.read([batch]).select(*self.key)
+
     def upsert(
         self, batch: int, rows: DataFrame, withdraw: Column | bool = False, is_new: Column | bool = False
     ) -> None:
@@ -123,15 +141,19 @@ class KeyedTable:
             self._snapshots.append(later[-1], self.read())
 
     def replace(self, batch: int, scope: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows that match ``scope``, a table of some key columns, storing just differences."""
+        """Make ``rows`` the only rows that match ``scope``, storing just the differences.
+
+        ``scope`` is a table of some key columns, among them those of the partitions. Only its partitions are read.
+        """
         if not self.batches():
             self.upsert(batch, rows)
             return
-        value_names = [name for name in self.columns if name not in self.key]
-        old = self.read().join(scope, scope.columns, "left_semi").select(*self.key, F.struct(*value_names).alias("old"))
-        new = rows.select(*self.key, F.struct(*value_names).alias("new"))
-        differing = old.join(new, self.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        self.upsert(batch, differing.select("*", "new.*"), withdraw=F.isnull("new"), is_new=F.isnull("old"))
+        stored = self.read(where=in_partitions_of(scope, self.partition_by) if self.partition_by else None)
+        in_scope = stored.alias("old").join(scope.alias("new"), F.expr(_same(scope.columns)), "left_semi")
+        values = F.struct(*(name for name in self.columns if name not in self.key))
+        old, new = (side.select(F.struct(*self.key).alias("key"), values) for side in (in_scope, rows))
+        differing = old.toDF("key", "old").join(new.toDF("key", "new"), "key", "full").where("NOT old <=> new")
+        self.upsert(batch, differing.select("*", "key.*", "new.*"), withdraw=F.isnull("new"), is_new=F.isnull("old"))
 
     def _since_snapshot(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches after it."""

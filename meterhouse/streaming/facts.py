@@ -9,13 +9,13 @@ from meterhouse.functions.money import sums
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators import ad_spend
 from meterhouse.operators.deliveries import arrival_lag, is_late
-from meterhouse.operators.relational import stack, without_rows
+from meterhouse.operators.relational import broadcast_if_few, stack, without_rows
 from meterhouse.plans import billing
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
 from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.streams import FILES_PER_BATCH, stream_table
 from meterhouse.sources.tables import Tables
-from meterhouse.storage import new_folder
+from meterhouse.storage import materialize, new_folder, release
 from meterhouse.streaming.batches import drain, drain_totals
 
 ARRIVAL_SCHEMA = f"{SCHEMAS['campaign_facts']}, rate DECIMAL(18,8), kind STRING, month DATE"
@@ -62,8 +62,10 @@ def stream_fact_rate_matching(
     held = AppendTable(spark, f"{store}/held", ARRIVAL_SCHEMA, partition_by=["kind", "month"])
     converted = AppendTable(spark, f"{store}/converted", CONVERTED_SCHEMA)
 
-    def pairs(with_facts: DataFrame, with_rates: DataFrame) -> DataFrame:
-        rates = ad_spend.daily_rates(with_rates.where(F.col("kind") == "rate"))
+    def rates_in(arrivals: DataFrame) -> DataFrame:
+        return materialize(ad_spend.daily_rates(arrivals.where(F.col("kind") == "rate")))
+
+    def pairs(with_facts: DataFrame, rates: DataFrame) -> DataFrame:
         return ad_spend.convert_currency(with_facts.where(F.col("kind") == "fact").drop("rate"), rates)
 
     def match(arrivals: DataFrame, batch: int) -> None:
@@ -71,7 +73,9 @@ def stream_fact_rate_matching(
         new = held.read([batch])
         newly_rated = new.where(F.col("kind") == "rate").withColumn("kind", F.lit("fact"))
         waiting = held.read_partitions_of(newly_rated, batches=range(batch))
-        converted.append(batch, pairs(new, held.read()).unionByName(pairs(waiting, new)))
+        all_rates, new_rates = rates_in(held.read()), rates_in(new)
+        converted.append(batch, pairs(new, all_rates).unionByName(pairs(waiting, new_rates)))
+        release(all_rates, new_rates)
 
     facts = stream_table(spark, source, "campaign_facts", files_per_batch).where(all_present(*ad_spend.RATE_KEY))
     quotes = ad_spend.rates_to(stream_table(spark, source, "currency_conversions", files_per_batch), currency)
@@ -92,9 +96,10 @@ def stream_load_monitor(
     """Count the arriving facts, the late ones and those without a usable rate, over sliding spans of load time."""
     store = store or new_folder(spark, "load-monitor")
     spans = KeyedTable(spark, f"{store}/spans", SPAN_SCHEMA, ["window_start"])
+    rates = billing.rates(Tables(spark, source))
     counts = (
         stream_table(spark, source, "campaign_facts", files_per_batch)
-        .join(billing.rates(Tables(spark, source)), ad_spend.RATE_KEY, "left")
+        .join(broadcast_if_few(rates, rates.count()), ad_spend.RATE_KEY, "left")
         .groupBy(F.window("loaded_at", span, slide).start.alias("window_start"))
         .agg(
             F.count("*").alias("fact_rows"),

@@ -1,73 +1,125 @@
 """Monthly product usage, kept current while versions stream in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.operators import metering, tenants
-from meterhouse.operators.period_sets import each_period
+from meterhouse.operators.period_sets import all_blocks, each_period, unite
 from meterhouse.operators.relational import stack
 from meterhouse.periods import Months
 from meterhouse.plans import usage
-from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
+from meterhouse.sinks.batch_tables import BUCKETS, AppendTable, KeyedTable, bucket_of
 from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
 from meterhouse.sources.tables import Tables
-from meterhouse.storage import materialize, new_folder
+from meterhouse.storage import materialize, new_folder, release
 from meterhouse.streaming.batches import drain
 
-HISTORY_SCHEMA = f"{SCHEMAS['segment_versions']}, organization_id BIGINT, migrated BOOLEAN"
-COUNT_SCHEMA = "month DATE, organization_id BIGINT, asin_count BIGINT"
+LOOKUPS = ("segment_id", "product_id", "version_id")
+HISTORY_SCHEMA = f"{SCHEMAS['segment_versions']}, organization_id BIGINT, migrated BOOLEAN, lookup STRING, bucket INT"
+
+
+class VersionHistory:
+    """The versions received so far, stored once in buckets of each id by which they are looked up."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        self._table = AppendTable(spark, folder, HISTORY_SCHEMA, partition_by=["lookup", "bucket"])
+        self._buckets = buckets
+
+    def append(self, batch: int, versions: DataFrame) -> None:
+        places = (F.struct(F.lit(key).alias("lookup"), bucket_of(key, self._buckets)) for key in LOOKUPS)
+        self._table.append(batch, versions.select("*", F.inline(F.array(*places))))
+
+    def read(self, batches: list[int] | None = None) -> DataFrame:
+        return self._table.read(batches).where(F.col("lookup") == LOOKUPS[0]).drop("lookup", "bucket")
+
+    def sharing(self, key: str, rows: DataFrame) -> DataFrame:
+        """The versions whose ``key`` occurs in ``rows``, where null equals null. Only their buckets are read."""
+        wanted = rows.select(F.col(key).alias("wanted")).distinct()
+        places = wanted.select(F.lit(key).alias("lookup"), bucket_of("wanted", self._buckets))
+        stored = self._table.read_partitions_of(places).drop("lookup", "bucket")
+        return stored.join(wanted.hint("rebalance"), F.col(key).eqNullSafe(F.col("wanted")), "left_semi")
 
 
 class LiveMeter:
-    """The versions received so far and the usage ``counts`` that follow from them.
+    """The versions received so far, the exclusions that follow from them, and the usage ``counts``.
 
-    One version can change other tenants' counts, but only through the exclusions. So a batch brings these up to
-    date, and then recounts its own organizations and those with a version whose exclusions changed.
+    One version can change other tenants' counts, but only through the exclusions. So a batch revises the exclusions
+    of the keys it touches, and then recounts its own organizations and those with a version whose exclusions changed.
+    The exclusions are read whole; of the history, only the buckets of those keys are.
     """
 
-    def __init__(self, spark: SparkSession, store: str, organizations: DataFrame, months: Months):
-        self.history = AppendTable(spark, f"{store}/versions", HISTORY_SCHEMA)
-        self.counts = KeyedTable(spark, f"{store}/counts", COUNT_SCHEMA, ["month", "organization_id"])
-        self.organizations = organizations
-        self.months = months
-        self._exclusions: metering.Exclusions | None = None
+    def __init__(self, tables: Tables, store: str, months: Months, buckets: int):
+        def table(name: str, schema: str, *key: str) -> KeyedTable:
+            return KeyedTable(tables.spark, f"{store}/{name}", f"{schema}, bucket INT", [*key, "bucket"], ["bucket"])
+
+        self.tables, self.months, self.buckets = tables, months, buckets
+        self.history = VersionHistory(tables.spark, f"{store}/versions", buckets)
+        self.oldest = table(
+            "oldest", "segment_id BIGINT, version_id BIGINT, block INT, baseline BIGINT", "segment_id", "version_id", "block"
+        )
+        self.products = table(
+            "products", "product_id BIGINT, deactivated ARRAY<BIGINT>, paused_product ARRAY<BIGINT>", "product_id"
+        )
+        self.segments = table("segments", "segment_id BIGINT, paused_segment ARRAY<BIGINT>", "segment_id")
+        self.counts = table("counts", "month DATE, organization_id BIGINT, asin_count BIGINT", "organization_id", "month")
 
     def apply(self, versions: DataFrame, batch: int) -> None:
         self.history.append(batch, versions)
-        timelines = self._timelines(batch)
-        exclusions = metering.find_exclusions(timelines)
-        affected = self.history.read([batch]).select("organization_id")
-        if batch > 0:
-            previous = self._exclusions or metering.find_exclusions(self._timelines(batch - 1))
-            bystanders = _affected_organizations(self.history.read(range(batch)), previous, exclusions)
-            affected = materialize(affected.unionByName(bystanders).distinct())
-            timelines = timelines.join(affected, "organization_id", "left_semi")
-        spans = metering.usage_spans(metering.apply_exclusions(timelines, exclusions), self.months)
-        counts = each_period(tenants.of_known_organizations(spans.where("usage > 0"), self.organizations), self.months)
-        self.counts.replace(batch, affected, counts.withColumnsRenamed({"period": "month", "usage": "asin_count"}))
-        self._exclusions = exclusions
-
-    def _timelines(self, last_batch: int) -> DataFrame:
-        return metering.version_timelines(self.history.read(range(last_batch + 1)), self.months)
-
-
-def _affected_organizations(versions: DataFrame, before: metering.Exclusions, after: metering.Exclusions) -> DataFrame:
-    """The owners of the versions for which some exclusion may have another outcome now."""
-    affected = []
-    for key, old, new in [
-        ("version_id", before.versions, after.versions),
-        ("product_id", before.products, after.products),
-        ("segment_id", before.segments, after.segments),
-    ]:
-        changed = materialize(stack([old, new]).groupBy(*new.columns).count().where(F.col("count") == 1).select(key))
-        if not changed.where(F.col(key).isNull()).isEmpty():
+        arrived = self.history.read([batch])
+        self._revise(self.oldest, batch, arrived.where("migrated"), _oldest_versions)
+        baseline = materialize(self.oldest.read().groupBy("version_id").agg(*all_blocks(self.months, baseline="baseline")))
+        stirred = self._with_dependants(arrived, batch, self.oldest, "version_id")
+
+        def stops(key: str, **united: str) -> Callable[[DataFrame], DataFrame]:
+            return lambda rows: metering.stopped_versions(rows, baseline).groupBy(key).agg(*all_blocks(self.months, **united))
+
+        stopped = stirred.where(metering.is_ever_stopped())
+        self._revise(self.products, batch, stopped, stops("product_id", deactivated="removed", paused_product="paused"))
+        self._revise(self.segments, batch, stopped, stops("segment_id", paused_segment="paused"))
+        affected = self._with_dependants(stirred, batch, self.products, "product_id")
+        self._recount(batch, affected, metering.Exclusions(baseline, *map(_current, (self.products, self.segments))))
+        release(baseline, stirred, affected)
+
+    def _revise(self, table: KeyedTable, batch: int, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Derive a table's entries for the keys of ``rows`` anew from the timelines of all versions with those keys."""
+        related = self.history.sharing(table.key[0], rows) if batch else rows
+        self._replace(table, batch, rows, derive(metering.version_timelines(related, self.months)))
+
+    def _with_dependants(self, rows: DataFrame, batch: int, table: KeyedTable, key: str) -> DataFrame:
+        """``rows`` and the earlier versions for which an exclusion in ``table`` may have another outcome now."""
+        changed = table.changed(batch)
+        if not batch or changed.isEmpty():
+            return rows
+        if not changed.where(F.isnull(key)).isEmpty():
             # A null among the excluded keys bears on every version.
-            return versions.select("organization_id")
-        # A version without this key depends on whether the set is empty, so it is always looked at again.
-        affected += [versions.join(changed, key, "left_semi"), versions.where(F.col(key).isNull())]
-    return stack(affected).select("organization_id")
+            return self.history.read()
+        # A version without this key depends on whether the set is empty, so any change may concern it.
+        with_null = changed.select(F.explode(F.array(key, F.lit(None))).alias(key))
+        return materialize(stack([rows, self.history.sharing(key, with_null)]))
+
+    def _recount(self, batch: int, affected: DataFrame, exclusions: metering.Exclusions) -> None:
+        segments = self.tables.segments.join(affected.select("organization_id").distinct(), "organization_id")
+        versions = self.history.sharing("segment_id", segments.selectExpr("id AS segment_id")) if batch else affected
+        metered = metering.apply_exclusions(versions.drop("organization_id", "migrated"), segments, self.months, exclusions)
+        spans = metering.usage_spans(metered, self.months).where("usage > 0")
+        counts = each_period(tenants.of_known_organizations(spans, self.tables.organizations), self.months)
+        self._replace(self.counts, batch, affected, counts.withColumnsRenamed({"period": "month", "usage": "asin_count"}))
+
+    def _replace(self, table: KeyedTable, batch: int, scope: DataFrame, rows: DataFrame) -> None:
+        bucket = bucket_of(table.key[0], self.buckets)
+        table.replace(batch, scope.select(table.key[0], bucket).distinct(), rows.select("*", bucket))
+
+
+def _oldest_versions(timelines: DataFrame) -> DataFrame:
+    return unite(metering.oldest_migrated_versions(timelines), ["segment_id", "version_id"], "baseline")
+
+
+def _current(table: KeyedTable) -> DataFrame:
+    return table.read().drop("bucket")
 
 
 def stream_usage_metering(
@@ -76,9 +128,10 @@ def stream_usage_metering(
     store: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     months: Months = BILLING_MONTHS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each organization's monthly count of billable products current, lowering it too when late rows demand."""
     store = store or new_folder(spark, "live-usage")
-    meter = LiveMeter(spark, store, Tables(spark, source).organizations, months)
+    meter = LiveMeter(Tables(spark, source), store, months, buckets)
     drain(usage.versions(with_stream(spark, source, "segment_versions", files_per_batch)), store, meter.apply)
-    return meter.counts.read()
+    return _current(meter.counts)

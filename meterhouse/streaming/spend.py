@@ -24,6 +24,11 @@ ALERT_SCHEMA = """
 ALERT_KEY = ["campaign_id", "month"]
 
 
+def live_billing_report(spark: SparkSession, store: str) -> KeyedTable:
+    """The table that :func:`stream_billing_entity_ad_daily` keeps, with the report's six columns."""
+    return KeyedTable(spark, f"{store}/report", billing.REPORT.layout.schema, ["billing_entity_id", "report_date_day"])
+
+
 def stream_billing_entity_ad_daily(
     spark: SparkSession,
     source: str,
@@ -38,18 +43,19 @@ def stream_billing_entity_ad_daily(
     store = store or new_folder(spark, "live-billing")
     tables = with_stream(spark, source, "campaign_facts", files_per_batch)
     additions = AppendTable(spark, f"{store}/additions", f"{ENTITY_DAY_SCHEMA}, month DATE", partition_by=["month"])
-    billed = KeyedTable(spark, f"{store}/billed_days", ENTITY_DAY_SCHEMA, ENTITY_DAY_KEY)
+    report = live_billing_report(spark, store)
 
     def revise(facts: DataFrame, batch: int) -> None:
-        added = billing.entity_days(tables.using(campaign_facts=facts), days)
+        added = ad_spend.entity_totals(facts, tables.campaigns, billing.payers(tables), ["report_date"], "sales", "cost")
         additions.append(batch, added.withColumn("month", month_of("report_date")))
         arrived = additions.read([batch])
         earlier = additions.read_partitions_of(arrived, range(batch)).join(arrived, ENTITY_DAY_KEY, "left_semi")
         totals = ad_spend.money_totals(arrived.unionByName(earlier), *ENTITY_DAY_KEY)
-        billed.upsert(batch, totals, withdraw=~ad_spend.has_ad_activity())
+        named = billing.with_entity_details(totals.withColumn("shown", ad_spend.has_ad_activity()), tables.organizations)
+        report.upsert(batch, named.withColumnRenamed("period", "report_date_day"), withdraw=~F.col("shown"))
 
-    drain(tables.campaign_facts.drop("ad_group_id", "loaded_at"), store, revise)
-    return billing.REPORT.layout.arrange(billing.with_entity_details(billed.read(), tables.organizations))
+    drain(billing.converted_facts(tables, days).select("campaign_id", "report_date", "sales", "cost"), store, revise)
+    return report.read()
 
 
 def spend_alerts(costs: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def stream_spend_alerts(
     """
     store = store or new_folder(spark, "spend-alerts")
     costs = AppendTable(spark, f"{store}/campaign_days", CAMPAIGN_DAY_SCHEMA, partition_by=["month"])
-    alerts = KeyedTable(spark, f"{store}/alerts", ALERT_SCHEMA, ALERT_KEY)
+    alerts = KeyedTable(spark, f"{store}/alerts", ALERT_SCHEMA, ALERT_KEY, partition_by=["month"])
 
     def revise(facts: DataFrame, batch: int) -> None:
         arrived = facts.groupBy("campaign_id", "report_date").agg(*sums("cost"))

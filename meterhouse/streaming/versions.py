@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import interval
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.intervals import assign_spells
-from meterhouse.operators.metering import PRODUCT_KEY
+from meterhouse.operators.metering import PRODUCT_KEY, is_ever_stopped
 from meterhouse.operators.relational import attach_dimensions, attach_totals, stack
 from meterhouse.plans import usage
-from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
+from meterhouse.sinks.batch_tables import BUCKETS, AppendTable, KeyedTable, bucket_of
 from meterhouse.sources.streams import FILES_PER_BATCH, with_stream
 from meterhouse.storage import new_folder
 from meterhouse.streaming.batches import drain
 
-SIGHTING_SCHEMA = "organization_id BIGINT, product_id BIGINT, segment_id BIGINT, version_id BIGINT, stopped BOOLEAN"
+SIGHTING_SCHEMA = """
+    organization_id BIGINT, product_id BIGINT, segment_id BIGINT, version_id BIGINT, stopped BOOLEAN, bucket INT
+"""
+CHANGE_SCHEMA = "organization_id BIGINT, change BIGINT, bucket INT"
 OVER_CAP_SCHEMA = "organization_id BIGINT, asin_cap INT, running_products BIGINT, over_by BIGINT"
 BURST_SCHEMA = """
     organization_id BIGINT, segment_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, version_rows BIGINT
@@ -44,21 +47,30 @@ def running_product_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame
 
 
 def stream_cap_watch(
-    spark: SparkSession, source: str, store: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep the list of organizations whose products, neither removed nor paused, exceed their cap."""
+    """Keep the list of organizations whose products, neither removed nor paused, exceed their cap.
+
+    A batch reads only the ``buckets`` of its own products' sightings and of its own organizations' counts.
+    """
     store = store or new_folder(spark, "cap-watch")
     tables = with_stream(spark, source, "segment_versions", files_per_batch)
-    sightings = AppendTable(spark, f"{store}/sightings", SIGHTING_SCHEMA)
-    changes = AppendTable(spark, f"{store}/changes", "organization_id BIGINT, change BIGINT")
+    sightings = AppendTable(spark, f"{store}/sightings", SIGHTING_SCHEMA, partition_by=["bucket"])
+    changes = AppendTable(spark, f"{store}/changes", CHANGE_SCHEMA, partition_by=["bucket"])
     watch_list = KeyedTable(spark, f"{store}/over_cap", OVER_CAP_SCHEMA, ["organization_id"])
 
     def revise(versions: DataFrame, batch: int) -> None:
-        sightings.append(batch, versions.withColumn("stopped", all_present("inactive_at") | all_present("paused_at")))
-        changes.append(batch, running_product_changes(sightings.read(range(batch)), sightings.read([batch])))
+        sightings.append(batch, versions.select("*", is_ever_stopped().alias("stopped"), bucket_of("product_id", buckets)))
+        arrived = sightings.read([batch])
+        changed = running_product_changes(sightings.read_partitions_of(arrived, range(batch)), arrived)
+        changes.append(batch, changed.select("*", bucket_of("organization_id", buckets)))
         touched = changes.read([batch]).select("organization_id")
         counts = (
-            changes.read()
+            changes.read_partitions_of(changes.read([batch]))
             .join(touched, "organization_id", "left_semi")
             .groupBy("organization_id")
             .agg(F.sum("change").alias("running_products"))

@@ -8,8 +8,9 @@ import pytest
 from meterhouse import Days
 from meterhouse.cli import jobs
 from meterhouse.definitions import definition
+from meterhouse.sinks.batch_tables import BUCKETS, bucket_of
 from meterhouse.streaming.metering import stream_usage_metering
-from meterhouse.streaming.spend import stream_billing_entity_ad_daily, stream_spend_alerts
+from meterhouse.streaming.spend import live_billing_report, stream_billing_entity_ad_daily, stream_spend_alerts
 from meterhouse.streaming.versions import stream_cap_watch, stream_segment_edit_sessions
 from tests import support
 from tests.awkward import awkward_tables
@@ -80,6 +81,29 @@ def test_a_credit_withdraws_a_billed_day(feeder):
     assert deliver(fact(1, "2024-01-05", -9, -2)) == []
 
 
+def test_the_billing_store_alone_holds_the_report_after_a_stop(spark, awkward, tmp_path):
+    interrupted_run(spark, "stream_billing_entity_ad_daily", tmp_path)
+    stored = live_billing_report(spark, str(tmp_path / "store")).read()
+    support.assert_matches_sql(stored.columns, stored.collect(), awkward, definition("billing_entity_ad_daily"))
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "needed"),
+    [(stream_usage_metering, "versions", "lookup=segment_id/"), (stream_cap_watch, "sightings", "")],
+)
+def test_a_small_batch_reads_one_bucket_of_the_history(spark, feeder, tmp_path, job, history, needed):
+    ids = range(1, 60)
+    tenants = {"organizations": [organization(n, asin_cap=0) for n in ids], "segments": [segment(n, n) for n in ids]}
+    deliver = feeder(job, tenants, "segment_versions")
+    deliver(*(version(n, n, 100 + n, "2024-03-05") for n in ids))
+    [(bucket,)] = spark.range(1, 2).select(bucket_of("id", BUCKETS)).collect()
+    others = [file for file in tmp_path.glob(f"store/{history}/**/part-*") if f"{needed}bucket={bucket}/" not in str(file)]
+    assert len(others) > BUCKETS / 2
+    for file in others:
+        file.write_text("Deliberately corrupted, so that reading it would fail.")
+    assert [row[-1] for row in deliver(version(99, 1, 1, "2024-03-06"))] == [2] + [1] * 58
+
+
 def test_late_facts_of_the_month_before_move_and_withdraw_an_alert(feeder):
     deliver, february = feeder(stream_spend_alerts, ADVERTISER, "campaign_facts"), day("2024-02-01")
     first = [fact(1, "2024-01-05", 0, 5), fact(1, "2024-02-02", 0, 6), fact(1, "2024-02-09", 0, 6)]
