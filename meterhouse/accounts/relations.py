@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_DAYS
 from meterhouse.functions.money import sums
-from meterhouse.functions.scalars import indicator, or_zero
-from meterhouse.operators import ad_spend, graphs, tenants
-from meterhouse.operators.relational import attach_dimensions, attach_totals, look_up, merge_measures
+from meterhouse.functions.scalars import all_present, indicator, or_zero
+from meterhouse.operators import ad_spend, graphs, hierarchies, tenants
+from meterhouse.operators.relational import attach_dimensions, attach_totals, look_up, merge_measures, stack
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sources.tables import Source, Tables
@@ -30,27 +30,48 @@ def agency_root_resolution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def agency_tree_spend(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
-    """Each agency's whole tree of clients, with its campaigns and their cost, a shared campaign counted once."""
+    """Each agency's whole tree of clients, with its campaigns and their cost, a shared campaign counted once.
+
+    A profile with one holder is summed up the tree; only shared ones travel by id. The members of a loop all have the
+    same tree, which is totalled once.
+    """
     tables = Tables(spark, source)
-    members = graphs.ancestors(agency_links(tables.organizations))
-    trees = members.groupBy("ancestor").agg(F.count("*").alias("tree_size"), F.max("hops").alias("tree_depth"))
-    costs = ad_spend.money_totals(billing.converted_facts(tables, days), F.col("campaign_id").alias("id"))
-    profiles = (
-        tables.campaigns.join(costs, "id", "left")
-        .groupBy("profile_id")
-        .agg(F.count("*").alias("campaigns"), *sums("cost"))
-    )
-    holdings = tenants.distinct_org_profiles(billing.active_links(tables)).toDF("node", "profile_id")
-    reached = members.join(holdings, "node").select("ancestor", "profile_id").distinct()
-    spend = attach_totals(reached, profiles, "profile_id").groupBy("ancestor").agg(*sums("campaigns", "cost"))
-    return (
-        trees.where(F.col("tree_size") > 1)
-        .join(spend, "ancestor", "left")
-        .withColumns({"campaigns": or_zero("campaigns"), "cost": or_zero("cost")})
-        .withColumnRenamed("ancestor", "organization_id")
+    nodes = tables.organizations.selectExpr("id AS node", "agency_id AS above")
+    links = materialize(attach_dimensions(nodes.where("node != above"), tables.organizations, "above"))
+    loops, profiles = hierarchies.loop_members(links), materialize(_profile_spend(tables, days))
+    own = stack([nodes.select("node", F.lit(1).alias("tree_size")), _holdings(tables, profiles)])
+    measures = ["tree_size", "campaigns", "cost"]
+    below = hierarchies.subtree_totals(links.join(loops, "node", "left_anti"), own, ["profile_id"], *measures)
+    below = look_up(below, loops, ["node"], "left").withColumn("tree", F.coalesce("loop", "node"))
+
+    summed = below.where(F.isnull("profile_id"))
+    shared = look_up(below.select("tree", "profile_id").distinct(), profiles, ["profile_id"])
+    trees = stack([summed, shared]).groupBy("tree").agg(*sums(*measures)).where(F.col("tree_size") > 1)
+    depths = summed.join(hierarchies.loop_heights(summed.where(all_present("loop"))), "node", "left")
+    return attach_totals(depths.drop(*measures), trees, "tree").select(
+        F.col("node").alias("organization_id"),
+        "tree_size",
+        F.coalesce("loop_height", "height").alias("tree_depth"),
+        or_zero("campaigns").alias("campaigns"),
+        or_zero("cost").alias("cost"),
     )
 
 
+def _profile_spend(tables: Tables, days: Days) -> DataFrame:
+    costs = ad_spend.money_totals(billing.converted_facts(tables, days), F.col("campaign_id").alias("id"))
+    per_profile = tables.campaigns.join(costs, "id", "left").groupBy("profile_id")
+    return per_profile.agg(F.count("*").alias("campaigns"), *sums("cost"))
+
+
+def _holdings(tables: Tables, profiles: DataFrame) -> DataFrame:
+    """For each profile of a ``node``: its ``profile_id`` if others hold it too, and else its campaigns and cost."""
+    held = tenants.distinct_org_profiles(billing.active_links(tables)).toDF("node", "profile_id")
+    counted = attach_totals(held, held.groupBy("profile_id").count().join(profiles, "profile_id"), "profile_id")
+    is_shared = F.col("count") > 1
+    unshared = (F.when(~is_shared, F.col(name)).alias(name) for name in ("campaigns", "cost"))
+    return counted.select("node", F.when(is_shared, F.col("profile_id")).alias("profile_id"), *unshared)
+
+
 def shared_profile_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of organizations connected by shared ad profiles, within which cost can be billed more than once."""
     tables = Tables(spark, source)

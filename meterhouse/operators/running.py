@@ -1,23 +1,26 @@
 """Running totals and ranks over groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.money import sums
 from meterhouse.operators.relational import stack
 from meterhouse.storage import materialize_measured
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    combine: Callable[[str], Column] = F.sum,
+    **amounts: Column,
 ) -> DataFrame:
     """Add, under each name, the sum of that amount over the key's rows up to this one. Summing 1 ranks the rows.
 
     A plain window would sort a whole key in one task. Here the ordered rows are cut into even slices, a key that
     continues from one slice into the next brings an opening balance along, and each slice is summed by itself.
-    The slices are stored, so both passes see the same cuts.
+    The slices are stored, so both passes see the same cuts. With ``combine=F.max`` the totals are running maxima.
     """
     ordered = rows.withColumns(amounts).repartitionByRange(*keys, *order)
     sliced, last_slice = materialize_measured(ordered.withColumn("slice", F.spark_partition_id()), F.max("slice"))
@@ -26,8 +29,8 @@ def running_totals(
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     balances = (
         sliced.groupBy(*keys, "slice")
-        .agg(*sums(*amounts))
-        .withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+        .agg(*(combine(name).alias(name) for name in amounts))
+        .withColumns({name: combine(name).over(earlier_slices) for name in amounts})
         .dropna(how="all", subset=list(amounts))
         .withColumn("is_balance", F.lit(True))
     )
@@ -37,7 +40,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     one_slice_per_task = stack([sliced, balances]).repartitionById(last_slice + 1, "slice")
-    totals = one_slice_per_task.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    totals = one_slice_per_task.withColumns({name: combine(name).over(so_far) for name in amounts})
     return totals.where(F.col("is_balance").isNull()).drop("slice", "is_balance")
 
 

@@ -8,8 +8,9 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators import graphs, intervals, relational, running, similarity
-from tests.support import at, in_order, rows_of
+from meterhouse.accounts.relations import agency_tree_spend
+from meterhouse.operators import graphs, hierarchies, intervals, relational, running, similarity
+from tests.support import at, in_order, organization, rows_of
 
 
 @pytest.fixture
@@ -84,10 +85,20 @@ def test_roots_equal_a_walk_up_each_chain(spark, parents):
     assert rows_of(graphs.resolve_roots(frame)) == in_order(map(outcome, parents))
 
 
-def test_ancestors_equal_a_walk_up_each_chain(spark, parents):
-    expected = [(node, above, hops) for node in parents for hops, above in enumerate(walk(parents, node))]
-    frame = spark.createDataFrame(list(parents.items()), "node LONG, parent LONG")
-    assert rows_of(graphs.ancestors(frame)) == in_order(expected)
+def test_loops_and_reach_equal_a_walk_up_each_chain(spark, parents):
+    links = spark.createDataFrame(list(parents.items()), "node LONG, above LONG").dropna()
+    loops = [path for path in (walk(parents, node) for node in parents) if parents[path[-1]] == path[0]]
+    assert rows_of(hierarchies.loop_members(links)) == [(path[0], min(path), path.index(min(path))) for path in loops]
+    reached = hierarchies.reachable(links, spark.createDataFrame([(101,), (76,)], "node LONG"))
+    assert [node for (node,) in rows_of(reached)] == sorted(walk(parents, 101) + walk(parents, 76))
+
+
+def test_the_trees_of_a_long_loop_are_found_without_listing_its_pairs(spark, source):
+    """The 400 million pairs of this loop would not fit a test. One client hangs on it, just below organization 0."""
+    size = 20_000
+    folder = source(organizations=[organization(n, agency_id=(n + 1) % size) for n in range(-1, size)])
+    trees = rows_of(agency_tree_spend(spark, folder), "organization_id", "tree_size", "tree_depth")
+    assert trees == [(n, size + 1, max(size - 1, n + 1)) for n in range(size)]
 
 
 def test_long_paths_and_stars_are_each_one_group(spark, dice):
