@@ -1,7 +1,7 @@
 """Forecast daily ad cost as an entity's own level times a weekday pattern that all entities share.
 
 The level is a weighted median of the recent days, so a spike doesn't carry into the forecast. How fast the weights
-fade with age is learned by forecasting earlier spans with each candidate.
+fade with age is learned by forecasting every earlier span of the history with each candidate.
 """
 
 from datetime import date, timedelta
@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.defaults import LAST_CLOSED_DAY
+from meterhouse.defaults import BILLING_START, LAST_CLOSED_DAY
 from meterhouse.functions.dates import each_day
 from meterhouse.functions.scalars import all_present, or_zero, ratio
 from meterhouse.periods import Days
@@ -19,19 +19,21 @@ from meterhouse.storage import materialize
 
 HORIZON_DAYS = 14
 LEVEL_DAYS = 28
-BACKTESTS = 2
 HALF_LIVES = (3, 6, 12)
 
 
 def ad_cost_forecast(
-    spark: SparkSession, source: Source, origin: date = LAST_CLOSED_DAY - timedelta(days=HORIZON_DAYS)
+    spark: SparkSession,
+    source: Source,
+    origin: date = LAST_CLOSED_DAY - timedelta(days=HORIZON_DAYS),
+    first_day: date = BILLING_START,
 ) -> DataFrame:
     """Forecast the two weeks after ``origin`` for each entity billed in the four weeks up to it.
 
-    Beside the forecast stand the actual cost, which plays no part in it, and the plain mean of those four weeks.
+    The weekday pattern and the half-life are learned from all entities' days since ``first_day``. Beside the forecast
+    stand the actual cost, which plays no part in it, and the plain mean of those four weeks.
     """
-    history_days = LEVEL_DAYS + BACKTESTS * HORIZON_DAYS
-    days = Days(origin - timedelta(days=history_days - 1), origin + timedelta(days=HORIZON_DAYS))
+    days = Days(first_day, origin + timedelta(days=HORIZON_DAYS))
     series = materialize(_daily_series(billing.billed_days(Tables(spark, source), days), days, origin))
     series = series.withColumn("weekday_factor", _weekday_factor(series.where(F.col("age") >= 0)))
     # Span 0 is the forecast proper; span n is the same exercise n horizons earlier.
@@ -41,7 +43,7 @@ def ad_cost_forecast(
     total_errors = [or_zero(F.sum(F.abs(forecast - F.col("cost")))) for forecast in forecasts]
     errors = predicted.where(F.col("span") > 0).agg(*total_errors).first()
     best = min(range(len(HALF_LIVES)), key=lambda choice: round(errors[choice], 2))
-    return predicted.where(F.col("span") == 0).select(
+    return predicted.where((F.col("span") == 0) & all_present("baseline_cost")).select(
         "billing_entity_id",
         F.col("report_date").alias("report_date_day"),
         F.col("cost").cast("double").alias("actual_cost"),
@@ -51,18 +53,19 @@ def ad_cost_forecast(
 
 
 def _daily_series(billed: DataFrame, days: Days, origin: date) -> DataFrame:
-    """Every day's ``cost``, 0 if none was billed, and its ``age`` at the origin, for the recently billed entities."""
+    """Every day's ``cost`` since the entity was first billed, 0 if there is none, and its ``age`` at the origin."""
     age = F.datediff(F.lit(origin), "report_date")
     recent_cost = F.sum(F.when(age.between(0, LEVEL_DAYS - 1), or_zero("cost")))
     entities = billed.groupBy("billing_entity_id").agg(
         F.map_from_entries(F.collect_list(F.struct("report_date", "cost"))).alias("costs"),
         (recent_cost.cast("double") / LEVEL_DAYS).alias("baseline_cost"),
+        F.min("report_date").alias("first_billed"),
     )
     return (
-        entities.where(all_present("baseline_cost"))
-        .withColumn("report_date", each_day(F.lit(days.first), F.lit(days.last)))
+        entities.where(F.col("first_billed") <= origin)
+        .withColumn("report_date", each_day(F.col("first_billed"), F.lit(days.last)))
         .withColumns({"age": age, "cost": or_zero(F.try_element_at("costs", "report_date"))})
-        .drop("costs")
+        .drop("costs", "first_billed")
     )
 
 
@@ -78,10 +81,11 @@ def _weekday_factor(history: DataFrame) -> Column:
 def _levels(series: DataFrame) -> DataFrame:
     """Each entity's level before each span, by every half-life, with the weekday pattern taken out."""
     age = F.col("age") - F.col("span") * HORIZON_DAYS
+    latest = F.floor(F.col("age") / HORIZON_DAYS)
     recent = (
-        series.withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(BACKTESTS))))
+        series.withColumn("span", F.explode(F.sequence(latest - LEVEL_DAYS // HORIZON_DAYS, latest)))
         .withColumn("level", ratio("cost", "weekday_factor"))
-        .where(age.between(0, LEVEL_DAYS - 1) & all_present("level"))
+        .where((F.col("span") >= 0) & age.between(0, LEVEL_DAYS - 1) & all_present("level"))
     )
     whole = Window.partitionBy("billing_entity_id", "span")
 

@@ -5,6 +5,7 @@ grows with the subscriptions and never with pairs of organizations or of keyword
 """
 
 from datetime import date
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,16 @@ from meterhouse.defaults import LAST_CLOSED_DAY
 from meterhouse.functions.dates import instant
 from meterhouse.functions.scalars import all_present, or_zero
 from meterhouse.operators import resources
-from meterhouse.operators.relational import attach_totals, stack
+from meterhouse.operators.relational import attach_totals, look_up, stack
 from meterhouse.operators.running import running_totals, top_rows
 from meterhouse.sources.tables import Source, Tables
-from meterhouse.storage import materialize, materialize_measured
+from meterhouse.storage import materialize, materialize_measured, release
 
 PAIR = ["organization_id", "keyword_id"]
 OVERALL_CHART = "all"
 """The name of the keyword list of all organizations. A trade's list is named after the trade."""
 PLACES_PER_PAGE = 500
 """A very large organization reads its charts in pages, which go to different tasks."""
-PROPAGATION_PASSES = 3
 POPULARITY_WEIGHT = 10
 """A keyword that every organization has scores like one that this many members of the trade have."""
 
@@ -62,17 +62,23 @@ def find_trades(known: DataFrame) -> DataFrame:
     """The ``trade`` of each organization that shares a keyword, named by the id of one organization.
 
     In each pass a keyword takes the trade of most of its holders, and an organization that of most of its keywords.
-    Widely held keywords say little about a trade and weigh less.
+    Widely held keywords say little about a trade and weigh less. Passes end when no organization changes its trade, or
+    no fewer than in the pass before, which leaves only those that swing between two.
     """
     shared = known.where(F.col("holders") > 1)
     # Whole-number weights add up to the same total in any order, which keeps ties, and so the result, repeatable.
     keyword_weight = F.ceil(1_000_000 / F.sqrt("holders"))
-    voters = shared.withColumn("trade", F.col("organization_id"))
-    for _ in range(PROPAGATION_PASSES):
-        keywords = _vote(voters, "keyword_id", F.lit(1))
-        trades = _vote(attach_totals(shared, keywords, "keyword_id"), "organization_id", keyword_weight)
-        voters = attach_totals(shared, trades, "organization_id")
-    return trades
+    trades = shared.select("organization_id", F.col("organization_id").alias("trade")).distinct()
+    moved = inf
+    while True:
+        keywords = _vote(attach_totals(shared, trades, "organization_id"), "keyword_id", F.lit(1))
+        voted = _vote(attach_totals(shared, keywords, "keyword_id"), "organization_id", keyword_weight)
+        compared = look_up(voted, trades.selectExpr("organization_id", "trade AS before"), ["organization_id"])
+        earlier, moved_before = trades, moved
+        trades, moved = materialize_measured(compared, F.count_if(F.col("trade") != F.col("before")))
+        release(earlier)
+        if not 0 < moved < moved_before:
+            return trades.drop("before")
 
 
 def _vote(ballots: DataFrame, key: str, weight: Column) -> DataFrame:

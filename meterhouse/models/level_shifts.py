@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_DAYS
-from meterhouse.functions.scalars import or_zero
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sources.tables import Source, Tables
 from meterhouse.storage import materialize
 
-SMALLEST_MARKET = 5
-"""With fewer entities spending on a day, their median would say more about them than about the season."""
-
 
 def spend_level_shifts(
     spark: SparkSession, source: Source, days: Days = BILLING_DAYS, span: int = 28, min_factor: float = 1.5
@@ -33,7 +29,8 @@ def spend_level_shifts(
 def seasonally_adjusted(spending: DataFrame) -> DataFrame:
     """Each entity day's ``level``: its log cost, less the median amount by which entities exceed their mean that day.
 
-    That takes out what the whole market does, such as weekends, holidays and growth.
+    That takes out what the whole market does, such as weekends, holidays and growth. A day's median over n
+    entities counts (n - 1) / n, since the fewer they are, the more it says about them rather than about the season.
     """
     level = F.log("cost")
     excess = level - F.avg(level).over(Window.partitionBy("billing_entity_id"))
@@ -41,8 +38,8 @@ def seasonally_adjusted(spending: DataFrame) -> DataFrame:
         spending.select("billing_entity_id", "report_date", level.alias("level"), excess.alias("excess"))
     )
     # Rounded, a day has few distinct values, and the exact median keeps just a count of each.
-    season = F.when(F.count("*") >= SMALLEST_MARKET, F.median(F.round("excess", 2)))
-    one_row_per_day = logs.groupBy("report_date").agg(or_zero(season).alias("season"))
+    season = F.median(F.round("excess", 2)) * (1 - 1 / F.count("*"))
+    one_row_per_day = logs.groupBy("report_date").agg(season.alias("season"))
     return logs.join(F.broadcast(one_row_per_day), "report_date").select(
         "billing_entity_id", "report_date", (F.col("level") - F.col("season")).alias("level")
     )
