@@ -35,16 +35,13 @@ class CurrentFacts:
         return self.quarantine.batches()
 
     def apply(self, delivery: int, facts: DataFrame) -> None:
-        """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap.
-
-        A row is quarantined as often as it occurs in any one delivery.
-        """
+        """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap."""
         if delivery in self.deliveries():
             return
         changes = self._changes(facts.where(all_present(*FACT_KEY)))
         self.table.upsert(self.table.next_batch(), changes, is_new=F.col("is_new"))
         # Written last, this also records the delivery as done. After a stop before it, merging again finds no change.
-        self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)).exceptAll(self.quarantine.read()))
+        self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)))
 
     def _changes(self, facts: DataFrame) -> DataFrame:
         """The rows that the facts insert or alter. Only the stored months that they touch are read."""
@@ -82,7 +79,8 @@ def campaign_fact_upsert(spark: SparkSession, source: Source, store: str | None
     )
     for quarter in sorted(quarters.collect()):
         delivery = facts.where(loaded_at.between(instant(quarter.first_load), instant(quarter.last_load)))
-        current.apply(_fingerprint(quarter), delivery)
+        newly_keyless = delivery.where(~all_present(*FACT_KEY)).exceptAll(current.quarantine.read())
+        current.apply(_fingerprint(quarter), delivery.where(all_present(*FACT_KEY)).union(newly_keyless))
     return current.read()
 
 
