@@ -3,10 +3,12 @@
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from numbers import Number
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from meterhouse.exports.reports import REPORTS, export_all_reports
 from meterhouse.exports.upkeep import catch_up
 from meterhouse.periods import Days, Months, Periods
 from meterhouse.session import build_session
+from meterhouse.sources.database import Database
+from meterhouse.sources.relations import Naming, read_relations
 from meterhouse.sources.tables import Tables
 
 JOB_PACKAGES = ("exports", "usage", "billing", "accounts", "quality", "loads", "streaming", "models", "stages")
@@ -44,19 +48,30 @@ def job_argument(job: Callable[..., DataFrame], setting: str) -> tuple[str, obje
         return name, Days(first, last) if isinstance(default, Days) else Months(first, last)
     if parameters[name].annotation in (date, date | None):
         return name, date.fromisoformat(text)
+    if isinstance(default, Naming):
+        return name, _naming(text)
     if isinstance(default, tuple):
         return name, tuple(text.split(","))
     return name, type(default)(text) if isinstance(default, Number) else text
 
 
+def _naming(path: str) -> Naming:
+    return Naming(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _database(path: str) -> Database:
+    return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _export(options: argparse.Namespace) -> None:
     spark, reports = build_session(), options.reports or list(REPORTS)
+    source = options.source or read_relations(spark, options.relations or options.database, options.naming)
     if options.catch_up:
         for report in map(REPORTS.get, reports):
             periods = report.periods(options.first_day, options.last_day)
-            catch_up(report, Tables(spark, options.source), periods, options.output)
+            catch_up(report, Tables(spark, source), periods, options.output)
         return
-    manifest = export_all_reports(spark, options.source, reports, options.last_day, options.output, options.first_day)
+    manifest = export_all_reports(spark, source, reports, options.last_day, options.output, options.first_day)
     totals = manifest.groupBy("report").agg(F.count("*").alias("files"), F.sum("row_count").alias("records"))
     totals.show(truncate=False)
 
@@ -79,10 +94,14 @@ def _list(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--source", required=True, help="folder that holds the source tables as <table>.parquet")
-
-    export = commands.add_parser("export", parents=[reading], help="write reports as one CSV file per period")
+    source_help = "folder that holds the source tables as <table>.parquet"
+
+    export = commands.add_parser("export", help="write reports as one CSV file per period")
+    origin = export.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help=source_help)
+    origin.add_argument("--relations", help="folder that holds the application's relations as <relation>.parquet")
+    origin.add_argument("--database", type=_database, help="JSON file with the url, options and connections to use")
+    export.add_argument("--naming", type=_naming, default=Naming(), help="JSON file of other tables, columns, decimals")
     export.add_argument("--output", required=True, help="folder in which each report gets a folder of its own")
     export.add_argument("--report", dest="reports", action="append", choices=list(REPORTS), help="default: all four")
     export.add_argument("--first-day", type=date.fromisoformat, help="default: the start of each report's history")
@@ -90,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--catch-up", action="store_true", help="write only the periods that aren't finished")
     export.set_defaults(command=_export)
 
-    run = commands.add_parser("run", parents=[reading], help="run one job")
+    run = commands.add_parser("run", help="run one job")
+    run.add_argument("--source", required=True, help=source_help)
     run.add_argument("job", choices=list(jobs()), metavar="job")
     run.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE", help="a job argument")
     run.add_argument("--result", help="new folder for the result as Parquet; default: show its first rows")

@@ -1,30 +1,98 @@
 """Build the twelve source tables from the application's own 22 normalized relations.
 
-Use this to report straight from the application database, or from extracts of it. Each relation needs the columns
-of the source table that it feeds (see :mod:`meterhouse.sources.schemas`), apart from the keys named here:
-
-=====================================  ===========================================================================
-``permission``                         ``id``, ``codename``
-``organization_permissions``           ``organization_id``, ``permission_id``
-``organizationgroup_permissions``      ``organizationgroup_id``, ``permission_id``
-``dsp_advertiser``                     ``id``, ``profile_id``
-``calendar``, ``currency_conversion``  ``date``
-``sov_keyword``                        ``id``, ``platform_managed``
-``seller_central_account``             ``id``, ``integration_type``, ``country``, ``region``
-``seller_central_account_integration`` ``organization_id``, ``seller_central_account_id``, ``updated_at``
-=====================================  ===========================================================================
+Use this to report straight from the application database, or from extracts of it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.relational import attach_dimensions, stack
-from meterhouse.sources.tables import conform
+from meterhouse.session import side_by_side
+from meterhouse.sources.database import Database
+from meterhouse.sources.schemas import LOCAL_SALES
+from meterhouse.sources.tables import MissingSourceError, conform, missing_parts, stored_table
 
 ReadRelation = Callable[[str], DataFrame]
 
+# The relations, each with the columns that the reports need. A read from a database is divided by the first of them.
+RELATIONS = {
+    "organization": (
+        *("id", "name", "salesforce_id", "agency_id", "enabled", "locked", "created_date"),
+        *("asin_cap", "sov_keyword_cap", "ad_account_cap", "dashboard_cap", "user_cap"),
+    ),
+    "permission": ("id", "codename"),
+    "organization_permissions": ("organization_id", "permission_id"),
+    "organizationgroup_permissions": ("organizationgroup_id", "permission_id"),
+    "organization_members": ("organization_id",),
+    "segment": ("id", "organization_id", "enabled", "is_demo", "legacy_segment_id"),
+    "segment_version": ("version_id", "segment_id", "product_id", "created_at", "inactive_at", "paused_at"),
+    "account_integration": ("id", "organization_id", "active_int", "updated_at"),
+    "account_integration_profiles": ("account_integration_id", "profile_id", "status", "selected_status", "updated_at"),
+    "profile": ("id", "country_code"),
+    "campaign": ("id", "profile_id"),
+    "dsp_advertiser": ("id", "profile_id"),
+    "campaign_fact": ("report_date", "campaign_id", "currency_code_id", LOCAL_SALES, "cost"),
+    "calendar": ("date",),
+    "currency_conversion": ("date", "from_currency_id", "to_currency_id", "rate"),
+    "automation_task": ("organization_id", "enabled_int", "capability_id", "updated_at"),
+    "seller_central_account": ("id", "integration_type", "country", "region"),
+    "seller_central_account_integration": ("organization_id", "seller_central_account_id", "updated_at"),
+    "sov_keyword": ("id", "platform_managed"),
+    "sov_keyword_subscription": ("organization_id", "keyword_id", "subscription_state", "updated_date"),
+    "rulebook": ("organization_id", "updated_at"),
+    "dashboard": ("organization_id", "updated_at"),
+}
+MONEY_COLUMNS = (LOCAL_SALES, "cost", "rate")
+
+
+@dataclass(frozen=True)
+class Naming:
+    """Where an installation differs from ``RELATIONS``. All keys are the names used there."""
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    """The stored name of a relation."""
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    """By relation, the stored name of a column."""
+    decimals: Mapping[str, str] = field(default_factory=dict)
+    """The type of an amount or of ``rate``, such as ``decimal(18,4)``, if not the decimal type that it is stored in."""
+
+
+def read_relations(spark: SparkSession, source: str | Database, naming: Naming = Naming()) -> dict[str, DataFrame]:
+    """A source for any batch job from a database or a folder of relations. Fails at once if any part is missing."""
+    columns = {
+        relation: {name: naming.columns.get(relation, {}).get(name, name) for name in names}
+        for relation, names in RELATIONS.items()
+    }
+    tables = {relation: naming.tables.get(relation, relation) for relation in RELATIONS}
+
+    def find(table: str) -> DataFrame | None:
+        return source.find(spark, table) if isinstance(source, Database) else stored_table(spark, source, table)
+
+    found = dict(zip(tables, side_by_side(spark, find, list(tables.values()))))
+    lacking = [missing_parts(tables[name], rows, columns[name].values()) for name, rows in found.items()]
+    if any(lacking):
+        raise MissingSourceError(part for parts in lacking for part in parts)
+
+    def read(relation: str) -> DataFrame:
+        rows, stored = found[relation], columns[relation]
+        if isinstance(source, Database):
+            rows = source.read(spark, tables[relation], stored[RELATIONS[relation][0]])
+        renamed = rows.withColumnsRenamed({theirs: ours for ours, theirs in stored.items()})
+        return renamed.withColumns({name: _as_decimal(renamed, name, naming) for name in MONEY_COLUMNS if name in stored})
+
+    return fold_relations(read)
+
+
+def _as_decimal(rows: DataFrame, name: str, naming: Naming) -> Column:
+    if name in naming.decimals:
+        return F.col(name).cast(naming.decimals[name])
+    if dict(rows.dtypes)[name] in ("float", "double", "string"):
+        raise ValueError(f"{name} isn't stored as a decimal; name the decimal type that holds it without rounding")
+    return F.col(name)
+
 
 def fold_relations(read: ReadRelation) -> dict[str, DataFrame]:
     """A source for any batch job, given a function that reads a relation by its name."""
@@ -44,7 +112,10 @@ def fold_relations(read: ReadRelation) -> dict[str, DataFrame]:
         ),
         "org_resources": _org_resources(read),
     }
-    return {name: conform(rows, name) for name, rows in tables.items()}
+    # The reports count advertisers from these rows, so that no profile's list of them ever has to be built.
+    advertisers = read("dsp_advertiser").selectExpr("bigint(profile_id) AS profile_id", "bigint(id) AS advertiser_id")
+    known_advertisers = attach_dimensions(advertisers, read("profile"), "profile_id")
+    return {name: conform(rows, name) for name, rows in tables.items()} | {"dsp_advertisers": known_advertisers}
 
 
 def _permission_grants(read: ReadRelation) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import csv
 import io
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from meterhouse import Days, Months, Tables
-from meterhouse.exports import reports, upkeep
+from meterhouse.exports import inspection, reports, upkeep
 from meterhouse.plans import billing
 from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.tables import MissingSourceError
@@ -64,6 +65,37 @@ def test_a_file_has_the_bytes_that_pythons_csv_module_writes(spark, source, outp
     assert written.read_bytes() == expected.getvalue().encode()
 
 
+def test_a_single_day_is_sorted_by_several_tasks_into_the_same_bytes(spark, output, setting, capsys):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = ["id * 7919 % 20000", "'A, \\n'", "0", f"DATE '{WEEK.first}'", "id", "NULL"]
+    rows = billing.REPORT.layout.arrange(spark.range(20_000).selectExpr(*values).toDF(*HEADER.split(",")))
+    folder, one_day = billing.REPORT.folder(spark, output), Days(WEEK.first, WEEK.first)
+    folder.write(rows, Days(WEEK.first - timedelta(days=spark.sparkContext.defaultParallelism), WEEK.first))
+    sorted_in_one_task = Path(folder.path_of(WEEK.first)).read_bytes()
+    folder.write(rows, one_day)
+    assert Path(folder.path_of(WEEK.first)).read_bytes() == sorted_in_one_task
+    assert not list(Path(folder.folder).glob("_scratch*"))
+    folder.lines(rows, one_day).explain()
+    assert "rangepartitioning" in capsys.readouterr().out
+
+
+def test_two_exports_are_compared_field_by_field_on_their_common_days(spark, source, tmp_path):
+    def export(name, last_day, *facts, **tables):
+        folder = source(**advertisers(3, WEEK) | tables, campaign_facts=list(facts))
+        billing.REPORT.export(Tables(spark, folder), Days(WEEK.first, last_day), str(tmp_path / name))
+        return str(tmp_path / name)
+
+    old = export("old", WEEK.first, fact(1, WEEK.first, None, 1), fact(2, WEEK.first, 1, 1))
+    facts = [fact(1, WEEK.first, 0, 1), fact(3, WEEK.first, 1, 1), fact(1, WEEK.last, 1, 1)]
+    new = export("new", WEEK.last, *facts, organizations=[organization(1, name=' "A",\n'), organization(3)])
+    assert rows_of(inspection.compare_exports(spark, old, new).drop("report", "export_date")) == [
+        (1, "changed", "attributed_sales_14_day__sum", None, "0.0000000000"),
+        (1, "changed", "billing_entity_name", "Tenant 1", ' "A",\n'),
+        (2, "removed", None, None, None),
+        (3, "added", None, None, None),
+    ]
+
+
 def test_a_rerun_replaces_its_own_days_even_with_nothing_and_leaves_the_others(spark, spending, output):
     reports.billing_entity_ad_daily(spark, spending(1, 2, 4), WEEK.first, WEEK.last, output)
     assert record_counts(output) == {1: 1, 2: 1, 3: 0, 4: 1}

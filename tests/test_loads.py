@@ -1,23 +1,25 @@
 """Bringing data in: from a database, from delivered files, from the application's relations, and by upsert."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse import Tables
+from meterhouse import Days, Tables
+from meterhouse.cli import main
 from meterhouse.definitions import definition
 from meterhouse.loads.current_facts import CurrentFacts, campaign_fact_upsert
 from meterhouse.loads.extract import IncompleteExtractError, extract_table, extract_tables
 from meterhouse.loads.fact_files import FactInbox, ingest_fact_files
 from meterhouse.sources.database import Database
-from meterhouse.sources.relations import fold_relations
+from meterhouse.sources.relations import Naming, fold_relations, read_relations
 from meterhouse.sources.tables import MissingSourceError
 from meterhouse.streaming.metering import stream_usage_metering
 from meterhouse.usage.products import product_usage_in_month
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql, at, day, fact, money, rows_of
+from tests.support import add_file, advertisers, assert_matches_sql, at, day, fact, money, rows_of
 
 FACT_HEADER = "campaign_id,report_date,ad_group_id,currency_code_id,combined_attributed_sales_14_day,cost,loaded_at"
 SPLIT_COLUMNS = {"organizations": "id", "segment_versions": "version_id", "campaign_facts": "report_date"}
@@ -133,7 +135,8 @@ def test_a_later_upsert_merges_deliveries_with_older_and_equal_stamps(spark, sou
     assert resumed.quarantine.read().count() == 3
 
 
-def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
+@pytest.fixture(scope="module")
+def relations(spark, awkward):
     stamp, same = "TIMESTAMP_NTZ '2024-01-02'", Tables(spark, awkward)
     values = {
         "permission": "(1, 'manage') t(id, codename)",
@@ -157,7 +160,7 @@ def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
         "seller_central_account_integration": f"""(1, 1, {stamp}), (1, 9, {stamp})
             t(organization_id, seller_central_account_id, updated_at)""",
     }
-    relations = {name: spark.sql(f"SELECT * FROM VALUES {rows}") for name, rows in values.items()} | {
+    return {name: spark.sql(f"SELECT * FROM VALUES {rows}") for name, rows in values.items()} | {
         "organization": same.organizations,
         "segment": same.segments,
         "segment_version": same.segment_versions,
@@ -165,8 +168,11 @@ def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
         "account_integration_profiles": same.integration_profiles,
         "campaign": same.campaigns,
     }
+
+
+def test_the_applications_relations_fold_into_the_source_tables(spark, awkward, relations):
     tables, midnight = Tables(spark, fold_relations(relations.__getitem__)), at("2024-01-02")
-    assert rows_of(tables.segments) == rows_of(same.segments)
+    assert rows_of(tables.segments) == rows_of(Tables(spark, awkward).segments)
     assert rows_of(tables.permission_grants) == [
         (1, "group", 1, "manage"), (1, "organization", 1, "manage"), (2, "organization", 9, None)
     ]
@@ -181,3 +187,37 @@ def test_the_applications_relations_fold_into_the_source_tables(spark, awkward):
         ("seller_account", midnight, None),
         ("seller_account", midnight, "US"),
     ]
+
+
+def test_one_command_exports_unrounded_money_from_renamed_relations(spark, source, relations, tmp_path):
+    one = Tables(spark, source(**advertisers(1, Days(day("2024-01-01"), day("2024-01-01")))))
+    stored = relations | {
+        "organization": one.organizations,
+        "account_integration": one.account_integrations,
+        "account_integration_profiles": one.integration_profiles,
+        "campaign": one.campaigns,
+        "currency_conversion": relations["currency_conversion"].withColumn("rate", F.expr("1.00000001")),
+        "spending": relations["campaign_fact"].drop("cost").withColumn("spent", F.lit(0.0012)),
+    }
+    del stored["campaign_fact"]
+    for name, rows in stored.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    naming = {"tables": {"campaign_fact": "spending"}, "columns": {"campaign_fact": {"cost": "spent"}}}
+    with pytest.raises(ValueError, match="cost isn't stored as a decimal"):
+        read_relations(spark, str(tmp_path), Naming(**naming))
+
+    export = ["export", "--relations", str(tmp_path), "--output", f"{tmp_path}/out", "--report", "billing_entity_ad_daily"]
+    export += ["--first-day", "2024-01-01", "--last-day", "2024-01-01"]
+    with pytest.raises(MissingSourceError, match="table campaign_fact"):
+        main(export)
+    assert not (tmp_path / "out").exists()
+
+    (tmp_path / "naming.json").write_text(json.dumps(naming | {"decimals": {"cost": "decimal(18,4)"}}))
+    main([*export, "--naming", f"{tmp_path}/naming.json"])
+    [file] = tmp_path.glob("out/*/*.csv")
+    assert file.read_text().splitlines()[1] == "1,Tenant 1,0,2024-01-01,2.000000020000,0.001200000012"
+
+
+def test_relations_that_a_database_lacks_are_named(spark, database):
+    with pytest.raises(MissingSourceError, match="lacks column organizations.label, table permission,"):
+        read_relations(spark, database, Naming({"organization": "organizations"}, {"organization": {"name": "label"}}))
