@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, unused_name
 from meterhouse.llm.tasks import MEGABYTE, array_function
-from meterhouse.llm.words import BASE, Words, scramble
+from meterhouse.llm.words import BASE, Words
 from meterhouse.operators.relational import broadcast_if_few, stack
 from meterhouse.operators.running import running_totals
 from meterhouse.storage import materialize_measured, release
@@ -250,10 +251,10 @@ def _blocks(items: DataFrame, search: LeakSearch) -> Iterator[list]:
 
 
 def _search_block(docs: DataFrame, block: list, id_type: str, search: LeakSearch) -> tuple[DataFrame, int]:
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((ItemIndex([row.text for row in block], search), [row.item_id for row in block]))
+    spark, item_ids = docs.sparkSession, [row.item_id for row in block]
+    shared = spark.sparkContext.broadcast((ItemIndex([row.text for row in block], search), item_ids))
 
-    def find(texts) -> list:
+    def find(texts: pa.Array) -> list:
         index, ids = shared.value
         return [[(ids[item], *passage) for item, *passage in leaks] for leaks in index.find(texts.to_pylist())]
 

@@ -85,8 +85,8 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame
     revealed = information + F.log(F.col("together") / F.col("with_term"))
     counted = attach_totals(attach_totals(pairs, with_term, "term"), with_entity, "entity")
     risky = counted.where((revealed > 0) & (revealed >= disclosure.threshold * information)).select("entity", "term")
-    per_document = look_up(sightings, risky, ["entity", "term"]).groupBy("key").agg(F.collect_set("term").alias("terms"))
-    revealing = materialize_measured(per_document, F.sum(F.size("terms")))
+    per_document = look_up(sightings, risky, ["entity", "term"]).groupBy("key")
+    revealing = materialize_measured(per_document.agg(F.collect_set("term").alias("terms")), F.sum(F.size("terms")))
     release(mentions, pairs)
     return revealing
 
@@ -122,7 +122,8 @@ def _contexts(texts: pa.Array, disclosure: Disclosure) -> pa.Array:
         counts[row] = len(around)
         entities += [xxhash.xxh3_64_intdigest(entity.encode()) for entity in around]
         near += map(sorted, around.values())
-    records = record_array(entity=np.array(entities, np.uint64).view(np.int64), near=pa.array(near, pa.list_(pa.int64())))
+    signed = np.array(entities, np.uint64).view(np.int64)
+    records = record_array(entity=signed, near=pa.array(near, pa.list_(pa.int64())))
     return pa.ListArray.from_arrays(offsets_of(counts), records)
 
 

@@ -59,7 +59,9 @@ def _repeat_words(windows: Column) -> Column:
     """Hashes narrow the windows down to a few suspects, which are then sorted and compared word for word."""
 
     def count(hashes: Column) -> Column:
-        entries = F.transform(_suspects(hashes), lambda at: F.struct(hashes[at], windows[at].alias("words"), at.alias("at")))
+        entries = F.transform(
+            _suspects(hashes), lambda at: F.struct(hashes[at], windows[at].alias("words"), at.alias("at"))
+        )
         covered = let(let(F.sort_array(entries), _repeat_starts), _covered_words)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 

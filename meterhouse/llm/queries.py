@@ -36,9 +36,12 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
-def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by a rule for its own URL or else for one of its aliases."""
-    judged = filter_urls(corpus_table(spark, source, "pages"), URL_RULES)
+def page_verdicts(spark: SparkSession, source: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule for its own URL or else for one of its aliases.
+
+    Aliases come from the pages' own markup, and from a crawler's ``redirects`` of ``url`` and ``target``.
+    """
+    judged = filter_urls(corpus_table(spark, source, "pages"), URL_RULES, redirects)
     return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
 
 
@@ -53,7 +56,7 @@ def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFr
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
-    """The personal data in each document: how many identifiers of each kind, where they are, and what discloses them."""
+    """Each document's personal data: how many identifiers of each kind, where they are, and what discloses them."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

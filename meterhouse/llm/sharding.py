@@ -84,7 +84,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
 def write_shards(rows: DataFrame, path: str) -> None:
     """Write the result of :func:`assign_shards` to a new folder, as ``shard=<n>`` folders of files in slot order."""
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(path, partitionBy="shard")
 
 
 def _numbers(values: Sequence[int]) -> Column:

@@ -51,8 +51,8 @@ GROUP BY ALL
 JACCARD_LINKS_SQL = r"""
 WITH split AS (SELECT doc_id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT
+        doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ),

@@ -47,7 +47,7 @@ class LongestMatch:
         if path.endswith(".model"):
             return cls(piece.replace(MARK, WORD_START) for piece in PieceModel.from_file(path).scores)
         lines = Path(path).read_text(encoding="utf-8").split()
-        return cls(line.removeprefix(CONTINUATION) if line.startswith(CONTINUATION) else WORD_START + line for line in lines)
+        return cls((WORD_START + line).removeprefix(WORD_START + CONTINUATION) for line in lines)
 
     def _insert(self, piece: str) -> int:
         node = ROOT

@@ -68,7 +68,7 @@ def test_leaks_are_located_in_whole_texts_whatever_the_blocks(spark, monkeypatch
     items = items_of(spark, [(1, text(1, 20)), (1, text(1, 20)), (None, text(2, 30)), (3, None), (4, ""), (5, "?!")])
     docs = support.with_clashing_columns(documents(spark, texts), "leaks")
     rows = by_id(find_leaks(docs.union(docs), items, LeakSearch(block_bytes=300)))
-    assert [[(leak.item_id, leak.distance, row.text[leak.start : leak.end]) for leak in row.leaks] for row in rows[::2]] == [
+    assert [[(*leak[:2], row.text[leak.start : leak.end]) for leak in row.leaks] for row in rows[::2]] == [
         [(1, 0, shouted)],
         [(None, 0, text(2, 30))],
         [(None, 0, text(2, 30)), (1, 2, " ".join(words[:5] + words[7:]))],

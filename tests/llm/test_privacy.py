@@ -13,6 +13,7 @@ from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, text
 
 CARD = "4111 1111 1111 1111"
+FRAGMENTS = [*"@._- +(a0٣😀", "a@b", "b.c", "1.2", ".255", ".256", "+4", "5550100", CARD]
 
 
 def found_plainly(body):
@@ -34,7 +35,7 @@ def found_plainly(body):
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"@._- +(a0٣😀", "a@b", "b.c", "1.2", ".255", ".256", "+4", "5550100", CARD]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 def test_the_linear_searches_equal_the_plain_patterns(parts):
     assert find_identifiers("".join(parts)) == found_plainly("".join(parts))
 

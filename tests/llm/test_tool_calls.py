@@ -14,6 +14,7 @@ MESSAGES = """
 """
 TOOLS = {"add": {"type": "object", "properties": {"x": {"type": "integer"}}}}
 LONG_TURNS = 1500
+MALFORMED = ["NaN", '"\\ud800"', "[" * 10**5, '{"x":1,"x":2}']
 
 
 def call(id, *needs, name="add", arguments=None):
@@ -44,7 +45,7 @@ CONVERSATIONS = {
         result(4, "a"),
     ],
     3: [row for n in range(LONG_TURNS) for row in (calling(n, call(str(n))), result(LONG_TURNS - n, str(n)))],
-    4: [calling(n, call(None, arguments=bad)) for n, bad in enumerate(["NaN", '"\\ud800"', "[" * 10**5, '{"x":1,"x":2}'])],
+    4: [calling(n, call(None, arguments=bad)) for n, bad in enumerate(MALFORMED)],
     None: [(None, None, None), (0, "user", ""), (0, "user", ""), calling(1, None), result(2, None, "z" * 10**6)],
 }
 
@@ -98,7 +99,10 @@ def test_a_long_conversation_is_put_in_order(events):
 
 def test_nulls_and_repeated_rows_keep_their_places(events):
     assert [(row.kind, *row.problems) for row in events[None]] == [
-        ("message",), ("message",), ("call", "unknown_tool", "missing_result"), ("result", "orphan_result"), ("message",)
+        *[("message",)] * 2,
+        ("call", "unknown_tool", "missing_result"),
+        ("result", "orphan_result"),
+        ("message",),
     ]
     assert events[None][-1].json == '{"content":null,"role":null,"type":"message"}'
 

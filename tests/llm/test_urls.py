@@ -56,9 +56,10 @@ def test_only_real_canonical_and_refresh_tags_are_links(spark):
 
 def test_a_block_reaches_all_aliases_unless_one_is_allowed(spark):
     chain = [(f"http://hop.test/{n}", f"http://hop.test/{n + 1}") for n in range(12)]
+    chain.append(("http://hop.test/12", "http://bad.net/"))
     loop = [("http://loop.test/a", "http://loop.test/b"), ("http://loop.test/b", "http://loop.test/a")]
     odd = [(None, "http://bad.net/"), ("http://lone.test/", None), ("http://lone.test/", "http://lone.test/")]
-    redirects = frame(spark, [*chain, *chain, *loop, *odd, ("http://hop.test/12", "http://bad.net/")], "url STRING, target STRING")
+    redirects = frame(spark, [*chain, *chain, *loop, *odd], "url STRING, target STRING")
     cases = [
         ("http://HOP.test/0#part", None, "block", "net/"),
         ("http://mirror.test", canonical("http://hop.test/5"), "block", "net/"),
