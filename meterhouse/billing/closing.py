@@ -41,7 +41,8 @@ def billing_month_close(
     if still_open := [label.replace(day=1) for label in months.labels() if _number(label) > last_closed]:
         next_close = F.lit(still_open[0])
         reversal = journal.read().withColumns({"posting_month": next_close} | {name: -F.col(name) for name in AMOUNTS})
-        due = ad_spend.money_totals(stack([_changes(Tables(spark, source), months, still_open[0]), reversal]), *ENTRY_KEY)
+        changes = _changes(Tables(spark, source), months, still_open[0])
+        due = ad_spend.money_totals(stack([changes, reversal]), *ENTRY_KEY)
         entry_type = F.when(F.col("posting_month") == F.col("service_month"), "charge").otherwise("adjustment")
         entries = materialize(due.where("sales != 0 OR cost != 0").withColumn("entry_type", entry_type))
         for month in still_open:

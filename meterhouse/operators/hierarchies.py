@@ -20,8 +20,8 @@ def _leaps(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     hops, (leaps, count) = 1, materialize_measured(links, F.count("*"))
     while count:
         yield hops, leaps
-        further = look_up(leaps, leaps.selectExpr("node AS above", "above AS further"), ["above"])
-        shorter, (leaps, count) = leaps, materialize_measured(further.selectExpr("node", "further AS above"), F.count("*"))
+        doubled = look_up(leaps.selectExpr("node", "above AS via"), leaps.selectExpr("node AS via", "above"), ["via"])
+        shorter, (leaps, count) = leaps, materialize_measured(doubled.drop("via"), F.count("*"))
         release(shorter)
         hops *= 2
 
@@ -50,7 +50,8 @@ def subtree_totals(links: DataFrame, rows: DataFrame, keys: Sequence[str], *meas
 
     totals = combine(rows.withColumn("height", F.lit(0)))
     for hops, leaps in _leaps(links):
-        lifted = look_up(totals, leaps, ["node"]).withColumns({"node": F.col("above"), "height": F.col("height") + hops})
+        moved_up = {"node": F.col("above"), "height": F.col("height") + hops}
+        lifted = look_up(totals, leaps, ["node"]).withColumns(moved_up)
         earlier, totals = totals, combine(totals, lifted)
         release(earlier)
     return totals
@@ -59,7 +60,7 @@ def subtree_totals(links: DataFrame, rows: DataFrame, keys: Sequence[str], *meas
 def loop_members(links: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a loop, with that loop's lowest node as ``loop`` and its ``hops`` up to there.
 
-    A pass sheds the nodes that no link reaches or whose own leads nowhere. The rest note the lowest node they leap over.
+    A pass sheds the nodes that no link reaches or whose own leads nowhere. The rest note the lowest they pass.
     """
     lowest = F.struct(F.col("node").alias("loop"), F.lit(0).alias("hops")).alias("lowest")
     members, length, before, improved = links.select("node", "above", lowest), 1, None, True

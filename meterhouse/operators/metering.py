@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import masks
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.period_sets import all_blocks, attach_membership, by_block, count_spans, resolve_membership, unite
+from meterhouse.operators.period_sets import (
+    all_blocks,
+    attach_membership,
+    by_block,
+    count_spans,
+    resolve_membership,
+    unite,
+)
 from meterhouse.operators.relational import attach_totals, look_up
 from meterhouse.periods import Periods
 from meterhouse.storage import materialize

@@ -123,7 +123,8 @@ def _by_bit(rows: DataFrame, mask: Column) -> DataFrame:
     count = F.bit_count(mask)
     ones = rows.withColumn("bit", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
     # The position of the nth lowest one is the number of binary digits after it.
-    return ones.withColumn("bit", F.octet_length(F.call_function("substring_index", F.bin(mask), F.lit("1"), -ones.bit)))
+    digits_after = F.call_function("substring_index", F.bin(mask), F.lit("1"), -F.col("bit"))
+    return ones.withColumn("bit", F.octet_length(digits_after))
 
 
 def _blocks(periods: Periods) -> int:

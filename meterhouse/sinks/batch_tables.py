@@ -28,7 +28,10 @@ def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
 
 
 def bucket_of(key: str, buckets: int) -> Column:
-    """A ``bucket`` to partition a table by, so that a batch with few keys reads few folders. Their number is for good."""
+    """A ``bucket`` to partition a table by, so that a batch with few keys reads few folders.
+
+    A store must always be used with the number of buckets that it began with.
+    """
     return F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
 
 

@@ -20,8 +20,8 @@ ReadRelation = Callable[[str], DataFrame]
 # The relations, each with the columns that the reports need. A read from a database is divided by the first of them.
 RELATIONS = {
     "organization": (
-        *("id", "name", "salesforce_id", "agency_id", "enabled", "locked", "created_date"),
-        *("asin_cap", "sov_keyword_cap", "ad_account_cap", "dashboard_cap", "user_cap"),
+        "id", "name", "salesforce_id", "agency_id", "enabled", "locked", "created_date",
+        "asin_cap", "sov_keyword_cap", "ad_account_cap", "dashboard_cap", "user_cap",
     ),
     "permission": ("id", "codename"),
     "organization_permissions": ("organization_id", "permission_id"),
@@ -80,8 +80,8 @@ def read_relations(spark: SparkSession, source: str | Database, naming: Naming =
         rows, stored = found[relation], columns[relation]
         if isinstance(source, Database):
             rows = source.read(spark, tables[relation], stored[RELATIONS[relation][0]])
-        renamed = rows.withColumnsRenamed({theirs: ours for ours, theirs in stored.items()})
-        return renamed.withColumns({name: _as_decimal(renamed, name, naming) for name in MONEY_COLUMNS if name in stored})
+        rows = rows.withColumnsRenamed({theirs: ours for ours, theirs in stored.items()})
+        return rows.withColumns({name: _as_decimal(rows, name, naming) for name in MONEY_COLUMNS if name in stored})
 
     return fold_relations(read)
 

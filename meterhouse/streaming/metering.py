@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterhouse.defaults import BILLING_MONTHS
 from meterhouse.operators import metering, tenants
@@ -19,6 +20,7 @@ from meterhouse.storage import materialize, new_folder, release
 from meterhouse.streaming.batches import drain
 
 LOOKUPS = ("segment_id", "product_id", "version_id")
+MASKS = "ARRAY<BIGINT>"
 HISTORY_SCHEMA = f"{SCHEMAS['segment_versions']}, organization_id BIGINT, migrated BOOLEAN, lookup STRING, bucket INT"
 
 
@@ -49,41 +51,43 @@ class LiveMeter:
 
     One version can change other tenants' counts, but only through the exclusions. So a batch revises the exclusions
     of the keys it touches, and then recounts its own organizations and those with a version whose exclusions changed.
-    The exclusions are read whole; of the history, only the buckets of those keys are.
+    The exclusions are read whole; of the history, only the buckets of those keys are. Each table is bucketed by the
+    first column of its key.
     """
 
     def __init__(self, tables: Tables, store: str, months: Months, buckets: int):
-        def table(name: str, schema: str, *key: str) -> KeyedTable:
-            return KeyedTable(tables.spark, f"{store}/{name}", f"{schema}, bucket INT", [*key, "bucket"], ["bucket"])
+        def table(name: str, key: str, values: str) -> KeyedTable:
+            schema, names = f"{key}, {values}, bucket INT", [*StructType.fromDDL(key).names, "bucket"]
+            return KeyedTable(tables.spark, f"{store}/{name}", schema, names, partition_by=["bucket"])
 
         self.tables, self.months, self.buckets = tables, months, buckets
         self.history = VersionHistory(tables.spark, f"{store}/versions", buckets)
-        self.oldest = table(
-            "oldest", "segment_id BIGINT, version_id BIGINT, block INT, baseline BIGINT", "segment_id", "version_id", "block"
-        )
-        self.products = table(
-            "products", "product_id BIGINT, deactivated ARRAY<BIGINT>, paused_product ARRAY<BIGINT>", "product_id"
-        )
-        self.segments = table("segments", "segment_id BIGINT, paused_segment ARRAY<BIGINT>", "segment_id")
-        self.counts = table("counts", "month DATE, organization_id BIGINT, asin_count BIGINT", "organization_id", "month")
+        self.oldest = table("oldest", "segment_id BIGINT, version_id BIGINT, block INT", "baseline BIGINT")
+        self.products = table("products", "product_id BIGINT", f"deactivated {MASKS}, paused_product {MASKS}")
+        self.segments = table("segments", "segment_id BIGINT", f"paused_segment {MASKS}")
+        self.counts = table("counts", "organization_id BIGINT, month DATE", "asin_count BIGINT")
 
     def apply(self, versions: DataFrame, batch: int) -> None:
         self.history.append(batch, versions)
         arrived = self.history.read([batch])
         self._revise(self.oldest, batch, arrived.where("migrated"), _oldest_versions)
-        baseline = materialize(self.oldest.read().groupBy("version_id").agg(*all_blocks(self.months, baseline="baseline")))
+        baseline = materialize(self._unite(self.oldest.read(), "version_id", baseline="baseline"))
         stirred = self._with_dependants(arrived, batch, self.oldest, "version_id")
 
         def stops(key: str, **united: str) -> Callable[[DataFrame], DataFrame]:
-            return lambda rows: metering.stopped_versions(rows, baseline).groupBy(key).agg(*all_blocks(self.months, **united))
+            return lambda timelines: self._unite(metering.stopped_versions(timelines, baseline), key, **united)
 
         stopped = stirred.where(metering.is_ever_stopped())
         self._revise(self.products, batch, stopped, stops("product_id", deactivated="removed", paused_product="paused"))
         self._revise(self.segments, batch, stopped, stops("segment_id", paused_segment="paused"))
         affected = self._with_dependants(stirred, batch, self.products, "product_id")
-        self._recount(batch, affected, metering.Exclusions(baseline, *map(_current, (self.products, self.segments))))
+        products, segments = (table.read().drop("bucket") for table in (self.products, self.segments))
+        self._recount(batch, affected, metering.Exclusions(baseline, products, segments))
         release(baseline, stirred, affected)
 
+    def _unite(self, rows: DataFrame, key: str, **united: str) -> DataFrame:
+        return rows.groupBy(key).agg(*all_blocks(self.months, **united))
+
     def _revise(self, table: KeyedTable, batch: int, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Derive a table's entries for the keys of ``rows`` anew from the timelines of all versions with those keys."""
         related = self.history.sharing(table.key[0], rows) if batch else rows
@@ -104,10 +108,11 @@ class LiveMeter:
     def _recount(self, batch: int, affected: DataFrame, exclusions: metering.Exclusions) -> None:
         segments = self.tables.segments.join(affected.select("organization_id").distinct(), "organization_id")
         versions = self.history.sharing("segment_id", segments.selectExpr("id AS segment_id")) if batch else affected
-        metered = metering.apply_exclusions(versions.drop("organization_id", "migrated"), segments, self.months, exclusions)
-        spans = metering.usage_spans(metered, self.months).where("usage > 0")
+        as_received = versions.drop("organization_id", "migrated")
+        metered = metering.apply_exclusions(as_received, segments, self.months, exclusions)
+        spans = metering.usage_spans(metered, self.months).where("usage > 0").withColumnRenamed("usage", "asin_count")
         counts = each_period(tenants.of_known_organizations(spans, self.tables.organizations), self.months)
-        self._replace(self.counts, batch, affected, counts.withColumnsRenamed({"period": "month", "usage": "asin_count"}))
+        self._replace(self.counts, batch, affected, counts.withColumnRenamed("period", "month"))
 
     def _replace(self, table: KeyedTable, batch: int, scope: DataFrame, rows: DataFrame) -> None:
         bucket = bucket_of(table.key[0], self.buckets)
@@ -118,10 +123,6 @@ def _oldest_versions(timelines: DataFrame) -> DataFrame:
     return unite(metering.oldest_migrated_versions(timelines), ["segment_id", "version_id"], "baseline")
 
 
-def _current(table: KeyedTable) -> DataFrame:
-    return table.read().drop("bucket")
-
-
 def stream_usage_metering(
     spark: SparkSession,
     source: str,
@@ -134,4 +135,4 @@ def stream_usage_metering(
     store = store or new_folder(spark, "live-usage")
     meter = LiveMeter(Tables(spark, source), store, months, buckets)
     drain(usage.versions(with_stream(spark, source, "segment_versions", files_per_batch)), store, meter.apply)
-    return _current(meter.counts)
+    return meter.counts.read().select("month", "organization_id", "asin_count")

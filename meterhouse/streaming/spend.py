@@ -46,12 +46,14 @@ def stream_billing_entity_ad_daily(
     report = live_billing_report(spark, store)
 
     def revise(facts: DataFrame, batch: int) -> None:
-        added = ad_spend.entity_totals(facts, tables.campaigns, billing.payers(tables), ["report_date"], "sales", "cost")
+        payers = billing.payers(tables)
+        added = ad_spend.entity_totals(facts, tables.campaigns, payers, ["report_date"], "sales", "cost")
         additions.append(batch, added.withColumn("month", month_of("report_date")))
         arrived = additions.read([batch])
         earlier = additions.read_partitions_of(arrived, range(batch)).join(arrived, ENTITY_DAY_KEY, "left_semi")
         totals = ad_spend.money_totals(arrived.unionByName(earlier), *ENTITY_DAY_KEY)
-        named = billing.with_entity_details(totals.withColumn("shown", ad_spend.has_ad_activity()), tables.organizations)
+        judged = totals.withColumn("shown", ad_spend.has_ad_activity())
+        named = billing.with_entity_details(judged, tables.organizations)
         report.upsert(batch, named.withColumnRenamed("period", "report_date_day"), withdraw=~F.col("shown"))
 
     drain(billing.converted_facts(tables, days).select("campaign_id", "report_date", "sales", "cost"), store, revise)

@@ -64,7 +64,8 @@ def stream_cap_watch(
     watch_list = KeyedTable(spark, f"{store}/over_cap", OVER_CAP_SCHEMA, ["organization_id"])
 
     def revise(versions: DataFrame, batch: int) -> None:
-        sightings.append(batch, versions.select("*", is_ever_stopped().alias("stopped"), bucket_of("product_id", buckets)))
+        seen = versions.withColumn("stopped", is_ever_stopped())
+        sightings.append(batch, seen.select("*", bucket_of("product_id", buckets)))
         arrived = sightings.read([batch])
         changed = running_product_changes(sightings.read_partitions_of(arrived, range(batch)), arrived)
         changes.append(batch, changed.select("*", bucket_of("organization_id", buckets)))

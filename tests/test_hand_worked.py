@@ -40,19 +40,19 @@ def test_seller_links_count_by_type_and_marketplaces_by_country_or_region(run):
         seller(None, "seller_central", "US", "NA"),
         resource(3, "seller_account"),
     ]
-    assert rows_of(run("seller_account_counts", org_resources=links)) == [(MIDNIGHT, 1, 2, 1, 3), (MIDNIGHT, 2, 0, 0, 0)]
+    counts = run("seller_account_counts", org_resources=links)
+    assert rows_of(counts) == [(MIDNIGHT, 1, 2, 1, 3), (MIDNIGHT, 2, 0, 0, 0)]
     assert rows_of(run("midnight_resources", org_resources=links), "organization_id") == [(1,)] * 4 + [(2,)]
 
 
 def test_dsp_advertisers_count_once_and_a_null_entry_still_makes_an_account(run):
     lists = {1: [7, 7, 8], 2: [8, 9], 3: [None], 4: [], 5: [5]}
+    of_first = [link(1, profile) for profile in (1, 1, 2, 4, 6)] + [link(1, 5, status="Active")]
     counts = run(
         "dsp_account_counts",
         ad_profiles=[{"id": id, "dsp_advertiser_ids": ids} for id, ids in lists.items()],
         account_integrations=[integration(1, 1), integration(2, 2), integration(3, 3, active_int=0), integration(4, 4)],
-        integration_profiles=[
-            *(link(1, profile) for profile in (1, 1, 2, 4, 6)), link(1, 5, status="Active"), link(2, 3), link(3, 1), link(4, 2)
-        ],
+        integration_profiles=[*of_first, link(2, 3), link(3, 1), link(4, 2)],
     )
     assert rows_of(counts) == [(1, 2, 3), (2, 1, 0), (4, 1, 2)]
 
@@ -62,7 +62,7 @@ def test_a_rollup_sums_counts_but_takes_the_largest_cap_and_marketplace_count(ru
         "organization_rollup",
         Days(MIDNIGHT.date(), MIDNIGHT.date()),
         organizations=[organization(1, asin_cap=5), organization(2, agency_id=1, asin_cap=9), organization(3)],
-        org_resources=[seller(id, "seller_central", country, None) for id, country in [(1, "US"), (2, "DE"), (2, "FR")]],
+        org_resources=[seller(id, "seller_central", code, None) for id, code in [(1, "US"), (2, "DE"), (2, "FR")]],
     )
     columns = ("billing_entity_id", "seller_central_accounts", "spapi_marketplaces", "asin_cap", "dashboards")
     assert rows_of(rollup, *columns) == [(1, 3, 2, 9, None), (3, None, None, None, None)]
@@ -89,7 +89,8 @@ def test_every_delivery_but_the_standing_one_is_surplus(run):
         *[fact(1, "2024-01-07", 50, 50, ad_group_id=None)] * 2,
         *[fact(1, "2024-01-08", 50, 50, "EUR")] * 2,
     ]
-    assert rows_of(run("restatement_overbilling", **ADVERTISER, campaign_facts=facts)) == [(1, day("2024-01-01"), 3, 20, 15)]
+    surplus = run("restatement_overbilling", **ADVERTISER, campaign_facts=facts)
+    assert rows_of(surplus) == [(1, day("2024-01-01"), 3, 20, 15)]
 
 
 def test_the_last_known_rate_is_the_lowest_of_the_latest_day_with_one(run):
@@ -149,9 +150,10 @@ def test_versions_that_are_still_tracked_are_at_risk_but_never_removed(run):
 
 def test_use_is_compared_with_each_of_the_five_caps(run):
     subscriptions = [(1, "enabled", False), (1, "enabled", False), (2, "enabled", None), (3, "Enabled", False)]
+    capped = organization(1, asin_cap=4, sov_keyword_cap=1, ad_account_cap=0, user_cap=2)
     utilization = run(
         "cap_utilization",
-        organizations=[organization(1, asin_cap=4, sov_keyword_cap=1, ad_account_cap=0, user_cap=2), organization(2, locked=1)],
+        organizations=[capped, organization(2, locked=1)],
         segments=[segment(1, 1)],
         segment_versions=[version(1, 1, 7, "2024-03-31"), version(2, 1, 8, "2024-03-31 00:01")],
         keyword_subscriptions=[
@@ -205,11 +207,12 @@ def test_closed_months_stay_and_late_facts_become_adjustments(spark, source, tmp
 
 
 def test_agencies_and_profiles_in_use_are_spared_from_the_archive(run, spark, tmp_path):
-    agencies = {1: 2, 2: 3, 3: 2, 4: 5, 5: 4}
+    agencies = {2: 3, 3: 2, 4: 5, 5: 4}
+    closed = [organization(id, agency_id=agency, enabled=False, locked=1) for id, agency in agencies.items()]
     summary = run(
         "closed_tenant_archive",
         str(tmp_path / "split"),
-        organizations=[organization(id, agency_id=agency, enabled=None if id == 1 else False, locked=1) for id, agency in agencies.items()],
+        organizations=[organization(1, agency_id=2, enabled=None, locked=1), *closed],
         account_integrations=[integration(1, 1), integration(4, 4)],
         integration_profiles=[link(4, 7), link(4, 8), link(1, 8, status="revoked"), link(4, None)],
         campaigns=[{"id": 70, "profile_id": 7}, {"id": 80, "profile_id": 8}, {"id": 90}],

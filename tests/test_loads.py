@@ -206,8 +206,8 @@ def test_one_command_exports_unrounded_money_from_renamed_relations(spark, sourc
     with pytest.raises(ValueError, match="cost isn't stored as a decimal"):
         read_relations(spark, str(tmp_path), Naming(**naming))
 
-    export = ["export", "--relations", str(tmp_path), "--output", f"{tmp_path}/out", "--report", "billing_entity_ad_daily"]
-    export += ["--first-day", "2024-01-01", "--last-day", "2024-01-01"]
+    export = ["export", "--relations", str(tmp_path), "--output", f"{tmp_path}/out"]
+    export += ["--report", "billing_entity_ad_daily", "--first-day", "2024-01-01", "--last-day", "2024-01-01"]
     with pytest.raises(MissingSourceError, match="table campaign_fact"):
         main(export)
     assert not (tmp_path / "out").exists()

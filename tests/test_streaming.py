@@ -97,7 +97,8 @@ def test_a_small_batch_reads_one_bucket_of_the_history(spark, feeder, tmp_path,
     deliver = feeder(job, tenants, "segment_versions")
     deliver(*(version(n, n, 100 + n, "2024-03-05") for n in ids))
     [(bucket,)] = spark.range(1, 2).select(bucket_of("id", BUCKETS)).collect()
-    others = [file for file in tmp_path.glob(f"store/{history}/**/part-*") if f"{needed}bucket={bucket}/" not in str(file)]
+    files = tmp_path.glob(f"store/{history}/**/part-*")
+    others = [file for file in files if f"{needed}bucket={bucket}/" not in str(file)]
     assert len(others) > BUCKETS / 2
     for file in others:
         file.write_text("Deliberately corrupted, so that reading it would fail.")
