@@ -74,26 +74,27 @@ def ancestors(parents: DataFrame) -> DataFrame:
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """The ``lowest`` node that each ``node`` is connected to, for edges from a ``high`` node to a ``low`` one.
 
-    A group's lowest node has no row. This is the alternating large-star and small-star method of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), under which the number of edges never grows.
+    A group's lowest node has no row. A node's lowest neighbour is its parent. In each pass a node moves up to its
+    parent's parent and hands its other edges to its parent, as in Liu and Tarjan, "Simple Concurrent Labeling
+    Algorithms for Connected Components" (2019). That takes one join and one aggregation, and adds no edges.
     """
-    moved, finished_passes = True, []
+    high, low, parent, to_parent = (F.col(name) for name in ("high", "low", "parent", "to_parent"))
+    state, moved = _with_parents(edges.withColumn("moved", F.lit(True)))
     while moved:
-        hooked = attach_totals(edges, _lowest_neighbour(edges).toDF("low", "lowest"), "low", how="left").select(
-            "high", F.coalesce("lowest", "low").alias("low"), all_present("lowest").alias("moved")
+        parents = state.where(to_parent).select(high.alias("asked"), low.alias("parent"))
+        asking = look_up(state.withColumn("asked", F.when(to_parent, low).otherwise(high)), parents, ["asked"], "left")
+        rewired = asking.where(to_parent | (low != parent)).select(
+            F.when(to_parent, high).otherwise(low).alias("high"),
+            F.coalesce(parent, low).alias("low"),
+            parent.isNotNull().alias("moved"),
         )
-        spare = F.col("low") != F.col("lowest")
-        starred = attach_totals(hooked, _lowest_neighbour(hooked), "high").select(
-            F.when(spare, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | spare).alias("moved"),
-        )
-        distinct = starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, moved = materialize_measured(distinct, F.count_if("moved"))
-        release(*finished_passes)
-        finished_passes = [edges]
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("lowest"))
+        earlier, (state, moved) = state, _with_parents(rewired)
+        release(earlier)
+    return state.where(to_parent).select(high.alias("node"), low.alias("lowest"))
 
 
-def _lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _with_parents(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store the distinct edges and, marked ``to_parent``, each node's lowest one again. Count those that ``moved``."""
+    both = edges.withColumn("end", F.col("low")).groupingSets([["high", "end"], ["high"]], "high", "end")
+    state = both.agg(F.min("low").alias("low"), F.bool_or("moved").alias("moved"))
+    return materialize_measured(state.withColumn("to_parent", F.isnull("end")).drop("end"), F.count_if("moved"))
