@@ -145,9 +145,7 @@ def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
     climb = partial(_climb, depth=forest.depth, agreement=forest.least_agreement())
     label, id_type = F.substring("signature", start, F.lit(forest.depth)), dict(texts.dtypes)["doc_id"]
     edges = _map_tiles(members.withColumn("label", label), "label", climb, f"high {id_type}, low {id_type}")
-    edges = materialize(edges.distinct())
     connected = lowest_connected(edges).toDF("doc_id", "group")
-    release(edges)
     return connected.union(connected.select("group").distinct().select("group", "group"))
 
 
