@@ -114,7 +114,8 @@ def _sketches(docs: DataFrame, forest: Forest) -> DataFrame:
     rows = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", sketch("text").withField("key", document_key()).alias("sketch")
     )
-    documents = rows.groupBy("doc_id").agg(F.min_by("sketch", "sketch.key").alias("sketch"), F.count("*").alias("n_rows"))
+    chosen = F.min_by("sketch", "sketch.key").alias("sketch")
+    documents = rows.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
     return materialize(documents.select("doc_id", "sketch.*", "n_rows"))
 
 
@@ -156,8 +157,8 @@ def _verify(docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest
     members, count = materialize_measured(_in_blocks(members, share), F.count("*"))
     worded = docs.select(document_key().alias("key"), "text").join(broadcast_if_few(members, count), "key")
     id_type = dict(texts.dtypes)["doc_id"]
-    returns = f"doc_id {id_type}, links bigint, low {id_type}"
-    verified = materialize(_map_tiles(worded.drop("key").distinct(), "doc_id", partial(_compare, forest=forest), returns))
+    compare, returns = partial(_compare, forest=forest), f"doc_id {id_type}, links bigint, low {id_type}"
+    verified = materialize(_map_tiles(worded.drop("key").distinct(), "doc_id", compare, returns))
     release(members)
     return verified
 
@@ -234,8 +235,8 @@ def _climb(tiles: pa.Table, depth: int, agreement: int) -> Iterator[pa.RecordBat
             partners[climbing] = np.where(roots[climbing] == roots[met], chain_ends[met], met + 1)
     ids = tiles["doc_id"].to_numpy()
     own, root = ids[roots != rows], ids[roots[roots != rows]]
-    id_type = tiles["doc_id"].type
-    yield pa.record_batch({"high": pa.array(np.maximum(own, root), id_type), "low": pa.array(np.minimum(own, root), id_type)})
+    ends = [pa.array(end(own, root), tiles["doc_id"].type) for end in (np.maximum, np.minimum)]
+    yield pa.record_batch(ends, names=["high", "low"])
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -143,8 +143,8 @@ def _call_event(call: dict, tools: Mapping[str, Schema]) -> dict:
     problems = [] if record["name"] in tools else ["unknown_tool"]
     try:
         arguments = parse(record["arguments"] or "{}")
-        broken = violations(arguments, tools.get(record["name"], True))
-        event = _event(CALL, record["id"], record | {"arguments": arguments}, references(arguments), [*problems, *broken])
+        faults = [*problems, *violations(arguments, tools.get(record["name"], True))]
+        event = _event(CALL, record["id"], record | {"arguments": arguments}, references(arguments), faults)
         event["json"].encode()  # Half a surrogate pair parses, but isn't text.
     except (ValueError, RecursionError):
         return _event(CALL, record["id"], record, problems=[*problems, "malformed_arguments"])
