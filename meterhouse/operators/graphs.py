@@ -1,4 +1,4 @@
-"""Hierarchies and connected groups, by repeated joins.
+"""Roots and connected groups, by repeated joins.
 
 Each pass doubles the distance covered, so the number of passes grows with the logarithm of the longest path. Each
 is stored in the shared folder, so a lost executor costs part of one pass. All joins are many-to-one.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.scalars import all_present
-from meterhouse.operators.relational import attach_totals, look_up
+from meterhouse.operators.relational import look_up
 from meterhouse.storage import materialize_measured, release
 
 
@@ -51,26 +51,6 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     )
 
 
-def ancestors(parents: DataFrame) -> DataFrame:
-    """Each ``node`` with every known ``ancestor``, itself included, and the fewest ``hops`` there. Loops are fine."""
-    known = look_up(parents, parents.select(F.col("node").alias("parent")), ["parent"])
-    paths = known.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("hops"))
-    paths, longest, extendable = paths.where(F.col("node") != F.col("ancestor")), 1, True
-    while extendable:
-        leaps = paths.where(F.col("hops") == longest).select(
-            F.col("node").alias("ancestor"), F.col("ancestor").alias("further")
-        )
-        extended = paths.join(leaps, "ancestor").select(
-            "node", F.col("further").alias("ancestor"), (F.col("hops") + longest).alias("hops")
-        )
-        merged = paths.unionByName(extended.where(F.col("node") != F.col("ancestor")))
-        longest *= 2
-        paths, extendable = materialize_measured(
-            merged.groupBy("node", "ancestor").agg(F.min("hops").alias("hops")), F.count_if(F.col("hops") == longest)
-        )
-    return paths.unionByName(parents.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("hops")))
-
-
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """The ``lowest`` node that each ``node`` is connected to, for edges from a ``high`` node to a ``low`` one.
 
