@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, unused_name
-from meterhouse.llm.tasks import MEGABYTE, array_function
+from meterhouse.llm.tasks import MEGABYTE, array_function, offsets_of
 from meterhouse.llm.words import BASE, Words
 from meterhouse.operators.relational import broadcast_if_few, stack
 from meterhouse.operators.running import running_totals
@@ -30,11 +30,16 @@ from meterhouse.storage import materialize_measured, release
 SAMPLES = 3
 # Where a walk has left its window.
 PAST_THE_END = np.uint64(0)
+# A longer item is indexed in parts. In a leak of it, at least one part has no more than its share of the edits.
+LONGEST_WINDOW = 64
 CALIBRATION_TRIALS = 2000
 MOST_REPETITIONS = 1024
 WALK_STEPS_AT_ONCE = 1 << 22
 FILTER_BITS = 22
 
+# The number of an item, the hashes of some words that stand for it, and the length of their window.
+Passage = tuple[int, np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -70,21 +75,27 @@ def substring_distances(pattern: Sequence, text: Sequence) -> list[int]:
 
 
 class ItemIndex:
-    """Hash tables of the items' sampled walks, one for each item length."""
+    """Hash tables of the sampled walks over the items, or over the parts of long ones, one table for each length."""
 
     def __init__(self, texts: list[str | None], search: LeakSearch):
         words, self.search = Words(texts), search
         self.items = np.split(words.hashes, words.offsets[1:-1])
+        self._parts = [
+            (number, part)
+            for number, item in enumerate(self.items)
+            if len(item)
+            for part in np.array_split(item, ceil(len(item) / LONGEST_WINDOW))
+        ]
         self._known = np.zeros(1 << FILTER_BITS, bool)
         for cells in self._filter_cells(words.hashes):
             self._known[cells] = True
         trials, repetitions = self._trials(), 4
-        self._build(words, repetitions)
-        while self._measured_recall(*trials) < search.recall:
+        self._build(repetitions)
+        while self._measured_recall(trials) < search.recall:
             if repetitions >= MOST_REPETITIONS:
                 raise ValueError(f"{repetitions} repetitions don't reach the recall at this edit rate")
             repetitions = ceil(repetitions * 1.5)
-            self._build(words, repetitions)
+            self._build(repetitions)
 
     def find(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """For each text and each item it leaks: the item's number, and distance, start and end of its best passage."""
@@ -144,15 +155,15 @@ class ItemIndex:
                         keys = (keys + sample) * np.uint64(BASE)
                     yield length, own, keys.T
 
-    def _build(self, words: Words, repetitions: int) -> None:
-        lengths, firsts, random = np.diff(words.offsets), words.offsets[:-1], np.random.default_rng(repetitions)
-        self._tosses = random.integers(1 << 32, size=(2 * lengths.max(initial=0), repetitions, 1), dtype=np.uint32) | 1
+    def _build(self, repetitions: int) -> None:
+        random = np.random.default_rng(repetitions)
+        self._tosses = random.integers(1 << 32, size=(2 * LONGEST_WINDOW, repetitions, 1), dtype=np.uint32) | 1
         self._places = (np.arange(SAMPLES)[:, None] + random.random((SAMPLES, repetitions))) / SAMPLES
         self._salts = random.integers(1 << 64, size=(repetitions, 1), dtype=np.uint64)
+        hashes, owners, windows = _laid_out([(number, part, len(part)) for number, part in self._parts])
         entries = defaultdict(list)
-        whole_items = {int(length): firsts[lengths == length] for length in np.unique(lengths[lengths > 0])}
-        for length, starts, keys in self._keys(words.hashes, whole_items):
-            entries[length].append((keys.ravel(), np.repeat(words.text[starts], repetitions)))
+        for length, starts, keys in self._keys(hashes, windows):
+            entries[length].append((keys.ravel(), np.repeat(owners[starts], repetitions)))
         self._tables, self._used = {}, np.zeros(1 << FILTER_BITS, bool)
         for length, parts in entries.items():
             keys, items = map(np.concatenate, zip(*parts))
@@ -177,38 +188,45 @@ class ItemIndex:
         pattern = self.items[item].tolist()
         edits = self.search.allowed_edits(len(pattern))
         for stretch in np.split(starts, np.flatnonzero(np.diff(starts) > len(pattern)) + 1):
-            first = max(stretch[0] - len(pattern), words.offsets[text])
+            first = max(stretch[0] - 2 * len(pattern), words.offsets[text])
             nearby = words.hashes[first : min(stretch[-1] + 2 * len(pattern), words.offsets[text + 1])].tolist()
+            if len(nearby) < len(pattern) - edits:
+                continue
             distances = substring_distances(pattern, nearby)
             if (distance := min(distances)) <= edits:
                 end = distances.index(distance)
                 size = substring_distances(pattern[::-1], nearby[:end][::-1][: len(pattern) + edits]).index(distance)
                 yield distance, int(words.start[first + end - size]), int(words.end[first + end - 1])
 
-    def _trials(self) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        """Copies of items with all the edits allowed: their words, each word's copy, and each copy's item."""
-        random, worded = np.random.default_rng(0), [number for number, item in enumerate(self.items) if len(item)]
-        chosen = random.choice(worded, CALIBRATION_TRIALS).tolist() if worded else []
-        hashes, owners = [], []
-        for trial, number in enumerate(chosen):
-            copy = self.items[number].tolist()
+    def _trials(self) -> list[Passage]:
+        """Copies of what is indexed, each with all the edits that it is allowed."""
+        random, trials = np.random.default_rng(0), []
+        for _ in range(CALIBRATION_TRIALS if self._parts else 0):
+            number, part = self._parts[random.integers(len(self._parts))]
+            copy = part.tolist()
             places = random.choice(len(copy), self.search.allowed_edits(len(copy)), replace=False)
             for place in sorted(places, reverse=True):
                 strange = int(random.integers(1, 1 << 63))
                 copy[place : place + 1] = ([], [strange], [strange, copy[place]])[strange % 3]
-            hashes += copy
-            owners += [trial] * len(copy)
-        return np.array(hashes, np.uint64), np.array(owners, int), chosen
-
-    def _measured_recall(self, hashes: np.ndarray, owners: np.ndarray, chosen: list[int]) -> float:
-        found = {(owners[start], item) for item, start in self._collisions(hashes, self._own_windows(owners, chosen))}
-        return len(found.intersection(enumerate(chosen))) / len(chosen) if chosen else 1.0
-
-    def _own_windows(self, owners: np.ndarray, chosen: list[int]) -> dict[int, np.ndarray]:
-        """The one window of each trial that a search surely tries. Its neighbours can only add to the recall."""
-        starts = np.searchsorted(owners, np.arange(len(chosen)))
-        lengths = np.array([len(self.items[number]) for number in chosen])
-        return {length: starts[lengths == length] for length in self._tables}
+            trials.append((number, np.array(copy, np.uint64), len(part)))
+        return trials
+
+    def _measured_recall(self, trials: list[Passage]) -> float:
+        """The share of trials whose own window collides. A search tries the windows beside it too, and finds more."""
+        hashes, owners, windows = _laid_out(trials)
+        found = sum(owners[start] == item for item, start in self._collisions(hashes, windows))
+        return found / len(trials) if trials else 1.0
+
+
+def _laid_out(passages: list[Passage]) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """Passages end to end: their words, each word's item, and where the windows of each length start."""
+    sizes = np.array([len(words) for _, words, _ in passages], int)
+    lengths, starts = np.array([length for _, _, length in passages]), offsets_of(sizes)[:-1]
+    return (
+        np.concatenate([np.empty(0, np.uint64), *(words for _, words, _ in passages)]),
+        np.repeat([number for number, _, _ in passages], sizes),
+        {length: starts[lengths == length] for length in set(lengths.tolist())},
+    )
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

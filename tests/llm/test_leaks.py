@@ -53,6 +53,14 @@ def test_the_search_reaches_its_recall_and_reports_only_true_distances():
     assert all(distance for _, _, distance in expected - found)
 
 
+def test_very_long_and_repetitive_items_are_verified_as_a_whole():
+    long_item = prose(1, 10_000)
+    thinned = " ".join(word for at, word in enumerate(long_item) if at % 10 != 5)
+    index = ItemIndex([" ".join(long_item), "a b " * 20], LeakSearch())
+    found = index.find([thinned, " ".join(long_item[:7000] + prose(2, 3000)), "a b " * 5000])
+    assert found == [[(0, 1000, 0, len(thinned))], [], [(1, 0, 0, 79)]]
+
+
 def test_leaks_are_located_in_whole_texts_whatever_the_blocks(spark, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
     words = prose(1, 20)
