@@ -7,11 +7,11 @@ After Bawa, Condie and Ganesan, "LSH Forest" (2005). Each tree is a sorted trie
    prefixes are short enough for the target recall. Those whose signatures agree well enough become neighbours.
 3. Within each connected neighbourhood the n-gram sets are compared exactly.
 
-Pairs never become rows: tasks return link counts and spanning edges. A trie node or neighbourhood that is too large
-for one task is cut into blocks, and each pair of blocks is a *tile* of bounded size.
+Pairs never become rows: tasks return link counts and spanning edges. Trie nodes and neighbourhoods of any size are
+divided among tasks by :mod:`meterhouse.llm.tiles`.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -20,11 +20,12 @@ from math import comb, prod
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, unused_name
-from meterhouse.llm.tasks import array_function, map_batches, record_array, run_offsets, slices
+from meterhouse.llm.tasks import array_function, record_array, run_offsets, slices
+from meterhouse.llm.tiles import Comparison, in_groups, link_members
 from meterhouse.llm.words import Words, scramble
 from meterhouse.operators.graphs import lowest_connected
 from meterhouse.operators.relational import attach_totals, broadcast_if_few, look_up
@@ -80,8 +81,7 @@ def join_similar(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     texts = materialize(copies.agg(*first, F.max("shingles").alias("shingles"), F.count("*").alias("copies")))
     verified = _verify(docs, texts, _neighbourhoods(texts, forest), forest)
 
-    edges = verified.where(F.col("doc_id") != F.col("low")).select(F.col("doc_id").alias("high"), "low")
-    classes = lowest_connected(edges).toDF("doc_id", "class_id")
+    classes = _components(verified).toDF("doc_id", "class_id")
     links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
     per_text = look_up(texts.join(links, "doc_id", "left"), classes, ["doc_id"], "left").select(
         "words",
@@ -136,65 +136,50 @@ def _sketch(texts: pa.Array, forest: Forest) -> pa.Array:
     )
 
 
+def _components(linked: DataFrame) -> DataFrame:
+    ends = [F.greatest("doc_id", "other").alias("high"), F.least("doc_id", "other").alias("low")]
+    return lowest_connected(linked.where(F.col("doc_id") != F.col("other")).select(*ends))
+
+
 def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
     """The ``group`` of each ``doc_id`` that the forest gives a neighbour."""
-    start = F.col("tree") * forest.depth + 1
+    start, agreement = F.col("tree") * forest.depth + 1, forest.least_agreement()
     node = F.xxhash64("tree", F.substring("signature", start, F.col("length")))
     entries = texts.select("doc_id", "signature", F.posexplode(F.lit(forest.prefix_lengths())).alias("tree", "length"))
-    blocked = _in_blocks(entries.select("doc_id", "tree", node.alias("group")), F.lit(1 / forest.block_documents))
-    members = look_up(blocked, texts.select("doc_id", "signature"), ["doc_id"])
-    climb = partial(_climb, depth=forest.depth, agreement=forest.least_agreement())
-    label, id_type = F.substring("signature", start, F.lit(forest.depth)), dict(texts.dtypes)["doc_id"]
-    edges = _map_tiles(members.withColumn("label", label), "label", climb, f"high {id_type}, low {id_type}")
-    connected = lowest_connected(edges).toDF("doc_id", "group")
+    sharing = in_groups(entries.select("doc_id", "tree", node.alias("group")), F.lit(1 / forest.block_documents))
+    linked = link_members(
+        look_up(sharing, texts.selectExpr("doc_id", "signature AS content", "copies"), ["doc_id"]),
+        Comparison(
+            order=F.substring("content", start, F.lit(forest.depth)),
+            compare=partial(_climb, agreement=agreement),
+            centre=_commonest_bytes,
+            are_close=lambda *sides: _agreement(*(_matrix(side.to_pylist()) for side in sides)) >= agreement,
+        ),
+    )
+    connected = _components(linked).toDF("doc_id", "group")
+    release(linked)
     return connected.union(connected.select("group").distinct().select("group", "group"))
 
 
 def _verify(docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest: Forest) -> DataFrame:
-    """For each linked ``doc_id`` of each tile: its ``links`` there, and the ``low`` end of its component there."""
+    """The exact links within each neighbourhood, as :func:`link_members` gives them."""
     share = F.greatest(F.lit(1 / forest.block_documents), F.least(F.col("shingles") / forest.block_shingles, F.lit(1)))
     members = neighbourhoods.join(texts.select("doc_id", "key", "shingles", "copies"), "doc_id")
-    members, count = materialize_measured(_in_blocks(members, share), F.count("*"))
-    worded = docs.select(document_key().alias("key"), "text").join(broadcast_if_few(members, count), "key")
-    id_type = dict(texts.dtypes)["doc_id"]
-    compare, returns = partial(_compare, forest=forest), f"doc_id {id_type}, links bigint, low {id_type}"
-    verified = materialize(_map_tiles(worded.drop("key").distinct(), "doc_id", compare, returns))
+    members, count = materialize_measured(in_groups(members, share), F.count("*"))
+    contents = docs.select(document_key().alias("key"), F.col("text").alias("content"))
+    verified = link_members(
+        contents.join(broadcast_if_few(members, count), "key").drop("key").distinct(),
+        Comparison(
+            order=F.col("doc_id"),
+            compare=partial(_compare, forest=forest),
+            centre=partial(_majority_shingles, width=forest.width),
+            are_close=partial(_within_half_the_distance, forest=forest),
+        ),
+    )
     release(members)
     return verified
 
 
-def _in_blocks(members: DataFrame, share: Column) -> DataFrame:
-    """The members of groups of two or more, with their group's number of ``blocks``. Each fills a ``share`` of one."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(share)).alias("blocks"))
-    return attach_totals(members, sizes.where(F.col("size") > 1).drop("size"), "group")
-
-
-def _map_tiles(members: DataFrame, order: str, function: Callable[[pa.Table], Iterable], returns: str) -> DataFrame:
-    """Send each member to the tiles of its block, and give ``function`` tables of whole tiles, each in ``order``."""
-    paired = members.withColumns(
-        {"block": F.pmod(F.xxhash64("doc_id"), "blocks"), "other": F.sequence(F.lit(0), F.col("blocks") - 1)}
-    ).withColumn("other", F.explode("other"))
-    tiled = paired.withColumns(
-        {
-            "tile": F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")),
-            "is_left": F.col("block") <= F.col("other"),
-            "is_right": F.col("block") >= F.col("other"),
-        }
-    ).drop("group", "blocks", "block", "other")
-
-    def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            if last_tile := int(run_offsets(batch["tile"].to_numpy())[-2]):
-                yield from function(pa.Table.from_batches([*held, batch[:last_tile]]))
-                held = []
-            held.append(batch[last_tile:])
-        if held:
-            yield from function(pa.Table.from_batches(held))
-
-    return map_batches(tiled.repartition("tile").sortWithinPartitions("tile", order, "doc_id"), on_partition, returns)
-
-
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each index's lowest connected one, after adding edges to the components that ``roots`` describes."""
     while (apart := roots[left] != roots[right]).any():
@@ -211,32 +196,38 @@ def _run_ends(continues: np.ndarray) -> np.ndarray:
     return np.repeat(ends, np.diff(ends, prepend=0))
 
 
-def _climb(tiles: pa.Table, depth: int, agreement: int) -> Iterator[pa.RecordBatch]:
-    """Climb sorted subtries from their leaves to their roots, and give edges that span the neighbours found.
+def _matrix(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+
+
+def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(left == right, axis=1)
+
+
+def _commonest_bytes(signatures: list[bytes]) -> bytes:
+    return bytes(int(np.bincount(place).argmax()) for place in _matrix(signatures).T)
+
+
+def _climb(tiles: pa.Table, agreement: int) -> tuple[np.ndarray, np.ndarray]:
+    """Climb sorted subtries from their leaves to their roots, and connect the neighbours found. No link is counted.
 
     Rows next to each other share the longest prefixes and are compared first. A chain of such neighbours is then
     passed in one step by any row that is connected to it, so a group of near copies isn't compared pair by pair.
     """
-    signatures, labels = (
-        np.frombuffer(b"".join(tiles[name].to_pylist()), np.uint8).reshape(len(tiles), -1)
-        for name in ("signature", "label")
-    )
+    signatures, labels = (_matrix(tiles[name].to_pylist()) for name in ("content", "order"))
     same_tile, rows = np.diff(tiles["tile"].to_numpy()) == 0, np.arange(len(tiles))
     matched = np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1)
-    chained = same_tile & (np.count_nonzero(signatures[1:] == signatures[:-1], axis=1) >= agreement)
+    chained = same_tile & (_agreement(signatures[1:], signatures[:-1]) >= agreement)
     roots, chain_ends = _unite(rows.copy(), rows[:-1][chained], rows[1:][chained]), _run_ends(chained)
     partners = chain_ends.copy()
-    for length in range(depth, 0, -1):
+    for length in range(labels.shape[1], 0, -1):
         node_ends, climbing = _run_ends(same_tile & (matched >= length)), rows
         while len(climbing := climbing[partners[climbing] < node_ends[climbing]]):
             met = partners[climbing]
-            alike = np.count_nonzero(signatures[climbing] == signatures[met], axis=1) >= agreement
+            alike = _agreement(signatures[climbing], signatures[met]) >= agreement
             roots = _unite(roots, climbing[alike], met[alike])
             partners[climbing] = np.where(roots[climbing] == roots[met], chain_ends[met], met + 1)
-    ids = tiles["doc_id"].to_numpy()
-    own, root = ids[roots != rows], ids[roots[roots != rows]]
-    ends = [pa.array(end(own, root), tiles["doc_id"].type) for end in (np.maximum, np.minimum)]
-    yield pa.record_batch(ends, names=["high", "low"])
+    return np.zeros_like(rows), roots
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -247,6 +238,19 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[run_offsets(ordered)[:-1]]
 
 
+def _majority_shingles(texts: list[str], width: int) -> bytes:
+    shingles, holders = np.unique(np.concatenate(list(_shingle_sets(pa.array(texts), width))), return_counts=True)
+    return shingles[2 * holders > len(texts)].tobytes()
+
+
+def _within_half_the_distance(texts: pa.Array, centres: pa.Array, forest: Forest) -> Iterator[bool]:
+    """Jaccard distance is a metric, so two texts within half the allowed distance of one set are surely linked."""
+    for own, packed in zip(_shingle_sets(texts, forest.width), centres):
+        centre = np.frombuffer(packed.as_py(), np.uint64)
+        shared = len(np.intersect1d(own, centre, assume_unique=True))
+        yield shared / (len(own) + len(centre) - shared) > (1 + forest.threshold) / 2
+
+
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many elements each left set shares with each right one, by products of incidence matrices.
 
@@ -265,8 +269,9 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     return overlaps
 
 
-def _compare(tiles: pa.Table, forest: Forest) -> Iterator[pa.RecordBatch]:
-    all_sets = _shingle_sets(tiles["text"].combine_chunks(), forest.width)
+def _compare(tiles: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Count and connect the pairs of a left and a right text of each tile that reach the threshold."""
+    all_sets = _shingle_sets(tiles["content"].combine_chunks(), forest.width)
     is_left, is_right, copies = (tiles[name].to_numpy() for name in ("is_left", "is_right", "copies"))
     links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
     for first, end in pairwise(run_offsets(tiles["tile"].to_numpy())):
@@ -280,5 +285,4 @@ def _compare(tiles: pa.Table, forest: Forest) -> Iterator[pa.RecordBatch]:
         np.add.at(links, first + one, copies[first + other])
         np.add.at(links, first + other, copies[first + one])
         roots[first:end] = first + _unite(np.arange(end - first), one, other)
-    ids = tiles["doc_id"].combine_chunks()
-    yield pa.record_batch({"doc_id": ids, "links": links, "low": ids.take(roots)}).filter(links > 0)
+    return links, roots

@@ -56,6 +56,15 @@ def test_small_tiles_and_shuffled_joins_give_the_same_result(spark, texts, monke
     assert rows_of(joined, "doc_id", "class_id", "n_links") == joined_plainly(texts)
 
 
+def test_a_hot_group_of_near_copies_is_counted_without_pairing_its_blocks(spark):
+    """Tiles for all pairs of this group's 2,500 blocks would take hundreds of millions of rows."""
+    size, template = 10_000, text(1, 100)
+    texts = [*(f"{template} {number}" for number in range(size)), text(1, 84), text(1, 75)]
+    joined = join_similar(documents(spark, texts), Forest(block_documents=4))
+    expected = [(number, 0, size) for number in range(size)] + [(size, 0, size + 1), (size + 1, 0, 1)]
+    assert rows_of(joined, "doc_id", "class_id", "n_links") == expected
+
+
 def test_prefixes_shorten_only_as_far_as_the_recall_needs():
     def recall(lengths):
         return 1 - prod(1 - 0.8**length for length in lengths)
