@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from meterhouse.llm.columns import with_fields
-from meterhouse.llm.tasks import MEGABYTE, array_function, offsets_of, record_array
+from meterhouse.llm.tasks import MEGABYTE, array_function, offsets_of, record_array, slices
 from meterhouse.llm.vocabularies import MARK, PieceModel, default_model
 
 # How far below the worst piece SentencePiece scores a character that has none.
@@ -142,16 +142,20 @@ def _marked_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
 
-def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
-    texts = texts.fill_null("")
-    words, first_words = _marked_words([model.normalise(text).encode() for text in texts.to_pylist()])
+def _piece_ids(texts: pa.Array, model: PieceModel) -> pa.ListArray:
+    words, first_words = _marked_words([model.normalise(text.as_py()).encode() for text in texts])
     order = pc.sort_indices(words.dictionary)
     paths = _segmenter(model).segment(words.dictionary.take(order).to_pylist())
     encoded = pa.array(paths, pa.list_(pa.int32()), size=len(order))
     in_place = encoded.take(pc.sort_indices(order).take(words.indices))
-    offsets = in_place.offsets.take(first_words)
-    ids = pa.ListArray.from_arrays(offsets, in_place.values)
-    return record_array(ids=ids, n_tokens=np.diff(offsets), round_trip=pc.equal(_decode(ids, model), texts))
+    return pa.ListArray.from_arrays(in_place.offsets.take(first_words), in_place.values)
+
+
+def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
+    texts = texts.fill_null("")
+    ids = _piece_ids(texts, model)
+    round_trip = pa.concat_arrays([pc.equal(_decode(ids[part], model), texts[part]) for part in slices(texts)])
+    return record_array(ids=ids, n_tokens=pc.list_value_length(ids), round_trip=round_trip)
 
 
 def _decode(ids: pa.ListArray, model: PieceModel) -> pa.Array:

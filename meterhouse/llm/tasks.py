@@ -68,11 +68,16 @@ def array_function(
     _ship_library(spark.sparkContext)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[part] for column in columns)) for part in slices(columns[0], size))
-        return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
-
-    return F.arrow_udf(on_batch, returns)
+    def on_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], size):
+                yield pa.array(function(*(column[part] for column in columns)), arrow_type)
+            # Workers outlive their tasks, and the allocators would hold on to their peaks for good.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+    return F.arrow_udf(on_batches, returns)
 
 
 def map_batches(

@@ -1,6 +1,6 @@
 """The words of many texts at once, as arrays of positions and 64-bit hashes."""
 
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 
@@ -19,18 +19,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+def _powers(base: int, count: int) -> np.ndarray:
+    """Successive powers modulo 2 ** 64. As the product of two short tables they are too cheap to be worth keeping."""
+    low = np.cumprod(np.full(1024, base, np.uint64))
+    high = np.cumprod(np.full(count // len(low) + 1, low[-1]))
+    return np.multiply.outer(high, low).ravel()[:count]
 
 
 class RangeHashes:
     """Hashes any range of a sequence of numbers in constant time."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(max(len(values).bit_length(), 21))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers[: len(values)], out=self._sums[1:])
+        self._sums, self._inverses = (_powers(base, len(values) + 1) for base in (BASE, pow(BASE, -1, 1 << 64)))
+        self._sums[1:] *= values
+        np.cumsum(self._sums, out=self._sums)
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return scramble((self._sums[end] - self._sums[start]) * self._inverses[start])
