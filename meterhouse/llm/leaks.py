@@ -36,6 +36,8 @@ CALIBRATION_TRIALS = 2000
 MOST_REPETITIONS = 1024
 WALK_STEPS_AT_ONCE = 1 << 22
 FILTER_BITS = 22
+# The bytes that an item counts for beside its text, since even the shortest has a key for every repetition.
+ITEM_OVERHEAD = 64
 
 # The number of an item, the hashes of some words that stand for it, and the length of their window.
 Passage = tuple[int, np.ndarray, int]
@@ -258,7 +260,7 @@ def _hits(docs: DataFrame, items: DataFrame, search: LeakSearch) -> tuple[DataFr
 def _blocks(items: DataFrame, search: LeakSearch) -> Iterator[list]:
     """The items in lists of bounded size; one empty list if there are none."""
     distinct = items.select("item_id", "text").where(F.length("text") > 0).distinct()
-    sized = running_totals(distinct, [], ["item_id", "text"], bytes_so_far=F.octet_length("text"))
+    sized = running_totals(distinct, [], ["item_id", "text"], bytes_so_far=F.octet_length("text") + ITEM_OVERHEAD)
     block = F.floor(F.col("bytes_so_far") / search.block_bytes)
     numbered, last = materialize_measured(sized.withColumn("block", block), F.max("block"))
     for number in range(last + 1):
