@@ -20,6 +20,17 @@ from pyspark.sql.types import DataType
 from meterhouse.storage import ScratchFolder, shared_folder
 
 MEGABYTE = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * MEGABYTE
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready the executors for array code. A session that hasn't chosen the size of its Arrow batches gets small ones.
+
+    A batch is held several times outside the JVM's heap, and rows of whole texts would fill Spark's default size.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 @cache
@@ -65,7 +76,7 @@ def array_function(
     spark: SparkSession, function: Callable[..., pa.Array | list], returns: str, size: int = MEGABYTE
 ) -> Callable[..., Column]:
     """A column function from one of Arrow arrays, which is called on :func:`slices` of its first argument."""
-    _ship_library(spark.sparkContext)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def on_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -84,7 +95,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
