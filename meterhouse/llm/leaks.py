@@ -279,7 +279,7 @@ def _search_block(docs: DataFrame, block: list, id_type: str, search: LeakSearch
         return [[(ids[item], *passage) for item, *passage in leaks] for leaks in index.find(texts.to_pylist())]
 
     returns = f"array<struct<item_id: {id_type}, distance: int, start: int, end: int>>"
-    leaks = array_function(spark, find, returns, 2 * MEGABYTE)("text")
+    leaks = array_function(spark, find, returns)("text")
     hits = materialize_measured(docs.select(document_key().alias("key"), F.explode(leaks).alias("leak")), F.count("*"))
     shared.destroy()
     return hits

@@ -122,7 +122,7 @@ def _with_model(rows: DataFrame, path: str | None, function: Callable, returns:
     if any(MARK in piece.lstrip(MARK) for piece in model.scores):
         raise ValueError("the model has pieces that span several words")
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    return array_function(rows.sparkSession, lambda values: function(values, shared.value), returns, 4 * MEGABYTE)
+    return array_function(rows.sparkSession, lambda values: function(values, shared.value), returns, 2 * MEGABYTE)
 
 
 @lru_cache(maxsize=1)

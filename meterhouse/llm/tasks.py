@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 from meterhouse.storage import ScratchFolder, shared_folder
 
 MEGABYTE = 1 << 20
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * MEGABYTE
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * MEGABYTE
 
 
 def _prepare(spark: SparkSession) -> None:

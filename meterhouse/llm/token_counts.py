@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     automaton = spark.sparkContext.broadcast(LongestMatch.from_file(vocabulary or default_model()))
     counts = "struct<n_words: bigint, n_tokens: bigint, n_unknown: bigint>"
-    counter = array_function(spark, lambda texts: _count(texts, automaton.value), counts, 8 * MEGABYTE)
+    counter = array_function(spark, lambda texts: _count(texts, automaton.value), counts, 4 * MEGABYTE)
     return with_fields(docs, counter("text"))
 
 
