@@ -71,15 +71,13 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame
     pairs = sightings.groupBy("entity", "term").agg(
         F.count("*").alias("together"), F.count_distinct("key.text_hash").alias("texts")
     )
-    pairs, candidates = materialize_measured(pairs.where(F.col("texts") >= disclosure.min_texts), F.count("*"))
+    pairs = materialize(pairs.where(F.col("texts") >= disclosure.min_texts))
 
     count_terms = partial(_count_terms, stem_length=disclosure.stem_length)
-    with_term = (
-        map_batches(docs.select("text"), count_terms, "term bigint, n bigint")
-        .join(broadcast_if_few(pairs.select("term").distinct(), candidates), "term")
-        .groupBy("term")
-        .agg(F.sum("n").alias("with_term"))
-    )
+    per_batch = map_batches(docs.select("text"), count_terms, "term bigint, n bigint")
+    with_term = per_batch.groupBy("term").agg(F.sum("n").alias("with_term"))
+    # A rarer term can't be in any of the pairs.
+    with_term = with_term.where(F.col("with_term") >= disclosure.min_texts)
     with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     information = F.log(docs.count() / F.col("with_entity"))
     revealed = information + F.log(F.col("together") / F.col("with_term"))
