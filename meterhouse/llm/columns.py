@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.relational import broadcast_if_few
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` is called that."""
@@ -32,3 +34,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def document_key() -> Column:
     """A join key for a document that also works where ``doc_id`` is null or is used for several texts."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def with_document_value(docs: DataFrame, values: DataFrame, count: int, name: str) -> DataFrame:
+    """Add, as the new column ``name``, each row's value among ``count`` of :func:`document_key` and value, or null.
+
+    The key is worked out before the join, so that texts are shuffled only if the caller goes on to read them.
+    """
+    own, other = unused_name(docs, "own_key"), unused_name(docs, "other_key")
+    entries = broadcast_if_few(values.toDF(other, name), count)
+    return docs.withColumn(own, document_key()).join(entries, F.col(own) == F.col(other), "left").drop(own, other)

@@ -4,7 +4,11 @@ Each language has a tree of byte contexts, counted by Spark over all its trainin
 number of bits that the frozen tree would code it in, with method C escapes and full exclusion (Moffat, "Implementing
 the PPM Data Compression Scheme", 1990). The language with the shortest code wins.
 
-A *gram* is a byte with its context. It is held in one number: a leading 1, then the bytes in order.
+A *gram* is a byte with its context. It is held in one number: a leading 1, then the bytes in order. Its *prices* are
+the lengths of that byte's code in every language.
+
+The trees stay in a table and are never pruned. The prices of the commonest grams are broadcast and added up where the
+texts are read. Every other gram is sent to its branch of the trees, so the split changes the cost but no result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,18 +18,33 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import with_fields
-from meterhouse.llm.tasks import MEGABYTE, array_function, map_batches, offsets_of, part_sums, record_array, slices
+from meterhouse.llm.columns import document_key, unused_name, with_document_value
+from meterhouse.llm.tasks import (
+    MEGABYTE,
+    array_function,
+    find_sorted,
+    map_batches,
+    offsets_of,
+    part_sums,
+    record_array,
+    slices,
+)
 from meterhouse.operators.relational import attach_totals
-from meterhouse.storage import materialize, release
+from meterhouse.storage import materialize_measured, release
 
 UNDETERMINED = "und"
 # The context before a text's first byte. UTF-8 never uses this byte.
 PADDING = b"\xff"
 MAX_ORDER = 6
+# Grams below this have at most one byte of context. They are a tree's trunk, of 65,792 grams at most.
+TRUNK_END = 1 << 24
+# About this many counts and grams are priced together.
+GRAMS_AT_ONCE = 250_000
+# Prices are whole numbers of a tiny unit, so that they add up alike in any order.
+UNITS_PER_BIT = 1 << 24
 
 
 def _last_bytes(values: np.ndarray, count: int) -> np.ndarray:
@@ -42,11 +61,6 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return _last_bytes(windows, order + 1)[in_text], offsets_of(list(map(len, contents)))
 
 
-def _find(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.searchsorted(ascending, values).clip(max=len(ascending) - 1)
-    return at, ascending[at] == values
-
-
 class ContextTree:
     """One language's gram counts. With every gram it has to hold those of the shorter contexts too."""
 
@@ -59,7 +73,7 @@ class ContextTree:
         in_shorter = np.zeros_like(self.counts)
         for length in range(1, order + 1):
             level = self.grams >> 8 * (length + 1) == 1
-            in_shorter[level] = self.counts[_find(self.grams, _last_bytes(self.grams[level], length))[0]]
+            in_shorter[level] = self.counts[find_sorted(self.grams, _last_bytes(self.grams[level], length))[0]]
         self.excluded = np.add.reduceat(in_shorter, first)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
@@ -67,7 +81,8 @@ class ContextTree:
         bits, pending, excluded = np.zeros(len(grams)), np.arange(len(grams)), np.zeros(len(grams), np.int64)
         for length in range(self.order, -1, -1):
             shortened = _last_bytes(grams[pending], length + 1)
-            (context, known), (gram, seen) = _find(self.contexts, shortened >> 8), _find(self.grams, shortened)
+            context, known = find_sorted(self.contexts, shortened >> 8)
+            gram, seen = find_sorted(self.grams, shortened)
             share = np.where(seen, self.counts[gram], self.distinct[context])
             whole = self.totals[context] + self.distinct[context] - excluded
             bits[pending[known]] += np.log2(whole[known] / share[known])
@@ -78,23 +93,44 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    order: int
-    trees: dict[str, ContextTree]
+    """All ``counts`` of ``lang``, ``gram`` and ``n``, which are ``size`` rows, and a local copy of the trunks."""
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Bits for each language and text."""
-        grams, offsets = byte_grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        which = ranks.take(coded.indices.to_numpy())
-        return np.array([part_sums(tree.bits(distinct).take(which), offsets) for tree in self.trees.values()])
-
-
-def train_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
+    order: int
+    counts: DataFrame
+    size: int
+    trunks: pa.Table
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted(self.trunks["lang"].unique().to_pylist())
+
+    def prices(self, grams: DataFrame, count: int) -> DataFrame:
+        """Each of at most ``count`` rows' ``gram`` of the full order, with its ``prices``.
+
+        All of a gram's contexts beyond the trunk end in the same two bytes, so those name the branch that it needs.
+        """
+        order, languages, trunks = self.order, self.languages, grams.sparkSession.sparkContext.broadcast(self.trunks)
+
+        def price(asked: pa.Table, counts: pa.Table) -> pa.Table:
+            wanted, units = asked["wanted"].to_numpy(), np.zeros((len(asked), len(languages)), np.int64)
+            known = pa.concat_tables([trunks.value, counts.drop_columns("branch")], promote_options="permissive")
+            for column, lang in enumerate(languages):
+                own = known.filter(pc.equal(known["lang"], lang))
+                tree = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+                units[:, column] = np.rint(tree.bits(wanted) * UNITS_PER_BIT)
+            return pa.table({"gram": wanted, "prices": _row_lists(units)})
+
+        groups = (self.size + count) // GRAMS_AT_ONCE + 1
+        branch = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(groups))
+        asked = grams.select(branch.alias("branch"), F.col("gram").alias("wanted")).groupBy("branch")
+        branches = self.counts.where(F.col("gram") >= TRUNK_END).withColumn("branch", branch).groupBy("branch")
+        return asked.cogroup(branches).applyInArrow(price, "gram bigint, prices array<bigint>")
+
+
+def train_languages(docs: DataFrame, order: int = 4) -> LanguageModel:
     """Count contexts of up to ``order`` bytes over every ``text`` that has a ``lang``.
 
-    The model holds at most ``max_grams`` grams. If there are more, those that are rarest within their language are
-    pruned, and are then coded by an escape. Repeated rows count again; a language without any text isn't learned.
+    Repeated rows count again; a language without any text isn't learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -102,28 +138,52 @@ def train_languages(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000)
     partial = map_batches(labelled, lambda batches: _count_grams(batches, order), "lang string, gram bigint, n bigint")
     total = F.sum("n").alias("n")
     endings = F.array(*(F.col("gram") % 256**length + 256**length for length in range(1, order + 2)))
-    longest = partial.groupBy("lang", "gram").agg(total)
-    counts = materialize(longest.withColumn("gram", F.explode(endings)).groupBy("lang", "gram").agg(total))
-    kept = _commonest(counts, max_grams).toArrow()
-    release(counts)
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` for each row's whole ``text``, its code length in ``bits``, and its posterior as ``score``.
-
-    Of equally short codes the first language in sort order wins. A text that is null or has no letter is ``und``
-    with score 0 and null bits, as is every text if the model knows no language.
+    grams = partial.groupBy("lang", "gram").agg(total).withColumn("gram", F.explode(endings))
+    counts, size = materialize_measured(grams.groupBy("lang", "gram").agg(total), F.count("*"))
+    return LanguageModel(order, counts, size, counts.where(F.col("gram") < TRUNK_END).toArrow())
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_prices: int = 4_000_000) -> DataFrame:
+    """To rows of ``doc_id`` and ``text``, add ``lang_pred``, its code length in ``bits`` and its posterior ``score``.
+
+    ``code_lengths`` has the bits in each of the model's languages. Of equally short codes the first language in sort
+    order wins. A text that is null or has no letter is ``und`` with score 0 and null lengths, as is every text if the
+    model knows no language. Every row is returned, whatever its id. At most ``broadcast_prices`` are broadcast.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    returns = "struct<lang_pred: string, score: double, bits: double>"
-    predict = array_function(spark, lambda texts: _predict(texts, shared.value), returns, 2 * MEGABYTE)
-    return with_fields(docs, predict("text"))
+    name, languages = unused_name(docs, "units"), F.lit(model.languages).cast("array<string>")
+    units, shortest = F.col(name), F.array_min(name)
+    odds = F.aggregate(units, F.lit(0.0), lambda total, own: total + F.pow(2.0, (shortest - own) / UNITS_PER_BIT))
+    best = F.get(languages, F.array_position(units, shortest).cast("int") - 1)
+    prediction = {
+        "lang_pred": F.coalesce(best, F.lit(UNDETERMINED)),
+        "score": F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)),
+        "bits": shortest / UNITS_PER_BIT,
+        "code_lengths": F.when(best.isNotNull(), F.transform(units, lambda own: own / UNITS_PER_BIT)),
+    }
+    coded, count = _code_lengths(docs.where(F.col("text").rlike(r"\p{L}")), model, broadcast_prices)
+    return with_document_value(docs, coded, count, name).withColumns(prediction).drop(name)
+
+
+def _code_lengths(docs: DataFrame, model: LanguageModel, broadcast_prices: int) -> tuple[DataFrame, int]:
+    """For each document ``key`` the sum of its grams' prices, and the number of documents."""
+    spark, order, width = docs.sparkSession, model.order, len(model.languages)
+    limit = min(broadcast_prices // max(width, 1), model.size)
+    listed = model.prices(_commonest(model, limit), limit).toArrow().sort_by("gram")
+    prices = pc.list_flatten(listed["prices"]).to_numpy().reshape(len(listed), width)
+    shared = spark.sparkContext.broadcast((listed["gram"].to_numpy(), prices))
+    returns = "struct<prices: array<bigint>, rare: array<struct<gram: bigint, n: bigint>>>"
+    add_up = array_function(spark, lambda texts: _add_up(texts, order, *shared.value), returns)
+    sums = docs.select(document_key().alias("key"), add_up("text").alias("sum")).select("key", "sum.*")
+    sums, count = materialize_measured(sums.distinct(), F.sum(F.size("rare")))
+    shared.destroy()
+
+    rare = sums.select("key", F.inline("rare"))
+    priced = attach_totals(rare, model.prices(rare.select("gram").distinct(), count), "gram")
+    rest = priced.select("key", F.transform("prices", lambda price: price * F.col("n")))
+    totals = sums.select("key", "prices").union(rest).groupBy("key").agg(_column_sums("prices", width).alias("units"))
+    coded = materialize_measured(totals, F.count("*"))
+    release(sums)
+    return coded
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -135,24 +195,36 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
-def _commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` grams, cut at a level of rarity. No gram is rarer than its extensions, so trees stay whole."""
-    sizes = counts.where(F.shiftright("gram", 8) == 1).groupBy("lang").agg(F.sum("n").alias("size"))
-    rated = attach_totals(counts, sizes, "lang").withColumn("rarity", F.floor(8 * F.log2(F.col("size") / F.col("n"))))
-    levels = sorted(rated.groupBy("rarity").count().collect())
+def _commonest(model: LanguageModel, limit: int) -> DataFrame:
+    """At most ``limit`` grams of the full order. They are cut at a level of frequency, which needs no sort."""
+    longest = model.counts.where(F.col("gram") >= 256 ** (model.order + 1))
+    rated = longest.groupBy("gram").agg(F.floor(8 * F.log2(F.sum("n"))).alias("level"))
+    levels = sorted(rated.groupBy("level").count().collect(), reverse=True)
     so_far = accumulate(count for _, count in levels)
-    rarest = max((rarity for (rarity, _), grams in zip(levels, so_far) if grams <= limit), default=-1)
-    return rated.where(F.col("rarity") <= rarest).select("lang", "gram", "n")
-
-
-def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array | list:
-    if not model.trees:
-        return [(UNDETERMINED, 0.0, None)] * len(texts)
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-    bits = model.code_lengths(texts)
-    shortest = bits.min(axis=0)
-    return record_array(
-        lang_pred=pc.if_else(has_letter, pa.array(list(model.trees)).take(bits.argmin(axis=0)), UNDETERMINED),
-        score=has_letter / np.exp2(shortest - bits).sum(axis=0),
-        bits=pa.array(shortest, mask=~has_letter),
-    )
+    too_rare = max((level for (level, _), grams in zip(levels, so_far) if grams > limit), default=-1)
+    return rated.where(F.col("level") > too_rare).select("gram")
+
+
+def _add_up(texts: pa.Array, order: int, listed: np.ndarray, prices: np.ndarray) -> pa.Array:
+    """For each text the total ``prices`` of its listed grams, and how often it has each ``rare`` one."""
+    grams, offsets = byte_grams(texts, order)
+    coded = pa.array(grams).dictionary_encode()
+    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    which, (entries, is_listed) = ranks.take(coded.indices.to_numpy()), find_sorted(listed, distinct)
+    own, totals = (np.zeros((prices.shape[1], size), np.int64) for size in (len(distinct), len(texts)))
+    own[:, is_listed] = prices[entries[is_listed]].T
+    for language, units in enumerate(own):
+        totals[language] = part_sums(units.take(which), offsets)
+    places = np.flatnonzero(~is_listed.take(which))
+    sightings, n = np.unique(offsets[1:].searchsorted(places, side="right") << 32 | which[places], return_counts=True)
+    rare = record_array(gram=distinct[sightings & 0xFFFFFFFF], n=n)
+    per_text = np.searchsorted(sightings >> 32, np.arange(len(texts) + 1))
+    return record_array(prices=_row_lists(totals.T), rare=pa.ListArray.from_arrays(per_text, rare))
+
+
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _column_sums(arrays: str, width: int) -> Column:
+    return F.array(*(F.sum(F.col(arrays)[at]) for at in range(width))).cast("array<bigint>")

@@ -58,6 +58,14 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def find_sorted(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An index into ``ascending`` for each value, and whether the value is there."""
+    if not len(ascending):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.searchsorted(ascending, values).clip(max=len(ascending) - 1)
+    return at, ascending[at] == values
+
+
 def part_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each part of ``values``; 0 for an empty one."""
     sums, filled = np.zeros(len(offsets) - 1, values.dtype), np.diff(offsets) > 0

@@ -1,6 +1,9 @@
 """Small corpora for the tests. All texts are made up."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -80,3 +83,12 @@ def sql_rows(folder, statement):
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
+
+
+def shuffled_columns(rows):
+    """The columns that enter each shuffle of a plan, which must have one."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\s+Input \[\d+\]: (.*)", plan.getvalue())
+    assert inputs
+    return inputs

@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 from math import log2
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from meterhouse.llm.languages import identify_languages, train_languages
+from meterhouse.llm import languages
+from meterhouse.llm.languages import UNITS_PER_BIT, identify_languages, train_languages
 from meterhouse.llm.queries import document_languages
+from meterhouse.operators import relational
+from meterhouse.storage import materialize
 from tests.llm import support
 from tests.llm.support import by_id, documents, frame
 
@@ -55,20 +57,32 @@ def model(examples):
     return train_languages(support.with_clashing_columns(examples, "gram"), ORDER)
 
 
-def test_code_lengths_equal_coding_byte_by_byte(model):
-    texts = ["", "a", "aab cab", "dé€ dé€c", "unseen ÿ 😀 bytes", *TRAINING["two"]]
-    expected = [[coded_plainly(training, text) for text in texts] for training in TRAINING.values()]
-    assert list(model.trees) == list(TRAINING)
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
-
-
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_code(examples):
-    trees = train_languages(examples, ORDER, max_grams=150).trees.values()
-    assert len(trees) == 3 and sum(len(tree.grams) for tree in trees) <= 150
-    for tree in trees:
-        for context in (b"aab", b"\xff\xffc", b"xyz"):
-            every_byte = int.from_bytes(b"\x01" + context + b"\x00") + np.arange(256)
-            assert np.exp2(-tree.bits(every_byte)).sum() == pytest.approx(1)
+def test_code_lengths_equal_coding_byte_by_byte_however_little_is_broadcast(spark, model, monkeypatch):
+    monkeypatch.setattr(languages, "GRAMS_AT_ONCE", 50)
+    texts = ["a", "aab cab", "dé€ dé€c", "unseen ÿ 😀 bytes " * 3, *TRAINING["two"]]
+    expected = [[coded_plainly(training, text) for training in TRAINING.values()] for text in texts]
+    none, some, everything = (
+        [row.code_lengths for row in by_id(identify_languages(documents(spark, texts), model, limit))]
+        for limit in (0, 150, 10_000)
+    )
+    assert model.languages == list(TRAINING)
+    assert none == some == everything and np.array(none) == pytest.approx(np.array(expected))
+
+
+def test_the_prices_after_any_context_form_a_complete_code(spark, model):
+    contexts = (b"aab", b"\xff\xffc", b"xyz")
+    grams = [(int.from_bytes(b"\x01" + context + bytes([byte])),) for context in contexts for byte in range(256)]
+    prices = np.array([row.prices for row in by_id(model.prices(frame(spark, grams, "gram BIGINT"), len(grams)))])
+    assert np.exp2(-prices / UNITS_PER_BIT).reshape(3, 256, 3).sum(axis=1) == pytest.approx(np.ones((3, 3)))
+
+
+def test_ids_may_be_null_or_shared_and_unread_texts_are_not_shuffled(spark, model, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
+    rows = [(None, "aab", "one"), (None, "dé€", "two"), (1, "aab", "one"), (1, "dé€", "two"), (1, None, "und")]
+    docs = materialize(frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING"))
+    predicted = identify_languages(docs, model).select("lang", "lang_pred")
+    assert sorted(predicted.collect()) == sorted((lang, lang) for *_, lang in rows)
+    assert not any("text#" in shuffled for shuffled in support.shuffled_columns(predicted))
 
 
 def test_ties_odd_texts_and_the_end_of_a_long_text(spark, model):
