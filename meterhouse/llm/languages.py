@@ -32,6 +32,7 @@ from meterhouse.llm.tasks import (
     record_array,
     slices,
 )
+from meterhouse.llm.words import BASE
 from meterhouse.operators.relational import attach_totals
 from meterhouse.storage import materialize_measured, release
 
@@ -43,6 +44,8 @@ MAX_ORDER = 6
 TRUNK_END = 1 << 24
 # About this many counts and grams are priced together.
 GRAMS_AT_ONCE = 250_000
+# This many prices are fetched at a time, which keeps them in the processor's cache.
+PRICES_AT_ONCE = 1 << 16
 # Prices are whole numbers of a tiny unit, so that they add up alike in any order.
 UNITS_PER_BIT = 1 << 24
 
@@ -91,6 +94,32 @@ class ContextTree:
         return bits
 
 
+class PriceList:
+    """Some grams' prices in a hash table, whose buckets are runs of rows. A last row of zeros stands for all others."""
+
+    def __init__(self, grams: np.ndarray, prices: np.ndarray):
+        self._bits, self.unlisted = len(grams).bit_length() + 1, len(grams)
+        buckets = self._buckets(grams)
+        ordered = np.argsort(buckets)
+        self._grams, self.prices = np.append(grams[ordered], 0), np.pad(prices[ordered], [(0, 1), (0, 0)])
+        self._offsets = offsets_of(np.bincount(buckets, minlength=1 << self._bits)).astype(np.int32)
+
+    def rows(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's row of ``prices``."""
+        buckets = self._buckets(grams)
+        rows = self._offsets.take(buckets).astype(np.int64)
+        pending = np.flatnonzero(self._grams.take(rows) != grams)
+        while len(pending):
+            following = rows[pending] + 1
+            in_bucket = following < self._offsets[buckets[pending] + 1]
+            rows[pending] = following = np.where(in_bucket, following, self.unlisted)
+            pending = pending[in_bucket & (self._grams[following] != grams[pending])]
+        return rows
+
+    def _buckets(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(BASE) >> 64 - self._bits).view(np.int64)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """All ``counts`` of ``lang``, ``gram`` and ``n``, which are ``size`` rows, and a local copy of the trunks."""
@@ -170,9 +199,9 @@ def _code_lengths(docs: DataFrame, model: LanguageModel, broadcast_prices: int)
     limit = min(broadcast_prices // max(width, 1), model.size)
     listed = model.prices(_commonest(model, limit), limit).toArrow().sort_by("gram")
     prices = pc.list_flatten(listed["prices"]).to_numpy().reshape(len(listed), width)
-    shared = spark.sparkContext.broadcast((listed["gram"].to_numpy(), prices))
+    shared = spark.sparkContext.broadcast(PriceList(listed["gram"].to_numpy(), prices))
     returns = "struct<prices: array<bigint>, rare: array<struct<gram: bigint, n: bigint>>>"
-    add_up = array_function(spark, lambda texts: _add_up(texts, order, *shared.value), returns)
+    add_up = array_function(spark, lambda texts: _add_up(texts, order, shared.value), returns)
     sums = docs.select(document_key().alias("key"), add_up("text").alias("sum")).select("key", "sum.*")
     sums, count = materialize_measured(sums.distinct(), F.sum(F.size("rare")))
     shared.destroy()
@@ -205,21 +234,21 @@ def _commonest(model: LanguageModel, limit: int) -> DataFrame:
     return rated.where(F.col("level") > too_rare).select("gram")
 
 
-def _add_up(texts: pa.Array, order: int, listed: np.ndarray, prices: np.ndarray) -> pa.Array:
+def _add_up(texts: pa.Array, order: int, listed: PriceList) -> pa.Array:
     """For each text the total ``prices`` of its listed grams, and how often it has each ``rare`` one."""
     grams, offsets = byte_grams(texts, order)
-    coded = pa.array(grams).dictionary_encode()
-    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    which, (entries, is_listed) = ranks.take(coded.indices.to_numpy()), find_sorted(listed, distinct)
-    own, totals = (np.zeros((prices.shape[1], size), np.int64) for size in (len(distinct), len(texts)))
-    own[:, is_listed] = prices[entries[is_listed]].T
-    for language, units in enumerate(own):
-        totals[language] = part_sums(units.take(which), offsets)
-    places = np.flatnonzero(~is_listed.take(which))
-    sightings, n = np.unique(offsets[1:].searchsorted(places, side="right") << 32 | which[places], return_counts=True)
+    rows, totals = listed.rows(grams), np.zeros((len(texts), listed.prices.shape[1]), np.int64)
+    step = PRICES_AT_ONCE // max(totals.shape[1], 1) + 1
+    for first in range(0, len(rows), step):
+        bounds = (offsets - first).clip(0, step)
+        present = np.flatnonzero(np.diff(bounds))
+        totals[present] += np.add.reduceat(listed.prices.take(rows[first : first + step], axis=0), bounds[present])
+    places = np.flatnonzero(rows == listed.unlisted)
+    distinct, which = np.unique(grams[places], return_inverse=True)
+    sightings, n = np.unique(offsets[1:].searchsorted(places, side="right") << 32 | which, return_counts=True)
     rare = record_array(gram=distinct[sightings & 0xFFFFFFFF], n=n)
     per_text = np.searchsorted(sightings >> 32, np.arange(len(texts) + 1))
-    return record_array(prices=_row_lists(totals.T), rare=pa.ListArray.from_arrays(per_text, rare))
+    return record_array(prices=_row_lists(totals), rare=pa.ListArray.from_arrays(per_text, rare))
 
 
 def _row_lists(matrix: np.ndarray) -> pa.ListArray:
