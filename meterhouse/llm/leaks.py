@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, unused_name
-from meterhouse.llm.tasks import MEGABYTE, array_function, offsets_of
+from meterhouse.llm.tasks import MEGABYTE, array_function, find_sorted, offsets_of
 from meterhouse.llm.words import BASE, Words
 from meterhouse.operators.relational import broadcast_if_few, stack
 from meterhouse.operators.running import running_totals
@@ -91,6 +91,11 @@ class ItemIndex:
         self._known = np.zeros(1 << FILTER_BITS, bool)
         for cells in self._filter_cells(words.hashes):
             self._known[cells] = True
+        # For each word pair, one bit for the length of every part that has it.
+        sizes = np.array([len(part) for _, part in self._parts], int)
+        self._pairs, which = np.unique(self._filter_cells(words.hashes)[1], return_inverse=True)
+        self._pair_lengths = np.zeros(len(self._pairs), np.int64)
+        np.bitwise_or.at(self._pair_lengths, which, np.repeat(1 << sizes - 1, sizes)[:-1])
         trials, repetitions = self._trials(), 4
         self._build(repetitions)
         while self._measured_recall(trials) < search.recall:
@@ -118,18 +123,23 @@ class ItemIndex:
     def _windows(self, hashes: np.ndarray, text: np.ndarray) -> dict[int, np.ndarray]:
         """The starts of the windows of each length that need a walk.
 
-        An edit brings at most one word and two word pairs that no item has. A window with more of those than its
-        edits allow is too far from every item, so leaving it out loses nothing.
+        An edit brings at most one word that no item has, and two word pairs that no item of that length has. A window
+        with more of those than its edits allow is too far from every item, so leaving it out loses nothing.
         """
-        longest = max(self._tables, default=0)
+        longest, (words, pairs) = max(self._tables, default=0), self._filter_cells(hashes)
+        known_words, known_pairs = self._known[words], self._known[pairs]
         strange_words, strange_pairs = (
-            np.cumsum(np.concatenate([[False], ~self._known[cells], np.ones(longest + 1, bool)]), dtype=np.int32)
-            for cells in self._filter_cells(hashes)
+            np.cumsum(np.concatenate([[False], ~known, np.ones(longest + 1, bool)]), dtype=np.int32)
+            for known in (known_words, known_pairs)
         )
+        entries, is_pair = find_sorted(self._pairs, pairs[known_pairs])
+        places, lengths = np.flatnonzero(known_pairs)[is_pair], self._pair_lengths[entries[is_pair]]
         count, windows = len(hashes), {}
         for length in self._tables:
-            edits = self.search.allowed_edits(length)
+            edits, fitting = self.search.allowed_edits(length), places[lengths >> length - 1 & 1 == 1]
             starts = np.flatnonzero(strange_pairs[length - 1 :][:count] - strange_pairs[:count] <= 2 * edits)
+            familiar = fitting.searchsorted(starts + length - 1) - fitting.searchsorted(starts)
+            starts = starts[length - 1 - familiar <= 2 * edits]
             starts = starts[strange_words[starts + length] - strange_words[starts] <= edits]
             windows[length] = starts[text[starts] == text[starts + length - edits - 1]]
         return windows

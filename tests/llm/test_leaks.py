@@ -53,6 +53,14 @@ def test_the_search_reaches_its_recall_and_reports_only_true_distances():
     assert all(distance for _, _, distance in expected - found)
 
 
+def test_items_of_every_length_are_found_with_edits_that_break_the_most_word_pairs():
+    items = [prose(length, length) for length in range(1, 67)]
+    edited = [["x" if at % 5 == 2 and at + 2 < len(item) else word for at, word in enumerate(item)] for item in items]
+    index = ItemIndex(list(map(" ".join, items)), LeakSearch(recall=0.999))
+    leaks = index.find([" ".join([*prose(0, 9), *words, *prose(0, 9)]) for words in edited])
+    assert [[leak[:2] for leak in own] for own in leaks] == [[(n, len(item) // 5)] for n, item in enumerate(items)]
+
+
 def test_very_long_and_repetitive_items_are_verified_as_a_whole():
     long_item = prose(1, 10_000)
     thinned = " ".join(word for at, word in enumerate(long_item) if at % 10 != 5)
