@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import document_key, unused_name
+from meterhouse.llm.columns import document_key, unused_name, with_document_value
 from meterhouse.llm.tasks import MEGABYTE, array_function, find_sorted, offsets_of
 from meterhouse.llm.words import BASE, Words
 from meterhouse.operators.relational import broadcast_if_few, stack
@@ -249,10 +249,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     without words leak nothing and are leaked by nothing. Repeated items count once; repeated rows are all returned.
     """
     hits, count = _hits(docs, items, search)
-    key, leaks = unused_name(docs, "key"), unused_name(docs, "found")
-    listed = hits.groupBy("key").agg(F.sort_array(F.collect_set("leak"))).toDF(key, leaks)
-    joined = docs.join(broadcast_if_few(listed, count), document_key() == F.col(key), "left")
-    return joined.withColumn("leaks", F.coalesce(leaks, F.array())).drop(key, leaks)
+    listed, found = hits.groupBy("key").agg(F.sort_array(F.collect_set("leak"))), unused_name(docs, "found")
+    return with_document_value(docs, listed, count, found).withColumn("leaks", F.coalesce(found, F.array())).drop(found)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

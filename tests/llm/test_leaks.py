@@ -101,6 +101,12 @@ def test_only_the_contaminated_rows_go_even_if_their_ids_are_null_or_shared(spar
     assert drop_contaminated(docs, items_of(spark, [])).count() == len(rows)
 
 
+def test_texts_are_not_shuffled_even_if_the_leaks_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
+    folder = support.write_corpus(tmp_path, documents=[(1, text(1))], benchmark=[(1, text(1, 20))])
+    assert not any("text#" in shuffled for shuffled in support.shuffled_columns(benchmark_leaks(spark, folder)))
+
+
 def test_the_sample_leaks_the_items_that_it_quotes(spark, sample):
     def plain(body):
         return " ".join(["", *re.findall(r"[^\W_]+", body.lower()), ""])
