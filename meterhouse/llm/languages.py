@@ -190,7 +190,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_prices:
         "code_lengths": F.when(best.isNotNull(), F.transform(units, lambda own: own / UNITS_PER_BIT)),
     }
     coded, count = _code_lengths(docs.where(F.col("text").rlike(r"\p{L}")), model, broadcast_prices)
-    return with_document_value(docs, coded, count, name).withColumns(prediction).drop(name)
+    # A document's row grows with the languages, so every eight of them count as one narrow row.
+    narrow_rows = count * (len(model.languages) // 8 + 1)
+    return with_document_value(docs, coded, narrow_rows, name).withColumns(prediction).drop(name)
 
 
 def _code_lengths(docs: DataFrame, model: LanguageModel, broadcast_prices: int) -> tuple[DataFrame, int]:
