@@ -1,7 +1,8 @@
 """SentencePiece encoding by shared-prefix Viterbi, and decoding.
 
 Each task sorts the distinct marked words of a slice of texts, which lists their trie depth first. A word reuses the
-forward scores of the prefix it shares with the word before it, so every trie node is scored once.
+forward scores of the prefix it shares with the word before it, so every trie node is scored once. Words whose ids
+the worker still remembers from earlier slices stay out of the trie.
 
 With a unigram model the best path is the likeliest segmentation. A BPE model's scores are merge ranks instead, so
 there one piece may follow another only if merging would leave the two apart. Exactly one path is left then, and the
@@ -26,6 +27,8 @@ from meterhouse.llm.vocabularies import MARK, PieceModel, default_model
 UNKNOWN_PENALTY = 10.0
 # A worker forgets which pieces may follow each other once it has worked out this many pairs.
 REMEMBERED_PAIRS = 1_000_000
+# A worker remembers the ids of this many bytes of words.
+REMEMBERED_BYTES = 4 * MEGABYTE
 
 
 class _Memo(dict):
@@ -97,6 +100,29 @@ class Segmenter:
         return symbols == ([before, piece] if before else [piece])
 
 
+class Lexicon:
+    """Encodes words, and remembers the ids of those met last, up to ``capacity`` bytes of words."""
+
+    def __init__(self, model: PieceModel, capacity: int = REMEMBERED_BYTES):
+        self._segmenter, self._capacity = Segmenter(model.scores, model.has_merges, model.ids_of), capacity
+        self.words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, distinct: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each of some distinct words. What is remembered changes only the work, never the ids."""
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        new = np.delete(np.arange(len(distinct)), places[places >= 0])
+        new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
+        trie = distinct.take(new)
+        paths = pa.array(self._segmenter.segment(trie.to_pylist()), self._ids.type, size=len(trie))
+        words, ids = pa.concat_arrays([self.words, trie]), pa.concat_arrays([self._ids, paths])
+        places = np.concatenate([places, new])
+        met = np.flatnonzero(places >= 0)
+        by_recency = np.concatenate([met, np.flatnonzero(places < 0)])
+        kept = by_recency[pc.binary_length(words).to_numpy()[by_recency].cumsum() <= self._capacity]
+        self.words, self._ids = words.take(kept), ids.take(kept)
+        return ids.take(met[np.argsort(places[met])])
+
+
 def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Add the piece ``ids`` of each row's ``text``, their number ``n_tokens``, and ``round_trip``; nothing is shuffled.
 
@@ -126,8 +152,8 @@ def _with_model(rows: DataFrame, path: str | None, function: Callable, returns:
 
 
 @lru_cache(maxsize=1)
-def _segmenter(model: PieceModel) -> Segmenter:
-    return Segmenter(model.scores, model.has_merges, model.ids_of)
+def _lexicon(model: PieceModel) -> Lexicon:
+    return Lexicon(model)
 
 
 def _marked_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -144,10 +170,7 @@ def _marked_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def _piece_ids(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     words, first_words = _marked_words([model.normalise(text.as_py()).encode() for text in texts])
-    order = pc.sort_indices(words.dictionary)
-    paths = _segmenter(model).segment(words.dictionary.take(order).to_pylist())
-    encoded = pa.array(paths, pa.list_(pa.int32()), size=len(order))
-    in_place = encoded.take(pc.sort_indices(order).take(words.indices))
+    in_place = _lexicon(model).encode(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(in_place.offsets.take(first_words), in_place.values)
 
 

@@ -1,13 +1,14 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from meterhouse.llm.pieces import Segmenter, decode_pieces, encode_pieces
+from meterhouse.llm.pieces import Lexicon, Segmenter, decode_pieces, encode_pieces
 from meterhouse.llm.queries import document_pieces
-from meterhouse.llm.vocabularies import MARK, default_model
+from meterhouse.llm.vocabularies import MARK, PieceModel, default_model
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame
 
@@ -38,6 +39,18 @@ def test_viterbi_finds_the_best_of_all_cuts(scores, words):
     assert list(found) == [max(all_cuts(word, scores), key=merit) for word in sorted(words)]
 
 
+@pytest.mark.parametrize("capacity", [0, 200, 10**6])
+def test_remembered_words_are_bounded_and_change_no_ids(library, capacity):
+    dice, lexicon = random.Random(2), Lexicon(PieceModel.from_file(default_model()), capacity)
+    vocabulary = sorted({*support.prose(3, 80), "日本語", "z" * 500})
+    for count in (30, 0, 50, 50, len(vocabulary), 20):
+        words = dice.sample(vocabulary, count)
+        ids = lexicon.encode(pa.array([MARK + word for word in words], pa.large_string()))
+        assert ids.to_pylist() == [library.encode(word) for word in words]
+        remembered = lexicon.words.to_pylist()
+        assert len("".join(remembered).encode()) <= capacity and len(set(remembered)) == len(remembered)
+
+
 def test_ids_equal_the_models_own_and_decode_to_the_text(spark, library, capsys):
     dice = random.Random(1)
     pieces = [library.id_to_piece(number).replace(MARK, " ") for number in range(259, library.get_piece_size())]
