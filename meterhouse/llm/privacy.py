@@ -3,7 +3,7 @@
 After Sánchez and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization" (2016). Every
 identifier in the corpus is a protected entity. One that ``n(e)`` of ``N`` documents hold carries ``log(N / n(e))`` of
 information, and a term reveals ``log(N * n(e, t) / (n(e) * n(t)))`` of it, where ``n(t)`` documents hold the term and
-``n(e, t)`` hold it close to the entity. The revealed share is the term's *disclosure*.
+``n(e, t)`` hold both, however far apart. The revealed share is the term's *disclosure*.
 
 Counts cover all documents. Only hashes and counts are shuffled, after they have been summed within each task.
 """
@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, unused_name, with_fields
 from meterhouse.llm.identifiers import TELLTALE, Span, find_identifiers, identity
-from meterhouse.llm.tasks import array_function, map_batches, offsets_of, record_array, run_offsets, slices
+from meterhouse.llm.tasks import array_function, map_batches, run_offsets, slices
 from meterhouse.llm.words import Words
 from meterhouse.operators.relational import attach_totals, broadcast_if_few, look_up
 from meterhouse.storage import materialize, materialize_measured, release
@@ -33,13 +33,12 @@ TERM = "term"
 class Disclosure:
     """When a term gives an entity away.
 
-    It must reveal at least the share ``threshold`` of it, and stand within ``window`` words of it in ``min_texts``
-    different texts, since one text and its copies can't tell a bond from a coincidence. Such a term is generalised to
-    its first ``stem_length`` characters, or removed if those reach the threshold too.
+    It must reveal at least the share ``threshold`` of it, and occur with it in ``min_texts`` different texts,
+    since one text and its copies can't tell a bond from a coincidence. Such a term is generalised to its first
+    ``stem_length`` characters, or removed if those reach the threshold too.
     """
 
     threshold: float = 0.9
-    window: int = 20
     min_texts: int = 2
     stem_length: int = 3
 
@@ -64,29 +63,51 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, int]:
     """For each document ``key``, the hashes of the words and stems that disclose its entities, and their number."""
-    returns = "array<struct<entity: bigint, near: array<bigint>>>"
-    contexts = array_function(docs.sparkSession, partial(_contexts, disclosure=disclosure), returns)
-    mentions = materialize(docs.select(document_key().alias("key"), F.inline(contexts("text"))))
-    sightings = mentions.select("key", "entity", F.explode("near").alias("term"))
-    pairs = sightings.groupBy("entity", "term").agg(
+    total, holders = docs.count(), _recurring_entities(docs, disclosure)
+
+    def discloses(together: str, with_entity: str) -> Column:
+        information = F.log(total / F.col(with_entity))
+        revealed = information + F.log(F.col(together) / F.col("with_term"))
+        return (revealed > 0) & (revealed >= disclosure.threshold * information)
+
+    widest = holders.groupBy("key").agg(F.max("with_entity").alias("widest"))
+    widest, count = materialize_measured(widest, F.count("*"))
+    terms = array_function(docs.sparkSession, partial(_terms, stem_length=disclosure.stem_length), "array<bigint>")
+    texts = docs.select(document_key().alias("key"), "text").join(broadcast_if_few(widest, count), "key")
+    held = texts.select("key", "widest", F.explode(terms("text")).alias("term"))
+    # A term reveals most if all of an entity's documents hold it. One too common even then needn't be paired with it,
+    # and one too common for a text's most widely held entity is too common for the others.
+    rare = materialize(attach_totals(held, _term_totals(docs, disclosure), "term").where(discloses("widest", "widest")))
+    sightings = rare.join(holders, "key").where(discloses("with_entity", "with_entity"))
+    pairs = sightings.groupBy("entity", "term", "with_entity", "with_term").agg(
         F.count("*").alias("together"), F.count_distinct("key.text_hash").alias("texts")
     )
-    pairs = materialize(pairs.where(F.col("texts") >= disclosure.min_texts))
+    risky = pairs.where((F.col("texts") >= disclosure.min_texts) & discloses("together", "with_entity"))
+    per_document = look_up(sightings, risky.select("entity", "term"), ["entity", "term"]).groupBy("key")
+    revealing = materialize_measured(per_document.agg(F.collect_set("term").alias("terms")), F.sum(F.size("terms")))
+    release(holders, widest, rare)
+    return revealing
+
+
+def _recurring_entities(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each document ``key`` with each ``entity`` that enough texts hold to be disclosed, and its number of holders."""
+    entities = array_function(docs.sparkSession, _entities, "array<bigint>")
+    mentions = materialize(docs.select(document_key().alias("key"), F.explode(entities("text")).alias("entity")))
+    totals = mentions.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.count_distinct("key.text_hash").alias("texts")
+    )
+    recurring = totals.where(F.col("texts") >= disclosure.min_texts).drop("texts")
+    holders = materialize(attach_totals(mentions, recurring, "entity").distinct())
+    release(mentions)
+    return holders
+
 
+def _term_totals(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """How many documents hold each ``term`` that is common enough to disclose anything."""
     count_terms = partial(_count_terms, stem_length=disclosure.stem_length)
     per_batch = map_batches(docs.select("text"), count_terms, "term bigint, n bigint")
-    with_term = per_batch.groupBy("term").agg(F.sum("n").alias("with_term"))
-    # A rarer term can't be in any of the pairs.
-    with_term = with_term.where(F.col("with_term") >= disclosure.min_texts)
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    information = F.log(docs.count() / F.col("with_entity"))
-    revealed = information + F.log(F.col("together") / F.col("with_term"))
-    counted = attach_totals(attach_totals(pairs, with_term, "term"), with_entity, "entity")
-    risky = counted.where((revealed > 0) & (revealed >= disclosure.threshold * information)).select("entity", "term")
-    per_document = look_up(sightings, risky, ["entity", "term"]).groupBy("key")
-    revealing = materialize_measured(per_document.agg(F.collect_set("term").alias("terms")), F.sum(F.size("terms")))
-    release(mentions, pairs)
-    return revealing
+    totals = per_batch.groupBy("term").agg(F.sum("n").alias("with_term"))
+    return totals.where(F.col("with_term") >= disclosure.min_texts)
 
 
 def _with_identifiers(texts: pa.Array) -> dict[int, tuple[str, list[Span]]]:
@@ -105,24 +126,23 @@ def _plain_words(words: Words, text: int, spans: list[Span]) -> np.ndarray:
     return own[plain]
 
 
-def _contexts(texts: pa.Array, disclosure: Disclosure) -> pa.Array:
-    """For each entity of each text, the distinct words and stems that stand close to it."""
-    found = _with_identifiers(texts)
+def _entities(texts: pa.Array) -> list[np.ndarray]:
+    """The hashes of each text's distinct entities."""
+    entities = [np.empty(0, np.int64)] * len(texts)
+    for row, (text, spans) in _with_identifiers(texts).items():
+        hashes = [xxhash.xxh3_64_intdigest(identity(kind, text[start:end]).encode()) for kind, start, end in spans]
+        entities[row] = np.unique(np.array(hashes, np.uint64)).view(np.int64)
+    return entities
+
+
+def _terms(texts: pa.Array, stem_length: int) -> list[np.ndarray]:
+    """For each text with identifiers, the hashes of all the distinct words and stems outside them."""
+    found, terms = _with_identifiers(texts), [np.empty(0, np.int64)] * len(texts)
     words = Words([text for text, _ in found.values()])
-    terms = np.stack([words.hashes, words.stem_hashes(disclosure.stem_length)], axis=1).view(np.int64)
-    counts, entities, near = np.zeros(len(texts), int), [], []
-    for number, (row, (text, spans)) in enumerate(found.items()):
-        plain, around = _plain_words(words, number, spans), {}
-        places = words.start[plain].searchsorted([start for _, start, _ in spans])
-        for (kind, start, end), place in zip(spans, places):
-            close = plain[max(place - disclosure.window, 0) : place + disclosure.window]
-            around.setdefault(identity(kind, text[start:end]), set()).update(terms[close].ravel().tolist())
-        counts[row] = len(around)
-        entities += [xxhash.xxh3_64_intdigest(entity.encode()) for entity in around]
-        near += map(sorted, around.values())
-    signed = np.array(entities, np.uint64).view(np.int64)
-    records = record_array(entity=signed, near=pa.array(near, pa.list_(pa.int64())))
-    return pa.ListArray.from_arrays(offsets_of(counts), records)
+    hashes = np.stack([words.hashes, words.stem_hashes(stem_length)], axis=1).view(np.int64)
+    for number, (row, (_, spans)) in enumerate(found.items()):
+        terms[row] = np.unique(hashes[_plain_words(words, number, spans)])
+    return terms
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch], stem_length: int) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,17 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert [row.sanitised for row in wary[2:]] == others == [row.sanitised for row in rest[1:]]
 
 
+def test_terms_are_judged_and_masked_however_far_from_the_identifier(spark):
+    """Marwick stands beside its address in all texts but one. Quillon is always 200 words from its own."""
+    close = [f"Marwick ann@mail.test {text(number, 5)}" for number in range(9)]
+    far = [f"Marwick {'and ' * 200}ann@mail.test", *(f"bob@mail.test {'and ' * n}Quillon" for n in (200, 201))]
+    others = ["market and quiet"] * 200
+    result = [row.sanitised for row in by_id(sanitise(documents(spark, close + far + others)))]
+    assert result[:9] == [f"Mar* [EMAIL] {text(number, 5)}" for number in range(9)]
+    assert result[9:12] == [f"Mar* {'and ' * 200}[EMAIL]", *(f"[EMAIL] {'and ' * n}Qui*" for n in (200, 201))]
+    assert result[12:] == others
+
+
 def test_the_samples_digests_equal_the_plain_patterns(spark, sample):
     folder = sample("sf0.01")
     found = {row.doc_id: row for row in personal_data(spark, folder).collect()}
