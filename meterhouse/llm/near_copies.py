@@ -7,8 +7,8 @@ After Bawa, Condie and Ganesan, "LSH Forest" (2005). Each tree is a sorted trie
    prefixes are short enough for the target recall. Those whose signatures agree well enough become neighbours.
 3. Within each connected neighbourhood the n-gram sets are compared exactly.
 
-Pairs never become rows: tasks return link counts and spanning edges. Trie nodes and neighbourhoods of any size are
-divided among tasks by :mod:`meterhouse.llm.tiles`.
+Tasks return link counts and spanning edges. Only the links of a ``doc_id`` with several texts become rows, so that each
+counts once. Trie nodes and neighbourhoods of any size are divided among tasks by :mod:`meterhouse.llm.tiles`.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, unused_name
 from meterhouse.llm.tasks import array_function, record_array, run_offsets, slices
-from meterhouse.llm.tiles import Comparison, in_groups, link_members
+from meterhouse.llm.tiles import Comparison, in_groups, link_members, pair_members
 from meterhouse.llm.words import Words, scramble
 from meterhouse.operators.graphs import lowest_connected
 from meterhouse.operators.relational import attach_totals, broadcast_if_few, look_up
@@ -73,50 +73,105 @@ def join_similar(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     A class is named after its lowest ``doc_id``. Words end at ASCII white space and their case is ignored; n-grams
     are compared by 64-bit hashes. A text with fewer words than an n-gram links only to texts with the same words, and
     one without words, or null, to nothing. Rows without a ``doc_id`` are left out. Rows that share one are a single
-    document, of which one text counts, and ``n_rows`` says how many they are.
+    document, linked to every other that any of its texts is linked to, and ``n_rows`` says how many they are.
+    """
+    versions, shared_ids = _link_versions(docs, forest)
+    if shared_ids:
+        return _merge_versions(docs, versions, forest)
+    return versions.select("doc_id", "class_id", "n_links", "n_rows")
+
+
+def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """One row for each class of connected texts, that of its lowest ``doc_id``. Rows without a ``doc_id`` stay.
+
+    Texts are linked as in :func:`join_similar`, but sharing a ``doc_id`` doesn't connect them: a row goes only if its
+    own text is a copy or a near copy. Among near copies with the same ``doc_id``, the lowest hash decides.
+    """
+    is_first, key, row = F.col("key") == F.col("first"), unused_name(docs, "key"), unused_name(docs, "row")
+    versions, _ = _link_versions(docs, forest)
+    crowded = versions.where(~is_first | (F.col("n_rows") > 1)).select("key", is_first.alias("stays"))
+    crowded, count = materialize_measured(crowded, F.count("*"))
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_few(keys.select("key").toDF(key), count), document_key() == F.col(key), how)
+
+    alone, repeated = matched(crowded, "left_anti"), matched(crowded.where("stays"), "left_semi")
+    chosen = repeated.groupBy(document_key().alias(key)).agg(F.first(F.struct("*")).alias(row)).select(f"{row}.*")
+    return alone.unionByName(chosen).to(docs.schema.toNullable())
+
+
+def _link_versions(docs: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
+    """A row for each *version*, a distinct ``key`` of ``doc_id`` and text, and how many ids are ``shared`` by several.
+
+    Connected versions have the same ``group``, ``first`` key and ``class_id``. ``n_links`` counts the links between
+    ids that aren't shared.
     """
     sketches = _sketches(docs, forest)
+    shared = sketches.groupBy("doc_id").agg((F.count("*") > 1).alias("shared")).where("shared")
+    shared, count = materialize_measured(shared, F.count("*"))
+    sketches = sketches.join(broadcast_if_few(shared, count), "doc_id", "left").fillna({"shared": False})
     copies = sketches.where(F.col("shingles") > 0).groupBy("words")
-    first = [F.min("doc_id").alias("doc_id"), *(F.min_by(name, "doc_id").alias(name) for name in ("key", "signature"))]
-    texts = materialize(copies.agg(*first, F.max("shingles").alias("shingles"), F.count("*").alias("copies")))
+    lowest = (F.min(name).alias(name) for name in ("key", "signature", "shingles"))
+    texts = copies.agg(*lowest, F.count_if(~F.col("shared")).alias("copies"))
+    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
     verified = _verify(docs, texts, _neighbourhoods(texts, forest), forest)
 
-    classes = _components(verified).toDF("doc_id", "class_id")
-    links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    per_text = look_up(texts.join(links, "doc_id", "left"), classes, ["doc_id"], "left").select(
-        "words",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    groups = _components(verified).toDF("text_id", "group")
+    links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
+    grouped = look_up(texts, groups, ["text_id"], "left").withColumn("group", F.coalesce("group", "text_id"))
+    firsts = grouped.groupBy("group").agg(F.min("key").alias("first"))
+    per_text = attach_totals(grouped.join(links, "text_id", "left"), firsts, "group")
+    per_text = per_text.select("words", "text_id", "group", "first", "links", "copies")
+    first, n_links = F.coalesce("first", "key"), F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    versions = attach_totals(sketches, per_text, "words", how="left").select(
+        *("doc_id", "key", "shared", "shingles", "n_rows", "text_id", "group"),
+        first.alias("first"),
+        first.doc_id.alias("class_id"),
+        F.when(F.col("shared"), 0).otherwise(n_links).alias("n_links"),
     )
-    return attach_totals(sketches.select("doc_id", "words", "n_rows"), per_text, "words", how="left").select(
+    return versions, count
+
+
+def _merge_versions(docs: DataFrame, versions: DataFrame, forest: Forest) -> DataFrame:
+    """One row per ``doc_id``. A shared one unites the classes of its versions."""
+    versions = materialize(versions)
+    bridges = versions.where(F.col("shared") & (F.col("doc_id") != F.col("class_id")))
+    united = lowest_connected(bridges.selectExpr("doc_id AS high", "class_id AS low")).toDF("class_id", "lowest")
+    documents = versions.groupBy("doc_id").agg(
+        F.min("class_id").alias("class_id"), *(F.sum(name).alias(name) for name in ("n_links", "n_rows"))
+    )
+    linked = documents.join(_shared_links(docs, versions, forest), "doc_id", "left")
+    return look_up(linked, united, ["class_id"], "left").select(
         "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("lowest", "class_id").alias("class_id"),
+        (F.col("n_links") + F.coalesce("links", F.lit(0))).alias("n_links"),
         "n_rows",
     )
 
 
-def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row for each class of :func:`join_similar`, that of its lowest ``doc_id``. Rows without a ``doc_id`` stay."""
-    first = F.col("doc_id") == F.col("class_id")
-    crowded = join_similar(docs, forest).where(~first | (F.col("n_rows") > 1))
-    crowded, count = materialize_measured(crowded.select("doc_id", "class_id"), F.count("*"))
-    alone = docs.join(broadcast_if_few(crowded.select("doc_id"), count), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_few(crowded.where(first).select("doc_id"), count), "doc_id", "left_semi")
-    row = unused_name(docs, "row")
-    chosen = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), document_key()).alias(row)).select(f"{row}.*")
-    return alone.unionByName(chosen).to(docs.schema.toNullable())
+def _shared_links(docs: DataFrame, versions: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``doc_id``'s ``links`` with a shared id at either end. Two ids have one, however many texts link them."""
+    versions = versions.where(F.col("shingles") > 0)
+    shared = versions.where("shared")
+    texts = versions.groupBy("group", "text_id", "shingles").agg(
+        F.min("key").alias("key"), F.count("*").alias("copies"), F.bool_or("shared").alias("wanted")
+    )
+    members, contents = _with_contents(docs, texts.join(shared.select("group").distinct(), "group"), forest)
+    pairs = pair_members(contents, partial(_linked_rows, forest=forest))
+    release(members)
+    alike = pairs.union(pairs.select("other", "text_id")).union(shared.select("text_id", "text_id").distinct())
+    reached = shared.join(alike, "text_id").select("doc_id", "other").distinct()
+    met = reached.join(versions.selectExpr("text_id AS other", "doc_id AS partner"), "other").where("doc_id != partner")
+    ends = met.select(F.sort_array(F.array("doc_id", "partner")).alias("ends")).distinct()
+    return ends.select(F.explode("ends").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
 
 
 def _sketches(docs: DataFrame, forest: Forest) -> DataFrame:
     returns = "struct<words: binary, shingles: bigint, signature: binary>"
     sketch = array_function(docs.sparkSession, partial(_sketch, forest=forest), returns)
-    rows = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", sketch("text").withField("key", document_key()).alias("sketch")
-    )
-    chosen = F.min_by("sketch", "sketch.key").alias("sketch")
-    documents = rows.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
-    return materialize(documents.select("doc_id", "sketch.*", "n_rows"))
+    rows = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("key"), sketch("text").alias("sketch"))
+    versions = rows.groupBy("key").agg(F.first("sketch").alias("sketch"), F.count("*").alias("n_rows"))
+    return materialize(versions.select("key.doc_id", "key", "sketch.*", "n_rows"))
 
 
 def _sketch(texts: pa.Array, forest: Forest) -> pa.Array:
@@ -137,18 +192,18 @@ def _sketch(texts: pa.Array, forest: Forest) -> pa.Array:
 
 
 def _components(linked: DataFrame) -> DataFrame:
-    ends = [F.greatest("doc_id", "other").alias("high"), F.least("doc_id", "other").alias("low")]
-    return lowest_connected(linked.where(F.col("doc_id") != F.col("other")).select(*ends))
+    ends = [F.greatest("text_id", "other").alias("high"), F.least("text_id", "other").alias("low")]
+    return lowest_connected(linked.where(F.col("text_id") != F.col("other")).select(*ends))
 
 
 def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
-    """The ``group`` of each ``doc_id`` that the forest gives a neighbour."""
+    """The ``group`` of each ``text_id`` that the forest gives a neighbour."""
     start, agreement = F.col("tree") * forest.depth + 1, forest.least_agreement()
     node = F.xxhash64("tree", F.substring("signature", start, F.col("length")))
-    entries = texts.select("doc_id", "signature", F.posexplode(F.lit(forest.prefix_lengths())).alias("tree", "length"))
-    sharing = in_groups(entries.select("doc_id", "tree", node.alias("group")), F.lit(1 / forest.block_documents))
+    entries = texts.select("text_id", "signature", F.posexplode(F.lit(forest.prefix_lengths())).alias("tree", "length"))
+    sharing = in_groups(entries.select("text_id", "tree", node.alias("group")), F.lit(1 / forest.block_documents))
     linked = link_members(
-        look_up(sharing, texts.selectExpr("doc_id", "signature AS content", "copies"), ["doc_id"]),
+        look_up(sharing, texts.selectExpr("text_id", "signature AS content", "copies"), ["text_id"]),
         Comparison(
             order=F.substring("content", start, F.lit(forest.depth)),
             compare=partial(_climb, agreement=agreement),
@@ -156,21 +211,27 @@ def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
             are_close=lambda *sides: _agreement(*(_matrix(side.to_pylist()) for side in sides)) >= agreement,
         ),
     )
-    connected = _components(linked).toDF("doc_id", "group")
+    connected = _components(linked).toDF("text_id", "group")
     release(linked)
     return connected.union(connected.select("group").distinct().select("group", "group"))
 
 
-def _verify(docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest: Forest) -> DataFrame:
-    """The exact links within each neighbourhood, as :func:`link_members` gives them."""
+def _with_contents(docs: DataFrame, texts: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The stored members of the texts' groups, for the caller to release, and the same with their ``content``."""
     share = F.greatest(F.lit(1 / forest.block_documents), F.least(F.col("shingles") / forest.block_shingles, F.lit(1)))
-    members = neighbourhoods.join(texts.select("doc_id", "key", "shingles", "copies"), "doc_id")
-    members, count = materialize_measured(in_groups(members, share), F.count("*"))
+    members, count = materialize_measured(in_groups(texts, share), F.count("*"))
     contents = docs.select(document_key().alias("key"), F.col("text").alias("content"))
+    return members, contents.join(broadcast_if_few(members, count), "key").drop("key").distinct()
+
+
+def _verify(docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest: Forest) -> DataFrame:
+    """The exact links within each neighbourhood, as :func:`link_members` gives them."""
+    neighbours = neighbourhoods.join(texts.select("text_id", "key", "shingles", "copies"), "text_id")
+    members, contents = _with_contents(docs, neighbours, forest)
     verified = link_members(
-        contents.join(broadcast_if_few(members, count), "key").drop("key").distinct(),
+        contents,
         Comparison(
-            order=F.col("doc_id"),
+            order=F.col("text_id"),
             compare=partial(_compare, forest=forest),
             centre=partial(_majority_shingles, width=forest.width),
             are_close=partial(_within_half_the_distance, forest=forest),
@@ -269,11 +330,10 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     return overlaps
 
 
-def _compare(tiles: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-    """Count and connect the pairs of a left and a right text of each tile that reach the threshold."""
+def _linked_rows(tiles: pa.Table, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tile, the rows of the pairs of a left and a right text that reach the threshold."""
     all_sets = _shingle_sets(tiles["content"].combine_chunks(), forest.width)
-    is_left, is_right, copies = (tiles[name].to_numpy() for name in ("is_left", "is_right", "copies"))
-    links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+    is_left, is_right = (tiles[name].to_numpy() for name in ("is_left", "is_right"))
     for first, end in pairwise(run_offsets(tiles["tile"].to_numpy())):
         sets = [next(all_sets) for _ in range(first, end)]
         sizes = np.array(list(map(len, sets)))
@@ -281,8 +341,15 @@ def _compare(tiles: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         overlaps = _overlaps(sets, left, right)
         linked = overlaps / (sizes[left, None] + sizes[right] - overlaps) >= forest.threshold
         rows, columns = np.nonzero(np.triu(linked, 1) if is_left[first] and is_right[first] else linked)
-        one, other = left[rows], right[columns]
-        np.add.at(links, first + one, copies[first + other])
-        np.add.at(links, first + other, copies[first + one])
-        roots[first:end] = first + _unite(np.arange(end - first), one, other)
+        yield first + left[rows], first + right[columns]
+
+
+def _compare(tiles: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Count and connect the linked pairs of each tile."""
+    copies, bounds = tiles["copies"].to_numpy(), pairwise(run_offsets(tiles["tile"].to_numpy()))
+    links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+    for (first, end), (one, other) in zip(bounds, _linked_rows(tiles, forest)):
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        roots[first:end] = first + _unite(np.arange(end - first), one - first, other - first)
     return links, roots

@@ -47,7 +47,7 @@ def in_groups(members: DataFrame, share: Column) -> DataFrame:
 def link_members(members: DataFrame, comparison: Comparison) -> DataFrame:
     """Compare the result of :func:`in_groups`, given each member's ``content`` and how many ``copies`` it stands for.
 
-    Each linked ``doc_id`` gets rows whose ``links`` add up to its total, and whose ``other`` members connect it.
+    Each linked ``text_id`` gets rows whose ``links`` add up to its total, and whose ``other`` members connect it.
     """
     stored, most_blocks = materialize_measured(members, F.max("blocks"))
     placed, cores, own_tables = stored.withColumns({"in_core": F.lit(False), "outer": F.col("blocks")}), None, [stored]
@@ -55,13 +55,33 @@ def link_members(members: DataFrame, comparison: Comparison) -> DataFrame:
         own_tables.append(crowded := _mark_cores(stored.where(F.col("blocks") > 1).drop("blocks"), comparison))
         divided = attach_totals(crowded, _core_totals(crowded), "group")
         placed = placed.where(F.col("blocks") == 1).union(divided.select(*placed.columns))
-        cores = divided.where("in_core").select("doc_id", F.col("core_copies") - F.col("copies"), "core_member")
+        cores = divided.where("in_core").select("text_id", F.col("core_copies") - F.col("copies"), "core_member")
     links = _compare_tiles(_tiles(placed), comparison)
     linked = materialize(links if cores is None else links.union(cores))
     release(*own_tables)
     return linked
 
 
+def pair_members(members: DataFrame, pairs: Callable[[pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """A row of ``text_id`` and ``other`` for each link that has a ``wanted`` member at one end or both.
+
+    The members are otherwise those of :func:`link_members`. ``pairs`` gives the linked rows of a table of whole tiles.
+    """
+
+    def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_tiles(batches):
+            ids = table["text_id"].combine_chunks()
+            for one, other in pairs(table):
+                yield pa.record_batch({"text_id": ids.take(one), "other": ids.take(other)})
+
+    # Like a core, the members that aren't wanted needn't meet each other.
+    stored = materialize(members.withColumn("in_core", ~F.col("wanted")).drop("blocks"))
+    tiles = _in_order(_tiles(attach_totals(stored, _core_totals(stored), "group")), F.col("text_id"))
+    paired = materialize(map_batches(tiles, on_partition, "text_id bigint, other bigint"))
+    release(stored)
+    return paired
+
+
 def _blocks_for(share: Column) -> Column:
     return F.ceil(F.sum(share)).cast("long")
 
@@ -70,7 +90,7 @@ def _mark_cores(members: DataFrame, comparison: Comparison) -> DataFrame:
     spark, centre_of = members.sparkSession, comparison.centre
     centres = array_function(spark, lambda samples: list(map(centre_of, samples.to_pylist())), "binary")
     are_close = array_function(spark, comparison.are_close, "boolean")
-    drawn = top_rows(members, ["group"], [F.xxhash64("doc_id")], CENTRE_MEMBERS, "draw")
+    drawn = top_rows(members, ["group"], [F.xxhash64("text_id")], CENTRE_MEMBERS, "draw")
     per_group = drawn.groupBy("group").agg(centres(F.collect_list("content")).alias("centre"))
     centred = attach_totals(members, per_group, "group")
     return materialize(centred.withColumn("in_core", are_close("content", "centre")).drop("centre"))
@@ -84,13 +104,13 @@ def _core_totals(members: DataFrame) -> DataFrame:
         outer.alias("outer"),
         (outer + core).alias("blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("doc_id"))).alias("core_member"),
+        F.min(F.when(in_core, F.col("text_id"))).alias("core_member"),
     )
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member once for every ``tile`` of its block. In a block's tile with itself it is both left and right."""
-    in_core, outer, blocks, draw = F.col("in_core"), F.col("outer"), F.col("blocks"), F.xxhash64("doc_id")
+    in_core, outer, blocks, draw = F.col("in_core"), F.col("outer"), F.col("blocks"), F.xxhash64("text_id")
     own = F.when(in_core, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(blocks) - 1)
     paired = members.where(outer > 0).select("*", own.alias("own"), F.explode(partners).alias("partner"))
@@ -108,13 +128,16 @@ def _compare_tiles(tiles: DataFrame, comparison: Comparison) -> DataFrame:
 
     def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_tiles(batches):
-            ids, (links, roots) = table["doc_id"].combine_chunks(), compare(table)
+            ids, (links, roots) = table["text_id"].combine_chunks(), compare(table)
             is_linked = (links > 0) | (roots != np.arange(len(roots)))
-            yield pa.record_batch({"doc_id": ids, "links": links, "other": ids.take(roots)}).filter(is_linked)
+            yield pa.record_batch({"text_id": ids, "links": links, "other": ids.take(roots)}).filter(is_linked)
+
+    return map_batches(_in_order(tiles, comparison.order), on_partition, "text_id bigint, links bigint, other bigint")
+
 
-    sent = tiles.select("tile", comparison.order.alias("order"), "doc_id", "content", "copies", "is_left", "is_right")
-    ordered, id_type = sent.repartition("tile").sortWithinPartitions(*sent.columns[:3]), dict(sent.dtypes)["doc_id"]
-    return map_batches(ordered, on_partition, f"doc_id {id_type}, links bigint, other {id_type}")
+def _in_order(tiles: DataFrame, order: Column) -> DataFrame:
+    sent = tiles.select("tile", order.alias("order"), "text_id", "content", "copies", "is_left", "is_right")
+    return sent.repartition("tile").sortWithinPartitions(*sent.columns[:3])
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -83,6 +83,29 @@ def test_one_row_of_each_class_stays(spark):
     assert set(kept) <= set(docs.collect())
 
 
+def test_every_text_of_a_shared_id_is_linked_and_each_other_document_counts_once(spark):
+    texts = {
+        1: [text(1, 100)],
+        2: [text(2, 100)],
+        3: [text(1, 99), text(1, 98), text(2, 99), None],
+        4: [text(1, 99), text(2, 100), text(2, 100)],
+        5: [text(2, 98)],
+        6: [text(3, 100), text(3, 99), text(3, 99).upper()],
+        7: [text(1, 80)],
+    }
+    docs = frame(spark, [(number, body) for number in texts for body in texts[number]], "doc_id INT, text STRING")
+    assert rows_of(join_similar(docs), "doc_id", "class_id", "n_links", "n_rows") == [
+        (1, 1, 2, 1), (2, 1, 3, 1), (3, 1, 5, 4), (4, 1, 5, 3), (5, 1, 3, 1), (6, 6, 0, 3), (7, 1, 2, 1)
+    ]
+
+
+def test_a_row_with_a_shared_id_goes_only_if_its_own_text_is_a_copy(spark):
+    staying = [("a", text(1, 100)), ("a", text(2, 100)), ("b", text(3)), ("b", text(4))]
+    copies = [("a", text(2, 100)), ("b", text(1, 99)), ("c", text(2, 99))]
+    docs = frame(spark, staying + copies, "doc_id STRING, text STRING")
+    assert sorted(map(tuple, drop_near_copies(docs).collect())) == sorted(staying)
+
+
 def test_the_samples_links_match_their_sql(spark, sample):
     joined = similar_documents(spark, sample("sf0.01"))
     assert rows_of(joined, "doc_id", "n_links") == support.sql_rows(sample("sf0.01"), JACCARD_LINKS_SQL)
