@@ -32,6 +32,7 @@ SAMPLES = 3
 PAST_THE_END = np.uint64(0)
 # A longer item is indexed in parts. In a leak of it, at least one part has no more than its share of the edits.
 LONGEST_WINDOW = 64
+# How many edited copies the recall is measured on, for each length.
 CALIBRATION_TRIALS = 2000
 MOST_REPETITIONS = 1024
 WALK_STEPS_AT_ONCE = 1 << 22
@@ -47,9 +48,9 @@ Passage = tuple[int, np.ndarray, int]
 class LeakSearch:
     """A passage leaks an item if at most ``edit_rate`` edits per word of the item turn one into the other.
 
-    Walks are repeated until they find the share ``recall`` of passages with that many random edits. Those with fewer
-    edits are found more surely, and exact ones always. One pass over the documents searches for ``block_bytes`` of
-    items.
+    Walks are repeated until, for every length of item, they find the share ``recall`` of passages with that many
+    random edits. Those with fewer edits are found more surely, and exact ones always. One pass over the documents
+    searches for ``block_bytes`` of items.
     """
 
     edit_rate: float = 0.2
@@ -96,9 +97,10 @@ class ItemIndex:
         self._pairs, which = np.unique(self._filter_cells(words.hashes)[1], return_inverse=True)
         self._pair_lengths = np.zeros(len(self._pairs), np.int64)
         np.bitwise_or.at(self._pair_lengths, which, np.repeat(1 << sizes - 1, sizes)[:-1])
-        trials, repetitions = self._trials(), 4
+        # Long parts tend to need the most repetitions, so trying them first ends a failing measurement early.
+        lengths, repetitions = sorted(set(sizes.tolist()), reverse=True), 4
         self._build(repetitions)
-        while self._measured_recall(trials) < search.recall:
+        while any(self._measured_recall(self._trials(length)) < search.recall for length in lengths):
             if repetitions >= MOST_REPETITIONS:
                 raise ValueError(f"{repetitions} repetitions don't reach the recall at this edit rate")
             repetitions = ceil(repetitions * 1.5)
@@ -210,24 +212,23 @@ class ItemIndex:
                 size = substring_distances(pattern[::-1], nearby[:end][::-1][: len(pattern) + edits]).index(distance)
                 yield distance, int(words.start[first + end - size]), int(words.end[first + end - 1])
 
-    def _trials(self) -> list[Passage]:
-        """Copies of what is indexed, each with all the edits that it is allowed."""
-        random, trials = np.random.default_rng(0), []
-        for _ in range(CALIBRATION_TRIALS if self._parts else 0):
-            number, part = self._parts[random.integers(len(self._parts))]
-            copy = part.tolist()
-            places = random.choice(len(copy), self.search.allowed_edits(len(copy)), replace=False)
-            for place in sorted(places, reverse=True):
-                strange = int(random.integers(1, 1 << 63))
-                copy[place : place + 1] = ([], [strange], [strange, copy[place]])[strange % 3]
-            trials.append((number, np.array(copy, np.uint64), len(part)))
-        return trials
+    def _trials(self, length: int) -> list[Passage]:
+        """Copies of the indexed parts of one length, each with all the edits that it is allowed."""
+        random, shape = np.random.default_rng([0, length]), (CALIBRATION_TRIALS, length)
+        numbers, parts = map(np.array, zip(*((number, part) for number, part in self._parts if len(part) == length)))
+        drawn = random.integers(len(parts), size=CALIBRATION_TRIALS)
+        edited = random.random(shape).argsort(axis=1) < self.search.allowed_edits(length)
+        strange = random.integers(1, 1 << 63, shape, np.uint64)
+        # An edit deletes a word, replaces it by a strange one, or puts a strange one before it.
+        choices = np.stack([strange, parts[drawn]], axis=2)
+        kept = np.stack([edited & (strange % 3 > 0), ~edited | (strange % 3 == 2)], axis=2)
+        return [(number, words[own], length) for number, words, own in zip(numbers[drawn].tolist(), choices, kept)]
 
     def _measured_recall(self, trials: list[Passage]) -> float:
         """The share of trials whose own window collides. A search tries the windows beside it too, and finds more."""
         hashes, owners, windows = _laid_out(trials)
         found = sum(owners[start] == item for item, start in self._collisions(hashes, windows))
-        return found / len(trials) if trials else 1.0
+        return found / len(trials)
 
 
 def _laid_out(passages: list[Passage]) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:

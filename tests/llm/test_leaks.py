@@ -61,6 +61,22 @@ def test_items_of_every_length_are_found_with_edits_that_break_the_most_word_pai
     assert [[leak[:2] for leak in own] for own in leaks] == [[(n, len(item) // 5)] for n, item in enumerate(items)]
 
 
+def test_one_long_item_among_many_short_ones_reaches_the_recall():
+    dice, long_item = random.Random(2), prose(0, 60)
+
+    def edited():
+        """Corrupted on purpose, with words made up for the test."""
+        words = list(long_item)
+        for at in sorted(dice.sample(range(60), 12), reverse=True):
+            strange = str(dice.getrandbits(40))
+            words[at : at + 1] = dice.choice([[], [strange], [strange, words[at]]])
+        return " ".join([*prose(1, 15), *words, *prose(2, 15)])
+
+    index = ItemIndex([" ".join(long_item), *(text(seed, 4) for seed in range(10, 1010))], LeakSearch())
+    leaks = index.find([edited() for _ in range(500)])
+    assert sum([leak[0] for leak in own] == [0] for own in leaks) >= 0.99 * len(leaks)
+
+
 def test_very_long_and_repetitive_items_are_verified_as_a_whole():
     long_item = prose(1, 10_000)
     thinned = " ".join(word for at, word in enumerate(long_item) if at % 10 != 5)
