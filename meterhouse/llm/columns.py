@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions import masks
 from meterhouse.operators.relational import broadcast_if_few
 
+# The most 64-bit words in a Bloom filter of document keys. A million keys let about 3% of the other rows through.
+FILTER_WORDS = 1 << 17
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` is called that."""
@@ -36,6 +40,27 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def screen_documents(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``docs`` into the rows whose :func:`document_key` may be a ``key`` of ``keys``, and those whose isn't.
+
+    Only the first part has to be shuffled for an exact join. What is broadcast is a Bloom filter of bounded size, so
+    more keys make that part larger but take no more memory.
+    """
+
+    def word_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+
+    def bits_of(key: Column) -> Column:
+        places = (F.pmod(F.hash(key, F.lit(draw)), F.lit(64)) for draw in range(3))
+        return masks.union(*(F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+    word, bits, key = unused_name(docs, "word"), unused_name(docs, "bits"), F.col("key")
+    words = keys.groupBy(word_of(key).alias(word)).agg(F.bit_or(bits_of(key)).alias(bits))
+    probed = docs.join(F.broadcast(words), word_of(document_key()) == F.col(word), "left")
+    possible = F.col(bits).isNotNull() & (masks.without(bits_of(document_key()), bits) == 0)
+    return probed.where(possible).drop(word, bits), probed.where(~possible).drop(word, bits)
+
+
 def with_document_value(docs: DataFrame, values: DataFrame, count: int, name: str) -> DataFrame:
     """Add, as the new column ``name``, each row's value among ``count`` of :func:`document_key` and value, or null.
 

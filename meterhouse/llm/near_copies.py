@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import document_key, unused_name
+from meterhouse.llm.columns import document_key, screen_documents, unused_name
 from meterhouse.llm.tasks import array_function, record_array, run_offsets, slices
 from meterhouse.llm.tiles import Comparison, in_groups, link_members, pair_members
 from meterhouse.llm.words import Words, scramble
@@ -90,14 +90,15 @@ def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     is_first, key, row = F.col("key") == F.col("first"), unused_name(docs, "key"), unused_name(docs, "row")
     versions, _ = _link_versions(docs, forest)
     crowded = versions.where(~is_first | (F.col("n_rows") > 1)).select("key", is_first.alias("stays"))
-    crowded, count = materialize_measured(crowded, F.count("*"))
+    crowded = materialize(crowded)
+    suspects, clear = screen_documents(docs, crowded)
 
     def matched(keys: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_few(keys.select("key").toDF(key), count), document_key() == F.col(key), how)
+        return suspects.join(keys.select("key").toDF(key).hint("merge"), document_key() == F.col(key), how)
 
     alone, repeated = matched(crowded, "left_anti"), matched(crowded.where("stays"), "left_semi")
     chosen = repeated.groupBy(document_key().alias(key)).agg(F.first(F.struct("*")).alias(row)).select(f"{row}.*")
-    return alone.unionByName(chosen).to(docs.schema.toNullable())
+    return clear.unionByName(alone).unionByName(chosen).to(docs.schema.toNullable())
 
 
 def _link_versions(docs: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
@@ -219,9 +220,10 @@ def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
 def _with_contents(docs: DataFrame, texts: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """The stored members of the texts' groups, for the caller to release, and the same with their ``content``."""
     share = F.greatest(F.lit(1 / forest.block_documents), F.least(F.col("shingles") / forest.block_shingles, F.lit(1)))
-    members, count = materialize_measured(in_groups(texts, share), F.count("*"))
-    contents = docs.select(document_key().alias("key"), F.col("text").alias("content"))
-    return members, contents.join(broadcast_if_few(members, count), "key").drop("key").distinct()
+    members = materialize(in_groups(texts, share))
+    suspects, _ = screen_documents(docs.select("doc_id", "text"), members)
+    contents = suspects.groupBy(document_key().alias("key")).agg(F.first("text").alias("content"))
+    return members, contents.join(members.hint("merge"), "key").drop("key")
 
 
 def _verify(docs: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest: Forest) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
+import re
 from math import prod
 
 import pytest
 
+from meterhouse.llm import columns
 from meterhouse.llm.near_copies import Forest, drop_near_copies, join_similar
 from meterhouse.llm.queries import similar_documents
 from meterhouse.llm.statements import JACCARD_LINKS_SQL
@@ -109,3 +111,13 @@ def test_a_row_with_a_shared_id_goes_only_if_its_own_text_is_a_copy(spark):
 def test_the_samples_links_match_their_sql(spark, sample):
     joined = similar_documents(spark, sample("sf0.01"))
     assert rows_of(joined, "doc_id", "n_links") == support.sql_rows(sample("sf0.01"), JACCARD_LINKS_SQL)
+
+
+def test_near_copies_are_dropped_without_broadcasting_their_keys(spark, monkeypatch, capsys):
+    """The filter is made so small that it lets other documents through too."""
+    monkeypatch.setattr(columns, "FILTER_WORDS", 1, raising=False)
+    originals = [text(number, 100) for number in range(60)]
+    kept = drop_near_copies(documents(spark, [*originals, *(f"{body} more" for body in originals[:30])]))
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(originals))
+    kept.explain()
+    assert not re.search(r"BroadcastExchange.*struct<doc_id", capsys.readouterr().out)
