@@ -9,7 +9,7 @@ from meterhouse.functions.scalars import all_present
 from meterhouse.operators import tenants
 from meterhouse.operators.metering import PRODUCT_KEY
 from meterhouse.operators.period_sets import adjacent_block, by_period, count_by_period, for_each_bit
-from meterhouse.operators.relational import stamp_period
+from meterhouse.operators.relational import spread, stamp_period
 from meterhouse.periods import Days, Months
 from meterhouse.plans import usage
 from meterhouse.sources.tables import Source, Tables
@@ -30,9 +30,11 @@ def product_usage_in_month(spark: SparkSession, source: Source, months: Months =
 def billable_products_monthly(spark: SparkSession, source: Source, months: Months = BILLING_MONTHS) -> DataFrame:
     """The invoice backup: each product billed in a month, with its billable segments and when it was first added."""
     tables = Tables(spark, source)
-    billable = usage.metered(tables, months).where(F.col("billable") != 0)
+    count = usage.timeline_rows(tables, months)
+    billable = usage.metered(tables, months).where((F.col("billable") != 0) & all_present(*PRODUCT_KEY))
+    # Rows gain their values for every month only after the last shuffle.
     per_segment = (
-        billable.where(all_present(*PRODUCT_KEY))
+        spread(tenants.of_known_organizations(billable, tables.organizations), count, *PRODUCT_KEY)
         .groupBy("block", *PRODUCT_KEY, "segment_id")
         .agg(
             F.bit_or("billable").alias("billable"),
@@ -44,7 +46,7 @@ def billable_products_monthly(spark: SparkSession, source: Source, months: Month
         for_each_bit(months, "sum(bit_get(billable, {bit}))").alias("segments"),
         for_each_bit(months, "min(added[{bit}])").alias("added"),
     )
-    return by_period(tenants.of_known_organizations(per_product, tables.organizations), months, "billable").select(
+    return by_period(per_product, months, "billable").select(
         F.col("period").alias("month"),
         *PRODUCT_KEY,
         F.get("segments", "bit").alias("segment_count"),

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from meterhouse import Days, Tables
+from meterhouse import Days, Months, Tables
 from meterhouse.exports.inspection import compare_exports
 from meterhouse.operators import relational
 from meterhouse.plans import billing
-from tests.support import advertisers, day, fact, rows_of
+from meterhouse.usage import products
+from tests.support import advertisers, at, day, fact, organization, rows_of, segment, version
 
 ROWS_PER_TASK = 10
 IDS = range(1, 61)
@@ -36,6 +37,10 @@ def spending(source):
     return source(**advertisers(len(IDS), DAYS), campaign_facts=facts)
 
 
+def after_last_shuffle(plan):
+    return plan.partition("Exchange hashpartitioning")[0]
+
+
 def test_compared_records_are_shuffled_as_one_text_each(spark, source, spending, tmp_path, plan_of):
     old, new, day_one = str(tmp_path / "old"), str(tmp_path / "new"), Days(DAYS.first, DAYS.first)
     billing.REPORT.export(Tables(spark, source()), day_one, old)
@@ -44,3 +49,20 @@ def test_compared_records_are_shuffled_as_one_text_each(spark, source, spending,
     assert rows_of(changes, "record_id", "change_type") == [(number, "added") for number in IDS]
     assert not re.search(r", array\([^()]*\) AS new_value", plan_of(changes))
     assert changes.rdd.getNumPartitions() >= len(IDS) // ROWS_PER_TASK // 2
+
+
+@pytest.fixture
+def tracking(source):
+    """A source in which one organization adds all products on the second day, and one of them to another segment."""
+    versions = [version(n, 1, n, "2024-01-02") for n in IDS] + [version(0, 2, 1, "2024-02-05")]
+    return source(organizations=[organization(1)], segments=[segment(1, 1), segment(2, 1)], segment_versions=versions)
+
+
+def test_products_are_not_shuffled_with_their_values_for_every_month(spark, tracking, plan_of):
+    billed = products.billable_products_monthly(spark, tracking, Months(DAYS.first, DAYS.last))
+    assert rows_of(billed.where("product_id = 1"), "segment_count", "first_created_at") == [
+        (1, at("2024-01-02")),
+        (2, at("2024-01-02")),
+    ]
+    assert after_last_shuffle(plan_of(billed)).count("HashAggregate") == 4
+    assert billed.rdd.getNumPartitions() >= len(IDS) // ROWS_PER_TASK
