@@ -8,6 +8,7 @@ from meterhouse.functions.dates import month_of
 from meterhouse.functions.money import sums
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators import ad_spend
+from meterhouse.operators.relational import spread
 from meterhouse.periods import Days
 from meterhouse.plans import billing
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable
@@ -18,6 +19,7 @@ from meterhouse.streaming.batches import drain
 ENTITY_DAY_SCHEMA = "billing_entity_id BIGINT, report_date DATE, sales DECIMAL(38,10), cost DECIMAL(38,10)"
 ENTITY_DAY_KEY = ["billing_entity_id", "report_date"]
 CAMPAIGN_DAY_SCHEMA = "campaign_id BIGINT, report_date DATE, cost DECIMAL(38,10), month DATE"
+CAMPAIGN_DAY_KEY = ["campaign_id", "report_date"]
 ALERT_SCHEMA = """
     campaign_id BIGINT, month DATE, alert_day DATE, cost_to_date DECIMAL(38,10), previous_cost DECIMAL(38,10)
 """
@@ -63,16 +65,13 @@ def stream_billing_entity_ad_daily(
 def spend_alerts(costs: DataFrame) -> DataFrame:
     """The first day of each ``month`` on which a campaign's running cost exceeds its whole month before."""
     days = costs.groupBy(*ALERT_KEY, "report_date").agg(*sums("cost"))
-    month_before = (
-        costs.groupBy("campaign_id", F.add_months("month", 1).alias("month"))
-        .agg(F.sum("cost").alias("previous_cost"))
-        .where(F.col("previous_cost") > 0)
-    )
+    month_number = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("campaign_id").orderBy(month_number).rangeBetween(-1, -1)
     in_order = Window.partitionBy(*ALERT_KEY).orderBy("report_date")
     return (
         days.withColumn("cost_to_date", F.sum("cost").over(in_order))
-        .join(month_before, ALERT_KEY)
-        .where(F.col("cost_to_date") > F.col("previous_cost"))
+        .withColumn("previous_cost", F.sum("cost").over(month_before))
+        .where("previous_cost > 0 AND cost_to_date > previous_cost")
         .withColumn("breach", F.row_number().over(in_order))
         .where(F.col("breach") == 1)
         .select(*ALERT_KEY, F.col("report_date").alias("alert_day"), "cost_to_date", "previous_cost")
@@ -95,13 +94,16 @@ def stream_spend_alerts(
     alerts = KeyedTable(spark, f"{store}/alerts", ALERT_SCHEMA, ALERT_KEY, partition_by=["month"])
 
     def revise(facts: DataFrame, batch: int) -> None:
-        arrived = facts.groupBy("campaign_id", "report_date").agg(*sums("cost"))
+        arrived = spread(facts, facts.count(), *CAMPAIGN_DAY_KEY).groupBy(*CAMPAIGN_DAY_KEY).agg(*sums("cost"))
         costs.append(batch, arrived.withColumn("month", month_of("report_date")))
         touched = costs.read([batch]).select(*ALERT_KEY).distinct()
         open_to_revision = touched.withColumn("month", F.explode(F.array("month", F.add_months("month", 1))))
         first, last = touched.agg(F.add_months(F.min("month"), -1), F.add_months(F.max("month"), 1)).first()
-        nearby = costs.read().where(F.col("month").between(first, last)).join(touched, "campaign_id", "left_semi")
-        alerts.replace(batch, open_to_revision, spend_alerts(nearby).join(open_to_revision, ALERT_KEY, "left_semi"))
+        nearby = costs.read().where(F.col("month").between(first, last))
+        # A campaign has one row per day and batch here, however many facts it has.
+        by_campaign = spread(nearby, nearby.count(), "campaign_id")
+        found = spend_alerts(by_campaign.join(touched.select("campaign_id").distinct(), "campaign_id"))
+        alerts.replace(batch, open_to_revision, found.join(open_to_revision.distinct(), ALERT_KEY))
 
     converted = billing.converted_facts(with_stream(spark, source, "campaign_facts", files_per_batch), days)
     drain(converted.where(all_present("campaign_id")), store, revise)

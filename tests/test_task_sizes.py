@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse import Days, Months, Tables
 from meterhouse.exports.inspection import compare_exports
 from meterhouse.operators import relational
 from meterhouse.plans import billing
+from meterhouse.streaming.spend import stream_spend_alerts
 from meterhouse.usage import products
 from tests.support import advertisers, at, day, fact, organization, rows_of, segment, version
 
@@ -41,6 +43,10 @@ def after_last_shuffle(plan):
     return plan.partition("Exchange hashpartitioning")[0]
 
 
+def largest_file(folder):
+    return max(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def test_compared_records_are_shuffled_as_one_text_each(spark, source, spending, tmp_path, plan_of):
     old, new, day_one = str(tmp_path / "old"), str(tmp_path / "new"), Days(DAYS.first, DAYS.first)
     billing.REPORT.export(Tables(spark, source()), day_one, old)
@@ -66,3 +72,9 @@ def test_products_are_not_shuffled_with_their_values_for_every_month(spark, trac
     ]
     assert after_last_shuffle(plan_of(billed)).count("HashAggregate") == 4
     assert billed.rdd.getNumPartitions() >= len(IDS) // ROWS_PER_TASK
+
+
+def test_more_campaigns_are_judged_by_more_tasks(spark, spending, tmp_path):
+    alerts = stream_spend_alerts(spark, spending, str(tmp_path / "store"), days=DAYS)
+    assert rows_of(alerts) == [(number, day("2024-02-01"), day("2024-02-02"), 3, 2) for number in IDS]
+    assert largest_file(tmp_path / "store/alerts") <= ROWS_PER_TASK
