@@ -1,6 +1,6 @@
 """Campaigns: who pays for them, what they cost, and when they run."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.defaults import BILLING_DAYS, BILLING_MONTHS
@@ -8,7 +8,7 @@ from meterhouse.functions.dates import each_day
 from meterhouse.functions.scalars import all_present, indicator, or_zero, ratio
 from meterhouse.operators import ad_spend, tenants
 from meterhouse.operators.intervals import date_runs
-from meterhouse.operators.relational import attach_totals
+from meterhouse.operators.relational import attach_totals, merge_measures, spread, stack
 from meterhouse.operators.running import top_rows
 from meterhouse.periods import Days, Months
 from meterhouse.plans import billing
@@ -40,24 +40,36 @@ def campaign_day_totals(spark: SparkSession, source: Source, days: Days = BILLIN
 def campaign_calendar_coverage(spark: SparkSession, source: Source, days: Days = BILLING_DAYS) -> DataFrame:
     """A gap-free daily series for every entity with campaigns, showing the silent days that billing leaves out."""
     tables = Tables(spark, source)
-    payers, day = billing.payers(tables), F.col("report_date")
+    payers, day, count = billing.payers(tables), F.col("report_date"), tables.count("campaign_facts")
     campaign_days = billing.campaign_days(tables, days).withColumns(
         {"reporting": F.lit(1), "spending": indicator(F.col("cost") > 0).cast("int")}
     )
     activity = ad_spend.entity_totals(
-        campaign_days, tables.campaigns, payers, ["report_date"], "reporting", "spending", "cost"
+        campaign_days, tables.campaigns, payers, ["report_date"], "reporting", "spending", "cost", count=count
     )
     owned = ad_spend.charge_payers(ad_spend.campaigns_per_profile(tables.campaigns), payers, [], "campaigns")
-    series = owned.withColumn("report_date", each_day(F.lit(days.first), F.lit(days.last)))
-    last_spend = F.max(F.when(F.col("spending") > 0, day)).over(Window.partitionBy("billing_entity_id").orderBy(day))
-    return series.join(activity, ["billing_entity_id", "report_date"], "left").select(
+    entries = spread(stack([activity, owned.withColumn("report_date", F.lit(days.first))]), count, "billing_entity_id")
+    history = Window.partitionBy("billing_entity_id").orderBy(day)
+    spans = merge_measures(["billing_entity_id", "report_date"], entries).withColumns(
+        {
+            "campaigns": F.max("campaigns").over(history),
+            "last_spend": F.max(F.when(F.col("spending") > 0, day)).over(history),
+            "through": F.coalesce(F.date_sub(F.lead(day).over(history), 1), F.lit(days.last)),
+        }
+    )
+
+    def unless_silent(name: str) -> Column:
+        return F.when(F.col("report_date_day") == day, F.col(name))
+
+    # The silent days are filled in last, so they are never shuffled or sorted.
+    return spans.withColumn("report_date_day", each_day(day, F.col("through"))).select(
         "billing_entity_id",
-        day.alias("report_date_day"),
+        "report_date_day",
         F.col("campaigns").alias("owned_campaigns"),
-        or_zero("reporting").alias("reporting_campaigns"),
-        or_zero("spending").alias("spending_campaigns"),
-        "cost",
-        F.datediff(day, last_spend).alias("days_since_spend"),
+        or_zero(unless_silent("reporting")).alias("reporting_campaigns"),
+        or_zero(unless_silent("spending")).alias("spending_campaigns"),
+        unless_silent("cost").alias("cost"),
+        F.datediff("report_date_day", "last_spend").alias("days_since_spend"),
     )
 
 

@@ -1,7 +1,8 @@
 """Campaign facts: conversion to one currency, and attribution to the billing entities that pay for them.
 
 Converted rows carry ``sales`` and ``cost`` as exact decimals. A campaign belongs to one profile, and entities pay
-for whole profiles, so money is totalled per profile before it is repeated for each payer.
+for whole profiles, so money is totalled per profile before it is repeated for each payer. Where totals take a
+``count``, it says about how many rows there are, and sizes the tasks.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql.types import DecimalType
 from meterhouse.defaults import BILLING_CURRENCY
 from meterhouse.functions.money import converted_amount, sums
 from meterhouse.functions.scalars import all_present, indicator
-from meterhouse.operators.relational import attach_dimensions, look_up
+from meterhouse.operators.relational import attach_dimensions, look_up, spread
 from meterhouse.sources.schemas import LOCAL_SALES
 
 RATE_KEY = ["report_date", "currency_code_id"]
@@ -72,23 +73,30 @@ def with_profile(rows: DataFrame, campaigns: DataFrame, how: str = "inner") -> D
 
 
 def profile_totals(
-    rows: DataFrame, campaigns: DataFrame, keys: Sequence[str], *measures: str, how: str = "inner"
+    rows: DataFrame, campaigns: DataFrame, keys: Sequence[str], *measures: str, how: str = "inner", count: int = 0
 ) -> DataFrame:
     """Sum campaign-level measures per profile and ``keys``. A hot campaign shrinks before it meets its profile."""
     per_campaign = rows.groupBy("campaign_id", *keys).agg(*sums(*measures))
-    return with_profile(per_campaign, campaigns, how).groupBy("profile_id", *keys).agg(*sums(*measures))
+    return _totals(with_profile(per_campaign, campaigns, how), ["profile_id", *keys], measures, count)
 
 
-def charge_payers(per_profile: DataFrame, payers: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+def charge_payers(
+    per_profile: DataFrame, payers: DataFrame, keys: Sequence[str], *measures: str, count: int = 0
+) -> DataFrame:
     """Sum profile-level measures per billing entity and ``keys``. A shared profile counts in full for each payer."""
-    return per_profile.join(payers, "profile_id").groupBy("billing_entity_id", *keys).agg(*sums(*measures))
+    return _totals(per_profile.join(payers, "profile_id"), ["billing_entity_id", *keys], measures, count)
 
 
 def entity_totals(
-    rows: DataFrame, campaigns: DataFrame, payers: DataFrame, keys: Sequence[str], *measures: str
+    rows: DataFrame, campaigns: DataFrame, payers: DataFrame, keys: Sequence[str], *measures: str, count: int = 0
 ) -> DataFrame:
     """Sum campaign-level measures per billing entity and ``keys``."""
-    return charge_payers(profile_totals(rows, campaigns, keys, *measures), payers, keys, *measures)
+    per_profile = profile_totals(rows, campaigns, keys, *measures, count=count)
+    return charge_payers(per_profile, payers, keys, *measures, count=count)
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count: int) -> DataFrame:
+    return spread(rows, count, *keys).groupBy(*keys).agg(*sums(*measures))
 
 
 def has_ad_activity() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from meterhouse.defaults import BILLING_CURRENCY, BILLING_DAYS
 from meterhouse.functions.dates import month_of
 from meterhouse.operators import ad_spend, tenants
+from meterhouse.operators.relational import spread
 from meterhouse.periods import Days, Months
 from meterhouse.plans.report import Report
 from meterhouse.sinks.report_files import ReportLayout
@@ -41,7 +42,8 @@ def converted_facts(tables: Tables, days: Days, currency: str = BILLING_CURRENCY
 
 def campaign_days(tables: Tables, days: Days) -> DataFrame:
     """``sales`` and ``cost`` per ``campaign_id`` and ``report_date``."""
-    return ad_spend.money_totals(converted_facts(tables, days), "campaign_id", "report_date")
+    key = ["campaign_id", "report_date"]
+    return ad_spend.money_totals(spread(converted_facts(tables, days), tables.count("campaign_facts"), *key), *key)
 
 
 def campaign_months(tables: Tables, months: Months) -> DataFrame:
@@ -52,8 +54,10 @@ def campaign_months(tables: Tables, months: Months) -> DataFrame:
 
 def entity_days(tables: Tables, days: Days, currency: str = BILLING_CURRENCY) -> DataFrame:
     """``sales`` and ``cost`` per ``billing_entity_id`` and ``report_date``, whether or not they are above zero."""
-    converted = converted_facts(tables, days, currency)
-    return ad_spend.entity_totals(converted, tables.campaigns, payers(tables), ["report_date"], "sales", "cost")
+    converted, count = converted_facts(tables, days, currency), tables.count("campaign_facts")
+    return ad_spend.entity_totals(
+        converted, tables.campaigns, payers(tables), ["report_date"], "sales", "cost", count=count
+    )
 
 
 def billed_days(tables: Tables, days: Days, currency: str = BILLING_CURRENCY) -> DataFrame:

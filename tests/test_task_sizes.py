@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterhouse import Days, Months, Tables
+from meterhouse.billing.campaigns import campaign_calendar_coverage
 from meterhouse.exports.inspection import compare_exports
 from meterhouse.operators import relational
 from meterhouse.plans import billing
@@ -78,3 +79,15 @@ def test_more_campaigns_are_judged_by_more_tasks(spark, spending, tmp_path):
     alerts = stream_spend_alerts(spark, spending, str(tmp_path / "store"), days=DAYS)
     assert rows_of(alerts) == [(number, day("2024-02-01"), day("2024-02-02"), 3, 2) for number in IDS]
     assert largest_file(tmp_path / "store/alerts") <= ROWS_PER_TASK
+
+
+def test_silent_days_are_filled_in_after_the_last_shuffle(spark, spending, plan_of):
+    series = campaign_calendar_coverage(spark, spending, Days(day("2024-01-30"), DAYS.last))
+    assert [row[2:] for row in rows_of(series) if row[0] == 1] == [
+        (1, 0, 0, None, None),
+        (1, 1, 1, 2, 0),
+        (1, 0, 0, None, 1),
+        (1, 1, 1, 3, 0),
+        (1, 0, 0, None, 1),
+    ]
+    assert "Generate explode" in after_last_shuffle(plan_of(series))
