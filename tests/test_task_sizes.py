@@ -9,7 +9,7 @@ from meterhouse import Days, Months, Tables
 from meterhouse.billing.campaigns import campaign_calendar_coverage
 from meterhouse.exports.inspection import compare_exports
 from meterhouse.operators import relational
-from meterhouse.plans import billing
+from meterhouse.plans import billing, usage
 from meterhouse.streaming.spend import stream_spend_alerts
 from meterhouse.usage import products
 from tests.support import advertisers, at, day, fact, organization, rows_of, segment, version
@@ -91,3 +91,8 @@ def test_silent_days_are_filled_in_after_the_last_shuffle(spark, spending, plan_
         (1, 0, 0, None, 1),
     ]
     assert "Generate explode" in after_last_shuffle(plan_of(series))
+
+
+def test_unchanged_usage_is_one_span_however_many_blocks_it_crosses(spark, tracking):
+    spans = usage.usage_spans(Tables(spark, tracking), Days(day("2024-01-01"), day("2024-12-31")))
+    assert rows_of(spans) == [(day("2024-01-02"), day("2024-12-31"), 1, len(IDS))]
