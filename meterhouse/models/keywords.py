@@ -14,10 +14,10 @@ from meterhouse.defaults import LAST_CLOSED_DAY
 from meterhouse.functions.dates import instant
 from meterhouse.functions.scalars import all_present, or_zero
 from meterhouse.operators import resources
-from meterhouse.operators.relational import attach_totals, look_up, stack
+from meterhouse.operators.relational import attach_totals, look_up, spread, stack
 from meterhouse.operators.running import running_totals, top_rows
 from meterhouse.sources.tables import Source, Tables
-from meterhouse.storage import materialize, materialize_measured, release
+from meterhouse.storage import materialize_measured, release
 
 PAIR = ["organization_id", "keyword_id"]
 OVERALL_CHART = "all"
@@ -44,16 +44,19 @@ def keyword_recommendations(
     )
     pairs = subscriptions.select(*PAIR).distinct()
     holders = pairs.groupBy("keyword_id").agg(F.count("*").alias("holders"))
-    known = materialize(attach_totals(pairs, holders, "keyword_id"))
+    known, subscribed = materialize_measured(attach_totals(pairs, holders, "keyword_id"), F.count("*"))
     sizes = known.groupBy("organization_id").agg(F.count("*").alias("keywords"))
     members, organizations = materialize_measured(
         sizes.join(find_trades(known), "organization_id", "left"), F.count("*")
     )
     best_first = [F.desc("score"), "keyword_id"]
     charts = running_totals(_scores(known, members, organizations), ["chart"], best_first, place=F.lit(1))
-    places = _places_to_read(members.where(F.col("keywords") >= min_keywords), count)
-    candidates = places.join(charts, ["chart", "place"]).groupBy(*PAIR).agg(F.max("score").alias("score"))
-    unsubscribed = candidates.join(known, PAIR, "left_anti")
+    most_places = 2 * (subscribed + count * organizations)
+    places = _places_to_read(members.where(F.col("keywords") >= min_keywords), count, most_places)
+    # Charts and subscriptions are stored so compactly that Spark would hand every task millions of them.
+    offers = spread(places.join(charts.hint("merge"), ["chart", "place"]), most_places, *PAIR)
+    candidates = offers.groupBy(*PAIR).agg(F.max("score").alias("score"))
+    unsubscribed = candidates.join(known.hint("merge"), PAIR, "left").where(F.isnull("holders"))
     best = top_rows(unsubscribed, ["organization_id"], best_first, count, "recommendation_rank")
     return best.select("organization_id", "recommendation_rank", "keyword_id", "score")
 
@@ -86,13 +89,13 @@ def _vote(ballots: DataFrame, key: str, weight: Column) -> DataFrame:
     return tallies.groupBy(key).agg(F.max_by("trade", F.struct("votes", F.xxhash64("trade"))).alias("trade"))
 
 
-def _places_to_read(members: DataFrame, count: int) -> DataFrame:
+def _places_to_read(members: DataFrame, count: int, most_places: int) -> DataFrame:
     """An organization with n keywords finds all its best new ones in the first n + count places of its two charts."""
     depth, top = F.col("keywords") + count, F.col("top")
     pages = members.withColumn("chart", F.explode(F.array(F.col("trade").cast("string"), F.lit(OVERALL_CHART))))
     pages = pages.withColumn("top", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_PAGE))))
     places = F.explode(F.sequence(top, F.least(top + PLACES_PER_PAGE - 1, depth)))
-    return pages.repartition("organization_id", "top").withColumn("place", places)
+    return spread(pages, most_places, "organization_id", "top").withColumn("place", places)
 
 
 def _scores(known: DataFrame, members: DataFrame, organizations: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from meterhouse import Days, Months, Tables
 from meterhouse.billing.campaigns import campaign_calendar_coverage
 from meterhouse.exports.inspection import compare_exports
+from meterhouse.models.keywords import keyword_recommendations
 from meterhouse.operators import relational
 from meterhouse.plans import billing, usage
 from meterhouse.streaming.spend import stream_spend_alerts
@@ -96,3 +97,11 @@ def test_silent_days_are_filled_in_after_the_last_shuffle(spark, spending, plan_
 def test_unchanged_usage_is_one_span_however_many_blocks_it_crosses(spark, tracking):
     spans = usage.usage_spans(Tables(spark, tracking), Days(day("2024-01-01"), day("2024-12-31")))
     assert rows_of(spans) == [(day("2024-01-02"), day("2024-12-31"), 1, len(IDS))]
+
+
+def test_keywords_are_ranked_by_many_tasks_without_a_copy_of_all_subscriptions(spark, source, plan_of):
+    enabled = {"subscription_state": "enabled", "updated_date": at("2024-01-01")}
+    rows = [{"organization_id": n, "keyword_id": k} | enabled for n in IDS for k in range(4) if k != n % 4]
+    advice = keyword_recommendations(spark, source(keyword_subscriptions=rows), count=1)
+    assert rows_of(advice, "organization_id", "keyword_id") == [(number, number % 4) for number in IDS]
+    assert "BroadcastHashJoin" not in plan_of(advice)
