@@ -13,6 +13,7 @@ from meterhouse.operators import relational
 from meterhouse.plans import billing, usage
 from meterhouse.streaming.spend import stream_spend_alerts
 from meterhouse.usage import products
+from meterhouse.usage.changes import usage_change_attribution
 from tests.support import advertisers, at, day, fact, organization, rows_of, segment, version
 
 ROWS_PER_TASK = 10
@@ -105,3 +106,10 @@ def test_keywords_are_ranked_by_many_tasks_without_a_copy_of_all_subscriptions(s
     advice = keyword_recommendations(spark, source(keyword_subscriptions=rows), count=1)
     assert rows_of(advice, "organization_id", "keyword_id") == [(number, number % 4) for number in IDS]
     assert "BroadcastHashJoin" not in plan_of(advice)
+
+
+def test_changes_in_usage_take_one_shuffle_by_organization_and_product(spark, tracking, plan_of):
+    changes = usage_change_attribution(spark, tracking, Days(day("2024-01-01"), day("2024-03-31")))
+    shuffles = re.findall(r"Exchange hashpartitioning\((?:block\S+ )?organization_id\S+ product_id", plan_of(changes))
+    assert len(shuffles) == 1
+    assert rows_of(changes) == [(at("2024-01-02"), 1, "added", "own", len(IDS))]
