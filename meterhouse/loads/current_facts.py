@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import day_of, instant, month_of
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.deliveries import FACT_KEY, precedence
+from meterhouse.operators.relational import spread, stack
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable, in_partitions_of
 from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.tables import Source, Tables
@@ -44,14 +45,24 @@ class CurrentFacts:
         self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)))
 
     def _changes(self, facts: DataFrame) -> DataFrame:
-        """The rows that the facts insert or alter. Only the stored months that they touch are read."""
+        """The rows that the facts insert or alter. Only the stored months that they touch are read.
+
+        A key's precedence only ever rises and its first load only falls, so its outdated rows change no outcome, and
+        one shuffle merges them all.
+        """
         touched = in_partitions_of(facts.withColumn("report_month", month_of("report_date")), ["report_month"])
-        stored = self.table.read(where=touched).select(
-            *FACT_KEY, precedence().alias("stored"), F.col("first_loaded_at").alias("stored_first")
-        )
-        arrived = facts.groupBy(*FACT_KEY).agg(F.max(precedence()).alias("best"), F.min("loaded_at").alias("first"))
+        stored = self.table.editions(touched).drop("report_month")
+        rows = stack([stored.withColumn("is_stored", F.lit(True)), facts.withColumn("is_stored", F.lit(False))])
+        is_stored = F.col("is_stored")
         return (
-            arrived.join(stored, FACT_KEY, "left")
+            spread(rows, rows.count(), *FACT_KEY)
+            .groupBy(*FACT_KEY)
+            .agg(
+                F.max(F.when(is_stored, precedence())).alias("stored"),
+                F.min(F.when(is_stored, F.col("first_loaded_at"))).alias("stored_first"),
+                F.max(F.when(~is_stored, precedence())).alias("best"),
+                F.min(F.when(~is_stored, F.col("loaded_at"))).alias("first"),
+            )
             .where("stored IS NULL OR best > stored OR first < stored_first")
             .withColumn("standing", F.greatest("best", "stored"))
             .select(

@@ -118,14 +118,17 @@ class KeyedTable:
         """The current rows. ``where`` prunes the stored files, and may test only what a key's row never changes."""
         where = F.lit(True) if where is None else where
         snapshot, later = self._since_snapshot()
-        written = self._changes.read(later, numbered=True).where("change != 'withdraw'")
-        rows = stack([written, self._snapshots.read(snapshot, numbered=True)]).where(where)
+        rows = self._written(snapshot, later).where(where)
         # Only an update or a withdrawal outdates a row, and the table's first batch has nothing to outdate.
         overrides = self._changes.read(later if snapshot else later[1:], numbered=True).where("change != 'insert'")
         outdated = f"{_same(self.key)} AND old.batch < new.batch"
         current = rows.alias("old").join(overrides.where(where).alias("new"), F.expr(outdated), "left_anti")
         return current.select(*self.columns)
 
+    def editions(self, where: Column) -> DataFrame:
+        """Like :meth:`read`, but with the rows that were outdated since the last snapshot, which saves a shuffle."""
+        return self._written(*self._since_snapshot()).where(where).select(*self.columns)
+
     def changed(self, batch: int) -> DataFrame:
         """The keys that a batch inserted, updated or withdrew."""
         return self._changes.read([batch]).select(*self.key)
@@ -158,6 +161,10 @@ class KeyedTable:
         differing = old.toDF("key", "old").join(new.toDF("key", "new"), "key", "full").where("NOT old <=> new")
         self.upsert(batch, differing.select("*", "key.*", "new.*"), withdraw=F.isnull("new"), is_new=F.isnull("old"))
 
+    def _written(self, snapshot: list[int], later: list[int]) -> DataFrame:
+        written = self._changes.read(later, numbered=True).where("change != 'withdraw'")
+        return stack([written, self._snapshots.read(snapshot, numbered=True)])
+
     def _since_snapshot(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches after it."""
         snapshot = self._snapshots.batches()[-1:]

@@ -8,6 +8,7 @@ import pytest
 from meterhouse import Days, Months, Tables
 from meterhouse.billing.campaigns import campaign_calendar_coverage
 from meterhouse.exports.inspection import compare_exports
+from meterhouse.loads.current_facts import CurrentFacts
 from meterhouse.models.keywords import keyword_recommendations
 from meterhouse.operators import relational
 from meterhouse.plans import billing, usage
@@ -113,3 +114,20 @@ def test_changes_in_usage_take_one_shuffle_by_organization_and_product(spark, tr
     shuffles = re.findall(r"Exchange hashpartitioning\((?:block\S+ )?organization_id\S+ product_id", plan_of(changes))
     assert len(shuffles) == 1
     assert rows_of(changes) == [(at("2024-01-02"), 1, "added", "own", len(IDS))]
+
+
+def test_a_delivery_meets_the_stored_facts_in_one_shuffle(spark, source, tmp_path, plan_of, monkeypatch):
+    current, plans = CurrentFacts(spark, str(tmp_path / "store")), []
+    upsert = current.table.upsert
+
+    def note_and_upsert(batch, rows, **options):
+        plans.append(plan_of(rows))
+        upsert(batch, rows, **options)
+
+    monkeypatch.setattr(current.table, "upsert", note_and_upsert)
+    for number in (2, 4, 1, 3):
+        delivery = [fact(1, DAYS.first, None, number, loaded_at=at(f"2024-03-0{number}"))]
+        current.apply(number, Tables(spark, source(campaign_facts=delivery)).campaign_facts)
+    assert rows_of(current.read(), "cost", "first_loaded_at") == [(4, at("2024-03-01"))]
+    assert current.table.changed(3).isEmpty()
+    assert plans[-1].count("Exchange") == 1
