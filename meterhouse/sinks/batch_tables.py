@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.relational import cast_to, literal_table, stack
+from meterhouse.operators.relational import cast_to, literal_table, stack, tasks_for
 from meterhouse.storage import FileSystem
 
 COMPLETE = "_COMPLETE"
@@ -52,12 +52,18 @@ class AppendTable:
     def batches(self) -> list[int]:
         return sorted(self._complete())
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch's rows, unless that batch is stored already."""
+    def append(self, batch: int, rows: DataFrame, count: int = 0) -> None:
+        """Store a batch's rows, unless that batch is stored already.
+
+        A task sorts its rows by partition to write them. Given their ``count``, many rows are first cut into even
+        slices of bounded size, each within one partition or a few.
+        """
         if self._files.glob(f"{self.folder}/batch={batch}/attempt=*/{COMPLETE}"):
             return
         attempt = f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"
-        if "bucket" in self.partition_by:
+        if tasks := tasks_for(self.spark, count):
+            rows = rows.repartitionByRange(tasks, *self.partition_by, F.hash(*rows.columns))
+        elif "bucket" in self.partition_by:
             # Every task has rows for every bucket, and would write a file in each.
             rows = rows.hint("rebalance", *self.partition_by)
         cast_to(rows, self.schema).write.partitionBy(*self.partition_by).parquet(attempt)

@@ -33,7 +33,7 @@ class VersionHistory:
 
     def append(self, batch: int, versions: DataFrame) -> None:
         places = (F.struct(F.lit(key).alias("lookup"), bucket_of(key, self._buckets)) for key in LOOKUPS)
-        self._table.append(batch, versions.select("*", F.inline(F.array(*places))))
+        self._table.append(batch, versions.select("*", F.inline(F.array(*places))), len(LOOKUPS) * versions.count())
 
     def read(self, batches: list[int] | None = None) -> DataFrame:
         return self._table.read(batches).where(F.col("lookup") == LOOKUPS[0]).drop("lookup", "bucket")

@@ -12,6 +12,7 @@ from meterhouse.loads.current_facts import CurrentFacts
 from meterhouse.models.keywords import keyword_recommendations
 from meterhouse.operators import relational
 from meterhouse.plans import billing, usage
+from meterhouse.streaming.metering import stream_usage_metering
 from meterhouse.streaming.spend import stream_spend_alerts
 from meterhouse.usage import products
 from meterhouse.usage.changes import usage_change_attribution
@@ -131,3 +132,10 @@ def test_a_delivery_meets_the_stored_facts_in_one_shuffle(spark, source, tmp_pat
     assert rows_of(current.read(), "cost", "first_loaded_at") == [(4, at("2024-03-01"))]
     assert current.table.changed(3).isEmpty()
     assert plans[-1].count("Exchange") == 1
+
+
+def test_a_full_bucket_of_versions_is_written_by_many_tasks(spark, tracking, tmp_path):
+    february = Months(DAYS.last, DAYS.last)
+    counts = stream_usage_metering(spark, tracking, str(tmp_path / "store"), months=february, buckets=1)
+    assert rows_of(counts) == [(day("2024-02-01"), 1, len(IDS))]
+    assert largest_file(tmp_path / "store/versions") <= 2 * ROWS_PER_TASK
