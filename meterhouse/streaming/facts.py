@@ -69,7 +69,7 @@ def stream_fact_rate_matching(
         return ad_spend.convert_currency(with_facts.where(F.col("kind") == "fact").drop("rate"), rates)
 
     def match(arrivals: DataFrame, batch: int) -> None:
-        held.append(batch, arrivals)
+        held.append(batch, arrivals, arrivals.count())
         new = held.read([batch])
         newly_rated = new.where(F.col("kind") == "rate").withColumn("kind", F.lit("fact"))
         waiting = held.read_partitions_of(newly_rated, batches=range(batch))

@@ -12,6 +12,7 @@ from meterhouse.loads.current_facts import CurrentFacts
 from meterhouse.models.keywords import keyword_recommendations
 from meterhouse.operators import relational
 from meterhouse.plans import billing, usage
+from meterhouse.streaming.facts import stream_fact_rate_matching
 from meterhouse.streaming.metering import stream_usage_metering
 from meterhouse.streaming.spend import stream_spend_alerts
 from meterhouse.usage import products
@@ -139,3 +140,9 @@ def test_a_full_bucket_of_versions_is_written_by_many_tasks(spark, tracking, tmp
     counts = stream_usage_metering(spark, tracking, str(tmp_path / "store"), months=february, buckets=1)
     assert rows_of(counts) == [(day("2024-02-01"), 1, len(IDS))]
     assert largest_file(tmp_path / "store/versions") <= 2 * ROWS_PER_TASK
+
+
+def test_a_large_file_of_facts_is_held_by_many_tasks(spark, spending, tmp_path):
+    totals = stream_fact_rate_matching(spark, spending, str(tmp_path / "store"))
+    assert rows_of(totals, "matched_pairs", "cost") == [(len(IDS), 2 * len(IDS)), (len(IDS), 3 * len(IDS))]
+    assert largest_file(tmp_path / "store/held") <= 2 * ROWS_PER_TASK
