@@ -34,7 +34,7 @@ def catch_up(
     for offset in range(0, len(pending), periods_per_step):
         labels = pending[offset : offset + periods_per_step]
         step = report.periods(labels[0], labels[-1])
-        folder.write(report.records(tables, step), step, only=labels)
+        folder.write(report.layout.arrange_spans(report.spans(tables, step)), step, only=labels)
     return folder
 
 
