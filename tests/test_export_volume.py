@@ -8,8 +8,9 @@ import pytest
 from meterhouse import Days, Tables
 from meterhouse.defaults import BILLING_DAYS, BILLING_MONTHS, REPORT_DAYS
 from meterhouse.exports import reports
-from meterhouse.operators import ad_spend, metering, relational
+from meterhouse.operators import ad_spend, metering, passes, relational
 from meterhouse.plans import billing, usage
+from meterhouse.plans.organization import organization_spans
 from tests.support import advertisers, day, fact, organization, rows_of, segment, version
 
 
@@ -100,3 +101,45 @@ def test_the_daily_and_the_monthly_usage_report_are_metered_once(spark, source,
         ("asin_usage_monthly", day("2023-12-31"), 1),
     ]
     assert [len(labels) for labels in meterings] == [13]
+
+
+def test_version_ids_travel_no_further_than_to_the_baseline(spark, source, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    one_day = Days(day("2024-01-01"), day("2024-01-01"))
+    versions = [version(1, 1, 1, "2023-01-01"), version(2, 1, 2, "2023-02-01"), version(None, 1, 3, "2023-03-01")]
+    tables = Tables(spark, source(segments=[segment(1, 1) | {"legacy_segment_id": 9}], segment_versions=versions))
+    spans = usage.usage_spans(tables, one_day)
+    spans.explain("formatted")
+    carriers = r"Exchange\nInput .*version_id.*\nArguments: hashpartitioning\((\w+)"
+    assert set(re.findall(carriers, capsys.readouterr().out)) == {"version_id"}
+    assert rows_of(spans, "organization_id", "usage") == [(1, 1)]
+
+
+def test_the_days_of_many_organizations_are_cut_after_their_shuffle(spark, source, plan_of, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    days = Days(day("2024-01-01"), day("2024-01-31"))
+    versions = [version(1, 1, 1, "2023-12-05"), version(2, 1, 2, "2024-01-20")]
+    owners = [organization(1), organization(2)]
+    tables = Tables(spark, source(organizations=owners, segments=[segment(1, 1)], segment_versions=versions))
+    spans = organization_spans(tables, days)
+    assert "Exchange hashpartitioning(period" not in plan_of(spans).split("Generate posexplode(array(period")[0]
+    assert rows_of(spans, "organization_id", "period", "through", "asin_usage") == [
+        (1, days.first, day("2024-01-19"), 1),
+        (1, day("2024-01-20"), days.last, 2),
+        (2, days.first, days.last, None),
+    ]
+
+
+def test_the_billed_days_of_an_entity_lie_next_to_each_other(spark, source):
+    days = Days(day("2024-01-01"), day("2024-01-05"))
+    facts = [fact(number, label, 1, 1) for label in days.labels() for number in (3, 1, 2)]
+    spans = billing.billing_spans(Tables(spark, source(**advertisers(3, days), campaign_facts=facts)), days)
+    rows = [tuple(row) for row in spans.selectExpr("spark_partition_id()", "billing_entity_id").collect()]
+    assert len(rows) == len(facts) and rows == sorted(rows)
+
+
+def test_passes_are_stored_whole_and_tightly_compressed(spark, slices_of):
+    slices_of(2)
+    stored = relational.stack(passes.in_passes(spark.range(4), lambda ids: spark.range(9).join(ids, "id")))
+    assert rows_of(stored) == [(0,), (1,), (2,), (3,)]
+    assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
