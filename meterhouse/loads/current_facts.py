campaign_fact_upsert: read the facts once per quarter, not eight times

Symptom: Merging six quarters of loads scanned the whole fact table 49 times.
Evidence: Each quarter ran four actions (touched months, row count, merge, quarantine) over a lazy union of two scans. On 6.2 million facts that made 323,143,543 rows read, 81 scans and 72 stages.
Fix: The pass that fingerprints the quarters also gives their months and row counts, and rows without a full key are set aside once for all quarters. Fingerprints are unchanged, so existing stores resume as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2895 -> 1927 s, shuffle 6.83 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 28.32 -> 7.89 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 14066 -> 8848 s, shuffle 43.62 -> 43.52 GB, spill 0.00 -> 0.00 GB, read 173.67 -> 50.99 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2884 -> 2005 s, shuffle 6.58 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 27.84 -> 7.72 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import day_of, instant, month_of
 from meterhouse.functions.scalars import all_present
 from meterhouse.operators.deliveries import FACT_KEY, precedence
-from meterhouse.operators.relational import spread, stack
+from meterhouse.operators.relational import literal_table, spread, stack
 from meterhouse.sinks.batch_tables import AppendTable, KeyedTable, in_partitions_of
 from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.sources.tables import Source, Tables
-from meterhouse.storage import new_folder
+from meterhouse.storage import materialize, new_folder, release
 
 CURRENT_SCHEMA = """
     campaign_id BIGINT, ad_group_id BIGINT, report_date DATE, currency_code_id STRING,
@@ -35,27 +35,40 @@ class CurrentFacts:
         """The numbers of the deliveries that are merged, in ascending order."""
         return self.quarantine.batches()
 
-    def apply(self, delivery: int, facts: DataFrame) -> None:
-        """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap."""
+    def apply(
+        self,
+        delivery: int,
+        facts: DataFrame,
+        months: DataFrame | None = None,
+        count: int | None = None,
+        keyless: DataFrame | None = None,
+    ) -> None:
+        """Merge a numbered delivery, unless that is done. Deliveries may come in any order and overlap.
+
+        Each of the other arguments saves a read of the facts: the ``months`` (as ``report_month``) and the ``count`` of
+        those with a full key, and the ``keyless`` rows to quarantine.
+        """
         if delivery in self.deliveries():
             return
-        changes = self._changes(facts.where(all_present(*FACT_KEY)))
+        keyed = facts.where(all_present(*FACT_KEY))
+        months = keyed.withColumn("report_month", month_of("report_date")) if months is None else months
+        changes = self._changes(keyed, months, keyed.count() if count is None else count)
         self.table.upsert(self.table.next_batch(), changes, is_new=F.col("is_new"))
         # Written last, this also records the delivery as done. After a stop before it, merging again finds no change.
-        self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)))
+        self.quarantine.append(delivery, facts.where(~all_present(*FACT_KEY)) if keyless is None else keyless)
 
-    def _changes(self, facts: DataFrame) -> DataFrame:
-        """The rows that the facts insert or alter. Only the stored months that they touch are read.
+    def _changes(self, facts: DataFrame, months: DataFrame, count: int) -> DataFrame:
+        """The rows that the ``count`` facts insert or alter. Only the stored ``months`` that they touch are read.
 
         A key's precedence only ever rises and its first load only falls, so its outdated rows change no outcome, and
         one shuffle merges them all.
         """
-        touched = in_partitions_of(facts.withColumn("report_month", month_of("report_date")), ["report_month"])
+        touched = in_partitions_of(months, ["report_month"])
         stored = self.table.editions(touched).drop("report_month")
         rows = stack([stored.withColumn("is_stored", F.lit(True)), facts.withColumn("is_stored", F.lit(False))])
         is_stored = F.col("is_stored")
         return (
-            spread(rows, rows.count(), *FACT_KEY)
+            spread(rows, stored.count() + count, *FACT_KEY)
             .groupBy(*FACT_KEY)
             .agg(
                 F.max(F.when(is_stored, precedence())).alias("stored"),
@@ -83,17 +96,40 @@ def campaign_fact_upsert(spark: SparkSession, source: Source, store: str | None
     """
     facts, loaded_at = Tables(spark, source).campaign_facts, F.col("loaded_at")
     current = CurrentFacts(spark, store or new_folder(spark, "current-facts"))
+    merged = current.deliveries()
+    if pending := [quarter for quarter in _quarters(facts) if _fingerprint(quarter) not in merged]:
+        keyless = materialize(facts.where((loaded_at >= instant(pending[0].first_load)) & ~all_present(*FACT_KEY)))
+        for quarter in pending:
+            in_quarter = loaded_at.between(instant(quarter.first_load), instant(quarter.last_load))
+            months = literal_table(spark, [{"report_month": month} for month in quarter.months], "report_month DATE")
+            # Quarters share no rows, so only an earlier run can have quarantined some of these.
+            newly_keyless = keyless.where(in_quarter).exceptAll(current.quarantine.read(merged).where(in_quarter))
+            current.apply(_fingerprint(quarter), facts.where(in_quarter), months, quarter.keyed, newly_keyless)
+        release(keyless)
+    return current.read()
+
+
+def _quarters(facts: DataFrame) -> list[Row]:
+    """The quarters of loads in order, each with the number of its ``keyed`` rows and their report ``months``."""
+    loaded_at, is_keyed = F.col("loaded_at"), all_present(*FACT_KEY)
     # Hashing skips nulls, so it has to be told where they are.
     row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
-    quarters = facts.groupBy(F.trunc(day_of(loaded_at), "quarter")).agg(
-        F.min(loaded_at).alias("first_load"), F.max(loaded_at).alias("last_load"), F.sum(row_hash.cast("decimal(20)"))
+    days = facts.groupBy(F.trunc(day_of(loaded_at), "quarter").alias("start"), "report_date").agg(
+        F.min(loaded_at).alias("first_load"),
+        F.max(loaded_at).alias("last_load"),
+        F.sum(row_hash.cast("decimal(20)")).alias("checksum"),
+        F.count_if(is_keyed).alias("keyed"),
     )
-    for quarter in sorted(quarters.collect()):
-        delivery = facts.where(loaded_at.between(instant(quarter.first_load), instant(quarter.last_load)))
-        newly_keyless = delivery.where(~all_present(*FACT_KEY)).exceptAll(current.quarantine.read())
-        current.apply(_fingerprint(quarter), delivery.where(all_present(*FACT_KEY)).union(newly_keyless))
-    return current.read()
+    quarters = days.groupBy("start").agg(
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
+        F.sum("checksum").alias("checksum"),
+        F.sum("keyed").alias("keyed"),
+        F.collect_set(F.when(F.col("keyed") > 0, month_of("report_date"))).alias("months"),
+    )
+    return sorted(quarters.collect())
 
 
 def _fingerprint(quarter: Row) -> int:
-    return int.from_bytes(hashlib.sha256(" ".join(map(str, quarter)).encode()).digest()[:7])
+    identity = f"{quarter.start} {quarter.first_load} {quarter.last_load} {quarter.checksum}"
+    return int.from_bytes(hashlib.sha256(identity.encode()).digest()[:7])
