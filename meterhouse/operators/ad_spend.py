export_from_source_relations: stop rereading the facts and their totals

Symptom: The billing report read the fact relation three times and its stored totals twice, and joined campaigns to their payers twice.
Evidence: From relations the facts are a join with the calendar, so each of two row counts was a full scan: 18,488,520 fact rows read for 6,162,840 facts. A whole run on 616,284 facts read 6,236,513 rows in 113 scans and 222 stages.
Fix: Billing reuses what it has. One count both sizes the tasks and chooses the join, the campaigns' payers are stored once and not sliced if one broadcast holds them, and totals of widely shared profiles lie in their own folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3187 -> 2928 s, shuffle 4.87 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 11.21 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 14500 -> 9500 s, shuffle 33.94 -> 33.72 GB, spill 2.96 -> 2.85 GB, read 96.46 -> 88.59 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1426 -> 1544 MB; with hot keys, at 1 GB of input CPU 3256 -> 2957 s, shuffle 4.40 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 11.34 -> 10.92 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -17,7 +17,7 @@ from meterhouse.functions.scalars import all_present, indicator
 from meterhouse.operators.passes import in_passes
 from meterhouse.operators.relational import attach_dimensions, attach_totals, look_up, spread, stack
 from meterhouse.sources.schemas import LOCAL_SALES
-from meterhouse.storage import materialize
+from meterhouse.storage import materialize, release
 
 RATE_KEY = ["report_date", "currency_code_id"]
 # The most payers for whom a row is repeated before it has been totalled.
@@ -107,19 +107,20 @@ def entity_totals_in_passes(
     Only a widely shared profile gets totals of its own, which then meet its payers.
     """
     payers = materialize(attach_totals(payers, payers_per_profile(payers), "profile_id"))
-    is_few, is_shared = F.col("entity_count") <= FEW_PAYERS, all_present("shared_id")
+    is_few, is_shared = F.col("entity_count") <= FEW_PAYERS, F.col("is_shared")
     shared = payers.where(~is_few).selectExpr("profile_id", "profile_id AS shared_id").distinct()
     owners, owner = stack([payers.where(is_few), shared]), ["billing_entity_id", "shared_id"]
 
     def owner_totals(owned: DataFrame) -> DataFrame:
         met = rows.select("campaign_id", *keys, *measures).join(owned, "campaign_id")
-        return met.groupBy(*owner, *keys).agg(*sums(*measures))
+        return met.groupBy(*owner, *keys).agg(*sums(*measures)).withColumn("is_shared", all_present("shared_id"))
 
-    owned = campaigns.join(owners, "profile_id").selectExpr(*owner, "id AS campaign_id")
-    per_owner = stack(in_passes(owned, owner_totals))
+    owned = materialize(campaigns.join(owners, "profile_id").selectExpr(*owner, "id AS campaign_id"))
+    per_owner = stack(in_passes(owned, owner_totals, apart="is_shared"))
+    release(owned)
     per_profile = per_owner.where(is_shared).selectExpr("shared_id AS profile_id", *keys, *measures)
     charged = charge_payers(per_profile, payers.where(~is_few), keys, *measures, count=count)
-    parts = stack([per_owner.where(~is_shared).drop("shared_id"), charged])
+    parts = stack([per_owner.where(~is_shared).drop("shared_id", "is_shared"), charged])
     # By now even the largest entity has just a few rows for each value of the keys.
     return spread(parts, count, "billing_entity_id").groupBy("billing_entity_id", *keys).agg(*sums(*measures))
 

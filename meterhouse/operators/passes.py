@@ -11,31 +11,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.relational import BROADCAST_ROWS, tasks_for
-from meterhouse.storage import materialize, release
+from meterhouse.storage import materialize, materialize_apart, release
 
 MOST_PASSES = 8
 
 
-def suits_passes(table: DataFrame, dimension: DataFrame) -> bool:
-    """Whether the session allows broadcasts, the table is large and lies in files, and a few slices will do."""
+def suits_passes(table: DataFrame, dimension: DataFrame, count: int | None = None) -> bool:
+    """Whether the session allows broadcasts, the table is large and lies in files, and a few slices will do.
+
+    The table is counted unless its ``count`` is given.
+    """
     spark = table.sparkSession
     return (
         not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         and bool(table.inputFiles())
-        and tasks_for(spark, table.count()) is not None
+        and tasks_for(spark, table.count() if count is None else count) is not None
         and dimension.count() <= MOST_PASSES * BROADCAST_ROWS
     )
 
 
-def in_passes(dimension: DataFrame, work: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+def in_passes(dimension: DataFrame, work: Callable[[DataFrame], DataFrame], apart: str = "") -> list[DataFrame]:
     """Store what ``work`` makes of each slice of narrow rows, one after the other so that one broadcast is in use.
 
-    The slices are about equal ranges of the dimension's columns, in their order.
+    The slices are about equal ranges of the dimension's columns, in their order. ``apart`` may name a boolean column
+    by which readers will filter the results.
     """
-    passes = max(ceil(dimension.count() / BROADCAST_ROWS), 1)
+
+    def run(rows: DataFrame) -> DataFrame:
+        result = work(F.broadcast(rows))
+        return materialize_apart(result, apart, "zstd") if apart else materialize(result, "zstd")
+
+    passes = ceil(dimension.count() / BROADCAST_ROWS)
+    if passes <= 1:
+        return [run(dimension)]
     ranges = dimension.repartitionByRange(passes, *dimension.columns)
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     slices = (sliced.where(F.col("slice") == number).drop("slice") for number in range(passes))
-    results = [materialize(work(F.broadcast(rows)), compression="zstd") for rows in slices]
+    results = [run(rows) for rows in slices]
     release(sliced)
     return results

@@ -56,7 +56,7 @@ def campaign_months(tables: Tables, months: Months) -> DataFrame:
 def entity_days(tables: Tables, days: Days, currency: str = BILLING_CURRENCY) -> DataFrame:
     """``sales`` and ``cost`` per ``billing_entity_id`` and ``report_date``, whether or not they are above zero."""
     converted, count = converted_facts(tables, days, currency), tables.count("campaign_facts")
-    in_passes = suits_passes(tables.campaign_facts, tables.campaigns)
+    in_passes = suits_passes(tables.campaign_facts, tables.campaigns, count)
     totals = ad_spend.entity_totals_in_passes if in_passes else ad_spend.entity_totals
     return totals(converted, tables.campaigns, payers(tables), ["report_date"], "sales", "cost", count=count)
 

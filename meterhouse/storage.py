@@ -8,6 +8,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from meterhouse.session import with_settings
+
 
 @dataclass(frozen=True)
 class StoredFile:
@@ -112,6 +114,18 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return stored
 
 
+def materialize_apart(rows: DataFrame, flag: str, compression: str | None = None) -> DataFrame:
+    """:func:`materialize` into a folder for each value of a boolean column, so that a filter on it reads just one."""
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    # A task sorts its rows by folder only once it has this many files open.
+    unsorted = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": "3"})
+    unsorted.write.parquet(f"{folder.path}/rows", partitionBy=flag, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _TABLE_FOLDERS[stored] = folder
+    return stored
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """:func:`materialize`, with a whole-number aggregate taken during the write; 0 if there are no rows."""
     observation = Observation()

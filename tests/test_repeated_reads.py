@@ -1,10 +1,14 @@
 """Jobs read a large table no more often than they must."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterhouse import Tables
+from meterhouse import Days, Tables
 from meterhouse.loads.current_facts import CurrentFacts, campaign_fact_upsert
-from tests.support import at, day, fact, rows_of
+from meterhouse.operators import ad_spend, passes, relational
+from meterhouse.plans import billing
+from meterhouse.storage import materialize_apart
+from tests.support import advertisers, at, day, fact, link, rows_of
 
 
 @pytest.fixture
@@ -19,7 +23,9 @@ def watched(spark):
             return rows
 
         rows = spark.sparkContext.parallelize(table.collect(), 1).mapPartitions(note)
-        return spark.createDataFrame(rows, table.schema), reads
+        # This adds no row, but lets the copy pass for a table that lies in files.
+        in_files = table.where(F.spark_partition_id() < 0)
+        return spark.createDataFrame(rows, table.schema).union(in_files), reads
 
     return watch
 
@@ -50,3 +56,27 @@ def test_an_upsert_reads_the_facts_twice_and_once_more_per_new_quarter(spark, de
 def test_an_upsert_of_no_facts_stores_no_delivery(spark, empty, tmp_path):
     assert rows_of(campaign_fact_upsert(spark, empty, str(tmp_path))) == []
     assert CurrentFacts(spark, str(tmp_path)).deliveries() == []
+
+
+@pytest.mark.parametrize(("broadcast_rows", "slices"), [(3, 1), (2, 2)])
+def test_billing_counts_the_facts_once(spark, source, watched, monkeypatch, broadcast_rows, slices):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(passes, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(ad_spend, "FEW_PAYERS", 1)
+    one_day = Days(day("2024-01-01"), day("2024-01-01"))
+    spending = [(1, None, 1), (2, 5, 2), (2, 5, 2), (3, None, 10), (None, 7, 7), (9, 7, 7)]
+    rows = advertisers(3, one_day) | {"campaign_facts": [fact(id, one_day.first, *money) for id, *money in spending]}
+    rows["integration_profiles"] += [link(1, 3), link(1, 3), link(2, None)]
+    tables = Tables(spark, source(**rows))
+    facts, reads = watched(tables.campaign_facts)
+    totals = billing.entity_days(tables.using(campaign_facts=facts), one_day)
+    assert rows_of(totals, "billing_entity_id", "sales", "cost") == [(1, None, 11), (2, 10, 4), (3, None, 10)]
+    assert reads.value == 1 + slices
+    assert any("/is_shared=true/" in path for path in totals.inputFiles())
+
+
+@pytest.mark.parametrize("count", [0, 5])
+def test_rows_stored_apart_are_all_there_and_share_no_file(spark, count):
+    stored = materialize_apart(spark.range(0, count, numPartitions=1).withColumn("odd", F.col("id") % 2 == 1), "odd")
+    assert rows_of(stored) == [(number, number % 2 == 1) for number in range(count)]
+    assert stored.select("odd", F.input_file_name()).distinct().count() == len(stored.inputFiles())
