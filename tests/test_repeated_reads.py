@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import Days, Tables
+from meterhouse.definitions import definition
+from meterhouse.exports.reports import export_all_reports
 from meterhouse.loads.current_facts import CurrentFacts, campaign_fact_upsert
 from meterhouse.operators import ad_spend, passes, relational
 from meterhouse.plans import billing
+from meterhouse.sources.schemas import SCHEMAS
 from meterhouse.storage import materialize_apart
-from tests.support import advertisers, at, day, fact, link, rows_of
+from tests.support import advertisers, assert_matches_sql, at, day, fact, link, rows_of
 
 
 @pytest.fixture
@@ -80,3 +83,16 @@ def test_rows_stored_apart_are_all_there_and_share_no_file(spark, count):
     stored = materialize_apart(spark.range(0, count, numPartitions=1).withColumn("odd", F.col("id") % 2 == 1), "odd")
     assert rows_of(stored) == [(number, number % 2 == 1) for number in range(count)]
     assert stored.select("odd", F.input_file_name()).distinct().count() == len(stored.inputFiles())
+
+
+@pytest.mark.parametrize("tasks", [None, 1], ids=["shuffled", "in passes"])
+def test_reports_exported_together_share_their_reads(spark, awkward, watched, monkeypatch, tmp_path, tasks):
+    monkeypatch.setattr(passes, "tasks_for", lambda spark, count: tasks)
+    stored, reads = Tables(spark, awkward), {}
+    tables = {name: stored[name] for name in SCHEMAS}
+    for name in ("segment_versions", "permission_grants"):
+        tables[name], reads[name] = watched(tables[name])
+    manifest = export_all_reports(spark, tables, output=str(tmp_path / "exports"))
+    assert_matches_sql(manifest.columns, manifest.collect(), awkward, definition("export_all_reports"))
+    # The versions are counted, searched for exclusions, and metered by month and by day.
+    assert {name: count.value for name, count in reads.items()} == {"segment_versions": 4, "permission_grants": 1}
